@@ -1,0 +1,102 @@
+"""Updates by key on plain Parquet, for merges and for the state of streaming jobs.
+
+A commit writes only the keys it changes, into a folder of its own, and counts once that folder is
+complete. Stored files are never touched, so a stop at any point leaves the previous state intact and
+the commit can be repeated. Every few commits the live rows are written out as a snapshot, which
+keeps reads short. Folders older than the newest snapshot are no longer read and may be expired.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wavetally import filesystem
+from wavetally.operators.combine import broadcast_if_small, join_groups, union_all
+from wavetally.operators.ordering import latest_per_key
+from wavetally.session import checkpoint
+from wavetally.sinks.warehouse import COMPLETE_MARKER, Warehouse, write_parquet
+from wavetally.sources.tables import small_table
+
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
+
+
+class KeyedTable:
+    """A table in which a commit replaces all rows of the keys it holds. Null is a key like any other."""
+
+    def __init__(
+        self, tables: Warehouse, name: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 16
+    ):
+        self.spark = tables.spark
+        self.root = f"{tables.root}/{name}"
+        self.schema = schema
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+
+    def next_commit(self) -> int:
+        """The number after that of the last finished commit."""
+        return max((*self._finished(_CHANGES), *self._finished(_SNAPSHOT)), default=-1) + 1
+
+    def read(self) -> DataFrame:
+        """The live rows."""
+        return self._live_rows(self._live_folders(None))
+
+    def rows_for(self, commit: int, wanted: DataFrame) -> DataFrame:
+        """The rows that the keys in ``wanted`` had before ``commit``. A few keys cost a scan, but no shuffle."""
+        folders = self._live_folders(commit)
+        return self._live_rows(folders, broadcast_if_small(wanted.select(*self.keys)) if folders else None)
+
+    def newer_rows(self, commit: int, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Each key's greatest row by ``order``, unless the table had one as great before ``commit``."""
+        newest = checkpoint(latest_per_key(rows, self.keys, order))
+        stored = self.rows_for(commit, newest).groupBy(*self.keys).agg(F.max(F.struct(*order)).alias("_stored"))
+        return (
+            join_groups(newest, stored, self.keys, "left")
+            .where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
+            .drop("_stored")
+        )
+
+    def commit(self, number: int, rows: DataFrame) -> None:
+        """Make ``rows`` the content of their keys. Only the last commit can be repeated."""
+        if number < self.next_commit() - 1:
+            raise ValueError(f"{self.root} is already past commit {number}; was the stream's checkpoint lost?")
+        write_parquet(rows.select(*self.schema.names), self._folder(_CHANGES, number))
+        if len(self._live_folders(None)) > self.snapshot_every:
+            write_parquet(self.read(), self._folder(_SNAPSHOT, number))
+
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.root}/{kind}-{number:010d}"
+
+    def _finished(self, kind: str) -> list[int]:
+        markers = filesystem.glob(self.spark, f"{self.root}/{kind}-*/{COMPLETE_MARKER}")
+        return [int(re.search(r"-([0-9]+)/[^/]+$", marker)[1]) for marker in markers]
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        """The newest snapshot and the changes since, oldest first."""
+        end = float("inf") if before is None else before
+        snapshots = [number for number in self._finished(_SNAPSHOT) if number < end][-1:]
+        start = snapshots[0] if snapshots else -1
+        changes = [number for number in self._finished(_CHANGES) if start < number < end]
+        return [self._folder(_SNAPSHOT, n) for n in snapshots] + [self._folder(_CHANGES, n) for n in changes]
+
+    def _live_rows(self, folders: Sequence[str], only_keys: DataFrame | None = None) -> DataFrame:
+        """The rows whose key no later folder holds."""
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        parts = [self.spark.read.schema(self.schema).parquet(folder) for folder in folders]
+        if only_keys is not None:
+            parts = [join_groups(part, only_keys, self.keys, "left_semi") for part in parts]
+        if len(parts) == 1:
+            return parts[0]
+        parts = [part.withColumn("_age", F.lit(len(parts) - place)) for place, part in enumerate(parts)]
+        last_change = union_all(parts[1:]).groupBy(*self.keys).agg(F.min("_age").alias("_least_age"))
+        return (
+            join_groups(union_all(parts), last_change, self.keys, "left")
+            .where("_least_age IS NULL OR _least_age = _age")
+            .drop("_age", "_least_age")
+        )
