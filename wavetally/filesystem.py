@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -15,9 +15,9 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match ``pattern``, sorted."""
-    filesystem, path = _resolve(spark, pattern)
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below ``folder`` that match the glob ``pattern``, sorted."""
+    filesystem, path = _resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 

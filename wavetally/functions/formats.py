@@ -48,7 +48,7 @@ def _with_suffix(size: Column) -> Column:
     thousands = F.floor(F.log10(F.greatest(size, F.lit(1.0))) / 3)
     millionths = _let(size / _ten_to(thousands * 3), lambda scaled: _multiples_of_ten_power(scaled, F.lit(-6)))
     suffix = F.get(F.lit(list(MAGNITUDE_SUFFIXES)), thousands.cast("int"))
-    return F.concat(F.format_number(millionths / 1e6, "0.######"), suffix)
+    return F.concat(F.call_function("format_number", millionths / 1e6, F.lit("0.######")), suffix)
 
 
 def usd_label(amount: Column) -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 SEPARATOR = ";"
 UNSET = "Unset"
 
+_PADDED_SEPARATOR = f"(?:(?<! ) ++)?{SEPARATOR} *+"
+
 
 def split_list(text: Column | str, separator: str = SEPARATOR, missing: str = UNSET) -> Column:
     """Split at the ``separator`` pattern, keeping order, repeats, white space and empty pieces.
@@ -29,9 +31,15 @@ def holds_only(pieces: Column, wanted: Sequence[str]) -> Column:
     return F.size(F.array_except(pieces, F.lit(list(wanted)))) == 0 if wanted else F.lit(False)
 
 
-def choices(pieces: Column | str) -> Column:
-    """The options really ticked: distinct pieces without outer spaces, less blanks and ``UNSET``."""
-    return F.array_except(F.transform(pieces, lambda piece: F.trim(piece)), F.lit(["", UNSET]))
+def choices(text: Column | str) -> Column:
+    """The options really ticked: distinct pieces without outer spaces, less blanks and ``UNSET``. Never null.
+
+    Spaces are cut from the text and not from each piece, as a lambda would end whole-stage code generation.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    padded = text.contains(f"{SEPARATOR} ") | text.contains(f" {SEPARATOR}")
+    tight = F.when(padded, F.regexp_replace(text, _PADDED_SEPARATOR, SEPARATOR)).otherwise(text)
+    return F.array_except(split_list(F.trim(tight)), F.lit(["", UNSET]))
 
 
 def set_label(options: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Unnesting and counting of multi-select answers."""
+"""Unnesting and counting of multi-select answers, given as text."""
 
 from __future__ import annotations
 
@@ -19,17 +19,54 @@ EDITORS = "development_environments"
 STACK_LISTS = {"language": LANGUAGES_USED, "database": DATABASES_USED, "editor": EDITORS}
 
 
-def selections(facts: DataFrame, lists: Sequence[str]) -> DataFrame:
-    """One row per fact row, ``list_name`` and ``choice``, beside the row's other columns.
+def computed_once(**columns: Column) -> Column:
+    """Select ``columns`` so that the optimiser cannot copy their expressions into later filters."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
-    ``is_first`` marks one choice of each answered list. Counting it gives the number of rows that
-    answered, in the same pass that counts the choices.
+
+def _one_row_per_list(answers: DataFrame, keep: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    return answers.unpivot(list(keep), list(lists), "list_name", "text").where("text IS NOT NULL")
+
+
+def selections(answers: DataFrame, keep: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    """One row per input row, ``list_name`` and ``choice``, beside the ``keep`` columns."""
+    return _one_row_per_list(answers, keep, lists).select(*keep, "list_name", F.explode(choices("text")).alias("choice"))
+
+
+def count_choices(answers: DataFrame, group: Sequence[str], lists: Sequence[str]) -> DataFrame:
+    """Per group, ``list_name`` and ``choice``: the ``responses`` that ticked it.
+
+    ``answered`` counts each response for just one of its choices, so its sum is the number of rows that
+    answered the list. Equal answers are counted before they are split, as most are given many times.
+    """
+    return (
+        _one_row_per_list(answers, group, lists)
+        .groupBy(*group, "list_name", "text")
+        .count()
+        .select(*group, "list_name", "count", F.posexplode(choices("text")).alias("place", "choice"))
+        .groupBy(*group, "list_name", "choice")
+        .agg(F.sum("count").alias("responses"), F.expr("sum(if(place = 0, count, 0)) AS answered"))
+    )
+
+
+def count_pairs(answers: DataFrame, group: Sequence[str], lefts: Column, rights: Column) -> DataFrame:
+    """Per group, the rows that hold each ``left`` ``together`` with each ``right``.
+
+    Pairs are formed within a row only, and counted map-side. ``left_rows`` counts a row for just one of
+    its rights, ``right_rows`` for just one of its lefts and ``rows`` for just one pair, so their sums
+    count rows.
     """
-    others = [name for name in facts.columns if name not in lists]
     return (
-        facts.unpivot(others, list(lists), "list_name", "pieces")
-        .select(*others, "list_name", F.posexplode(choices("pieces")).alias("place", "choice"))
-        .select(*others, "list_name", "choice", (F.col("place") == 0).alias("is_first"))
+        answers.select(*group, computed_once(lefts=lefts, rights=rights))
+        .select(*group, "rights", F.posexplode("lefts").alias("left_place", "left"))
+        .select(*group, "left_place", "left", F.posexplode("rights").alias("right_place", "right"))
+        .groupBy(*group, "left", "right")
+        .agg(
+            F.count("*").alias("together"),
+            F.expr("count_if(right_place = 0) AS left_rows"),
+            F.expr("count_if(left_place = 0) AS right_rows"),
+            F.expr("count_if(left_place = 0 AND right_place = 0) AS rows"),
+        )
     )
 
 
@@ -39,15 +76,10 @@ def tagged(options: Column, tag: str) -> Column:
 
 
 def stack_items() -> Column:
-    """A fact row's languages, databases and editors as one array of tagged items."""
+    """A row's languages, databases and editors as one array of tagged items."""
     return F.concat(*(tagged(choices(name), tag) for tag, name in STACK_LISTS.items()))
 
 
 def gained_languages() -> Column:
-    """The languages that a fact row wants but doesn't use."""
+    """The languages that a row wants but doesn't use."""
     return F.array_except(choices(LANGUAGES_WANTED), choices(LANGUAGES_USED))
-
-
-def dropped_languages() -> Column:
-    """The languages that a fact row uses but doesn't want."""
-    return F.array_except(choices(LANGUAGES_USED), choices(LANGUAGES_WANTED))

@@ -35,12 +35,16 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return join_groups(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute ``rows`` and mark them for broadcast if their measured size allows it.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows``, measured as JSON text, stay within the broadcast limit. Pass rows that are cheap to read."""
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored or checkpointed ``rows`` for broadcast if their measured size allows it.
 
     Knowing the size up front spares the large side of a join its shuffle. Beyond the limit the join
-    stays a shuffle join.
+    is a shuffle join, whose hot keys adaptive execution splits.
     """
-    rows = checkpoint(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")

@@ -22,7 +22,19 @@ class MissingColumnsError(ValueError):
 
 
 def _titles(wave: Wave, answer: Column) -> Column:
-    return split_list(F.replace(answer, F.lit(" ")) if wave.spaceless_titles else answer)
+    return F.replace(answer, F.lit(" ")) if wave.spaceless_titles else answer
+
+
+def _has_analytics_title(wave: Wave, answer: Column) -> Column:
+    return holds_any(split_list(_titles(wave, answer)), wave.analytics_titles)
+
+
+def _has_analytics_title_only(wave: Wave, answer: Column) -> Column:
+    return holds_only(split_list(_titles(wave, answer)), wave.analytics_titles)
+
+
+def _experience_bucket(wave: Wave, answer: Column) -> Column:
+    return recode_exact(answer, wave.experience_buckets, OTHER_EXPERIENCE)
 
 
 def _is_refusal(wave: Wave, answer: Column) -> Column:
@@ -38,22 +50,19 @@ def _education_is_unmapped(wave: Wave, answer: Column) -> Column:
     return ~_is_refusal(wave, answer) & recode_by_fragment(answer, wave.education_levels).isNull()
 
 
+def _is_student(wave: Wave, answer: Column) -> Column:
+    return F.coalesce(answer.contains(wave.student_marker), F.lit(False))
+
+
 # Derived column -> the question it is computed from, and how. Other questions are copied.
 _RULES: dict[str, tuple[str, Rule]] = {
-    **{name: (name, lambda wave, answer: split_list(answer)) for name in LIST_COLUMNS},
     "titles": ("titles", _titles),
-    "years_professional_experience": (
-        "experience",
-        lambda wave, answer: recode_exact(answer, wave.experience_buckets, OTHER_EXPERIENCE),
-    ),
+    "has_analytics_title": ("titles", _has_analytics_title),
+    "has_analytics_title_only": ("titles", _has_analytics_title_only),
+    "years_professional_experience": ("experience", _experience_bucket),
     "education_level": ("education", _education_level),
     "education_is_unmapped": ("education", _education_is_unmapped),
-    "student": ("student", lambda wave, answer: F.coalesce(answer.contains(wave.student_marker), F.lit(False))),
-    "has_analytics_title": ("titles", lambda wave, answer: holds_any(_titles(wave, answer), wave.analytics_titles)),
-    "has_analytics_title_only": (
-        "titles",
-        lambda wave, answer: holds_only(_titles(wave, answer), wave.analytics_titles),
-    ),
+    "student": ("study_status", _is_student),
 }
 
 
@@ -73,28 +82,30 @@ def source_columns(wave: Wave, columns: Sequence[str] = FACT_COLUMNS) -> list[st
 
 
 @cache
-def _expression(wave: Wave, name: str, stored_type: str) -> Column:
+def _expression(wave: Wave, name: str, stored_type: str, split: bool) -> Column:
     source = source_column(wave, name)
     _, rule = _rule(name)
-    return rule(wave, convert(F.col(quoted(source)), stored_type, wave.layout[source])).alias(name)
+    value = rule(wave, convert(F.col(quoted(source)), stored_type, wave.layout[source]))
+    return (split_list(value) if split else value).alias(name)
 
 
-def harmonise(responses: DataFrame, wave: Wave, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+def harmonise(
+    responses: DataFrame, wave: Wave, columns: Sequence[str] = FACT_COLUMNS, split_lists: bool = True
+) -> DataFrame:
     """One output row per response, batch or streaming, as a single projection.
 
     ``columns`` may name fact columns and any question of ``wave.sources``, such as ``submitted_at``
-    or the raw ``experience`` answer. A raw column stored with another type than the wave declares is
-    converted, and values that don't fit become null.
+    or the raw ``experience`` answer. Without ``split_lists`` multi-select answers stay text. A raw
+    column stored with another type than the wave declares is converted; values that don't fit become null.
     """
     stored_types = dict(responses.dtypes)
     missing = [name for name in source_columns(wave, columns) if name not in stored_types]
     if missing:
         raise MissingColumnsError(f"The {wave.year} responses lack these columns: {', '.join(missing)}")
-    return responses.select(
-        *(
-            F.lit(wave.year).alias(name)
-            if name == "year"
-            else _expression(wave, name, stored_types[source_column(wave, name)])
-            for name in columns
-        )
-    )
+
+    def harmonised(name: str) -> Column:
+        if name == "year":
+            return F.lit(wave.year).alias(name)
+        return _expression(wave, name, stored_types[source_column(wave, name)], split_lists and name in LIST_COLUMNS)
+
+    return responses.select(*map(harmonised, columns))

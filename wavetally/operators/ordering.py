@@ -13,13 +13,6 @@ from wavetally.session import checkpoint
 _PLACE_BITS = 33
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``order`` of each key. Each task reduces its rows before the shuffle."""
-    values = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_latest"))
-    return latest.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
-
-
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, place: str = "place"
 ) -> DataFrame:
@@ -32,6 +25,16 @@ def top_per_group(
     return numbered.where(F.col(place) <= count)
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row with the greatest ``order`` of each key. A task sends one row per key into the shuffle."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
+
+
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies of rows that agree in everything if they agree in ``keys``. A task drops its own first."""
+    return latest_per_key(rows, keys, keys[-1:])
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, index: str = "row_index") -> DataFrame:
     """The first ``count`` rows, numbered from 0. Only those rows reach the numbering."""
     head = rows.orderBy(*order).limit(count)

@@ -3,10 +3,11 @@
 Spark's ``percentile_disc`` builds each group's value-to-count map in the memory of one task, and a
 ranking window sorts each group in one task. Here a group is never gathered:
 
-1. Rows collapse map-side to counts per distinct value, so a much-repeated value costs one row.
-2. Values are cut into narrow logarithmic bands. Only the band totals of a group meet in one task,
-   and doubles have a fixed number of bands.
-3. Values are sorted within their band alone, and a quantile looks only at the band that holds it.
+1. Values are counted map-side in narrow logarithmic bands. Only a group's band totals meet in one
+   task, and doubles have a fixed number of bands.
+2. The totals tell which bands hold the wanted positions. A second scan keeps only those bands.
+3. Their rows collapse map-side to counts per distinct value, so a much-repeated value costs one row,
+   and are sorted within their band alone.
 """
 
 from __future__ import annotations
@@ -18,59 +19,51 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.operators.combine import join_groups
+from wavetally.operators.combine import broadcast_if_small, join_groups
+from wavetally.session import checkpoint
 
 # A group's size -> the wanted position in ascending order, counted from 1.
 Position = Callable[[Column], Column]
 
-# A band spans 0.2% of its values: around $100,000 that is 20,000 distinct amounts in cents.
-_BANDS_PER_LOG_UNIT = 500
+# A band spans 1% of its values: around $100,000 that is 100,000 distinct amounts in cents.
+_BANDS_PER_LOG_UNIT = 100
 
 
-def percentile(percent: int) -> Position:
-    """The discrete percentile, at position ``ceil(percent * n / 100)``: always a value that occurs."""
-    return lambda size: F.greatest(F.call_function("div", size * percent + 99, F.lit(100)), F.lit(1))
+def _with_band(rows: DataFrame, value: str) -> DataFrame:
+    return rows.withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
 
 
-LOWER_MEDIAN = percentile(50)
-
-
-def _value_counts(rows: DataFrame, group: Sequence[str], value: str, weight: str | None) -> DataFrame:
-    amount = F.col(value)
-    band = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BANDS_PER_LOG_UNIT)
-    count = F.sum(F.when(amount.isNull(), 0).otherwise(F.col(weight))) if weight else F.count(amount)
-    return rows.groupBy(*group, value).agg(count.alias("count")).withColumn("_band", band)
-
-
-def _bands(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+def _bands(rows: DataFrame, group: Sequence[str], count: Column) -> DataFrame:
     """Per band: the rows of its group that lie ``_before`` it and ``_through`` it, and the group's ``size``."""
     in_order = Window.partitionBy(*group).orderBy("_band")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through = F.sum("_rows").over(in_order)
+    through = F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    size = F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        counts.groupBy(*group, "_band")
-        .agg(F.sum("count").alias("_rows"))
-        .select(
-            *group,
-            "_band",
-            (through - F.col("_rows")).alias("_before"),
-            through.alias("_through"),
-            F.sum("_rows").over(whole_group).alias("size"),
-        )
+        rows.groupBy(*group, "_band")
+        .agg(count.alias("_rows"))
+        .withColumns({"_through": through, "size": size})
+        .selectExpr(*group, "_band", "_through - _rows AS _before", "_through", "size")
     )
 
 
-def _accumulate(counts: DataFrame, bands: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def _accumulate(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     within_band = F.sum("count").over(Window.partitionBy(*group, "_band").orderBy(value))
-    return join_groups(counts, bands, [*group, "_band"]).withColumn("at_or_below", F.col("_before") + within_band)
+    return counts.withColumn("at_or_below", F.col("_before") + within_band)
+
+
+def percentile(percent: int) -> Position:
+    """The discrete percentile, at position ``ceil(percent * n / 100)``: always a value that occurs."""
+    return lambda size: F.greatest(F.call_function("div", size * percent + 99, F.lit(100)), F.lit(1))
+
+
+LOWER_MEDIAN = percentile(50)
 
 
 def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct non-null value: its ``count``, the rows ``at_or_below`` it and the group's ``size``."""
-    counts = _value_counts(rows.where(F.col(value).isNotNull()), group, value, None)
-    return _accumulate(counts, _bands(counts, group), group, value).select(
-        *group, value, "count", "at_or_below", "size"
-    )
+    counts = _with_band(rows.where(F.col(value).isNotNull()).groupBy(*group, value).count(), value)
+    placed = join_groups(counts, _bands(counts, group, F.sum("count")), [*group, "_band"])
+    return _accumulate(placed, group, value).select(*group, value, "count", "at_or_below", "size")
 
 
 def order_statistics(
@@ -84,14 +77,22 @@ def order_statistics(
     """One row per group: the number of its non-null values, and the value at each named position.
 
     A group without values has size 0 and null statistics. With ``weight``, a row stands for that
-    many equal rows.
+    many equal rows. ``rows`` is read twice.
     """
-    counts = _value_counts(rows, group, value, weight)
+    banded = _with_band(rows, value)
+    count = F.sum(F.nvl2(value, weight, F.lit(0))) if weight else F.count(value)
     targets = {name: F.col(f"_at_{name}") for name in positions}
-    bands = _bands(counts, group).withColumns({f"_at_{name}": at(F.col("size")) for name, at in positions.items()})
     holds_a_target = reduce(or_, ((F.col("_before") < at) & (at <= F.col("_through")) for at in targets.values()))
-    candidates = _accumulate(counts, bands.where(holds_a_target | (F.col("size") == 0)), group, value)
-    return candidates.groupBy(*group).agg(
-        F.max("size").alias(size),
-        *(F.min(F.when(F.col("at_or_below") >= at, F.col(value))).alias(name) for name, at in targets.items()),
+    wanted = checkpoint(
+        _bands(banded, group, count)
+        .withColumns({f"_at_{name}": at(F.col("size")) for name, at in positions.items()})
+        .where(holds_a_target | (F.col("size") == 0))
+        .drop("_through")
+    )
+    counts = (
+        join_groups(banded, broadcast_if_small(wanted), [*group, "_band"])
+        .groupBy(*wanted.columns, value)
+        .agg(count.alias("count"))
     )
+    found = (F.min(F.when(F.col("at_or_below") >= at, F.col(value))).alias(name) for name, at in targets.items())
+    return _accumulate(counts, group, value).groupBy(*group).agg(F.max("size").alias(size), *found)

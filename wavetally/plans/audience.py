@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.lists import choices, set_label
 from wavetally.functions.shares import share, wilson_interval
+from wavetally.operators.choices import computed_once
 from wavetally.operators.combine import join_groups, with_group_totals
 from wavetally.operators.quantiles import LOWER_MEDIAN, order_statistics
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.sources.tables import read_facts
+from wavetally.sources.tables import read_answers, read_facts
 
 SLICE_ATTRIBUTES = ("country", "years_professional_experience", "education_level")
 DRIFT_ATTRIBUTES = (*SLICE_ATTRIBUTES, "company_size", "employment_status")
@@ -34,17 +35,17 @@ def analytics_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sets of job titles are held together, and how many of their holders count as analytics."""
-    # Rows without titles are dropped after grouping; a filter before it would compute the choices twice.
     counts = (
-        read_facts(spark, data_dir, "year", "titles", "has_analytics_title")
-        .withColumn("held", choices("titles"))
-        .groupBy("year", set_label("held").alias("combination"), F.size("held").alias("title_count"))
+        read_answers(spark, data_dir, "year", "titles", "has_analytics_title")
+        .groupBy("year", "titles")
         .agg(F.count("*").alias("responses"), F.count_if("has_analytics_title").alias("analytics_titles"))
+        .select("*", computed_once(held=choices("titles")))
+        .where("size(held) > 0")
+        .groupBy("year", set_label("held").alias("combination"), F.size("held").alias("title_count"))
+        .agg(F.sum("responses").alias("responses"), F.sum("analytics_titles").alias("analytics_titles"))
     )
-    with_titles = F.sum(F.when(F.col("title_count") > 0, F.col("responses")))
     return (
-        with_group_totals(counts, ["year"], with_titles.alias("with_titles"))
-        .where("title_count > 0")
+        with_group_totals(counts, ["year"], F.sum("responses").alias("with_titles"))
         .withColumn("share", share("responses", "with_titles"))
         .drop("with_titles")
     )

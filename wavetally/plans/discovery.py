@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from wavetally.operators.ordering import with_row_index
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.sources.downloads import (
-    DOWNLOADS_TABLE,
-    LANDING_ORDER,
-    archive_name,
-    read_downloads,
-    with_is_current,
-)
+from wavetally.sources.downloads import DOWNLOADS_TABLE, LANDING_ORDER, archive_name, read_downloads, with_is_current
 from wavetally.sources.index_pages import PAGES_TABLE, download_links, listed_surveys
 from wavetally.sources.tables import read_table
 from wavetally.waves import FIRST_YEAR

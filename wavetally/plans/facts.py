@@ -14,12 +14,12 @@ from wavetally.operators.combine import union_all
 from wavetally.operators.harmonise import harmonise, source_columns
 from wavetally.operators.ordering import first_rows
 from wavetally.session import checkpoint
+from wavetally.sinks.commits import KeyedTable
 from wavetally.sinks.delimited import write_delimited
-from wavetally.sinks.keyed_table import KeyedTable
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.archives import aligned_records, read_blocks
 from wavetally.sources.formats import RESPONSES
-from wavetally.sources.tables import read_facts, read_responses
+from wavetally.sources.tables import read_answers, read_facts, read_responses
 from wavetally.waves import (
     FACT_COLUMNS,
     FACT_TABLE,
@@ -152,8 +152,8 @@ def usd_salary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_selections(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store ``response_selections``: one clean row per option ticked in any of the multi-select lists."""
-    facts = read_facts(spark, data_dir, "year", "respondent", *LIST_COLUMNS)
-    ticked = selections(facts, LIST_COLUMNS).select("year", "respondent", "list_name", "choice")
+    answers = read_answers(spark, data_dir, "year", "respondent", *LIST_COLUMNS)
+    ticked = selections(answers, ["year", "respondent"], LIST_COLUMNS)
     return Warehouse(spark, warehouse).replace("response_selections", ticked, ["year"])
 
 

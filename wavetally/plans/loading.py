@@ -16,7 +16,7 @@ from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources import archives
 from wavetally.sources.archives import is_first_block, is_loaded, read_blocks
 from wavetally.sources.downloads import DOWNLOADS_TABLE, LANDING_ORDER, read_downloads, read_landing_folder
-from wavetally.sources.formats import DEFAULT_FORMAT, OTHER, QUESTIONS, RESPONSES, FileFormat
+from wavetally.sources.formats import DEFAULT_FORMAT, OTHER, RESPONSES, FileFormat
 from wavetally.sources.tables import TRACE_COLUMNS, small_table
 from wavetally.waves import WAVE_2019, Wave, questions_table, responses_table
 

@@ -11,7 +11,7 @@ from wavetally.functions.lists import SEPARATOR
 from wavetally.functions.names import quoted
 from wavetally.functions.shares import share
 from wavetally.operators.combine import union_all, with_group_totals
-from wavetally.operators.ordering import latest_per_key, top_per_group
+from wavetally.operators.ordering import top_per_group
 from wavetally.operators.profile import count_missing, exact_profile, example_values, sketched_profile, text_cells
 from wavetally.session import checkpoint, run_concurrently
 from wavetally.sinks.warehouse import Warehouse
@@ -30,23 +30,11 @@ log = logging.getLogger(__name__)
 METADATA_TABLE = "metadata"
 EXAMPLE_ROWS = 3
 
-_QUESTION_SCHEMA = "ordinal bigint, column_name string, question_text string"
-
 
 def _in_year(year: int, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(year).alias("year"), "*")
 
 
-def _wordings(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """One question per ordinal. A table loaded from several archives has many; the last download's counts."""
-    questions = read_questions(spark, data_dir, year)
-    if questions is None:
-        return small_table(spark, [], _QUESTION_SCHEMA)
-    if "_download_id" in questions.columns:
-        return latest_per_key(questions, ["ordinal"], ["_download_id"]).drop("_download_id")
-    return questions
-
-
 def _labelled_positions(responses: DataFrame, questions: DataFrame) -> DataFrame:
     """Each column's ``ordinal`` with the question at the same position; names are never matched."""
     positions = responses.sparkSession.range(len(responses.columns), numPartitions=1)
@@ -57,7 +45,7 @@ def _describe_wave(spark: SparkSession, data_dir: str, year: int) -> tuple[DataF
     """A wave's metadata rows, and its year with its numbers of columns and questions."""
     table = read_table(spark, data_dir, responses_table(year))
     responses = table.drop(*TRACE_COLUMNS)
-    questions = _wordings(spark, data_dir, year)
+    questions = read_questions(spark, data_dir, year)
     order = [name for name in (*STAMP_COLUMNS, *TRACE_COLUMNS) if name in table.columns] or table.columns[:1]
     examples = example_values(table, responses.columns, [F.asc_nulls_last(quoted(name)) for name in order], EXAMPLE_ROWS)
     described = (
@@ -132,7 +120,7 @@ def survey_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
         backwards = reversed(list(enumerate(responses.columns)))
         branches = " ".join(f"WHEN {quoted(name)} IS NOT NULL THEN {ordinal}" for ordinal, name in backwards)
         last_answers = responses.groupBy(F.expr(f"CASE {branches} END AS ordinal")).agg(F.count("*").alias("stopped"))
-        labelled = _labelled_positions(responses, _wordings(spark, data_dir, year))
+        labelled = _labelled_positions(responses, read_questions(spark, data_dir, year))
         return _in_year(year, labelled.join(last_answers, "ordinal", "left").fillna({"stopped": 0}))
 
     from_the_end = Window.partitionBy("year").orderBy(F.desc("ordinal"))

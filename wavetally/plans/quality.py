@@ -59,7 +59,8 @@ def fact_quality_checks(spark: SparkSession, data_dir: str, warehouse: str | Non
     row_checks = _row_checks()
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in row_checks.items())))
     implausible = facts.select("*", F.explode(failed).alias("check_name"), F.lit(1).cast("bigint").alias("failing"))
-    repeated = facts.join(broadcast_if_small(_repeats(facts)), list(FORM_KEY)).dropDuplicates([*FORM_KEY, "check_name"])
+    repeats = broadcast_if_small(checkpoint(_repeats(facts)))
+    repeated = facts.join(repeats, list(FORM_KEY)).dropDuplicates([*FORM_KEY, "check_name"])
     quarantine = tables.replace("quality_quarantine", implausible.unionByName(repeated))
 
     failures = quarantine.groupBy("year", "check_name").agg(F.sum("failing").alias("failing"))

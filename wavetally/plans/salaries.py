@@ -16,10 +16,9 @@ from wavetally.operators.choices import DATABASES_USED, LANGUAGES_USED
 from wavetally.operators.combine import broadcast_if_small
 from wavetally.operators.quantiles import LOWER_MEDIAN, cumulative_counts, order_statistics, percentile
 from wavetally.session import checkpoint
-from wavetally.sources.tables import read_facts
-from wavetally.waves import HOME_COUNTRY
+from wavetally.sources.tables import read_answers
+from wavetally.waves import HOME_COUNTRY, SALARY
 
-SALARY = "annual_salary_usd"
 MARKET = ("year", "country")
 
 # The sketch's positions are off by at most one part in this many.
@@ -28,7 +27,7 @@ SKETCH_ACCURACY = 1_000
 
 def _salaried(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The responses that name a country and a salary."""
-    return read_facts(spark, data_dir, *MARKET, SALARY, *columns).dropna(subset=["country", SALARY])
+    return read_answers(spark, data_dir, *MARKET, SALARY, *columns).dropna(subset=["country", SALARY])
 
 
 def salary_percentiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def salary_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("size") - F.col("at_or_below") + 1).alias("place"),
         share("at_or_below", "size").alias("share_at_or_below"),
     )
-    return rows.join(broadcast_if_small(standings), [*MARKET, SALARY]).select(
+    return rows.join(broadcast_if_small(checkpoint(standings)), [*MARKET, SALARY]).select(
         "year", "respondent", "country", SALARY, "place", "share_at_or_below"
     )
 
@@ -111,7 +110,7 @@ def salary_outliers(spark: SparkSession, data_dir: str, min_salaries: int = 20,
     """Salaries more than ``reach`` interquartile ranges beyond the quartiles of their country and year."""
     rows = _salaried(spark, data_dir, "respondent")
     margin = reach * (F.col("q3") - F.col("q1"))
-    fences = (
+    fences = checkpoint(
         order_statistics(rows, MARKET, SALARY, {"q1": percentile(25), "q3": percentile(75)})
         .where(F.col("size") >= min_salaries)
         .select(*MARKET, (F.col("q1") - margin).alias("low_fence"), (F.col("q3") + margin).alias("high_fence"))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavetally.functions.lists import choices, set_label
@@ -17,15 +16,16 @@ from wavetally.operators.choices import (
     LANGUAGES_USED,
     LANGUAGES_WANTED,
     STACK_LISTS,
-    dropped_languages,
-    gained_languages,
-    selections,
+    computed_once,
+    count_choices,
+    count_pairs,
     stack_items,
 )
 from wavetally.operators.combine import with_group_totals
+from wavetally.operators.itemsets import frequent_sets
 from wavetally.operators.random_walk import stationary_scores
-from wavetally.session import checkpoint, run_concurrently
-from wavetally.sources.tables import read_facts, small_table
+from wavetally.session import checkpoint
+from wavetally.sources.tables import read_answers
 
 TECHNOLOGY_LISTS = (EDITORS, LANGUAGES_USED, LANGUAGES_WANTED, DATABASES_USED, DATABASES_WANTED)
 FAMILIES = {"language": (LANGUAGES_USED, LANGUAGES_WANTED), "database": (DATABASES_USED, DATABASES_WANTED)}
@@ -34,21 +34,18 @@ FAMILIES = {"language": (LANGUAGES_USED, LANGUAGES_WANTED), "database": (DATABAS
 def technology_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ranking of what is used and wanted, beside the previous year's share. Ties share a place."""
     question = ["year", "list_name"]
-    counts = checkpoint(
-        selections(read_facts(spark, data_dir, "year", *TECHNOLOGY_LISTS), TECHNOLOGY_LISTS)
-        .groupBy(*question, "choice")
-        .agg(F.count("*").alias("responses"), F.count_if("is_first").alias("answers"))
-    )
+    answers = read_answers(spark, data_dir, "year", *TECHNOLOGY_LISTS)
+    counts = checkpoint(count_choices(answers, ["year"], TECHNOLOGY_LISTS))
     # Ranking distinct counts, not choices: n ticks allow at most sqrt(2n) different counts.
     by_count = Window.partitionBy(*question).orderBy(F.desc("responses"))
     whole_list = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     levels = (
         counts.groupBy(*question, "responses")
-        .agg(F.count("*").alias("ties"), F.sum("answers").alias("answers"))
+        .agg(F.count("*").alias("ties"), F.sum("answered").alias("answered"))
         .select(
             *question,
             "responses",
-            share("responses", F.sum("answers").over(whole_list)).alias("share"),
+            share("responses", F.sum("answered").over(whole_list)).alias("share"),
             (F.sum("ties").over(by_count) - F.col("ties") + 1).cast("int").alias("place"),
         )
     )
@@ -63,7 +60,7 @@ def technology_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only rows that answered both the used and the wanted list of a family count.
     """
-    facts = read_facts(spark, data_dir, "year", *(name for lists in FAMILIES.values() for name in lists))
+    answers = read_answers(spark, data_dir, "year", *(name for lists in FAMILIES.values() for name in lists))
     families = F.array(
         *(
             F.struct(F.lit(family).alias("family"), choices(used).alias("used"), choices(wanted).alias("wanted"))
@@ -72,7 +69,7 @@ def technology_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     uses, wants = F.array_contains("used", F.col("choice")), F.array_contains("wanted", F.col("choice"))
     return (
-        facts.select("year", F.inline(families))
+        answers.select("year", F.inline(families))
         .where("size(used) > 0 AND size(wanted) > 0")
         .withColumn("choice", F.explode(F.array_union("used", "wanted")))
         .groupBy("year", "family", "choice")
@@ -86,30 +83,13 @@ def technology_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _count_pairs(facts: DataFrame, lefts: Column, rights: Column) -> DataFrame:
-    """Per ``year``, the rows that hold each ``left`` with each ``right``.
-
-    Pairs are formed within a row only, and counted map-side. ``left_rows`` counts a row for just one of
-    its rights and ``right_rows`` for just one of its lefts, so their sums count rows, not pairs.
-    """
-    return (
-        facts.select("year", F.inline(F.array(F.struct(lefts.alias("lefts"), rights.alias("rights")))))
-        .select("year", "rights", F.posexplode("lefts").alias("left_place", "left"))
-        .select("year", "left_place", "left", F.posexplode("rights").alias("right_place", "right"))
-        .groupBy("year", "left", "right")
-        .agg(
-            F.count("*").alias("together"),
-            F.count_if(F.expr("right_place = 0")).alias("left_rows"),
-            F.count_if(F.expr("left_place = 0")).alias("right_rows"),
-            F.count_if(F.expr("left_place = 0 AND right_place = 0")).alias("rows"),
-        )
-    )
-
-
 def language_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves from a language that respondents drop to one they want to pick up, and each move's share."""
-    facts = read_facts(spark, data_dir, "year", LANGUAGES_USED, LANGUAGES_WANTED)
-    moves = _count_pairs(facts, dropped_languages(), gained_languages()).selectExpr(
+    languages = read_answers(spark, data_dir, "year", LANGUAGES_USED, LANGUAGES_WANTED).select(
+        "year", computed_once(used=choices(LANGUAGES_USED), wanted=choices(LANGUAGES_WANTED))
+    )
+    dropped, gained = F.array_except("used", "wanted"), F.array_except("wanted", "used")
+    moves = count_pairs(languages, ["year"], dropped, gained).selectExpr(
         "year", "left AS from_language", "right AS to_language", "together AS responses"
     )
     return (
@@ -129,8 +109,8 @@ def language_attraction_rank(spark: SparkSession, data_dir: str, damping: float
 
 def language_database_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which languages and databases are used together more often than chance would have it (``lift`` above 1)."""
-    facts = read_facts(spark, data_dir, "year", LANGUAGES_USED, DATABASES_USED)
-    pairs = checkpoint(_count_pairs(facts, choices(LANGUAGES_USED), choices(DATABASES_USED)))
+    answers = read_answers(spark, data_dir, "year", LANGUAGES_USED, DATABASES_USED)
+    pairs = checkpoint(count_pairs(answers, ["year"], choices(LANGUAGES_USED), choices(DATABASES_USED)))
     return (
         pairs.join(pairs.groupBy("year", "left").agg(F.sum("left_rows").alias("language_users")), ["year", "left"])
         .join(pairs.groupBy("year", "right").agg(F.sum("right_rows").alias("database_users")), ["year", "right"])
@@ -150,42 +130,34 @@ def language_database_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_tool_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share that uses each tool among respondents with an analytics title, and among all others."""
     lists = list(STACK_LISTS.values())
+    answers = read_answers(spark, data_dir, "year", "has_analytics_title", *lists)
     sides = {"with_analytics": F.col("has_analytics_title"), "without_analytics": ~F.col("has_analytics_title")}
     counts = (
-        selections(read_facts(spark, data_dir, "year", "has_analytics_title", *lists), lists)
+        count_choices(answers, ["year", "has_analytics_title"], lists)
         .groupBy("year", "list_name", "choice")
         .agg(
-            *(F.count_if(rows).alias(side) for side, rows in sides.items()),
-            *(F.count_if(rows & F.col("is_first")).alias(f"{side}_first") for side, rows in sides.items()),
+            *(
+                F.sum(F.when(belongs, F.col(figure)).otherwise(0)).alias(f"{side}_{figure}")
+                for side, belongs in sides.items()
+                for figure in ("responses", "answered")
+            )
         )
     )
-    totals = (F.sum(f"{side}_first").alias(f"{side}_rows") for side in sides)
+    totals = (F.sum(f"{side}_answered").alias(f"{side}_rows") for side in sides)
+    shares = (share(f"{side}_responses", f"{side}_rows").alias(f"share_{side}") for side in sides)
     return (
         with_group_totals(counts, ["year", "list_name"], *totals)
-        .select("year", "list_name", "choice", *(share(side, f"{side}_rows").alias(f"share_{side}") for side in sides))
+        .select("year", "list_name", "choice", *shares)
         .withColumn("ratio", share("share_with_analytics", "share_without_analytics"))
     )
 
 
 def frequent_stacks(spark: SparkSession, data_dir: str, min_percent: int = 2, min_rows: int = 10) -> DataFrame:
     """All sets of languages, databases and editors, of any size, that many respondents of a year use together."""
-    facts = read_facts(spark, data_dir, "year", *STACK_LISTS.values())
-    baskets = facts.select("year", stack_items().alias("items"))
-
-    def mine(year_size: tuple[int, int]) -> DataFrame:
-        year, size = year_size
-        needed = max(min_rows, -(-size * min_percent // 100))
-        # Half a row below the threshold, so that the miner's rounding up lands on it exactly.
-        miner = FPGrowth(itemsCol="items", minSupport=min((needed - 0.5) / size, 1.0))
-        found = miner.fit(checkpoint(baskets.where(F.col("year") == year))).freqItemsets
-        return found.where(F.col("freq") >= needed).select(
-            F.lit(year).alias("year"), set_label("items"), F.size("items"), "freq"
-        )
-
-    stacks = small_table(spark, [], "year int, stack string, item_count int, responses bigint")
-    for found in run_concurrently(spark, mine, facts.groupBy("year").count().collect()):
-        stacks = stacks.union(found)
-    return stacks
+    baskets = read_answers(spark, data_dir, "year", *STACK_LISTS.values()).select("year", stack_items().alias("items"))
+    return frequent_sets(baskets, "year", min_percent, min_rows).select(
+        "year", set_label("items").alias("stack"), F.size("items").alias("item_count"), F.col("rows").alias("responses")
+    )
 
 
 def approx_common_language_sets(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
@@ -198,7 +170,7 @@ def approx_common_language_sets(spark: SparkSession, data_dir: str, min_share: f
     tracked, most = math.ceil(5 * 3.5 / min_share), math.ceil(1.25 / min_share)
     language_set = F.nullif(set_label(choices(LANGUAGES_USED)), F.lit(""))
     return (
-        read_facts(spark, data_dir, "year", LANGUAGES_USED)
+        read_answers(spark, data_dir, "year", LANGUAGES_USED)
         .select("year", language_set.alias("language_set"))
         .groupBy("year")
         .agg(F.expr(f"approx_top_k(language_set, {most + 1}, {tracked}) AS common"), F.count("language_set").alias("total"))

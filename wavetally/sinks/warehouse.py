@@ -45,20 +45,26 @@ class Warehouse:
         """The stored rows. With a schema, a table that was never written reads as empty."""
         if schema is None:
             return self.spark.read.parquet(self.path(table))
-        template = small_table(self.spark, [], schema)
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not filesystem.exists(self.spark, self.path(table)):
-            return template
-        return self._read_like(table, template)
+            return small_table(self.spark, [], schema)
+        return self._read_as(self.path(table), schema)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table and return its stored rows. Repeating a stopped write is safe."""
         write_parquet(rows, self.path(table), partition_by)
-        return self._read_like(table, rows)
+        return self._read_as(self.path(table), rows.schema)
 
-    def replace_partition(self, table: str, rows: DataFrame, column: str, value: int) -> None:
-        """Make ``rows``, even none, the content of one partition, leaving the others untouched."""
-        write_parquet(rows.drop(column), f"{self.path(table)}/{column}={value}")
+    def replace_partition(self, table: str, rows: DataFrame, column: str, value: int) -> DataFrame:
+        """Make ``rows``, even none, the content of one partition and return them. The others stay untouched."""
+        content, path = rows.drop(column), f"{self.path(table)}/{column}={value}"
+        write_parquet(content, path)
+        return self._read_as(path, content.schema)
 
-    def _read_like(self, table: str, template: DataFrame) -> DataFrame:
-        stored = self.spark.read.schema(template.schema).parquet(self.path(table))
-        return stored.selectExpr(*map(quoted, template.columns))
+    def partitions(self, table: str, column: str) -> list[int]:
+        """The values for which :meth:`replace_partition` has finished."""
+        folders = filesystem.find(self.spark, self.path(table), f"{column}=*/{COMPLETE_MARKER}")
+        return sorted(int(path.split("/")[-2].removeprefix(f"{column}=")) for path in folders)
+
+    def _read_as(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.operators.combine import broadcast_if_small
+from wavetally.operators.combine import fits_broadcast
+from wavetally.session import checkpoint
 from wavetally.sources.tables import read_table
 
 DOWNLOADS_TABLE = "survey_archives"
@@ -52,24 +53,32 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def current_ids(downloads: DataFrame) -> DataFrame:
-    """The ``download_id`` of each file name's newest download. The bytes are not read."""
-    newest = F.max_by("download_id", F.struct(*LANDING_ORDER))
-    return downloads.groupBy("file_name").agg(newest.alias("download_id")).select("download_id")
+def _newest_downloads(downloads: DataFrame) -> DataFrame:
+    """Per ``file_name``: its number of ``downloads`` and the ``newest_id``. The bytes are not read."""
+    return downloads.groupBy("file_name").agg(
+        F.count("*").alias("downloads"), F.max_by("download_id", F.struct(*LANDING_ORDER)).alias("newest_id")
+    )
 
 
 def with_is_current(downloads: DataFrame) -> DataFrame:
     """Flag each file name's newest download. The join is on the unique id, so a hot name causes no skew."""
-    current = current_ids(downloads).withColumn("is_current", F.lit(True))
+    current = _newest_downloads(downloads).selectExpr("newest_id AS download_id", "true AS is_current")
     return downloads.join(current, "download_id", "left").fillna({"is_current": False})
 
 
 def current_archives(downloads: DataFrame) -> DataFrame:
     """The downloads to load: current ones whose name has a year.
 
-    They are found by ruling out the superseded ones, which are usually few enough to broadcast.
-    The bytes then go from the scan to the unpacking without a shuffle.
+    Only names that were downloaded again need a lookup. While those are few enough to broadcast, the
+    bytes go from the scan to the unpacking without a shuffle; beyond that they are spread by their id.
     """
     named = downloads.where(F.col("year").isNotNull())
-    superseded = named.select("download_id").join(current_ids(named), "download_id", "left_anti")
-    return named.join(broadcast_if_small(superseded), "download_id", "left_anti")
+    newest = checkpoint(_newest_downloads(named))
+    repeated = newest.where("downloads > 1").drop("downloads")
+    if not fits_broadcast(repeated):
+        return named.join(newest.selectExpr("newest_id AS download_id").hint("merge"), "download_id", "left_semi")
+    return (
+        named.join(F.broadcast(repeated), "file_name", "left")
+        .where("newest_id IS NULL OR newest_id = download_id")
+        .drop("newest_id")
+    )

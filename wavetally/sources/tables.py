@@ -13,12 +13,15 @@ from pyspark.sql.types import StructType
 from wavetally import filesystem
 from wavetally.operators.combine import union_all
 from wavetally.operators.harmonise import harmonise
+from wavetally.operators.ordering import latest_per_key
 from wavetally.session import run_concurrently
 from wavetally.waves import FACT_COLUMNS, WAVES, Wave, questions_table, responses_table
 
 # Loaded tables carry these beside the answers, to trace a row back to its archive.
 TRACE_COLUMNS = ("_download_id", "_record_no")
 
+QUESTION_SCHEMA = "ordinal bigint, column_name string, question_text string"
+
 
 def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
@@ -35,10 +38,14 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def table_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    paths = filesystem.find(spark, folder, f"{pattern}.parquet")
+    return [path.rsplit("/", 1)[1].removesuffix(".parquet") for path in paths]
+
+
 def stored_years(spark: SparkSession, folder: str) -> list[int]:
     """The years for which ``folder`` has a responses table."""
-    paths = filesystem.glob(spark, table_path(folder, "survey_*_responses"))
-    matches = (re.search(r"/survey_([0-9]+)_responses\.parquet$", path) for path in paths)
+    matches = (re.fullmatch("survey_([0-9]+)_responses", name) for name in table_names(spark, folder, "survey_*"))
     return sorted(int(match[1]) for match in matches if match)
 
 
@@ -49,13 +56,27 @@ def read_responses(spark: SparkSession, folder: str, years: Sequence[int] | None
     return {year: table.drop(*TRACE_COLUMNS) for year, table in zip(years, tables, strict=True)}
 
 
-def read_questions(spark: SparkSession, folder: str, year: int) -> DataFrame | None:
-    """A year's questions with their ``ordinal`` on the form, or None if that table is missing."""
-    path = table_path(folder, questions_table(year))
-    return spark.read.parquet(path) if filesystem.exists(spark, path) else None
+def read_questions(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """A year's questions, one per ``ordinal`` on the form; none if that table is missing.
 
+    A table loaded from several archives has many for an ordinal, and that of the greatest download id counts.
+    """
+    if not filesystem.exists(spark, table_path(folder, questions_table(year))):
+        return small_table(spark, [], QUESTION_SCHEMA)
+    questions = read_table(spark, folder, questions_table(year))
+    if "_download_id" in questions.columns:
+        return latest_per_key(questions, ["ordinal"], ["_download_id"]).drop("_download_id")
+    return questions
 
-def read_facts(spark: SparkSession, folder: str, *columns: str, waves: Sequence[Wave] = WAVES) -> DataFrame:
+
+def read_facts(
+    spark: SparkSession, folder: str, *columns: str, waves: Sequence[Wave] = WAVES, split_lists: bool = True
+) -> DataFrame:
     """The harmonised rows of all waves, computed on the fly: the named columns, or the whole fact layout."""
     tables = read_responses(spark, folder, [wave.year for wave in waves])
-    return union_all(harmonise(tables[wave.year], wave, columns or FACT_COLUMNS) for wave in waves)
+    return union_all(harmonise(tables[wave.year], wave, columns or FACT_COLUMNS, split_lists) for wave in waves)
+
+
+def read_answers(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Like :func:`read_facts`, but multi-select answers stay text, which is cheaper to group by and to clean."""
+    return read_facts(spark, folder, *columns, split_lists=False)

@@ -30,6 +30,7 @@ FACT_TYPES = {
     "has_analytics_title_only": "boolean",
 }
 FACT_COLUMNS = tuple(FACT_TYPES)
+SALARY = "annual_salary_usd"
 LIST_COLUMNS = tuple(name for name, kind in FACT_TYPES.items() if kind.startswith("array"))
 
 # The survey tool stamps every form with these; rows of a wave that agree in both are exact copies.
@@ -54,7 +55,7 @@ class Wave:
         education_levels: The text fragments that mark each level. The first level that matches wins.
         refusal: The education answer that counts as no answer.
         refusal_is_fragment: Whether a longer answer that contains ``refusal`` is a refusal too.
-        student_marker: The fragment of the student answer that marks a student.
+        student_marker: The fragment of the study status that marks a student.
         analytics_titles: The job titles that count as analytics.
         spaceless_titles: Whether spaces are removed from the titles before they are split.
     """
@@ -111,7 +112,7 @@ WAVE_2017 = Wave(
         "development_languages_wanted": "want_work_language",
         "databases_used": "have_worked_database",
         "databases_wanted": "want_work_database",
-        "student": "professional",
+        "study_status": "professional",
     },
     experience_buckets={
         "0-2 years": ("Less than a year", "1 to 2 years"),
@@ -152,7 +153,7 @@ WAVE_2018 = Wave(
         "development_languages_wanted": "language_desire_next_year",
         "databases_used": "database_worked_with",
         "databases_wanted": "database_desire_next_year",
-        "student": "student",
+        "study_status": "student",
     },
     experience_buckets={
         "0-2 years": ("0-2 years",),
@@ -207,3 +208,6 @@ WAVE_2019_CORRECTED = replace(
 WAVE_2020 = replace(WAVE_2019, year=2020, analytics_titles=())
 
 WAVES = (WAVE_2017, WAVE_2018, WAVE_2019)
+COMMON_QUESTIONS = tuple(WAVE_2017.sources)
+
+NAMED_WAVES = {**{str(wave.year): wave for wave in (*WAVES, WAVE_2020)}, "2019-corrected": WAVE_2019_CORRECTED}
