@@ -188,3 +188,7 @@ def dollar_label(amount):
 def in_cents(number):
     rounded = Decimal(repr(number)).quantize(Decimal("0.01"), context=Context(400, ROUND_HALF_UP))
     return f"{rounded:f}" if rounded else "0.00"
+
+
+def clean_choices(pieces):
+    return {piece.strip(" ") for piece in pieces} - {"", "Unset"}

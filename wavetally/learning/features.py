@@ -6,12 +6,14 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.lists import choices
 from wavetally.operators.choices import tagged
 from wavetally.operators.ordering import one_per_key
+from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_answers
 from wavetally.waves import FORM_KEY
@@ -24,28 +26,68 @@ HELD_OUT_EVERY = 5
 # A model has a weight for at most this many answers, the commonest. Rarer ones count as average.
 MAX_TRAITS = 1_000
 
-BACKGROUND = ("year", "years_professional_experience", "education_level", "employment_status", "company_size", "student")
+BACKGROUND = (
+    "year",
+    "years_professional_experience",
+    "education_level",
+    "employment_status",
+    "company_size",
+    "student",
+)
 
 
-def read_forms(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each form once, so that a flood of copies carries no weight, with its key and whether it is ``held_out``."""
+def read_examples(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The responses with their key, the named answers and whether they are ``held_out``."""
     answers = read_answers(spark, data_dir, *dict.fromkeys([*FORM_KEY, *columns]))
-    return one_per_key(answers, FORM_KEY).withColumn("held_out", F.col("respondent") % HELD_OUT_EVERY == 0)
-
-
-def traits(singles: Sequence[str], lists: Sequence[str]) -> Column:
-    """A form's answers as an array of ``question:answer``. Leaving a single-choice question open is a trait too."""
-    given = ", ".join(f"concat_ws(':', '{name}', string({name}))" for name in singles)
-    return F.concat(F.expr(f"array({given})"), *(tagged(choices(name), name) for name in lists)).alias("traits")
-
-
-def fit_encoder(forms: DataFrame, min_forms: int = 1) -> CountVectorizerModel | None:
-    """An encoder from ``traits`` to ``features``, or None if no trait occurs in ``min_forms`` forms."""
-    counts = forms.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = counts.where(F.col("count") >= min_forms).orderBy(F.desc("count"), "trait").take(MAX_TRAITS)
-    if not common:
-        return None
-    return CountVectorizerModel.from_vocabulary([row.trait for row in common], "traits", "features", binary=True)
+    return answers.withColumn("held_out", F.col("respondent") % HELD_OUT_EVERY == 0)
+
+
+class Encoder:
+    """Turns single-choice and multi-select answers into a vector with one place per ``question:answer`` trait.
+
+    The traits are those that ``examples`` hold at least ``min_count`` times. Leaving a single-choice
+    question open is a trait too.
+    """
+
+    def __init__(self, examples: DataFrame, singles: Sequence[str], lists: Sequence[str], min_count: int = 1):
+        self.singles, self.lists = singles, lists
+        question, text = F.col("question"), F.col("text")
+        answers = F.when(question.isin(*lists), choices(text)).otherwise(F.array(text))
+        counts = (
+            examples.selectExpr(*(f"string({name}) AS {name}" for name in (*singles, *lists)))
+            .unpivot([], None, "question", "text")
+            .groupBy(question, text)
+            .count()
+            .withColumn("answer", F.explode(answers))
+            .groupBy(F.concat_ws(":", question, "answer").alias("trait"))
+            .agg(F.sum("count").alias("count"))
+        )
+        common = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "trait").take(MAX_TRAITS)
+        # A vector needs at least one place.
+        self.traits = [row.trait for row in common] or [""]
+
+    def encode_forms(self, responses: DataFrame, *keep: Column | str) -> DataFrame:
+        """Checkpoint each form's key, ``keep`` columns and ``features``. A flood of copies counts as one form."""
+        given = ", ".join(f"concat_ws(':', '{name}', string({name}))" for name in self.singles)
+        traits = F.concat(F.expr(f"array({given})"), *(tagged(choices(name), name) for name in self.lists))
+        forms = one_per_key(responses, FORM_KEY).select(*FORM_KEY, *keep, traits.alias("traits"))
+        vectoriser = CountVectorizerModel.from_vocabulary(self.traits, "traits", "features", binary=True)
+        return checkpoint(vectoriser.transform(forms).drop("traits"))
+
+
+def held_traits() -> Column:
+    """The places at which a row's ``features`` are 1."""
+    return F.unwrap_udt("features")["indices"]
+
+
+def linear_score(intercept: float, coefficients: Vector) -> Column:
+    """A fitted linear model as an expression over ``features``.
+
+    A model's own ``transform`` ships its training summary to the tasks and with it the session, which
+    fails in Spark 4.1 once anything in that session has observed a metric.
+    """
+    weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in coefficients.toArray().tolist())})")
+    return F.aggregate(held_traits(), F.lit(intercept), lambda total, place: total + F.get(weights, place))
 
 
 def report_quality(tables: Warehouse, name: str, figures: DataFrame) -> None:

@@ -8,9 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.learning.features import BACKGROUND, fit_encoder, read_forms, report_quality, traits
+from wavetally.learning.features import BACKGROUND, Encoder, linear_score, read_examples, report_quality
 from wavetally.operators.fixed_effects import fit_within_units
-from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_facts
 from wavetally.waves import ADVANCED_DEGREES, EXPERIENCE_BUCKETS, FORM_KEY, SALARY
@@ -19,10 +18,6 @@ from wavetally.waves import ADVANCED_DEGREES, EXPERIENCE_BUCKETS, FORM_KEY, SALA
 PLAUSIBLE_SALARIES = (1_000.0, 1_000_000.0)
 
 
-def _is_plausible() -> Column:
-    return F.coalesce(F.col(SALARY).between(*PLAUSIBLE_SALARIES), F.lit(False))
-
-
 def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics pay premium of each year with country, experience, education and student status held fixed.
 
@@ -43,13 +38,11 @@ def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_within_units(rows, "year", "country", terms, F.log(SALARY)).withColumnRenamed("rows", "responses")
 
 
-def _with_log_prediction(forms: DataFrame, training: DataFrame, size: int, typical: float) -> DataFrame:
-    """Ridge regression of log salary on the traits, solved in one pass; without data, the ``typical`` value."""
-    encoder = fit_encoder(training, min_forms=2)
-    if encoder is None:
-        return forms.withColumn("prediction", F.lit(typical))
+def _fit_log_salary(training: DataFrame, size: int) -> Column:
+    """Ridge regression, solved from one pass over the forms."""
     ridge = LinearRegression(labelCol="log_salary", solver="normal", regParam=0.5 / size, standardization=False)
-    return ridge.fit(encoder.transform(training)).transform(encoder.transform(forms))
+    model = ridge.fit(training)
+    return linear_score(model.intercept, model.coefficients)
 
 
 def impute_salaries(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -58,26 +51,20 @@ def impute_salaries(spark: SparkSession, data_dir: str, warehouse: str | None =
     ``salary_model_quality`` stores the mean absolute error in log salary on the held-out forms, beside
     that of always guessing the median.
     """
-    singles = (*BACKGROUND, "country")
-    forms = checkpoint(
-        read_forms(spark, data_dir, SALARY, *singles, "titles").select(
-            *FORM_KEY,
-            "held_out",
-            F.when(_is_plausible(), F.col(SALARY)).alias("salary"),
-            traits(singles, ["titles"]),
-        )
-    ).withColumn("log_salary", F.log("salary"))
-    training = forms.where("salary IS NOT NULL AND NOT held_out")
-    size, median = training.agg(F.count("*"), F.percentile_approx("log_salary", 0.5)).first()
     lowest, highest = PLAUSIBLE_SALARIES
-    typical = median if size else math.log(lowest * highest) / 2
-    predicted = _with_log_prediction(forms, training, size, typical).withColumn(
-        "predicted_salary", F.least(F.greatest(F.exp("prediction"), F.lit(lowest)), F.lit(highest))
+    singles, is_training = (*BACKGROUND, "country"), "salary IS NOT NULL AND NOT held_out"
+    responses = read_examples(spark, data_dir, SALARY, *singles, "titles").withColumn(
+        "salary", F.when(F.col(SALARY).between(lowest, highest), F.col(SALARY))
     )
+    encoder = Encoder(responses.where(is_training), singles, ["titles"], min_count=2)
+    forms = encoder.encode_forms(responses, "held_out", "salary").withColumn("log_salary", F.log("salary"))
+    size, median = forms.where(is_training).agg(F.count("*"), F.percentile_approx("log_salary", 0.5)).first()
+    guess = F.exp(_fit_log_salary(forms.where(is_training), size)) if size else F.lit(math.sqrt(lowest * highest))
+    predicted = forms.withColumn("predicted_salary", F.least(F.greatest(guess, F.lit(lowest)), F.lit(highest)))
     quality = predicted.where("salary IS NOT NULL AND held_out").agg(
         F.count("*").alias("held_out_forms"),
         F.avg(F.abs(F.log("predicted_salary") - F.col("log_salary"))).alias("model_error"),
-        F.avg(F.abs(typical - F.col("log_salary"))).alias("baseline_error"),
+        F.avg(F.abs(F.lit(median) - F.col("log_salary"))).alias("baseline_error"),
     )
     report_quality(Warehouse(spark, warehouse), "salary_model_quality", quality)
     return predicted.select(

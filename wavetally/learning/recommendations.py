@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.lists import SEPARATOR, choices, set_label
 from wavetally.functions.shares import share
-from wavetally.learning.features import read_forms, report_quality
+from wavetally.learning.features import read_examples, report_quality
 from wavetally.operators.choices import LANGUAGES_USED, LANGUAGES_WANTED, count_pairs, gained_languages
 from wavetally.operators.combine import broadcast_if_small, union_all, with_group_totals
-from wavetally.operators.ordering import with_row_index
+from wavetally.operators.ordering import one_per_key, with_row_index
 from wavetally.session import checkpoint, run_concurrently
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.waves import FORM_KEY
@@ -73,7 +73,7 @@ def recommend_languages(spark: SparkSession, data_dir: str, warehouse: str | Non
     for simply recommending the most wanted languages.
     """
     forms = checkpoint(
-        read_forms(spark, data_dir, LANGUAGES_USED, LANGUAGES_WANTED).select(
+        one_per_key(read_examples(spark, data_dir, LANGUAGES_USED, LANGUAGES_WANTED), FORM_KEY).select(
             *FORM_KEY, "held_out", set_label(choices(LANGUAGES_USED)).alias("used"), gained_languages().alias("gains")
         )
     ).where("used <> ''")

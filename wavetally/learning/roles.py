@@ -6,13 +6,12 @@ from functools import reduce
 from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavetally.functions.lists import choices
 from wavetally.functions.shares import share
-from wavetally.learning.features import BACKGROUND, fit_encoder, read_forms, report_quality, traits
+from wavetally.learning.features import BACKGROUND, Encoder, linear_score, read_examples, report_quality
 from wavetally.operators.choices import STACK_LISTS, count_choices
 from wavetally.operators.combine import with_group_totals
 from wavetally.operators.text_coding import code_texts, trigrams
@@ -25,15 +24,14 @@ from wavetally.waves import FORM_KEY, WAVES
 OFFERED_SHARE = 0.005
 
 
-def _with_score(forms: DataFrame, training: DataFrame) -> DataFrame:
-    """Logistic regression of ``label`` on the traits; the smoothed base rate if there is nothing to tell apart."""
+def _fit_chance(training: DataFrame) -> Column:
+    """Logistic regression of ``label``; the smoothed base rate if there is nothing to tell apart."""
     size, positives = training.agg(F.count("*"), F.count_if("label")).first()
-    encoder = fit_encoder(training, min_forms=5) if 0 < positives < size else None
-    if encoder is None:
-        return forms.withColumn("score", F.lit((positives + 0.5) / (size + 1)))
-    learner = LogisticRegression(labelCol="target", regParam=10 / size, maxIter=20, tol=1e-4)
-    model = learner.fit(encoder.transform(training.withColumn("target", F.col("label").cast("double"))))
-    return model.transform(encoder.transform(forms)).withColumn("score", vector_to_array("probability")[1])
+    if positives in (0, size):
+        return F.lit((positives + 0.5) / (size + 1))
+    learner = LogisticRegression(regParam=10 / size, maxIter=20, tol=1e-3)
+    model = learner.fit(training.withColumn("label", F.col("label").cast("double")))
+    return 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients)))
 
 
 def _ranking_quality(scored: DataFrame) -> DataFrame:
@@ -58,12 +56,10 @@ def predict_analytics_title(spark: SparkSession, data_dir: str, warehouse: str |
     """
     tools = list(STACK_LISTS.values())
     label = F.when(F.size(choices("titles")) > 0, F.col("has_analytics_title"))
-    forms = checkpoint(
-        read_forms(spark, data_dir, "titles", "has_analytics_title", *BACKGROUND, *tools).select(
-            *FORM_KEY, label.alias("label"), "held_out", traits(BACKGROUND, tools)
-        )
-    )
-    scored = _with_score(forms, forms.where("label IS NOT NULL AND NOT held_out"))
+    responses = read_examples(spark, data_dir, "titles", "has_analytics_title", *BACKGROUND, *tools)
+    encoder = Encoder(responses.where("NOT held_out"), BACKGROUND, tools, min_count=5)
+    forms = encoder.encode_forms(responses.withColumn("label", label), "label", "held_out")
+    scored = forms.withColumn("score", _fit_chance(forms.where("label IS NOT NULL AND NOT held_out")))
     quality = _ranking_quality(scored.where("label IS NOT NULL AND held_out"))
     report_quality(Warehouse(spark, warehouse), "title_model_quality", quality)
     return scored.select(*FORM_KEY, "label", "held_out", "score")

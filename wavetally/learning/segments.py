@@ -2,43 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavetally.functions.shares import share
-from wavetally.learning.features import fit_encoder, read_forms
-from wavetally.operators.choices import STACK_LISTS, stack_items
-from wavetally.operators.combine import with_group_totals
+from wavetally.functions.lists import choices
+from wavetally.learning.features import Encoder, held_traits
+from wavetally.operators.choices import STACK_LISTS
 from wavetally.operators.ordering import top_per_group
-from wavetally.session import checkpoint, run_concurrently
+from wavetally.session import run_concurrently
 from wavetally.sinks.warehouse import Warehouse
+from wavetally.sources.tables import read_answers, small_table
 from wavetally.waves import FORM_KEY
 
 
 def _with_segment(forms: DataFrame, segments: int, starts: int) -> DataFrame:
-    """K-means on the traits. A single start can settle badly, so the best of several is kept."""
-    encoder = fit_encoder(forms)
-    if encoder is None:
+    """K-means. A single start can settle badly, so the best of several is kept."""
+    if forms.isEmpty():
         return forms.withColumn("segment", F.lit(0))
-    vectors = encoder.transform(forms)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=10, tol=0.02, predictionCol="segment").fit(vectors)
+        return KMeans(k=segments, seed=seed, maxIter=8, tol=0.05, predictionCol="segment").fit(forms)
 
     models = run_concurrently(forms.sparkSession, fit, range(starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(forms)
 
 
-def _describe(assigned: DataFrame, top: int) -> DataFrame:
+def _describe(assigned: DataFrame, traits: Sequence[str], top: int) -> DataFrame:
+    """The ``top`` traits of each segment. A segment has one count per trait, so its window is small."""
+    names = small_table(assigned.sparkSession, list(enumerate(traits)), "trait int, name string")
     counts = (
-        assigned.select("segment", F.posexplode("traits").alias("position", "choice"))
-        .groupBy("segment", "choice")
-        .agg(F.count("*").alias("forms"), F.expr("count_if(position = 0) AS listed_first"))
+        assigned.select("segment", F.posexplode_outer(held_traits()).alias("position", "trait"))
+        .groupBy("segment", "trait")
+        .agg(F.count("*").alias("forms"), F.expr("count_if(nvl(position, 0) = 0) AS listed_first"))
+        .withColumn("segment_size", F.sum("listed_first").over(Window.partitionBy("segment")))
+        .join(F.broadcast(names), "trait")
     )
-    sized = with_group_totals(counts, ["segment"], F.sum("listed_first").alias("segment_size"))
-    return top_per_group(sized, ["segment"], [F.desc("forms"), "choice"], top).select(
-        "segment", "segment_size", "place", "choice", share("forms", "segment_size").alias("share")
+    return top_per_group(counts, ["segment"], [F.desc("forms"), "name"], top).selectExpr(
+        "segment",
+        "segment_size",
+        "place",
+        "split(name, ':', 2)[0] AS list_name",
+        "split(name, ':', 2)[1] AS choice",
+        "forms / segment_size AS share",
     )
 
 
@@ -49,9 +57,11 @@ def respondent_segments(
 
     ``segment_profiles`` stores each segment's size and its ``top`` most common choices.
     """
-    forms = checkpoint(
-        read_forms(spark, data_dir, *STACK_LISTS.values()).select(*FORM_KEY, stack_items().alias("traits"))
-    ).where("size(traits) > 0")
+    tools = list(STACK_LISTS.values())
+    responses = read_answers(spark, data_dir, *FORM_KEY, *tools)
+    encoder = Encoder(responses, [], tools)
+    item_count = sum(F.size(choices(name)) for name in tools)
+    forms = encoder.encode_forms(responses, item_count.alias("item_count")).where("item_count > 0")
     assigned = _with_segment(forms, segments, starts)
-    Warehouse(spark, warehouse).replace("segment_profiles", _describe(assigned, top))
-    return assigned.select(*FORM_KEY, F.size("traits").alias("item_count"), "segment")
+    Warehouse(spark, warehouse).replace("segment_profiles", _describe(assigned, encoder.traits, top))
+    return assigned.select(*FORM_KEY, "item_count", "segment")

@@ -34,23 +34,22 @@ RECODED = {
 def _profiles(answers: DataFrame, names: DataFrame, wordings: DataFrame) -> DataFrame:
     """Per ``year`` and ``column_name``: the ``share`` of each ``term`` in each ``facet``, from the inputs' ``text``.
 
-    Digits in answers are blanked, so that numbers and times compare by their shape.
+    The digits of long numbers are blanked, so that amounts and times compare by their shape.
     """
-    column = ["year", "column_name"]
-    shapes = answers.withColumn("text", F.translate("text", "123456789", "000000000"))
-    facets = {
-        "answers": (shapes, lambda text: choices(F.regexp_replace(F.lower(text), r"\.0\z", ""))),
-        "name": (names, trigrams),
-        "wording": (wordings, words),
-    }
-    terms = union_all(
-        texts.groupBy(*column, "text").count().withColumn("term", F.explode(split(F.col("text")))).withColumn("facet", F.lit(facet))
-        for facet, (texts, split) in facets.items()
-    )
-    counts = terms.groupBy(*column, "facet", "term").agg(F.sum("count").alias("count"))
-    return with_group_totals(counts, [*column, "facet"], F.sum("count").alias("total")).select(
-        *column, "facet", "term", share("count", "total").alias("share")
+    column, text = ["year", "column_name", "facet"], F.col("text")
+    shape = F.when(text.rlike("[0-9]{3}"), F.translate(text, "123456789", "000000000")).otherwise(text)
+    facets = {"answers": answers.withColumn("text", shape), "name": names, "wording": wordings}
+    terms = F.when(F.col("facet") == "name", trigrams(text)).otherwise(words(F.regexp_replace(text, r"\.0+\z", "")))
+    counts = (
+        union_all(rows.withColumn("facet", F.lit(facet)).select(*column, text) for facet, rows in facets.items())
+        .groupBy(*column, text)
+        .count()
+        .withColumn("term", F.explode(terms))
+        .groupBy(*column, "term")
+        .agg(F.sum("count").alias("count"))
     )
+    totals = with_group_totals(counts, column, F.sum("count").alias("total"))
+    return totals.select(*column, "term", share("count", "total").alias("share"))
 
 
 def _known_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
