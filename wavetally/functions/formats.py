@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -94,12 +96,8 @@ def as_text(value: Column, kind: str, number_format: Callable[[Column], Column]
     return value.cast("string")
 
 
-def delimited_line(fields: Sequence[Column], separator: str) -> Column:
-    """Join text fields. Null is empty, and only a field that would break the line is quoted."""
-    needs_quotes = f'["\\r\\n]|\\Q{separator}\\E'
-
-    def escaped(field: Column) -> Column:
-        in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(needs_quotes), in_quotes).otherwise(field)
-
-    return F.array_join(F.transform(F.array(*fields), lambda field: escaped(field)), separator, "")
+def delimited_field(text: Column, separator: str) -> Column:
+    """Text as a field of a line. Null is empty, and only a field that would break the line is quoted."""
+    breaks_line = reduce(or_, map(text.contains, (separator, '"', "\r", "\n")))
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(breaks_line, in_quotes), text, F.lit(""))

@@ -31,15 +31,23 @@ def holds_only(pieces: Column, wanted: Sequence[str]) -> Column:
     return F.size(F.array_except(pieces, F.lit(list(wanted)))) == 0 if wanted else F.lit(False)
 
 
-def choices(text: Column | str) -> Column:
+def choices(text: Column | str, tag: str | None = None) -> Column:
     """The options really ticked: distinct pieces without outer spaces, less blanks and ``UNSET``. Never null.
 
-    Spaces are cut from the text and not from each piece, as a lambda would end whole-stage code generation.
+    With a ``tag`` each comes as ``tag:option``, so that the options of different lists can share an array.
+    The work is done on the text and not piece by piece, as a lambda would end whole-stage code generation.
     """
-    text = F.col(text) if isinstance(text, str) else text
+    text, prefix = F.col(text) if isinstance(text, str) else text, f"{tag}:" if tag else ""
     padded = text.contains(f"{SEPARATOR} ") | text.contains(f" {SEPARATOR}")
-    tight = F.when(padded, F.regexp_replace(text, _PADDED_SEPARATOR, SEPARATOR)).otherwise(text)
-    return F.array_except(split_list(F.trim(tight)), F.lit(["", UNSET]))
+    tight = F.trim(F.when(padded, F.regexp_replace(text, _PADDED_SEPARATOR, SEPARATOR)).otherwise(text))
+    if tag:
+        tight = F.concat(F.lit(prefix), F.replace(tight, F.lit(SEPARATOR), F.lit(SEPARATOR + prefix)))
+    return F.array_except(split_list(tight, missing=prefix), F.lit([prefix, prefix + UNSET]))
+
+
+def has_empty_piece(text: Column | str) -> Column:
+    """Whether splitting the text gives a piece that is exactly ''. Null for no answer."""
+    return F.concat(F.lit(SEPARATOR), text, F.lit(SEPARATOR)).contains(SEPARATOR * 2)
 
 
 def set_label(options: Column | str) -> Column:

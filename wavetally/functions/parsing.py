@@ -15,21 +15,26 @@ _SHAPES = {
 }
 
 
+def _has_shape(text: Column, kind: str) -> Column:
+    """Digits, signs and the point all sort before ':', which rules out most text without the pattern."""
+    return (text < ":") & text.rlike(_SHAPES[kind])
+
+
 def is_integer(text: Column) -> Column:
     """An optional sign and up to 18 digits, which always fit a bigint."""
-    return text.rlike(_SHAPES["bigint"])
+    return _has_shape(text, "bigint")
 
 
 def is_number(text: Column) -> Column:
     """An optional sign, digits with at most one decimal point, and an optional exponent."""
-    return text.rlike(_SHAPES["double"])
+    return _has_shape(text, "double")
 
 
 def parse_as(text: Column, target: str) -> Column:
     """Read text as ``string``, ``bigint``, ``double`` or ``timestamp_ntz``."""
     if target == "string":
         return text
-    return F.when(text.rlike(_SHAPES[target]), text.try_cast(target))
+    return F.when(_has_shape(text, target), text.try_cast(target))
 
 
 def convert(value: Column, source: str, target: str) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.lists import choices
-from wavetally.operators.choices import tagged
 from wavetally.operators.ordering import one_per_key
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
@@ -69,7 +68,7 @@ class Encoder:
     def encode_forms(self, responses: DataFrame, *keep: Column | str) -> DataFrame:
         """Checkpoint each form's key, ``keep`` columns and ``features``. A flood of copies counts as one form."""
         given = ", ".join(f"concat_ws(':', '{name}', string({name}))" for name in self.singles)
-        traits = F.concat(F.expr(f"array({given})"), *(tagged(choices(name), name) for name in self.lists))
+        traits = F.concat(F.expr(f"array({given})"), *(choices(name, tag=name) for name in self.lists))
         forms = one_per_key(responses, FORM_KEY).select(*FORM_KEY, *keep, traits.alias("traits"))
         vectoriser = CountVectorizerModel.from_vocabulary(self.traits, "traits", "features", binary=True)
         return checkpoint(vectoriser.transform(forms).drop("traits"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from wavetally.functions.lists import SEPARATOR, choices, set_label
 from wavetally.functions.shares import share
 from wavetally.learning.features import read_examples, report_quality
-from wavetally.operators.choices import LANGUAGES_USED, LANGUAGES_WANTED, count_pairs, gained_languages
+from wavetally.operators.choices import LANGUAGES_USED, LANGUAGES_WANTED, computed_once, count_pairs, gained_languages
 from wavetally.operators.combine import broadcast_if_small, union_all, with_group_totals
-from wavetally.operators.ordering import one_per_key, with_row_index
+from wavetally.operators.ordering import one_per_key, top_per_group, with_row_index
 from wavetally.session import checkpoint, run_concurrently
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.waves import FORM_KEY
@@ -28,18 +28,21 @@ _DOUBT = 10
 
 
 def _rules(training: DataFrame) -> DataFrame:
-    pairs = count_pairs(training, [], F.split("used", SEPARATOR), F.col("gains"))
+    """Scores are whole millionths, so that their sum and the ranking don't depend on the order of adding."""
+    pairs = count_pairs(training, [], F.split("used", SEPARATOR), F.col("gains")).select("left", "right", "together")
+    rule_share = F.col("together") / (F.col("wishes") + _DOUBT)
     return (
-        with_group_totals(pairs.select("left", "right", "together"), ["left"], F.sum("together").alias("wishes"))
-        .selectExpr("left AS language", "right AS candidate", f"together / (wishes + {_DOUBT}) AS score")
-        .where(F.col("score") >= MIN_RULE_SHARE)
+        with_group_totals(pairs, ["left"], F.sum("together").alias("wishes"))
+        .where(rule_share >= MIN_RULE_SHARE)
+        .select("left", "right", F.floor(rule_share * 1e6))
+        .toDF("language", "candidate", "score")
     )
 
 
 def _by_popularity(training: DataFrame) -> DataFrame:
     """Every language that somebody wants to pick up, with its ``rank`` from 0."""
     wishes = training.select(F.explode("gains").alias("candidate")).groupBy("candidate").count()
-    return with_row_index(wishes, [F.desc("count"), "candidate"], "rank", ["candidate"])
+    return with_row_index(wishes.orderBy(F.desc("count"), "candidate"), "rank").drop("count")
 
 
 def _best_candidates(sets: DataFrame, rules: DataFrame, popular: DataFrame, count: int) -> DataFrame:
@@ -48,22 +51,29 @@ def _best_candidates(sets: DataFrame, rules: DataFrame, popular: DataFrame, coun
     A set of n languages also meets the n + ``count`` most popular candidates. At least ``count`` of those
     are new to it, so it falls short only if there are no more candidates at all.
     """
-    languages = F.split("used", SEPARATOR)
-    by_rule = sets.withColumn("language", F.explode(languages)).join(broadcast_if_small(rules), "language")
-    ranks = F.sequence(F.lit(0).cast("bigint"), F.size(languages) + count - 1)
-    by_rank = sets.withColumn("rank", F.explode(ranks)).join(broadcast_if_small(popular), "rank")
+    sets = sets.select("used", computed_once(languages=F.split("used", SEPARATOR)))
+    by_rule = (
+        sets.withColumns({"language": F.explode("languages"), "is_baseline": F.lit(False)})
+        .join(broadcast_if_small(rules), "language")
+    )
+    by_rank = (
+        sets.withColumn("rank", F.explode(F.sequence(F.lit(0).cast("bigint"), F.size("languages") + count - 1)))
+        .join(broadcast_if_small(popular), "rank")
+        .withColumn("is_baseline", F.explode(F.lit([False, True])))
+    )
     scores = (
         union_all([by_rule, by_rank], allow_missing=True)
-        .groupBy("used", "candidate")
-        .agg(F.round(F.zeroifnull(F.sum("score")), 9).alias("score"), F.min("rank").alias("rank"))
-        .where(~F.array_contains(languages, F.col("candidate")))
+        .where("NOT array_contains(languages, candidate)")
+        .groupBy("used", "is_baseline", "candidate")
+        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"))
     )
+    best = top_per_group(scores, ["used", "is_baseline"], [F.desc("score"), F.asc_nulls_last("rank"), "candidate"], count)
 
-    def first_by(*order: Column) -> Column:
-        ranked = F.collect_list(F.struct(*order, F.isnull("rank"), "rank", "candidate"))
-        return F.slice(F.sort_array(ranked), 1, count)["candidate"]
+    def in_order(rows: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(rows, F.struct("place", "candidate"))))["candidate"]
 
-    return scores.groupBy("used").agg(first_by(-F.col("score")).alias("recommended"), first_by().alias("popular"))
+    is_baseline = F.col("is_baseline")
+    return best.groupBy("used").agg(in_order(~is_baseline).alias("recommended"), in_order(is_baseline).alias("popular"))
 
 
 def recommend_languages(spark: SparkSession, data_dir: str, warehouse: str | None = None, count: int = 3) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from wavetally.functions.shares import share
 from wavetally.operators.combine import union_all, with_group_totals
 from wavetally.operators.ordering import top_per_group
 from wavetally.operators.text_coding import code_texts, trigrams, words
-from wavetally.session import checkpoint, run_concurrently
+from wavetally.session import checkpoint, run_together
 from wavetally.sources import archives
 from wavetally.sources.archives import read_blocks
 from wavetally.sources.tables import read_answers, read_questions, small_table
@@ -37,7 +36,8 @@ def _profiles(answers: DataFrame, names: DataFrame, wordings: DataFrame) -> Data
     The digits of long numbers are blanked, so that amounts and times compare by their shape.
     """
     column, text = ["year", "column_name", "facet"], F.col("text")
-    shape = F.when(text.rlike("[0-9]{3}"), F.translate(text, "123456789", "000000000")).otherwise(text)
+    is_long_number = (text < ":") & text.rlike(r"\A-?[0-9]{3}[0-9.:\- ]*+\z")
+    shape = F.when(is_long_number, F.mask(text, digitChar=F.lit("0"))).otherwise(text)
     facets = {"answers": answers.withColumn("text", shape), "name": names, "wording": wordings}
     terms = F.when(F.col("facet") == "name", trigrams(text)).otherwise(words(F.regexp_replace(text, r"\.0+\z", "")))
     counts = (
@@ -139,9 +139,7 @@ def suggest_wave_mapping(spark: SparkSession, data_dir: str, year: int = 2020, m
     Null stands for a refusal, or, with a ``confidence`` of 0, for an answer unlike any known one.
     """
     blocks = checkpoint(read_blocks(spark, data_dir, where=F.col("year") == year))
-    known, new = run_concurrently(
-        spark, lambda profile: profile(), [partial(_known_profiles, spark, data_dir), partial(_new_profiles, blocks)]
-    )
+    known, new = run_together(spark, lambda: _known_profiles(spark, data_dir), lambda: _new_profiles(blocks))
     matches = _match_columns(known, new, min_confidence)
     columns = small_table(
         spark,

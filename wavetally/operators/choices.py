@@ -70,14 +70,9 @@ def count_pairs(answers: DataFrame, group: Sequence[str], lefts: Column, rights:
     )
 
 
-def tagged(options: Column, tag: str) -> Column:
-    """Each option as ``tag:option``, so that options of different lists can share an array."""
-    return F.transform(options, lambda option: F.concat(F.lit(f"{tag}:"), option))
-
-
 def stack_items() -> Column:
     """A row's languages, databases and editors as one array of tagged items."""
-    return F.concat(*(tagged(choices(name), tag) for tag, name in STACK_LISTS.items()))
+    return F.concat(*(choices(name, tag) for tag, name in STACK_LISTS.items()))
 
 
 def gained_languages() -> Column:

@@ -11,7 +11,8 @@ from wavetally.functions.parsing import is_integer, is_number
 def infer_types(values: DataFrame) -> DataFrame:
     """Per ``year`` and ``column_name``: counts of its text values by shape, and the narrowest type that holds all.
 
-    A column without values is ``double``. ``ordinal`` is its average position in the archives that have it.
+    A column without values is ``double``. ``ordinal`` is its average position in the archives that have it,
+    and ``records`` adds up over a year's columns to its number of records.
     """
     value, filled = F.col("value"), F.col("filled")
     inferred = (
@@ -27,6 +28,7 @@ def infer_types(values: DataFrame) -> DataFrame:
             F.count_if(is_integer(value)).alias("integers"),
             F.count_if(is_number(value)).alias("numbers"),
             F.avg("ordinal").alias("ordinal"),
+            F.count_if("starts_record").alias("records"),
         )
         .withColumn("inferred_type", inferred)
     )

@@ -48,3 +48,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     is a shuffle join, whose hot keys adaptive execution splits.
     """
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
+def spread_out(scan: DataFrame) -> DataFrame:
+    """Give every core a part of a scan that has fewer splits, ahead of costly work per row. Large scans stay put."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -41,15 +41,14 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, index
     return head.withColumn(index, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
 
 
-def with_row_index(
-    rows: DataFrame, order: Sequence[Column | str], index: str = "row_index", select: Sequence[Column | str] = ("*",)
-) -> DataFrame:
-    """The ``select`` columns of all rows, numbered from 0 without gaps and laid out in that order.
+def with_row_index(sorted_rows: DataFrame, index: str = "row_index") -> DataFrame:
+    """Number the result of an ``orderBy`` from 0 without gaps, keeping its layout.
 
-    The rows are range-sorted once. A row's number is its place in its partition plus the sizes of the
-    partitions before it. The sort is checkpointed, so a lost executor cannot shift the numbers.
+    A row's number is its place in its partition plus the sizes of the partitions before it, so only one
+    row per partition is gathered and broadcast. The sort is checkpointed first; a lost executor cannot
+    shift the numbers.
     """
-    placed = checkpoint(rows.orderBy(*order).select(*select, F.monotonically_increasing_id().alias("_id")))
+    placed = checkpoint(sorted_rows.withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.withColumn("_part", F.shiftright("_id", _PLACE_BITS))
     one_per_partition = placed.groupBy("_part").count()
     offsets = one_per_partition.select(

@@ -69,7 +69,7 @@ def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("file_bytes", 256).alias("digest"),
         F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
     )
-    ordered = with_row_index(checkpoint(digests), ["file_name", *LANDING_ORDER], "place")
+    ordered = with_row_index(checkpoint(digests).orderBy("file_name", *LANDING_ORDER), "place")
     starts = ordered.groupBy("file_name").agg(F.min("place").alias("start"))
     previous = ordered.select(
         "file_name",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.formats import usd_label
+from wavetally.functions.lists import UNSET
 from wavetally.functions.names import quoted, schema_of
 from wavetally.operators.choices import selections
 from wavetally.operators.combine import union_all
@@ -154,7 +155,7 @@ def response_selections(spark: SparkSession, data_dir: str, warehouse: str | Non
     """Store ``response_selections``: one clean row per option ticked in any of the multi-select lists."""
     answers = read_answers(spark, data_dir, "year", "respondent", *LIST_COLUMNS)
     ticked = selections(answers, ["year", "respondent"], LIST_COLUMNS)
-    return Warehouse(spark, warehouse).replace("response_selections", ticked, ["year"])
+    return Warehouse(spark, warehouse).replace("response_selections", ticked)
 
 
 def _long_answers(year: int, responses: DataFrame) -> DataFrame:
@@ -180,7 +181,7 @@ def _long_answers(year: int, responses: DataFrame) -> DataFrame:
 def answers_long(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store ``answers_long``: one row per given answer, a shape that holds any question of any wave."""
     answers = union_all(_long_answers(year, table) for year, table in read_responses(spark, data_dir).items())
-    return Warehouse(spark, warehouse).replace("answers_long", answers, ["year"])
+    return Warehouse(spark, warehouse).replace("answers_long", answers)
 
 
 def preview_responses(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
@@ -192,7 +193,7 @@ def preview_responses(spark: SparkSession, data_dir: str, rows: int = 100) -> Da
 
 def export_fact_delimited(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Export all fact rows as pipe-separated text with a header and a gapless index, to ``fact_export``."""
-    facts = read_facts(spark, data_dir, *FACT_COLUMNS, "submitted_at")
+    facts = read_answers(spark, data_dir, *FACT_COLUMNS, "submitted_at").fillna(UNSET, list(LIST_COLUMNS))
     # Exact copies tie in every column. Their place in the scan lets the sort spread them over tasks.
     spread = facts.withColumn("_copy", F.monotonically_increasing_id())
     folder = f"{Warehouse(spark, warehouse).root}/fact_export"

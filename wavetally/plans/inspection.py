@@ -11,7 +11,7 @@ from wavetally.operators.combine import with_group_totals
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources import archives
-from wavetally.sources.archives import is_first_block, is_loaded, is_used, loaded_records, read_blocks
+from wavetally.sources.archives import is_first_block, is_loaded, is_used, loaded_count, read_blocks
 from wavetally.sources.downloads import read_downloads, with_is_current
 from wavetally.sources.formats import BROKEN, QUESTIONS, RESPONSES
 from wavetally.waves import FIRST_YEAR
@@ -50,14 +50,14 @@ def archive_response_cells(spark: SparkSession, data_dir: str, warehouse: str |
 def archive_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """One type for each column of each year, inferred from all of its values."""
     blocks = read_blocks(spark, data_dir, records_of=[RESPONSES])
-    return infer_types(archives.column_values(blocks)).drop("ordinal")
+    return infer_types(archives.column_values(blocks)).drop("ordinal", "records")
 
 
 def _content_summary(blocks: DataFrame) -> DataFrame:
     """Per unpacked download: which members it has, and how many records of each sort."""
     responses = is_used(RESPONSES)
-    loaded = F.size(loaded_records())
-    short = F.size(F.filter("records", lambda record: F.size(record) < F.size("header")))
+    loaded = loaded_count()
+    short = F.size(F.filter("records", lambda record: F.array_size(record) < F.size("header")))
 
     def total(condition: Column, count: Column) -> Column:
         return F.sum(F.when(condition, count))
@@ -69,7 +69,7 @@ def _content_summary(blocks: DataFrame) -> DataFrame:
         total(is_loaded() & ~responses, loaded).alias("questions"),
         total(responses, loaded).alias("loaded_records"),
         total(responses, short).alias("short_records"),
-        total(responses, F.size("records") - loaded).alias("rejected_records"),
+        total(responses, F.size("over_long")).alias("rejected_records"),
     )
 
 
@@ -139,7 +139,7 @@ def profile_loaded_archives(
     per_value = (
         archives.column_values(blocks)
         .groupBy("year", "column_name", "value")
-        .agg(F.count("value").alias("filled"), F.count_if(F.expr("has_record AND ordinal = 0")).alias("records"))
+        .agg(F.count("value").alias("filled"), F.count_if("starts_record").alias("records"))
     )
     per_column = per_value.groupBy("year", "column_name").agg(
         F.sum("filled").alias("filled"),

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.names import quoted
 from wavetally.functions.parsing import parse_as
 from wavetally.operators.column_types import infer_types
-from wavetally.session import checkpoint, run_concurrently
+from wavetally.session import checkpoint, run_concurrently, run_together
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources import archives
 from wavetally.sources.archives import is_first_block, is_loaded, read_blocks
 from wavetally.sources.downloads import DOWNLOADS_TABLE, LANDING_ORDER, read_downloads, read_landing_folder
 from wavetally.sources.formats import DEFAULT_FORMAT, OTHER, RESPONSES, FileFormat
 from wavetally.sources.tables import TRACE_COLUMNS, small_table
-from wavetally.waves import WAVE_2019, Wave, questions_table, responses_table
+from wavetally.waves import WAVE_2019, Wave
 
 SUMMARY_TABLE = "loaded_tables"
 SUMMARY_SCHEMA = (
@@ -32,30 +32,31 @@ MAX_COLUMNS = 100_000
 QUESTION_COLUMNS = ("column_name", "question_text")
 
 
-def _table_name(year: int, kind: str) -> str:
-    return responses_table(year) if kind == RESPONSES else questions_table(year)
-
-
-def _layouts(blocks: DataFrame) -> dict[int, dict[str, str]]:
-    """Per year, the inferred type of each response column, in the columns' usual order."""
+def _columns_by_year(blocks: DataFrame) -> dict[int, list[Row]]:
+    """Each year's response columns in their usual order, with their inferred types and counts."""
     columns = infer_types(archives.column_values(blocks)).orderBy("ordinal", "column_name").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"The archives have over {MAX_COLUMNS} distinct columns; look for files without a header.")
-    layouts = defaultdict(dict)
+    by_year = defaultdict(list)
     for column in columns:
-        layouts[column.year][column.column_name] = column.inferred_type
-    return layouts
+        by_year[column.year].append(column)
+    return by_year
 
 
-def _typed_responses(blocks: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    typed = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in layout.items())
-    return archives.aligned_records(blocks, list(layout)).selectExpr(*typed, *TRACE_COLUMNS)
+def _write_responses(tables: Warehouse, name: str, blocks: DataFrame, columns: Sequence[Row]) -> tuple[int, int, int]:
+    """Returns the table's numbers of rows, columns and filled cells, which the type inference has counted."""
+    names = [column.column_name for column in columns]
+    typed = (f"CAST({quoted(column.column_name)} AS {column.inferred_type})" for column in columns)
+    rows = archives.aligned_records(blocks, names).selectExpr(*typed, *TRACE_COLUMNS)
+    tables.replace(name, rows.toDF(*names, *TRACE_COLUMNS))
+    return sum(column.records for column in columns), len(columns), sum(column.filled for column in columns)
 
 
-def _traced_questions(blocks: DataFrame) -> DataFrame:
-    return archives.questions(blocks).selectExpr(
-        "CAST(ordinal AS bigint) AS ordinal", *QUESTION_COLUMNS, "download_id AS _download_id"
-    )
+def _write_questions(tables: Warehouse, name: str, blocks: DataFrame) -> tuple[int, int, int]:
+    """Returns the table's numbers of rows, columns and filled cells."""
+    rows = archives.questions(blocks).selectExpr("bigint(ordinal) AS ordinal", *QUESTION_COLUMNS, "download_id AS _download_id")
+    row_count, *filled = tables.replace(name, rows).agg(*map(F.count, ("*", *QUESTION_COLUMNS))).first()
+    return row_count, len(filled), sum(filled)
 
 
 def load_tables(blocks: DataFrame, tables: Warehouse) -> DataFrame:
@@ -67,29 +68,21 @@ def load_tables(blocks: DataFrame, tables: Warehouse) -> DataFrame:
     """
     spark = tables.spark
     staged = tables.replace("load_blocks", blocks.where(F.col("kind") != OTHER), ["kind", "year"])
+    # One row per table to write: two for each four-digit year at most.
     members = staged.where(is_loaded() & is_first_block()).groupBy("year", "kind").count()
-    layouts, targets, _ = run_concurrently(
+    columns, targets, _ = run_together(
         spark,
-        lambda step: step(),
-        [
-            lambda: _layouts(staged),
-            members.collect,
-            lambda: tables.replace("load_quarantine", archives.rejects(staged)),
-        ],
+        lambda: _columns_by_year(staged),
+        members.collect,
+        lambda: tables.replace("load_quarantine", archives.rejects(staged)),
     )
 
-    def write(target: tuple[int, str, int]) -> tuple:
+    def write(target: Row) -> tuple:
         year, kind, member_count = target
-        own_blocks = staged.where(f"year = {year} AND kind = '{kind}'")
+        name, own = f"survey_{year}_{kind}", staged.where(f"year = {year} AND kind = '{kind}'")
         if kind == RESPONSES:
-            rows, columns = _typed_responses(own_blocks, layouts[year]), list(layouts[year])
-        else:
-            rows, columns = _traced_questions(own_blocks), QUESTION_COLUMNS
-        written = Observation()
-        counts = F.expr(f"array(count(*){''.join(f', count({quoted(name)})' for name in columns)}) AS counts")
-        tables.replace(_table_name(year, kind), rows.observe(written, counts))
-        row_count, *filled = written.get["counts"]
-        return _table_name(year, kind), year, member_count, row_count, len(columns), sum(filled)
+            return name, year, member_count, *_write_responses(tables, name, own, columns[year])
+        return name, year, member_count, *_write_questions(tables, name, own)
 
     summary = small_table(spark, run_concurrently(spark, write, targets), SUMMARY_SCHEMA)
     return tables.replace(SUMMARY_TABLE, summary.coalesce(1))

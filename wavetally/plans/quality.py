@@ -8,15 +8,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavetally.functions.lists import has_empty_piece, split_list
 from wavetally.functions.names import quoted
 from wavetally.operators.combine import broadcast_if_small, union_all
 from wavetally.operators.profile import comparable
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.sources.tables import read_facts, read_responses
-from wavetally.waves import FACT_COLUMNS, FORM_KEY, LIST_COLUMNS, OTHER_EXPERIENCE, STAMP_COLUMNS
-
-REPEAT_CHECKS = ("exact_copy", "resubmission")
+from wavetally.sources.tables import read_answers, read_facts, read_responses
+from wavetally.waves import FACT_COLUMNS, LIST_COLUMNS, OTHER_EXPERIENCE, STAMP_COLUMNS
 
 
 def _row_checks() -> dict[str, Column]:
@@ -24,28 +23,38 @@ def _row_checks() -> dict[str, Column]:
     return {
         "no_country": F.col("country").isNull() | (F.col("country") == ""),
         "salary_not_positive": F.col("annual_salary_usd") <= 0,
-        "empty_list_piece": reduce(or_, (F.array_contains(name, "") for name in LIST_COLUMNS)),
+        "empty_list_piece": reduce(or_, map(has_empty_piece, LIST_COLUMNS)),
     }
 
 
-def _repeats(facts: DataFrame) -> DataFrame:
-    """The forms that came more than once or were sent again later, with the number of rows each check objects to.
+def _failing_rows() -> dict[str, Column]:
+    """By check, how many rows of a form that came in so many ``copies`` it objects to."""
+    copies = F.col("copies")
+    return {
+        "exact_copy": copies - 1,
+        "resubmission": F.expr("bigint(submitted_at < last_sent)"),
+        **{name: F.when(fails, copies) for name, fails in _row_checks().items()},
+    }
 
-    Only the three key columns are shuffled.
-    """
-    forms = checkpoint(facts.groupBy(*FORM_KEY).count())
-    resent = (
-        forms.groupBy("year", "respondent")
-        .agg(F.max("submitted_at").alias("last_sent"), F.count("*").alias("forms"))
-        .where("forms > 1")
+
+def _offending_forms(answers: DataFrame) -> DataFrame:
+    """Each form with every ``check_name`` it fails. Of sound rows only the key is ever shuffled."""
+    repeaters = checkpoint(
+        answers.groupBy("year", "respondent")
+        .agg(F.when(F.count("*") > 1, F.max("submitted_at")).alias("last_sent"))
+        .where("last_sent IS NOT NULL")
     )
-    copies = forms.where("count > 1").selectExpr(*FORM_KEY, "'exact_copy' AS check_name", "count - 1 AS failing")
-    superseded = (
-        forms.join(resent, ["year", "respondent"])
-        .where("submitted_at < last_sent")
-        .selectExpr(*FORM_KEY, "'resubmission' AS check_name", "1L AS failing")
+    failing = _failing_rows()
+    return (
+        answers.join(broadcast_if_small(repeaters), ["year", "respondent"], "left")
+        .where(reduce(or_, _row_checks().values(), F.col("last_sent").isNotNull()))
+        .groupBy(*answers.columns, "last_sent")
+        .agg(F.count("*").alias("copies"))
+        .withColumns(failing)
+        .unpivot(answers.columns, list(failing), "check_name", "failing")
+        .where("failing > 0")
+        .withColumns({name: split_list(name) for name in LIST_COLUMNS})
     )
-    return copies.unionByName(superseded)
 
 
 def fact_quality_checks(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -55,19 +64,13 @@ def fact_quality_checks(spark: SparkSession, data_dir: str, warehouse: str | Non
     form, and ``failing`` says how many rows a quarantined row accounts for.
     """
     tables = Warehouse(spark, warehouse)
-    facts = read_facts(spark, data_dir, *FACT_COLUMNS, "submitted_at")
-    row_checks = _row_checks()
-    failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in row_checks.items())))
-    implausible = facts.select("*", F.explode(failed).alias("check_name"), F.lit(1).cast("bigint").alias("failing"))
-    repeats = broadcast_if_small(checkpoint(_repeats(facts)))
-    repeated = facts.join(repeats, list(FORM_KEY)).dropDuplicates([*FORM_KEY, "check_name"])
-    quarantine = tables.replace("quality_quarantine", implausible.unionByName(repeated))
-
+    answers = read_answers(spark, data_dir, *FACT_COLUMNS, "submitted_at")
+    quarantine = tables.replace("quality_quarantine", _offending_forms(answers))
     failures = quarantine.groupBy("year", "check_name").agg(F.sum("failing").alias("failing"))
     results = (
-        facts.groupBy("year")
+        answers.groupBy("year")
         .agg(F.count("*").alias("total_rows"))
-        .withColumn("check_name", F.explode(F.lit([*REPEAT_CHECKS, *row_checks])))
+        .withColumn("check_name", F.explode(F.lit(list(_failing_rows()))))
         .join(failures, ["year", "check_name"], "left")
         .fillna({"failing": 0})
         .withColumn("passed", F.col("failing") == 0)

@@ -63,3 +63,8 @@ def run_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of different, independent steps, run side by side."""
+    return run_concurrently(spark, lambda step: step(), steps)

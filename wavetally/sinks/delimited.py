@@ -5,22 +5,25 @@ Spark's CSV writer cannot give this form: it has no index, rejects arrays and qu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.formats import as_text, delimited_line, two_decimals
+from wavetally.functions.formats import as_text, delimited_field, two_decimals
 from wavetally.functions.names import quoted
 from wavetally.operators.ordering import with_row_index
 
 FIELD_SEPARATOR = "|"
 
 
+def _line(texts: Iterable[Column]) -> Column:
+    return F.concat_ws(FIELD_SEPARATOR, *(delimited_field(text, FIELD_SEPARATOR) for text in texts))
+
+
 def header_line(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """One ``line``: an empty field above the index, then the column names."""
-    line = delimited_line([F.lit(name) for name in ("", *columns)], FIELD_SEPARATOR)
-    return spark.range(1, numPartitions=1).select(line.alias("line"))
+    return spark.range(1, numPartitions=1).select(_line(map(F.lit, ["", *columns])).alias("line"))
 
 
 def indexed_lines(
@@ -31,9 +34,9 @@ def indexed_lines(
 ) -> DataFrame:
     """Each row's ``row_index`` in ``order``, and its ``line``: that index followed by ``columns``."""
     kinds = dict(rows.dtypes)
-    fields = [as_text(F.col(quoted(name)), kinds[name], number_format) for name in columns]
-    texts = with_row_index(rows, order, select=[delimited_line(fields, FIELD_SEPARATOR).alias("text")])
-    return texts.select("row_index", F.concat("row_index", F.lit(FIELD_SEPARATOR), "text").alias("line"))
+    texts = {f"_text_{at}": as_text(F.col(quoted(name)), kinds[name], number_format) for at, name in enumerate(columns)}
+    lines = rows.orderBy(*order).withColumns(texts).select(_line(map(F.col, texts)).alias("text"))
+    return with_row_index(lines).select("row_index", F.concat("row_index", F.lit(FIELD_SEPARATOR), "text").alias("line"))
 
 
 def write_delimited(rows: DataFrame, columns: Sequence[str], order: Sequence[Column | str], folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wavetally.functions.names import quoted, snake_case
-from wavetally.operators.combine import union_all
 from wavetally.sources.downloads import current_archives, read_downloads
 from wavetally.sources.formats import BROKEN, DEFAULT_FORMAT, QUESTIONS, RESPONSES, FileFormat
 from wavetally.sources.unzip import BLOCK_SCHEMA, unzip
@@ -61,9 +60,9 @@ def is_first_block() -> Column:
     return F.col("records_before") == 0
 
 
-def loaded_records() -> Column:
-    """The records of a block that are not longer than its header."""
-    return F.filter("records", lambda record: F.size(record) <= F.size("header"))
+def loaded_count() -> Column:
+    """The number of records in a block that are not longer than its header."""
+    return F.size("records") - F.size("over_long")
 
 
 def members(blocks: DataFrame) -> DataFrame:
@@ -82,27 +81,17 @@ def headers(blocks: DataFrame) -> DataFrame:
 
 
 def _numbered_records(blocks: DataFrame, *keep: str) -> DataFrame:
-    """One row per record, numbered from 1 within its member. A record that is too long keeps its number."""
-    return blocks.select(
-        "download_id",
-        "year",
-        "records_before",
-        F.size("header").alias("width"),
-        *keep,
-        F.posexplode("records").alias("place", "fields"),
-    ).selectExpr(
-        "download_id",
-        "year",
-        "records_before + place + 1 AS record_no",
-        "fields",
-        "size(fields) <= width AS fits",
-        *keep,
+    """One row per loaded record, numbered from 1 within its member."""
+    return (
+        blocks.selectExpr("download_id", "year", "records_before", *keep, "posexplode(records) AS (place, fields)")
+        .where("fields IS NOT NULL")
+        .selectExpr("download_id", "year", "records_before + place + 1 AS record_no", "fields", *keep)
     )
 
 
 def records(blocks: DataFrame, *keep: str) -> DataFrame:
     """The loaded response records: their ``fields``, the ``column_names`` of those, and the ``keep`` columns."""
-    return _numbered_records(blocks.where(is_used(RESPONSES)), "column_names", *keep).where("fits").drop("fits")
+    return _numbered_records(blocks.where(is_used(RESPONSES)), "column_names", *keep)
 
 
 def cells(blocks: DataFrame) -> DataFrame:
@@ -119,14 +108,14 @@ def column_values(blocks: DataFrame) -> DataFrame:
     """Every header column of the responses with each of its values, nulls included.
 
     Unlike :func:`cells` this also shows columns without any value, so a column profile needs one
-    pass. ``has_record`` is false on the row that stands in for a block without loaded records.
+    pass. ``starts_record`` is true on exactly one row of each loaded record.
     """
+    column = ("year", "ordinal", "column_name")
     return (
         blocks.where(is_used(RESPONSES))
-        .select("year", "column_names", loaded_records().alias("loaded"))
-        .select("year", "loaded", F.posexplode("column_names").alias("ordinal", "column_name"))
-        .select("year", "ordinal", "column_name", F.explode_outer("loaded").alias("fields"))
-        .selectExpr("year", "ordinal", "column_name", "get(fields, ordinal) AS value", "isnotnull(fields) AS has_record")
+        .selectExpr("year", "records", "posexplode(column_names) AS (ordinal, column_name)")
+        .selectExpr(*column, "explode_outer(records) AS fields")
+        .selectExpr(*column, "get(fields, ordinal) AS value", "ordinal = 0 AND fields IS NOT NULL AS starts_record")
     )
 
 
@@ -146,29 +135,24 @@ def aligned_records(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def questions(blocks: DataFrame) -> DataFrame:
     """The loaded question records with their position in the file, from 0."""
-    return (
-        _numbered_records(blocks.where(is_loaded() & (F.col("kind") == QUESTIONS)))
-        .where("fits")
-        .select(
-            "download_id",
-            (F.col("record_no") - 1).cast("int").alias("ordinal"),
-            "year",
-            snake_case(F.get("fields", 0)).alias("column_name"),
-            F.get("fields", 1).alias("question_text"),
-        )
+    return _numbered_records(blocks.where(is_loaded() & (F.col("kind") == QUESTIONS))).select(
+        "download_id",
+        (F.col("record_no") - 1).cast("int").alias("ordinal"),
+        "year",
+        snake_case(F.get("fields", 0)).alias("column_name"),
+        F.get("fields", 1).alias("question_text"),
     )
 
 
 def rejects(blocks: DataFrame) -> DataFrame:
     """All that cannot be loaded, with its origin and a ``reason``: archives, members and records."""
-    origin = ("download_id", "file_name", "year", "member")
     whole = F.when(F.col("kind") == BROKEN, "bad_zip").when(F.col("used") & ~is_loaded(), "bad_questions")
-    unreadable = blocks.where(is_first_block() & whole.isNotNull()).select(
-        *origin, whole.alias("reason"), F.col("header").alias("fields")
-    )
-    too_long = (
-        _numbered_records(blocks.where(is_loaded()), "file_name", "member")
-        .where("NOT fits")
-        .select(*origin, F.lit("over_long_record").alias("reason"), "fields", "record_no")
+    as_one = F.expr("array(named_struct('record_no', bigint(NULL), 'fields', header))")
+    return blocks.select(
+        "download_id",
+        "file_name",
+        "year",
+        "member",
+        F.coalesce(whole, F.lit("over_long_record")).alias("reason"),
+        F.inline(F.when(whole.isNull(), F.col("over_long")).when(is_first_block(), as_one)),
     )
-    return union_all([too_long, unreadable], allow_missing=True)

@@ -13,6 +13,7 @@ from wavetally.functions.markup import (
     last_query_value,
     plain_anchors,
 )
+from wavetally.operators.combine import spread_out
 
 PAGES_TABLE = "survey_index_pages"
 PAGE_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
@@ -24,7 +25,7 @@ LINK_TEXT = "Download Full Data Set (CSV)"
 def _decoded_anchors(pages: DataFrame, link_text: str) -> DataFrame:
     """Per page, three parallel arrays. Only anchors whose text is or might decode to ``link_text`` leave the JVM."""
     candidates = F.filter(plain_anchors("html"), lambda anchor: anchor_text(anchor).rlike(rf"\A\Q{link_text}\E\z|&"))
-    return pages.select("page_id", "fetched_at", candidates.alias("anchors")).select(
+    return spread_out(pages).select("page_id", "fetched_at", candidates.alias("anchors")).select(
         "page_id",
         "fetched_at",
         decode_texts(F.transform("anchors", anchor_text)).alias("text"),

@@ -3,7 +3,8 @@
 It runs inside ``mapInArrow`` and streams, so a task never holds an unpacked member whole. Its output
 rows are *blocks*: every entry of an archive gives at least one, and a member that is read gives one
 for every few records, each with the member's header. Spark can then name the fields of a record
-without joining it to anything.
+without joining it to anything. A record with more fields than the header moves to ``over_long`` and
+leaves a null in its place, so the others keep their numbers.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ BLOCK_SCHEMA = pa.schema(
         "column_names": pa.list_(pa.string()),
         "records_before": pa.int64(),
         "records": pa.list_(pa.list_(pa.string())),
+        "over_long": pa.list_(pa.struct({"record_no": pa.int64(), "fields": pa.list_(pa.string())})),
     }
 )
 
@@ -82,7 +84,13 @@ def _member_blocks(member: io.IOBase, encoding: str, with_records: bool) -> Iter
         block = list(islice(records, RECORDS_PER_BLOCK if with_records else 0))
         if records_before and not block:
             return
-        yield {"header": header, "column_names": names, "records_before": records_before, "records": block}
+        yield {
+            "header": header,
+            "column_names": names,
+            "records_before": records_before,
+            "records": [record if len(record) <= len(header) else None for record in block],
+            "over_long": [found for found in enumerate(block, records_before + 1) if len(found[1]) > len(header)],
+        }
 
 
 def _archive_blocks(download: dict, file_format: FileFormat, records_of: Collection[str]) -> Iterator[dict]:
@@ -109,7 +117,8 @@ def _to_batch(blocks: list[dict], null_tokens: pa.Array) -> pa.RecordBatch:
     per_block = batch["records"]
     per_record = per_block.values
     fields = pc.if_else(pc.is_in(per_record.values, null_tokens), None, per_record.values)
-    records = pa.ListArray.from_arrays(per_block.offsets, pa.ListArray.from_arrays(per_record.offsets, fields))
+    per_record = pa.ListArray.from_arrays(per_record.offsets, fields, mask=per_record.is_null())
+    records = pa.ListArray.from_arrays(per_block.offsets, per_record)
     return batch.set_column(BLOCK_SCHEMA.get_field_index("records"), "records", records)
 
 
