@@ -40,7 +40,8 @@ _SINGLES = {
     "study_status": [None, "", "Student", "student", "Yes, part-time", "yes", "No"],
     "annual_salary_usd": [
         *(None, None, None, 0.0, -0.0, -45000.0, -0.004, 0.005, 1.005, 1e-9, 999.99, 1000.0, 1e6, 1000000.01, 2e15),
-        *(50000.0, 50000.0, 50000.0, 50000.01, 62250.0, 999500.0, 12345678.905, *(40000.0 + 777.7 * n for n in range(30))),
+        *(50000.0, 50000.0, 50000.0, 50000.01, 62250.0, 999500.0, 12345678.905),
+        *(40000.0 + 777.7 * n for n in range(30)),
     ],
     "feedback": _TEXTS,
     "work_week_hrs": [None, 0.0, -0.0, 40.0, 37.125],
@@ -84,7 +85,8 @@ def downloads():
         "None,nan,1234567890123456789,#N/A,n/a,1e3,null,NULL, 48000,2019-03-04T09:05:00,Infinity\r\n"
         'Peru,,"8\n",,,,,\x85,1e,2019-03-04 24:00:00,NaN'
     )
-    long = "Respondent,Salary,Country\n" + "".join(f"{n},{n}00,United States{',x' * (n % 50 == 0)}\n" for n in range(2500))
+    long = "Respondent,Salary,Country\n"
+    long += "".join(f"{n},{n}00,United States{',x' * (n % 50 == 0)}\n" for n in range(2500))
     stored = zipped([("survey_results_public.csv", plain)], zipfile.ZIP_STORED)
     files = [
         ("survey_a_2019.zip", survey_zip(plain, asked), 1),
@@ -135,6 +137,8 @@ def pages():
         return f"<a {attributes}>{text}</a>"
 
     good = link('href="/get?id=a" data-year="2019"')
+    near_misses = (f" {LINK_TEXT}", f"{LINK_TEXT}\n", LINK_TEXT.lower(), f"<b>{LINK_TEXT}</b>", f"{LINK_TEXT}<br>")
+    bad_years = ("", "data-year", 'data-year="20 19"', "data-year=1234567890", "data-year=-1", "x-data-year=2019")
     bodies = [
         None,
         "",
@@ -143,18 +147,14 @@ def pages():
         link("href=/get?id=first&id=a%5F2018b data-year=2018") + link('href="?%69d=c+d%2B%C5%81%zz%" data-year=02019'),
         link('title="a > b" href="?id=x&#38;id=y&#x2d;z" data-year="&#50;020"'),
         link('href="?id=e" data-year="2019"', "Download Full Data Set &#40;CSV&rpar;"),
-        "".join(
-            link('href="?id=no" data-year="2019"', text)
-            for text in (f" {LINK_TEXT}", f"{LINK_TEXT}\n", LINK_TEXT.lower(), f"<b>{LINK_TEXT}</b>", f"{LINK_TEXT}<br>")
-        ),
+        "".join(link('href="?id=no" data-year="2019"', text) for text in near_misses),
         link('href="?id=no" data-year="2019"', LINK_TEXT.replace(" ", "&nbsp;")) + f"<abbr>{LINK_TEXT}</abbr>",
         f"<!-- {good} --><SCRIPT>var x = '{good}';</script ><p title='<!--'>1 < 2{good}</p><style>{good}</style>",
         f"<img alt='{good}'>{good}<!-- never closed {good}",
-        link('data-year="2019"') + link('href="/get#?id=f" data-year="2019"') + link('href="/id=g?uid=h&id" data-year=x'),
-        "".join(
-            link(f'href="?id=i" {year}')
-            for year in ("", "data-year", 'data-year="20 19"', "data-year=1234567890", "data-year=-1", "x-data-year=2019")
-        ),
+        link('data-year="2019"')
+        + link('href="/get#?id=f" data-year="2019"')
+        + link('href="/id=g?uid=h&id" data-year=x'),
+        "".join(link(f'href="?id=i" {year}') for year in bad_years),
         link("""title='href="?id=decoy"' href="?id=j=k?l" data-year=2019"""),
         "<p>" * 20_000 + good * 400,
     ]

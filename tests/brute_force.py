@@ -127,7 +127,8 @@ def values_by_column(folder):
     values = defaultdict(list)
     for archive in with_responses(folder):
         for ordinal, name in enumerate(archive.responses.names):
-            values[archive.year, name] += filter(None, (fields[ordinal] for fields in archive.responses.records.values()))
+            column = (fields[ordinal] for fields in archive.responses.records.values())
+            values[archive.year, name] += filter(None, column)
     return values
 
 

@@ -77,13 +77,16 @@ def test_common_language_sets(spark, data_dir):
 
 
 def test_common_language_sets_among_more_rare_ones_than_the_sketch_holds(spark, tmp_path):
-    sets = [f"Rare {number}" for number in range(60_000)] + [f"Go;{size}" for size in range(20, 200) for _ in range(size)]
+    sets = [f"Rare {number}" for number in range(60_000)]
+    sets += [f"Go;{size}" for size in range(20, 200) for _ in range(size)]
     random.Random(1).shuffle(sets)
     _check_common_sets(spark, write_folder(tmp_path, [form(development_languages_used=text) for text in sets]))
 
 
 def test_bootstrap_intervals_lie_where_theory_puts_them(spark, data_dir):
-    groups = _salaries(data_dir, lambda row: [(row["year"], row["has_analytics_title"])] * (row["country"] == HOME_COUNTRY))
+    groups = _salaries(
+        data_dir, lambda row: [(row["year"], row["has_analytics_title"])] if row["country"] == HOME_COUNTRY else []
+    )
     intervals = bootstrap_salary_medians(spark, data_dir).collect()
     assert {row[:2] for row in intervals} == set(groups)
     for row in intervals:

@@ -18,8 +18,9 @@ from wavetally.jobs import JOBS
 from wavetally.operators.harmonise import MissingColumnsError, harmonise, source_column
 from wavetally.plans import analyses, facts
 from wavetally.plans.quality import fact_quality_checks
+from wavetally.session import small_table
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.sources.tables import read_facts, read_table, small_table
+from wavetally.sources.tables import read_facts, read_table
 from wavetally.waves import (
     FACT_TABLE,
     SALARY,
@@ -106,7 +107,8 @@ def test_analyses_by_example(spark, tmp_path):
     def resident(salary, titles="Designer"):
         return form(country="United States", annual_salary_usd=salary, titles=titles)
 
-    folder = write_folder(tmp_path, [*map(resident, (4.0, 1.0, 3.0, 2.0)), resident(None, "Engineer, data"), form(2018)])
+    forms = [*map(resident, (4.0, 1.0, 3.0, 2.0)), resident(None, "Engineer, data"), form(2018)]
+    folder = write_folder(tmp_path, forms)
     assert_same_rows(analyses.analytics_salary_per_year(spark, folder), [(2019, None, 2.0)])
     assert_same_rows(analyses.employment_status_per_year(spark, folder), [(2018, None, 0), (2019, None, 0)])
     assert_same_rows(analyses.analytics_titles_by_education_level(spark, folder), [(2018, None, 0.0), (2019, 0.0, 0.0)])

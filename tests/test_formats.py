@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from tests.brute_force import as_integer, as_number, clean_choices, dollar_label, in_cents
 from tests.helpers import assert_same_rows, stated_rows
 from wavetally.functions.formats import all_decimals, two_decimals, usd_label
-from wavetally.functions.lists import choices
+from wavetally.functions.lists import choices, holds_any, holds_only
 from wavetally.functions.parsing import parse_as
 from wavetally.functions.shares import rounded_percent
 from wavetally.plans.facts import usd_salary_labels
-from wavetally.sources.tables import small_table
+from wavetally.session import small_table
 from wavetally.waves import SALARY
 
 FINITE = st.floats(allow_nan=False, allow_infinity=False)
 NEAR_HALVES = st.builds(lambda digits, power: float(f"{digits}5e{power}"), st.integers(-999, 999), st.integers(-9, 13))
 AMOUNTS = st.lists(FINITE | NEAR_HALVES | st.floats(-1e16, 1e16), min_size=300, max_size=300)
-FEW_LARGE_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+FEW_LARGE_EXAMPLES = settings(
+    max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 
 
 def _apply(spark, function, values, kind):
@@ -71,6 +73,15 @@ def test_choices_are_the_distinct_trimmed_pieces(spark, texts):
     assert list(map(sorted, _apply(spark, choices, texts, "string"))) == expected
 
 
+@FEW_LARGE_EXAMPLES
+@given(st.lists(st.none() | st.text("ab; ", max_size=6), min_size=200))
+def test_only_whole_pieces_are_held(spark, texts):
+    wanted = ["a", "ab"]
+    held = [[False] if text is None else [piece in wanted for piece in text.split(";")] for text in texts]
+    assert _apply(spark, partial(holds_any, wanted=wanted), texts, "string") == list(map(any, held))
+    assert _apply(spark, partial(holds_only, wanted=wanted), texts, "string") == list(map(all, held))
+
+
 @FEW_LARGE_EXAMPLES
 @given(st.lists(st.text("019+-.eEd \n", max_size=6), min_size=300))
 def test_only_plain_numbers_are_read(spark, texts):

@@ -102,7 +102,8 @@ def test_question_alignment(spark, data_dir):
         asked = {number - 1: snake(name) for number, (name, _) in archive.questions.records.items()}
         for ordinal in columns.keys() | asked.keys():
             if ordinal not in columns or columns[ordinal] != asked.get(ordinal):
-                problem = "no_column" if ordinal not in columns else "name_differs" if ordinal in asked else "no_question"
+                with_column = "name_differs" if ordinal in asked else "no_question"
+                problem = with_column if ordinal in columns else "no_column"
                 expected.append((archive.id, ordinal, problem, columns.get(ordinal), asked.get(ordinal)))
     assert_same_rows(inspection.question_alignment(spark, data_dir), expected)
 

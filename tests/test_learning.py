@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from tests import awkward
 from tests.brute_force import clean_choices
@@ -25,10 +26,11 @@ from tests.helpers import (
     write_table,
 )
 from wavetally.functions.names import schema_of
+from wavetally.learning.features import VECTOR_SIZE, linear_score, read_examples, trait_codes, with_features
 from wavetally.learning.pay import impute_salaries, salary_drivers
 from wavetally.learning.recommendations import recommend_languages
 from wavetally.learning.roles import code_write_in_titles, predict_analytics_title
-from wavetally.learning.segments import respondent_segments
+from wavetally.learning.segments import merge_clusters, respondent_segments
 from wavetally.learning.wave_mapping import suggest_wave_mapping
 from wavetally.operators.choices import LANGUAGES_USED, LANGUAGES_WANTED, STACK_LISTS
 from wavetally.sources.downloads import DOWNLOAD_SCHEMA, DOWNLOADS_TABLE
@@ -62,7 +64,8 @@ def _least_squares(folder):
     terms = ["analytics", "student", "advanced_degree", "3-5 years", "6-10 years", "10+ years"]
     years = defaultdict(list)
     for row in stated_rows(folder, "fct_all_responses"):
-        if None not in (row["country"], row["years_professional_experience"], row[SALARY]) and 1e3 <= row[SALARY] <= 1e6:
+        is_complete = None not in (row["country"], row["years_professional_experience"], row[SALARY])
+        if is_complete and 1e3 <= row[SALARY] <= 1e6:
             years[row["year"]].append(row)
     for year, rows in years.items():
         countries = sorted({row["country"] for row in rows})
@@ -146,9 +149,33 @@ def test_segments(spark, data_dir, warehouse):
     )
 
 
+def test_merging_joins_the_closest_clusters_and_numbers_segments_by_size():
+    centres = np.array([[0.0, 0.0], [9.0, 0.0], [0.0, 1.0], [5.0, 5.0], [9.0, 1.0], [0.0, 9.0]])
+    segment_of = merge_clusters(centres, np.array([5, 20, 5, 0, 20, 15]), segments=3)
+    assert segment_of[[0, 1, 2, 4, 5]].tolist() == [2, 0, 2, 0, 1]
+
+
+def test_scoring_traits_equals_scoring_their_vector(spark, awkward_dir):
+    weights = Vectors.dense(np.random.default_rng(0).normal(size=VECTOR_SIZE))
+    examples = read_examples(spark, awkward_dir, "country", "titles").select(trait_codes(["country"], ["titles"]))
+    rows = with_features(examples).withColumn("score", linear_score(2.0, weights)).collect()
+    assert [row.score for row in rows] == pytest.approx([2.0 + row.features.dot(weights) for row in rows])
+
+
+def test_a_form_that_uses_all_common_languages_is_recommended_rare_ones(spark, tmp_path):
+    def wish(respondent, used, wanted):
+        return form(respondent=respondent, **{LANGUAGES_USED: used, LANGUAGES_WANTED: wanted})
+
+    common = [wish(1 + 5 * number, "Go", "C;R;Lua") for number in range(1, 400)]
+    forms = [*common, wish(1, "Go", "Rare 2;Rare 1"), wish(5, "Go;C;R;Lua", None)]
+    advice = recommend_languages(spark, write_folder(tmp_path, forms)).where("respondent = 5")
+    assert_same_rows(advice.select("place", "language_name"), [(1, "Rare 1"), (2, "Rare 2")])
+
+
 def test_recommendations(spark, data_dir, warehouse):
-    used = {key: own for key, row in _forms(data_dir).items() if (own := clean_choices(row[LANGUAGES_USED]))}
-    gains = {key: clean_choices(row[LANGUAGES_WANTED]) - used[key] for key, row in _forms(data_dir).items() if key in used}
+    forms = _forms(data_dir)
+    used = {key: own for key, row in forms.items() if (own := clean_choices(row[LANGUAGES_USED]))}
+    gains = {key: clean_choices(forms[key][LANGUAGES_WANTED]) - own for key, own in used.items()}
     wishes = Counter(language for key, own in gains.items() if key[1] % 5 for language in own)
     popular = sorted(wishes, key=lambda language: (-wishes[language], language))
     advice = defaultdict(list)
@@ -233,7 +260,8 @@ def test_coded_write_ins_predict_titles_that_were_hidden(spark, typical_dir, tmp
 def test_mapping_of_the_next_wave_is_that_of_the_last(spark, typical_dir):
     proposal = suggest_wave_mapping(spark, typical_dir).collect()
     assert {row.question: row.column_name for row in proposal if row.kind == "column"} == WAVE_2019.sources
-    analytics = {row.answer for row in proposal if row.question == "titles" and row.maps_to == "true" and row.responses > 1}
+    titles = [row for row in proposal if row.question == "titles"]
+    analytics = {row.answer for row in titles if row.maps_to == "true" and row.responses > 1}
     assert analytics == set(WAVE_2019.analytics_titles)
 
 
@@ -242,7 +270,8 @@ def test_mapping_is_found_when_columns_and_answers_are_renamed(spark, small_dir,
     wave["years_code_pro"] += " yrs"
     wave["dev_type"] = wave["dev_type"].str.replace("Engineer, data", "Data engineer")
     codes = {name: f"q{ordinal}" for ordinal, name in enumerate(wave.columns)}
-    asked = pd.DataFrame([(f"q{row['ordinal']}", row["question_text"]) for row in table_rows(small_dir, questions_table(2019))])
+    questions = table_rows(small_dir, questions_table(2019))
+    asked = pd.DataFrame([(f"q{row['ordinal']}", row["question_text"]) for row in questions])
     archive = survey_zip(*(table.to_csv(index=False).encode() for table in (wave.rename(columns=codes), asked)))
     for path in Path(small_dir).glob("survey_20*"):
         shutil.copyfile(path, tmp_path / path.name)

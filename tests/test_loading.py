@@ -19,7 +19,6 @@ from tests.helpers import (
 )
 from wavetally.plans import loading, refresh
 from wavetally.plans.facts import harmonise_new_wave
-from wavetally.sources.csv_files import read_responses_csv
 from wavetally.sources.downloads import DOWNLOADS_TABLE
 from wavetally.sources.formats import FileFormat
 from wavetally.sources.tables import TRACE_COLUMNS, read_table, table_path
@@ -175,9 +174,10 @@ def test_landing_folder_becomes_the_downloads_table(spark, tmp_path, warehouse):
     assert_same_rows(loading.load_surveys(spark, warehouse, warehouse), [("survey_2019_responses", 2019, 1, 1, 1, 1)])
 
 
-def test_unpacked_csv_is_read_like_an_archive(spark, tmp_path):
+def test_unpacked_csv_is_read_like_an_archive(spark, tmp_path, warehouse):
     text = 'DevType,,Country,Country\n"a ""b""\nc",N/A,Łódź,x\\\nNA,"", NA\n'
     (tmp_path / "wave.csv").write_bytes(text.encode("ISO-8859-2"))
-    responses = read_responses_csv(spark, str(tmp_path / "wave.csv"))
+    loading.load_csv_responses(spark, str(tmp_path / "wave.csv"), 2021, warehouse)
+    responses = read_table(spark, warehouse, "survey_2021_responses")
     assert responses.columns == ["dev_type", "col_1_unnamed", "country", "country.1"]
     assert_same_rows(responses, [('a "b"\nc', None, "Łódź", "x\\"), (None, None, " NA", None)])

@@ -43,5 +43,8 @@ def test_loaded_archives_can_be_profiled(spark, tmp_path, warehouse):
     load_surveys(spark, write_folder(tmp_path / "data", downloads=downloads), warehouse)
     assert_same_rows(
         load_metadata(spark, warehouse, warehouse),
-        [(2019, 0, "country", "Where?", 0.0, 2, "Peru", "Chad", None), (2019, 1, "i_d_e", "With?", 0.5, 1, None, "Vi", None)],
+        [
+            (2019, 0, "country", "Where?", 0.0, 2, "Peru", "Chad", None),
+            (2019, 1, "i_d_e", "With?", 0.5, 1, None, "Vi", None),
+        ],
     )

@@ -21,6 +21,7 @@ def test_job_agrees_with_its_statement(spark, data_dir, job):
         "fact_quality_checks",
         "frequent_stacks",
         "respondent_cube",
+        "resubmission_changes",
         "salary_outliers",
         "salary_rank_in_country",
         "upsert_latest_responses",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 SEPARATOR = ";"
 UNSET = "Unset"
 
+# A separator with the spaces around it. A run of spaces is tried from its start only, which keeps the search linear.
 _PADDED_SEPARATOR = f"(?:(?<! ) ++)?{SEPARATOR} *+"
 
 
@@ -21,33 +24,31 @@ def split_list(text: Column | str, separator: str = SEPARATOR, missing: str = UN
     return F.coalesce(F.split(text, separator), F.lit([missing]))
 
 
-def holds_any(pieces: Column, wanted: Sequence[str]) -> Column:
-    """Whether at least one piece is in ``wanted``."""
-    return F.arrays_overlap(pieces, F.lit(list(wanted))) if wanted else F.lit(False)
+def holds_any(text: Column | str, wanted: Sequence[str]) -> Column:
+    """Whether at least one piece is exactly one of ``wanted``; false for no answer.
+
+    The text is searched for whole pieces, which costs a fraction of splitting it.
+    """
+    enclosed = F.concat(F.lit(SEPARATOR), text, F.lit(SEPARATOR))
+    found = (enclosed.contains(SEPARATOR + piece + SEPARATOR) for piece in wanted)
+    return F.coalesce(reduce(or_, found, F.lit(False)), F.lit(False))
 
 
-def holds_only(pieces: Column, wanted: Sequence[str]) -> Column:
-    """Whether every piece is in ``wanted``."""
-    return F.size(F.array_except(pieces, F.lit(list(wanted)))) == 0 if wanted else F.lit(False)
+def holds_only(text: Column | str, wanted: Sequence[str]) -> Column:
+    """Whether every piece is one of ``wanted``; false for no answer. Only texts that hold one are split."""
+    others = F.array_except(split_list(text), F.lit(list(wanted)).cast("array<string>"))
+    return holds_any(text, wanted) & (F.size(others) == 0)
 
 
-def choices(text: Column | str, tag: str | None = None) -> Column:
+def choices(text: Column | str) -> Column:
     """The options really ticked: distinct pieces without outer spaces, less blanks and ``UNSET``. Never null.
 
-    With a ``tag`` each comes as ``tag:option``, so that the options of different lists can share an array.
-    The work is done on the text and not piece by piece, as a lambda would end whole-stage code generation.
+    Spaces are cut from the text and not piece by piece, as a lambda would end whole-stage code generation.
     """
-    text, prefix = F.col(text) if isinstance(text, str) else text, f"{tag}:" if tag else ""
+    text = F.col(text) if isinstance(text, str) else text
     padded = text.contains(f"{SEPARATOR} ") | text.contains(f" {SEPARATOR}")
     tight = F.trim(F.when(padded, F.regexp_replace(text, _PADDED_SEPARATOR, SEPARATOR)).otherwise(text))
-    if tag:
-        tight = F.concat(F.lit(prefix), F.replace(tight, F.lit(SEPARATOR), F.lit(SEPARATOR + prefix)))
-    return F.array_except(split_list(tight, missing=prefix), F.lit([prefix, prefix + UNSET]))
-
-
-def has_empty_piece(text: Column | str) -> Column:
-    """Whether splitting the text gives a piece that is exactly ''. Null for no answer."""
-    return F.concat(F.lit(SEPARATOR), text, F.lit(SEPARATOR)).contains(SEPARATOR * 2)
+    return F.array_except(split_list(tight), F.lit(["", UNSET]))
 
 
 def set_label(options: Column | str) -> Column:

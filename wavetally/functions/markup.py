@@ -7,17 +7,19 @@ from __future__ import annotations
 
 import html
 import re
-import sys
 from collections.abc import Callable
 from functools import partial
 from html.entities import html5
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from wavetally.session import send_with_tasks
+
+send_with_tasks(__name__)
+
 # All repetition is possessive or lazy over single characters, so a page is scanned in one pass.
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 _NAME_END = r"(?=[\s/>])"
@@ -84,7 +86,3 @@ def last_query_value(url: Column, name: str) -> Column:
     pairs = F.transform(F.split(query, "&"), lambda pair: F.split(pair, "=", 2))
     matching = F.filter(pairs, lambda pair: (F.get(pair, 1) != "") & (_percent_decoded(pair[0]) == name))
     return _percent_decoded(F.try_element_at(matching, F.lit(-1))[1])
-
-
-# Tasks get this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# 95% of a normal distribution lies within this many standard deviations of its mean.
+Z_95 = 1.96
+
 
 def share(part: Column | str, whole: Column | str) -> Column:
     """The unrounded quotient as a double."""
@@ -20,7 +23,7 @@ def rounded_percent(part: Column, whole: Column) -> Column:
     return hundredths / 100
 
 
-def wilson_interval(successes: Column, trials: Column, z: float = 1.96) -> tuple[Column, Column]:
+def wilson_interval(successes: Column, trials: Column, z: float = Z_95) -> tuple[Column, Column]:
     """Wilson's score interval for a share, which stays inside 0 to 1 however few the trials."""
     n = trials.cast("double")
     p = successes / n

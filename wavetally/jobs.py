@@ -38,6 +38,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         loading.load_surveys,
         loading.load_newest_archive_per_year,
         loading.load_wave_declared_schema,
+        loading.load_csv_responses,
         refresh.refresh_from_archives,
     ),
     "Inspect archives": (
@@ -71,7 +72,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         metadata.column_overlap_across_waves,
         quality.fact_quality_checks,
         quality.unmapped_answers,
+        quality.answer_spelling_variants,
         quality.duplicate_answer_sets,
+        quality.resubmission_changes,
     ),
     "Standing analyses": (
         analyses.analytics_titles_per_year,
@@ -92,12 +95,14 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     ),
     "Audience": (
         audience.analytics_share_by_country,
+        audience.analytics_change_by_country,
         audience.title_combinations,
         audience.respondent_cube,
         audience.answer_drift_between_waves,
         audience.question_associations,
         sampling.stratified_respondent_sample,
         sampling.rake_wave_weights,
+        sampling.weighted_analytics_share,
     ),
     "Technology": (
         technology.technology_popularity,
@@ -116,6 +121,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         salaries.salary_gap_by_stratum,
         salaries.salary_rank_in_country,
         salaries.salary_outliers,
+        salaries.salary_period_mistakes,
         salaries.bootstrap_salary_medians,
     ),
     "Learning": (

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.lists import choices
-from wavetally.operators.ordering import one_per_key
-from wavetally.session import checkpoint
+from wavetally.operators.ordering import without_copies
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_answers
 from wavetally.waves import FORM_KEY
@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 # Every fifth respondent is held out with all their forms, so a resubmission cannot leak into training.
 HELD_OUT_EVERY = 5
 
-# A model has a weight for at most this many answers, the commonest. Rarer ones count as average.
-MAX_TRAITS = 1_000
+# Answers are hashed to this many places. A form offers a few hundred, so common ones seldom share a place.
+VECTOR_SIZE = 1 << 13
 
 BACKGROUND = (
     "year",
@@ -36,57 +36,37 @@ BACKGROUND = (
 
 
 def read_examples(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The responses with their key, the named answers and whether they are ``held_out``."""
+    """Each form once, however many copies it has, with its key, the named answers and whether it is ``held_out``."""
     answers = read_answers(spark, data_dir, *dict.fromkeys([*FORM_KEY, *columns]))
-    return answers.withColumn("held_out", F.col("respondent") % HELD_OUT_EVERY == 0)
+    return without_copies(answers).withColumn("held_out", F.col("respondent") % HELD_OUT_EVERY == 0)
 
 
-class Encoder:
-    """Turns single-choice and multi-select answers into a vector with one place per ``question:answer`` trait.
+def trait_codes(singles: Sequence[str], lists: Sequence[str]) -> Column:
+    """A form's ``traits``: a code for each single-choice answer, even a missing one, and for each ticked option."""
 
-    The traits are those that ``examples`` hold at least ``min_count`` times. Leaving a single-choice
-    question open is a trait too.
-    """
+    def ticked(name: str) -> Column:
+        return F.transform(choices(name), lambda choice: F.xxhash64(F.lit(name), choice))
+
+    given = F.array(*(F.xxhash64(F.lit(name), name) for name in singles))
+    return F.concat(given, *map(ticked, lists)).alias("traits")
+
+
+def with_features(forms: DataFrame) -> DataFrame:
+    """Add the ``traits`` as the vector ``features``. Hashing needs no vocabulary and leaves no rare answer out."""
+    return HashingTF(numFeatures=VECTOR_SIZE, inputCol="traits", outputCol="features").transform(forms)
 
-    def __init__(self, examples: DataFrame, singles: Sequence[str], lists: Sequence[str], min_count: int = 1):
-        self.singles, self.lists = singles, lists
-        question, text = F.col("question"), F.col("text")
-        answers = F.when(question.isin(*lists), choices(text)).otherwise(F.array(text))
-        counts = (
-            examples.selectExpr(*(f"string({name}) AS {name}" for name in (*singles, *lists)))
-            .unpivot([], None, "question", "text")
-            .groupBy(question, text)
-            .count()
-            .withColumn("answer", F.explode(answers))
-            .groupBy(F.concat_ws(":", question, "answer").alias("trait"))
-            .agg(F.sum("count").alias("count"))
-        )
-        common = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "trait").take(MAX_TRAITS)
-        # A vector needs at least one place.
-        self.traits = [row.trait for row in common] or [""]
-
-    def encode_forms(self, responses: DataFrame, *keep: Column | str) -> DataFrame:
-        """Checkpoint each form's key, ``keep`` columns and ``features``. A flood of copies counts as one form."""
-        given = ", ".join(f"concat_ws(':', '{name}', string({name}))" for name in self.singles)
-        traits = F.concat(F.expr(f"array({given})"), *(choices(name, tag=name) for name in self.lists))
-        forms = one_per_key(responses, FORM_KEY).select(*FORM_KEY, *keep, traits.alias("traits"))
-        vectoriser = CountVectorizerModel.from_vocabulary(self.traits, "traits", "features", binary=True)
-        return checkpoint(vectoriser.transform(forms).drop("traits"))
-
-
-def held_traits() -> Column:
-    """The places at which a row's ``features`` are 1."""
-    return F.unwrap_udt("features")["indices"]
-
-
-def linear_score(intercept: float, coefficients: Vector) -> Column:
-    """A fitted linear model as an expression over ``features``.
-
-    A model's own ``transform`` ships its training summary to the tasks and with it the session, which
-    fails in Spark 4.1 once anything in that session has observed a metric.
+
+def linear_score(intercept: float, coefficients: Vector, traits: Column | str = "traits") -> Column:
+    """A fitted linear model as an expression over traits. ``hash`` gives each the place that ``HashingTF`` gives it.
+
+    This spares building a vector for every form that is scored.
     """
-    weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in coefficients.toArray().tolist())})")
-    return F.aggregate(held_traits(), F.lit(intercept), lambda total, place: total + F.get(weights, place))
+    weights = F.from_json(F.lit(json.dumps(coefficients.toArray().tolist())), "array<double>")
+
+    def add_weight(total: Column, code: Column) -> Column:
+        return total + F.get(weights, F.pmod(F.hash(code), VECTOR_SIZE))
+
+    return F.aggregate(traits, F.lit(intercept), add_weight)
 
 
 def report_quality(tables: Warehouse, name: str, figures: DataFrame) -> None:

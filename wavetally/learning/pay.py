@@ -8,8 +8,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.learning.features import BACKGROUND, Encoder, linear_score, read_examples, report_quality
+from wavetally.learning.features import (
+    BACKGROUND,
+    linear_score,
+    read_examples,
+    report_quality,
+    trait_codes,
+    with_features,
+)
 from wavetally.operators.fixed_effects import fit_within_units
+from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_facts
 from wavetally.waves import ADVANCED_DEGREES, EXPERIENCE_BUCKETS, FORM_KEY, SALARY
@@ -17,6 +25,8 @@ from wavetally.waves import ADVANCED_DEGREES, EXPERIENCE_BUCKETS, FORM_KEY, SALA
 # Salaries outside this range are taken to be for the wrong pay period, or jokes.
 PLAUSIBLE_SALARIES = (1_000.0, 1_000_000.0)
 
+PAY_PREDICTORS = (*BACKGROUND, "country", "has_analytics_title")
+
 
 def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics pay premium of each year with country, experience, education and student status held fixed.
@@ -39,10 +49,12 @@ def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_log_salary(training: DataFrame, size: int) -> Column:
-    """Ridge regression, solved from one pass over the forms."""
-    ridge = LinearRegression(labelCol="log_salary", solver="normal", regParam=0.5 / size, standardization=False)
-    model = ridge.fit(training)
-    return linear_score(model.intercept, model.coefficients)
+    """Ridge regression. Forms that agree in all predictors are merged first, so its passes run on their averages."""
+    traits = trait_codes(PAY_PREDICTORS, [])
+    profiles = training.groupBy(*PAY_PREDICTORS).agg(F.avg("log_salary").alias("label"), F.count("*").alias("forms"))
+    ridge = LinearRegression(weightCol="forms", solver="l-bfgs", regParam=0.5 / size, maxIter=20, tol=1e-3)
+    model = ridge.fit(checkpoint(with_features(profiles.select("label", "forms", traits))))
+    return linear_score(model.intercept, model.coefficients, traits)
 
 
 def impute_salaries(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -52,14 +64,13 @@ def impute_salaries(spark: SparkSession, data_dir: str, warehouse: str | None =
     that of always guessing the median.
     """
     lowest, highest = PLAUSIBLE_SALARIES
-    singles, is_training = (*BACKGROUND, "country"), "salary IS NOT NULL AND NOT held_out"
-    responses = read_examples(spark, data_dir, SALARY, *singles, "titles").withColumn(
-        "salary", F.when(F.col(SALARY).between(lowest, highest), F.col(SALARY))
+    salary = F.when(F.col(SALARY).between(lowest, highest), F.col(SALARY))
+    forms = checkpoint(read_examples(spark, data_dir, SALARY, *PAY_PREDICTORS)).withColumns(
+        {"salary": salary, "log_salary": F.log(salary)}
     )
-    encoder = Encoder(responses.where(is_training), singles, ["titles"], min_count=2)
-    forms = encoder.encode_forms(responses, "held_out", "salary").withColumn("log_salary", F.log("salary"))
-    size, median = forms.where(is_training).agg(F.count("*"), F.percentile_approx("log_salary", 0.5)).first()
-    guess = F.exp(_fit_log_salary(forms.where(is_training), size)) if size else F.lit(math.sqrt(lowest * highest))
+    training = forms.where("salary IS NOT NULL AND NOT held_out")
+    size, median = training.agg(F.count("*"), F.percentile_approx("log_salary", 0.5)).first()
+    guess = F.exp(_fit_log_salary(training, size)) if size else F.lit(math.sqrt(lowest * highest))
     predicted = forms.withColumn("predicted_salary", F.least(F.greatest(guess, F.lit(lowest)), F.lit(highest)))
     quality = predicted.where("salary IS NOT NULL AND held_out").agg(
         F.count("*").alias("held_out_forms"),

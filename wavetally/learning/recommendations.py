@@ -1,79 +1,87 @@
 """Which languages to learn next, from what users of the same languages want to pick up.
 
-A rule says that a share of the wishes of one language's users goes to another language. A candidate's
-score is the sum of the rules that lead to it from the languages someone uses. Scores depend only on
-that set of languages, so each distinct set is scored once.
+A rule says what share of the wishes of one language's users goes to another language. A candidate's
+score is the sum of the rules that lead to it from the languages someone uses. Where rules give too few
+candidates, the most wanted languages fill up. Spark counts the rules; they are few enough to travel with
+the tasks, so forms are advised where they lie, without a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from wavetally.functions.lists import SEPARATOR, choices, set_label
+from wavetally.functions.lists import choices
 from wavetally.functions.shares import share
 from wavetally.learning.features import read_examples, report_quality
-from wavetally.operators.choices import LANGUAGES_USED, LANGUAGES_WANTED, computed_once, count_pairs, gained_languages
-from wavetally.operators.combine import broadcast_if_small, union_all, with_group_totals
-from wavetally.operators.ordering import one_per_key, top_per_group, with_row_index
-from wavetally.session import checkpoint, run_concurrently
+from wavetally.operators.choices import LANGUAGES_USED, LANGUAGES_WANTED, count_pairs, gained_languages
+from wavetally.session import checkpoint, run_together
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.waves import FORM_KEY
 
-# A pair of languages with less than this share is noise, not a rule. So a language has at most 100 rules.
-MIN_RULE_SHARE = 0.01
+# Rules are learned for languages with at least this share of the evidence, so for at most 500 on either side.
+MIN_SUPPORT = 0.002
 
 # A language's wishes are weighed against this many unseen ones, so a rare language makes no strong rule.
 _DOUBT = 10
 
 
-def _rules(training: DataFrame) -> DataFrame:
-    """Scores are whole millionths, so that their sum and the ranking don't depend on the order of adding."""
-    pairs = count_pairs(training, [], F.split("used", SEPARATOR), F.col("gains")).select("left", "right", "together")
-    rule_share = F.col("together") / (F.col("wishes") + _DOUBT)
-    return (
-        with_group_totals(pairs, ["left"], F.sum("together").alias("wishes"))
-        .where(rule_share >= MIN_RULE_SHARE)
-        .select("left", "right", F.floor(rule_share * 1e6))
-        .toDF("language", "candidate", "score")
-    )
+def _learn_rules(training: DataFrame) -> list[Row]:
+    """The rules as ``language``, ``candidate`` and ``score``.
+
+    Scores are whole millionths, so that their sum and the ranking don't depend on the order of adding.
+    """
+    pairs = checkpoint(count_pairs(training, [], F.col("used"), F.col("gains")).select("left", "right", "together"))
+    evidence = pairs.agg(F.zeroifnull(F.sum("together"))).first()[0]
 
+    def supported(side: str) -> DataFrame:
+        totals = pairs.groupBy(side).agg(F.sum("together").alias("wishes"))
+        return F.broadcast(totals.where(F.col("wishes") >= MIN_SUPPORT * evidence))
 
-def _by_popularity(training: DataFrame) -> DataFrame:
-    """Every language that somebody wants to pick up, with its ``rank`` from 0."""
+    rules = pairs.join(supported("right"), "right", "left_semi").join(supported("left"), "left")
+    score = F.floor(1e6 * F.col("together") / (F.col("wishes") + _DOUBT))
+    return rules.select("left", "right", score).toDF("language", "candidate", "score").collect()
+
+
+def _most_wanted(forms: DataFrame, training: DataFrame, count: int) -> list[str]:
+    """The most wanted languages: enough of them that even the form that uses the most has ``count`` left."""
+    longest = forms.agg(F.zeroifnull(F.max(F.size("used")))).first()[0]
     wishes = training.select(F.explode("gains").alias("candidate")).groupBy("candidate").count()
-    return with_row_index(wishes.orderBy(F.desc("count"), "candidate"), "rank").drop("count")
+    return [row.candidate for row in wishes.orderBy(F.desc("count"), "candidate").take(longest + count)]
 
 
-def _best_candidates(sets: DataFrame, rules: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Per set of ``used`` languages: the ``recommended`` ones, and the most ``popular`` ones as a baseline.
+def _best_by_rule(rules: Sequence[Row], count: int) -> Column:
+    """Up to ``count`` candidates that a form's ``used`` languages lead to and don't include, best first."""
+    names = sorted({name for rule in rules for name in (rule.language, rule.candidate)})
+    places = {name: place for place, name in enumerate(names)}
+    leads_to = np.zeros((len(names), len(names)))
+    for rule in rules:
+        leads_to[places[rule.language], places[rule.candidate]] = rule.score
 
-    A set of n languages also meets the n + ``count`` most popular candidates. At least ``count`` of those
-    are new to it, so it falls short only if there are no more candidates at all.
-    """
-    sets = sets.select("used", computed_once(languages=F.split("used", SEPARATOR)))
-    by_rule = (
-        sets.withColumns({"language": F.explode("languages"), "is_baseline": F.lit(False)})
-        .join(broadcast_if_small(rules), "language")
-    )
-    by_rank = (
-        sets.withColumn("rank", F.explode(F.sequence(F.lit(0).cast("bigint"), F.size("languages") + count - 1)))
-        .join(broadcast_if_small(popular), "rank")
-        .withColumn("is_baseline", F.explode(F.lit([False, True])))
-    )
-    scores = (
-        union_all([by_rule, by_rank], allow_missing=True)
-        .where("NOT array_contains(languages, candidate)")
-        .groupBy("used", "is_baseline", "candidate")
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"))
-    )
-    best = top_per_group(scores, ["used", "is_baseline"], [F.desc("score"), F.asc_nulls_last("rank"), "candidate"], count)
+    def advise(used: pa.Array) -> pa.Array:
+        known = pa.array(names, pa.string())
+        place = pc.index_in(used.flatten(), known)
+        uses = np.zeros((len(used), len(known)))
+        uses[pc.list_parent_indices(used).filter(place.is_valid()).to_numpy(), place.drop_null().to_numpy()] = 1
+        scores = (uses @ leads_to) * (1 - uses)
+        best = np.argsort(-scores, kind="stable")[:, :count]
+        has_rule = np.take_along_axis(scores, best, axis=1) > 0
+        offsets = pa.array(np.append(0, has_rule.sum(axis=1).cumsum()), pa.int32())
+        return pa.ListArray.from_arrays(offsets, known.take(best[has_rule]))
 
-    def in_order(rows: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(rows, F.struct("place", "candidate"))))["candidate"]
+    return F.arrow_udf(advise, ArrayType(StringType()))("used")
 
-    is_baseline = F.col("is_baseline")
-    return best.groupBy("used").agg(in_order(~is_baseline).alias("recommended"), in_order(is_baseline).alias("popular"))
+
+def _filled_up(candidates: Column, most_wanted: Sequence[str], count: int) -> Column:
+    """The first ``count`` of ``candidates`` and then ``most_wanted`` that a form doesn't use."""
+    enough = F.slice(F.lit(list(most_wanted)).cast("array<string>"), 1, F.size("used") + count)
+    return F.slice(F.array_except(F.concat(candidates, enough), "used"), 1, count)
 
 
 def recommend_languages(spark: SparkSession, data_dir: str, warehouse: str | None = None, count: int = 3) -> DataFrame:
@@ -82,21 +90,25 @@ def recommend_languages(spark: SparkSession, data_dir: str, warehouse: str | Non
     ``language_model_quality`` stores how often a held-out form wanted one of them, beside the same rate
     for simply recommending the most wanted languages.
     """
-    forms = checkpoint(
-        one_per_key(read_examples(spark, data_dir, LANGUAGES_USED, LANGUAGES_WANTED), FORM_KEY).select(
-            *FORM_KEY, "held_out", set_label(choices(LANGUAGES_USED)).alias("used"), gained_languages().alias("gains")
-        )
-    ).where("used <> ''")
+    languages = read_examples(spark, data_dir, LANGUAGES_USED, LANGUAGES_WANTED).select(
+        *FORM_KEY, "held_out", choices(LANGUAGES_USED).alias("used"), gained_languages().alias("gains")
+    )
+    forms = checkpoint(languages).where("size(used) > 0")
     training = forms.where("NOT held_out")
-    rules, popular = run_concurrently(spark, lambda learn: checkpoint(learn(training)), [_rules, _by_popularity])
-    best = checkpoint(_best_candidates(forms.select("used").distinct(), rules, popular, count))
-    advised = forms.join(broadcast_if_small(best), "used", "left")
-    quality = advised.where("held_out AND size(gains) > 0").agg(
+    rules, most_wanted = run_together(
+        spark, lambda: _learn_rules(training), lambda: _most_wanted(forms, training, count)
+    )
+    recommended = _filled_up(_best_by_rule(rules, count), most_wanted, count)
+
+    def hit_rate(advice: Column) -> Column:
+        return share(F.count_if(F.arrays_overlap("gains", advice)), F.count("*"))
+
+    quality = forms.where("held_out AND size(gains) > 0").agg(
         F.count("*").alias("held_out_forms"),
-        share(F.count_if(F.arrays_overlap("gains", "recommended")), F.count("*")).alias("hit_rate"),
-        share(F.count_if(F.arrays_overlap("gains", "popular")), F.count("*")).alias("baseline_hit_rate"),
+        hit_rate(recommended).alias("hit_rate"),
+        hit_rate(_filled_up(F.array(), most_wanted, count)).alias("baseline_hit_rate"),
     )
     report_quality(Warehouse(spark, warehouse), "language_model_quality", quality)
-    return advised.select("*", F.posexplode("recommended").alias("position", "language_name")).select(
+    return forms.select("*", F.posexplode(recommended).alias("position", "language_name")).select(
         *FORM_KEY, (F.col("position") + 1).alias("place"), "held_out", "language_name"
     )

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.lists import choices
 from wavetally.functions.shares import share
-from wavetally.learning.features import BACKGROUND, Encoder, linear_score, read_examples, report_quality
+from wavetally.learning.features import (
+    BACKGROUND,
+    linear_score,
+    read_examples,
+    report_quality,
+    trait_codes,
+    with_features,
+)
 from wavetally.operators.choices import STACK_LISTS, count_choices
-from wavetally.operators.combine import with_group_totals
+from wavetally.operators.combine import with_wave_totals
 from wavetally.operators.text_coding import code_texts, trigrams
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
@@ -30,7 +37,7 @@ def _fit_chance(training: DataFrame) -> Column:
     if positives in (0, size):
         return F.lit((positives + 0.5) / (size + 1))
     learner = LogisticRegression(regParam=10 / size, maxIter=20, tol=1e-3)
-    model = learner.fit(training.withColumn("label", F.col("label").cast("double")))
+    model = learner.fit(checkpoint(with_features(training).selectExpr("double(label) AS label", "features")))
     return 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients)))
 
 
@@ -56,9 +63,8 @@ def predict_analytics_title(spark: SparkSession, data_dir: str, warehouse: str |
     """
     tools = list(STACK_LISTS.values())
     label = F.when(F.size(choices("titles")) > 0, F.col("has_analytics_title"))
-    responses = read_examples(spark, data_dir, "titles", "has_analytics_title", *BACKGROUND, *tools)
-    encoder = Encoder(responses.where("NOT held_out"), BACKGROUND, tools, min_count=5)
-    forms = encoder.encode_forms(responses.withColumn("label", label), "label", "held_out")
+    examples = read_examples(spark, data_dir, "titles", "has_analytics_title", *BACKGROUND, *tools)
+    forms = checkpoint(examples.select(*FORM_KEY, label.alias("label"), "held_out", trait_codes(BACKGROUND, tools)))
     scored = forms.withColumn("score", _fit_chance(forms.where("label IS NOT NULL AND NOT held_out")))
     quality = _ranking_quality(scored.where("label IS NOT NULL AND held_out"))
     report_quality(Warehouse(spark, warehouse), "title_model_quality", quality)
@@ -69,7 +75,7 @@ def _offered_titles(answers: DataFrame) -> DataFrame:
     """Each year's offered titles as ``label``: at most ``1 / OFFERED_SHARE`` a year."""
     counts = count_choices(answers, ["year"], ["titles"])
     return (
-        with_group_totals(counts, ["year"], F.sum("responses").alias("ticks"))
+        with_wave_totals(counts, F.sum("responses").alias("ticks"))
         .where(F.col("responses") >= F.col("ticks") * OFFERED_SHARE)
         .select("year", F.col("choice").alias("label"))
     )

@@ -1,67 +1,86 @@
-"""Segments of respondents with similar tools."""
+"""Segments of respondents with similar tools.
+
+K-means can settle badly, with two centres in one crowd and none in another. Restarts would cure that
+at the price of many more passes over the forms. Instead it runs once with surplus centres, and the
+closest clusters are merged afterwards, which takes only their centres and sizes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.lists import choices
-from wavetally.learning.features import Encoder, held_traits
-from wavetally.operators.choices import STACK_LISTS
+from wavetally.functions.shares import share
+from wavetally.learning.features import read_examples, trait_codes, with_features
+from wavetally.operators.choices import STACK_LISTS, count_choices
 from wavetally.operators.ordering import top_per_group
-from wavetally.session import run_concurrently
+from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.sources.tables import read_answers, small_table
 from wavetally.waves import FORM_KEY
 
+CLUSTERS_PER_SEGMENT = 3
 
-def _with_segment(forms: DataFrame, segments: int, starts: int) -> DataFrame:
-    """K-means. A single start can settle badly, so the best of several is kept."""
-    if forms.isEmpty():
-        return forms.withColumn("segment", F.lit(0))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=8, tol=0.05, predictionCol="segment").fit(forms)
+def merge_clusters(centres: np.ndarray, sizes: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each cluster, by Ward's rule: always merge the two whose union adds the least spread."""
+
+    def added_spread(pair: tuple[list[int], list[int]]) -> float:
+        first, second = (np.average(centres[group], axis=0, weights=sizes[group]) for group in pair)
+        return np.square(first - second).sum() / sum(1 / sizes[group].sum() for group in pair)
 
-    models = run_concurrently(forms.sparkSession, fit, range(starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(forms)
+    centres = centres[:, centres.any(axis=0)]
+    groups = [[cluster] for cluster in np.flatnonzero(sizes)]
+    while len(groups) > segments:
+        kept, absorbed = min(combinations(groups, 2), key=added_spread)
+        groups.remove(absorbed)
+        kept.extend(absorbed)
+    segment_of = np.zeros(len(sizes), int)
+    for segment, group in enumerate(sorted(groups, key=lambda group: -sizes[group].sum())):
+        segment_of[group] = segment
+    return segment_of
 
 
-def _describe(assigned: DataFrame, traits: Sequence[str], top: int) -> DataFrame:
-    """The ``top`` traits of each segment. A segment has one count per trait, so its window is small."""
-    names = small_table(assigned.sparkSession, list(enumerate(traits)), "trait int, name string")
-    counts = (
-        assigned.select("segment", F.posexplode_outer(held_traits()).alias("position", "trait"))
-        .groupBy("segment", "trait")
-        .agg(F.count("*").alias("forms"), F.expr("count_if(nvl(position, 0) = 0) AS listed_first"))
-        .withColumn("segment_size", F.sum("listed_first").over(Window.partitionBy("segment")))
-        .join(F.broadcast(names), "trait")
+def _with_segment(forms: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add each form's ``segment``, numbered from the largest down, and the ``segment_size``."""
+    if forms.isEmpty():
+        return forms.selectExpr("*", "0 AS segment", "0L AS segment_size")
+    # Unlike the block solver, the row solver copes with fewer distinct forms than centres.
+    learner = KMeans(k=segments * CLUSTERS_PER_SEGMENT, seed=seed, maxIter=5, solver="row", predictionCol="cluster")
+    model = learner.fit(forms)
+    sizes = np.array(model.summary.clusterSizes)
+    segment_of = merge_clusters(np.array(model.clusterCenters()), sizes, segments)
+    segment_sizes = [int(sizes[segment_of == segment].sum()) for segment in segment_of]
+    return model.transform(forms).withColumns(
+        {
+            "segment": F.get(F.lit(segment_of.tolist()), "cluster"),
+            "segment_size": F.get(F.lit(segment_sizes), "cluster").cast("bigint"),
+        }
     )
-    return top_per_group(counts, ["segment"], [F.desc("forms"), "name"], top).selectExpr(
-        "segment",
-        "segment_size",
-        "place",
-        "split(name, ':', 2)[0] AS list_name",
-        "split(name, ':', 2)[1] AS choice",
-        "forms / segment_size AS share",
+
+
+def _describe(assigned: DataFrame, lists: Sequence[str], top: int) -> DataFrame:
+    """Each segment's size and its ``top`` choices, with the share of its forms that tick them."""
+    counts = count_choices(assigned, ["segment", "segment_size"], lists)
+    return top_per_group(counts, ["segment"], [F.desc("responses"), "list_name", "choice"], top).select(
+        "segment", "segment_size", "place", "list_name", "choice", share("responses", "segment_size").alias("share")
     )
 
 
 def respondent_segments(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, segments: int = 6, starts: int = 2, top: int = 10
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, segments: int = 6, top: int = 10, seed: int = 0
 ) -> DataFrame:
     """Group the forms of all waves by the languages, databases and editors they use.
 
     ``segment_profiles`` stores each segment's size and its ``top`` most common choices.
     """
     tools = list(STACK_LISTS.values())
-    responses = read_answers(spark, data_dir, *FORM_KEY, *tools)
-    encoder = Encoder(responses, [], tools)
-    item_count = sum(F.size(choices(name)) for name in tools)
-    forms = encoder.encode_forms(responses, item_count.alias("item_count")).where("item_count > 0")
-    assigned = _with_segment(forms, segments, starts)
-    Warehouse(spark, warehouse).replace("segment_profiles", _describe(assigned, encoder.traits, top))
+    examples = with_features(read_examples(spark, data_dir, *tools).select("*", trait_codes([], tools)))
+    forms = checkpoint(examples.select(*FORM_KEY, *tools, F.size("traits").alias("item_count"), "features"))
+    assigned = _with_segment(forms.where("item_count > 0"), segments, seed)
+    Warehouse(spark, warehouse).replace("segment_profiles", _describe(assigned, tools, top))
     return assigned.select(*FORM_KEY, "item_count", "segment")

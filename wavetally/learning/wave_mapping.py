@@ -12,11 +12,11 @@ from wavetally.functions.shares import share
 from wavetally.operators.combine import union_all, with_group_totals
 from wavetally.operators.ordering import top_per_group
 from wavetally.operators.text_coding import code_texts, trigrams, words
-from wavetally.session import checkpoint, run_together
+from wavetally.session import checkpoint, run_together, small_table
 from wavetally.sources import archives
 from wavetally.sources.archives import read_blocks
-from wavetally.sources.tables import read_answers, read_questions, small_table
-from wavetally.waves import COMMON_QUESTIONS, WAVES, Wave
+from wavetally.sources.tables import read_answers, read_questions
+from wavetally.waves import COMMON_QUESTIONS, WAVES
 
 # How much each kind of evidence counts when a new column is compared with a known question.
 FACET_WEIGHTS = {"answers": 0.5, "name": 0.25, "wording": 0.25}
@@ -52,21 +52,19 @@ def _profiles(answers: DataFrame, names: DataFrame, wordings: DataFrame) -> Data
     return totals.select(*column, "term", share("count", "total").alias("share"))
 
 
-def _known_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def _known_profiles(answers: DataFrame, questions: DataFrame) -> DataFrame:
     """The profiles of the harmonised waves, with the common question as ``column_name``."""
-    answers = (
-        read_answers(spark, data_dir, "year", *COMMON_QUESTIONS)
-        .selectExpr("year", *(f"string({question}) AS {question}" for question in COMMON_QUESTIONS))
-        .unpivot("year", None, "column_name", "text")
+    texts = answers.selectExpr("year", *(f"string({question}) AS {question}" for question in COMMON_QUESTIONS))
+    sources = [
+        (wave.year, question, name, list(wave.layout).index(name))
+        for wave in WAVES
+        for question, name in wave.sources.items()
+    ]
+    names = small_table(answers.sparkSession, sources, "year int, column_name string, text string, ordinal bigint")
+    wordings = questions.selectExpr("year", "ordinal", "question_text AS text").join(
+        F.broadcast(names.drop("text")), ["year", "ordinal"]
     )
-
-    def described(wave: Wave) -> DataFrame:
-        sources = [(wave.year, question, name, list(wave.layout).index(name)) for question, name in wave.sources.items()]
-        columns = small_table(spark, sources, "year int, column_name string, text string, ordinal bigint")
-        return columns.join(read_questions(spark, data_dir, wave.year).drop("column_name"), "ordinal", "left")
-
-    names = union_all(map(described, WAVES))
-    return _profiles(answers, names, names.withColumn("text", F.col("question_text")))
+    return _profiles(texts.unpivot("year", None, "column_name", "text"), names.coalesce(1), wordings)
 
 
 def _new_profiles(blocks: DataFrame) -> DataFrame:
@@ -101,12 +99,11 @@ def _match_columns(known: DataFrame, new: DataFrame, min_confidence: float) -> d
     return matches
 
 
-def _known_recodings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _known_recodings(answers: DataFrame) -> DataFrame:
     """How often each raw ``text`` of a ``question`` became each ``label``. Of titles, only lone ones are telling."""
     pairs = ", ".join(f"'{question}', {question}, string({outcome})" for question, outcome in RECODED.items())
     return (
-        read_answers(spark, data_dir, *RECODED, *RECODED.values())
-        .selectExpr(f"stack({len(RECODED)}, {pairs}) AS (question, text, label)")
+        answers.selectExpr(f"stack({len(RECODED)}, {pairs}) AS (question, text, label)")
         .where(~F.col("text").contains(SEPARATOR))
         .groupBy("question", "text", "label")
         .agg(F.count("*").alias("weight"))
@@ -130,7 +127,9 @@ def _match_answers(examples: DataFrame, cells: DataFrame, columns: DataFrame) ->
     return answers.join(coded, ["question", "text"], "left").withColumnsRenamed({"text": "answer", "label": "maps_to"})
 
 
-def suggest_wave_mapping(spark: SparkSession, data_dir: str, year: int = 2020, min_confidence: float = 0.35) -> DataFrame:
+def suggest_wave_mapping(
+    spark: SparkSession, data_dir: str, year: int = 2020, min_confidence: float = 0.35
+) -> DataFrame:
     """Propose how a new wave's archives map to the fact layout, for a person to review and declare as a ``Wave``.
 
     Rows of ``kind`` 'column' name the column that seems to hold each common question, judged by its
@@ -138,15 +137,25 @@ def suggest_wave_mapping(spark: SparkSession, data_dir: str, year: int = 2020, m
     experience, education and study answer ``maps_to``, and whether each title counts as analytics.
     Null stands for a refusal, or, with a ``confidence`` of 0, for an answer unlike any known one.
     """
-    blocks = checkpoint(read_blocks(spark, data_dir, where=F.col("year") == year))
-    known, new = run_together(spark, lambda: _known_profiles(spark, data_dir), lambda: _new_profiles(blocks))
+    harmonised, questions, blocks = run_together(
+        spark,
+        lambda: read_answers(spark, data_dir, "year", *COMMON_QUESTIONS, *RECODED.values()),
+        lambda: read_questions(spark, data_dir, [wave.year for wave in WAVES]),
+        lambda: checkpoint(read_blocks(spark, data_dir, where=F.col("year") == year)),
+    )
+    known, new, recodings = run_together(
+        spark,
+        lambda: _known_profiles(harmonised, questions),
+        lambda: _new_profiles(blocks),
+        lambda: checkpoint(_known_recodings(harmonised)),
+    )
     matches = _match_columns(known, new, min_confidence)
     columns = small_table(
         spark,
         [(question, *matches.get(question, (None, 0.0))) for question in COMMON_QUESTIONS],
         "question string, column_name string, confidence double",
     )
-    answers = _match_answers(_known_recodings(spark, data_dir), archives.cells(blocks), columns)
+    answers = _match_answers(recodings, archives.cells(blocks), columns)
     return union_all([columns, answers], allow_missing=True).select(
         F.lit(year).alias("year"),
         F.nvl2("answer", F.lit("answer"), F.lit("column")).alias("kind"),

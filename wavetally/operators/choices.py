@@ -30,7 +30,8 @@ def _one_row_per_list(answers: DataFrame, keep: Sequence[str], lists: Sequence[s
 
 def selections(answers: DataFrame, keep: Sequence[str], lists: Sequence[str]) -> DataFrame:
     """One row per input row, ``list_name`` and ``choice``, beside the ``keep`` columns."""
-    return _one_row_per_list(answers, keep, lists).select(*keep, "list_name", F.explode(choices("text")).alias("choice"))
+    ticked = F.explode(choices("text")).alias("choice")
+    return _one_row_per_list(answers, keep, lists).select(*keep, "list_name", ticked)
 
 
 def count_choices(answers: DataFrame, group: Sequence[str], lists: Sequence[str]) -> DataFrame:
@@ -70,11 +71,6 @@ def count_pairs(answers: DataFrame, group: Sequence[str], lefts: Column, rights:
     )
 
 
-def stack_items() -> Column:
-    """A row's languages, databases and editors as one array of tagged items."""
-    return F.concat(*(choices(name, tag) for tag, name in STACK_LISTS.items()))
-
-
 def gained_languages() -> Column:
     """The languages that a row wants but doesn't use."""
     return F.array_except(choices(LANGUAGES_WANTED), choices(LANGUAGES_USED))

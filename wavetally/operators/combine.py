@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from wavetally.session import checkpoint
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+# Spark keeps a value of these types in the eight bytes that every field of a row has.
+_FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
+_FIELD_BYTES = 8
 
 
 def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
@@ -18,6 +22,12 @@ def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataF
     return reduce(lambda top, bottom: top.unionByName(bottom, allow_missing), frames)
 
 
+def stack_years(tables: Mapping[int, DataFrame], reshape: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Stack each year's table behind a ``year`` column. ``reshape`` first brings differing layouts to a common one."""
+    shaped = {year: reshape(table) if reshape else table for year, table in tables.items()}
+    return union_all(table.select(F.lit(year).alias("year"), "*") for year, table in shaped.items())
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys, where null is a group like any other. The keys are taken from ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -26,7 +36,7 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Add aggregates of each row's group to the row.
+    """Add aggregates of each row's group to the row, for any number of groups.
 
     A window would move a whole group into one task. This aggregates map-side and joins the totals
     back, which adaptive execution can split. ``rows`` is computed only once.
@@ -35,10 +45,22 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return join_groups(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def with_wave_totals(rows: DataFrame, *totals: Column, question: str | None = None) -> DataFrame:
+    """Like :func:`with_group_totals` per ``year``, or per year and the column that names a ``question``.
+
+    There are no more such groups than the forms have questions, however many rows, so they are broadcast.
+    """
+    rows, keys = checkpoint(rows), ["year", question] if question else ["year"]
+    return join_groups(rows, F.broadcast(rows.groupBy(*keys).agg(*totals)), keys)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, measured as JSON text, stay within the broadcast limit. Pass rows that are cheap to read."""
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= BROADCAST_LIMIT_BYTES
+    """Whether the measured size of ``rows`` is within the broadcast limit. Pass rows that are cheap to read."""
+    sizes = [
+        f"nvl(octet_length(string({name})), 0L)" for name, kind in rows.dtypes if kind not in _FIXED_WIDTH_TYPES
+    ]
+    row_bytes = " + ".join([str(_FIELD_BYTES * (len(rows.columns) + 1)), *sizes])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -50,7 +72,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
-def spread_out(scan: DataFrame) -> DataFrame:
-    """Give every core a part of a scan that has fewer splits, ahead of costly work per row. Large scans stay put."""
+def spread_out(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Give every core a part of a scan that has far fewer splits, ahead of costly work per row.
+
+    Large scans stay where they are read.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() <= cores // 2 else scan

@@ -6,18 +6,20 @@ needs only sums, so Spark reduces every fit to one row of normal equations.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Mapping
 from fractions import Fraction
 from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from wavetally.session import send_with_tasks
+
+send_with_tasks(__name__)
+
 
 def _is_singular(matrix: np.ndarray) -> bool:
     """Whether a positive semi-definite matrix of integers is singular, decided without rounding."""
@@ -58,7 +60,10 @@ def fit_within_units(rows: DataFrame, fit: str, unit: str, terms: Mapping[str, C
         _array_of("sum(n * {})", (f"x{min(pair)} * x{max(pair)}" for pair in pairs)).alias("xx"),
     )
     # A unit's scatter matrix times its size, which makes it whole.
-    scaled = [f"CAST(n AS decimal(18)) * xx[{at}] - CAST(x[{i}] AS decimal(18)) * x[{j}]" for at, (i, j) in enumerate(pairs)]
+    scaled = [
+        f"CAST(n AS decimal(18)) * xx[{place}] - CAST(x[{i}] AS decimal(18)) * x[{j}]"
+        for place, (i, j) in enumerate(pairs)
+    ]
     equations = (
         units.withColumn("scaled", _array_of("{}", scaled))
         .groupBy(fit)
@@ -75,7 +80,3 @@ def fit_within_units(rows: DataFrame, fit: str, unit: str, terms: Mapping[str, C
         .select("*", F.posexplode(F.lit(list(terms))).alias("place", "term"))
         .select(fit, "term", F.get("coefficients", "place").alias("coefficient"), "rows")
     )
-
-
-# Tasks get this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

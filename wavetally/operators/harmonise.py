@@ -26,11 +26,11 @@ def _titles(wave: Wave, answer: Column) -> Column:
 
 
 def _has_analytics_title(wave: Wave, answer: Column) -> Column:
-    return holds_any(split_list(_titles(wave, answer)), wave.analytics_titles)
+    return holds_any(_titles(wave, answer), wave.analytics_titles)
 
 
 def _has_analytics_title_only(wave: Wave, answer: Column) -> Column:
-    return holds_only(split_list(_titles(wave, answer)), wave.analytics_titles)
+    return holds_only(_titles(wave, answer), wave.analytics_titles)
 
 
 def _experience_bucket(wave: Wave, answer: Column) -> Column:
@@ -82,21 +82,18 @@ def source_columns(wave: Wave, columns: Sequence[str] = FACT_COLUMNS) -> list[st
 
 
 @cache
-def _expression(wave: Wave, name: str, stored_type: str, split: bool) -> Column:
+def _expression(wave: Wave, name: str, stored_type: str) -> Column:
     source = source_column(wave, name)
     _, rule = _rule(name)
-    value = rule(wave, convert(F.col(quoted(source)), stored_type, wave.layout[source]))
-    return (split_list(value) if split else value).alias(name)
+    return rule(wave, convert(F.col(quoted(source)), stored_type, wave.layout[source])).alias(name)
 
 
-def harmonise(
-    responses: DataFrame, wave: Wave, columns: Sequence[str] = FACT_COLUMNS, split_lists: bool = True
-) -> DataFrame:
-    """One output row per response, batch or streaming, as a single projection.
+def harmonise_answers(responses: DataFrame, wave: Wave, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """One output row per response, batch or streaming, with multi-select answers still as text.
 
     ``columns`` may name fact columns and any question of ``wave.sources``, such as ``submitted_at``
-    or the raw ``experience`` answer. Without ``split_lists`` multi-select answers stay text. A raw
-    column stored with another type than the wave declares is converted; values that don't fit become null.
+    or the raw ``experience`` answer. A raw column stored with another type than the wave declares is
+    converted; values that don't fit become null.
     """
     stored_types = dict(responses.dtypes)
     missing = [name for name in source_columns(wave, columns) if name not in stored_types]
@@ -106,6 +103,17 @@ def harmonise(
     def harmonised(name: str) -> Column:
         if name == "year":
             return F.lit(wave.year).alias(name)
-        return _expression(wave, name, stored_types[source_column(wave, name)], split_lists and name in LIST_COLUMNS)
+        return _expression(wave, name, stored_types[source_column(wave, name)])
 
     return responses.select(*map(harmonised, columns))
+
+
+def split_lists(answers: DataFrame) -> DataFrame:
+    """Turn the multi-select answers into arrays. Text is smaller, so this is best done after any shuffle or filter."""
+    lists = {name: split_list(name) for name in answers.columns if name in LIST_COLUMNS}
+    return answers.withColumns(lists) if lists else answers
+
+
+def harmonise(responses: DataFrame, wave: Wave, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The fact rows of one wave: :func:`harmonise_answers` with the lists split."""
+    return split_lists(harmonise_answers(responses, wave, columns))

@@ -1,7 +1,7 @@
-"""Frequent item sets, counted level by level on bitmaps.
+"""Frequent sets of multi-select choices, counted level by level on bitmaps.
 
-FP-growth sends every basket that holds a popular item to the same task and keeps them all in one tree.
-Here baskets stay where they are read. They are packed once into blocks with one bitmap per frequent
+FP-growth sends every form that holds a popular item to the same task and keeps them all in one tree.
+Here forms stay where they are read. They are packed once into blocks with one bitmap per frequent
 item. Each level then asks every block how often the frequent sets of one size occur with each further
 item, and Spark adds up the answers. Tasks are even and their memory is fixed, whatever is popular.
 """
@@ -9,119 +9,122 @@ item, and Spark adds up the answers. Tasks are even and their memory is fixed, w
 from __future__ import annotations
 
 import math
-import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavetally.functions.lists import SEPARATOR
+from wavetally.operators.choices import count_choices
 from wavetally.operators.combine import union_all
-from wavetally.session import checkpoint
-from wavetally.sources.tables import small_table
+from wavetally.session import checkpoint, run_together, send_with_tasks, small_table
 
-BASKETS_PER_BLOCK = 1 << 20
+send_with_tasks(__name__)
+
+FORMS_PER_BLOCK = 1 << 20
 SETS_PER_REQUEST = 4096
-MAX_BROADCAST_SETS = 500_000
+REQUESTS_PER_BROADCAST = 128
 
 _WORD_BITS = 64
 
+# Each year's frequent items. Sets name them by their ``ids``, the positions in this list.
+Items = Mapping[int, list[str]]
+
 
-def _bitmaps(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
-    """One row of 64-bit words per item, with a bit for each basket that holds it."""
-    item = pc.index_in(baskets.flatten(), items).fill_null(len(items)).to_numpy()
-    holds = np.zeros((len(items) + 1, math.ceil(len(baskets) / _WORD_BITS) * _WORD_BITS), bool)
-    holds[item, pc.list_parent_indices(baskets).to_numpy()] = True
-    return np.packbits(holds[:-1], axis=1).view(np.uint64)
+def _bitmaps(forms: pa.RecordBatch, tags: Sequence[str], items: Sequence[str]) -> np.ndarray:
+    """One row of 64-bit words per item, with a bit for each form that holds it."""
+    not_frequent = len(items)
+    holds = np.zeros((len(items) + 1, math.ceil(len(forms) / _WORD_BITS) * _WORD_BITS), bool)
+    for tag in tags:
+        own = [item.removeprefix(f"{tag}:") if item.startswith(f"{tag}:") else None for item in items]
+        pieces = pc.split_pattern(forms[tag], SEPARATOR)
+        ids = pc.index_in(pc.utf8_trim(pieces.flatten(), " "), pa.array(own, pa.string()))
+        holds[ids.fill_null(not_frequent).to_numpy(), pc.list_parent_indices(pieces).to_numpy()] = True
+    return np.packbits(holds[:not_frequent], axis=1).view(np.uint64)
 
 
-def _pack(batches: Iterable[pa.RecordBatch], items: Mapping[int, list[str]]) -> Iterator[pa.RecordBatch]:
-    def block(group: int, parts: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch({"group": [group], "bitmaps": [np.hstack(parts).tobytes()]})
+def _pack(batches: Iterable[pa.RecordBatch], tags: Sequence[str], items: Items) -> Iterator[pa.RecordBatch]:
+    def block(year: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"year": pa.array([year], pa.int32()), "bitmaps": [np.hstack(parts).tobytes()]})
 
     pending = defaultdict(list)
     for batch in batches:
-        for group in items.keys() & pc.unique(batch["group"]).to_pylist():
-            baskets = batch["items"].filter(pc.equal(batch["group"], group))
-            pending[group].append(_bitmaps(baskets, pa.array(items[group])))
-            if sum(part.shape[1] for part in pending[group]) * _WORD_BITS >= BASKETS_PER_BLOCK:
-                yield block(group, pending.pop(group))
-    yield from (block(group, parts) for group, parts in pending.items())
+        for year in items.keys() & pc.unique(batch["year"]).to_pylist():
+            pending[year].append(_bitmaps(batch.filter(pc.equal(batch["year"], year)), tags, items[year]))
+            if sum(part.shape[1] for part in pending[year]) * _WORD_BITS >= FORMS_PER_BLOCK:
+                yield block(year, pending.pop(year))
+    yield from (block(year, parts) for year, parts in pending.items())
 
 
-def _count_extensions(batches: Iterable[pa.RecordBatch], items: Mapping[int, list[str]]) -> Iterator[pa.RecordBatch]:
-    """For each block and requested set: the baskets that hold it with each item that comes after its last."""
+def _count_extensions(batches: Iterable[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
+    """For each block and requested set: the forms that hold it with each item that comes after its last."""
     for batch in batches:
-        for group, block, sets in zip(batch["group"].to_pylist(), batch["bitmaps"], batch["sets"], strict=True):
-            bitmaps = np.frombuffer(block.as_py(), np.uint64).reshape(len(items[group]), -1)
+        for year, block, sets in zip(batch["year"], batch["bitmaps"], batch["sets"], strict=True):
+            bitmaps = np.frombuffer(block.as_buffer(), np.uint64).reshape(len(items[year.as_py()]), -1)
             counts = [
                 np.bitwise_count(bitmaps[ids[-1] + 1 :] & np.bitwise_and.reduce(bitmaps[ids])).sum(1, np.int64)
                 for ids in sets.as_py()
             ]
-            yield pa.record_batch({"group": [group] * len(counts), "ids": sets.values, "counts": counts})
+            yield pa.record_batch({"year": pa.repeat(year, len(counts)), "ids": sets.values, "counts": counts})
 
 
-def _next_level(blocks: DataFrame, level: DataFrame, size: int, items: Mapping[int, list[str]]) -> DataFrame:
-    """The ``rows`` that hold each extension of the ``size`` sets in ``level`` by one item."""
-    request = F.pmod(F.xxhash64("ids"), F.lit(math.ceil(size / SETS_PER_REQUEST)))
-    requests = level.groupBy("group", request).agg(F.collect_list("ids").alias("sets"))
+def _next_level(blocks: DataFrame, level: DataFrame, set_count: int, items: Items) -> DataFrame:
+    """The ``responses`` that hold each extension by one item of the sets in ``level``.
+
+    The sets are broadcast in portions of bounded size; a level that needs several reads the blocks once for each.
+    """
+    request_count = math.ceil(set_count / SETS_PER_REQUEST)
+    request = F.pmod(F.xxhash64("ids"), F.lit(request_count)).alias("request")
+    requests = level.groupBy("year", request).agg(F.collect_list("ids").alias("sets"))
+    portions = (
+        requests.where(F.col("request").between(first, first + REQUESTS_PER_BROADCAST - 1))
+        for first in range(0, request_count, REQUESTS_PER_BROADCAST)
+    )
     return (
-        blocks.join(F.broadcast(requests) if size <= MAX_BROADCAST_SETS else requests.hint("merge"), "group")
-        .select("group", "bitmaps", "sets")
-        .mapInArrow(partial(_count_extensions, items=items), "group bigint, ids array<int>, counts array<bigint>")
-        .select("group", "ids", F.posexplode("counts").alias("step", "rows"))
-        .groupBy("group", "ids", "step")
-        .agg(F.sum("rows").alias("rows"))
-        .selectExpr("group", "array_append(ids, element_at(ids, -1) + step + 1) AS ids", "rows")
+        union_all(blocks.join(F.broadcast(portion), "year") for portion in portions)
+        .mapInArrow(partial(_count_extensions, items=items), "year int, ids array<int>, counts array<bigint>")
+        .select("year", "ids", F.posexplode("counts").alias("step", "responses"))
+        .groupBy("year", "ids", "step")
+        .agg(F.sum("responses").alias("responses"))
+        .selectExpr("year", "array_append(ids, element_at(ids, -1) + step + 1) AS ids", "responses")
     )
 
 
-def frequent_sets(baskets: DataFrame, group: str, min_percent: int, min_rows: int) -> DataFrame:
-    """Per ``group``, every set of ``items`` that at least ``min_percent`` and ``min_rows`` of its baskets hold.
+def _of_year(values: Mapping[int, object], kind: str) -> Column:
+    cases = (F.when(F.col("year") == year, F.lit(value)) for year, value in values.items())
+    return F.coalesce(*cases, F.lit(None).cast(kind))
+
+
+def frequent_sets(answers: DataFrame, lists: Mapping[str, str], min_percent: int, min_rows: int) -> DataFrame:
+    """Per ``year``, every set of ``items`` that at least ``min_percent`` and ``min_rows`` of its ``responses`` hold.
 
-    ``group`` is an integer column with few values, and a basket's ``items`` are distinct. The frequent
-    single items are collected: a group has at most ``100 / min_percent`` times its mean basket size.
+    ``lists`` gives each multi-select column a tag, and an item reads ``tag:choice``. Only the frequent
+    single items are collected: a year has at most ``100 / min_percent`` times a form's mean number of ticks.
     """
     if min_percent < 1:
         raise ValueError("min_percent must be at least 1.")
-    # Every basket also counts under a null item, which gives the size of its group in the same pass.
-    counts = checkpoint(
-        baskets.selectExpr(f"{group} AS group", "explode(array_append(items, NULL)) AS item")
-        .groupBy("group", "item")
-        .agg(F.count("*").alias("rows"))
+    spark, tags = answers.sparkSession, list(lists)
+    forms = answers.select("year", *(F.col(name).alias(tag) for tag, name in lists.items()))
+    counts, sizes = run_together(
+        spark, lambda: checkpoint(count_choices(forms, ["year"], tags)), forms.groupBy("year").count().collect
     )
-    sizes = counts.where("item IS NULL").collect()
-    needed = {size.group: max(min_rows, (size.rows * min_percent + 99) // 100) for size in sizes}
-    is_frequent = F.col("rows") >= _lookup(needed, "bigint")
-    items, singles = defaultdict(list), []
-    for single in sorted(counts.where(F.col("item").isNotNull() & is_frequent).collect()):
-        singles.append((single.group, [len(items[single.group])], single.rows))
-        items[single.group].append(single.item)
-
-    blocks = checkpoint(
-        baskets.selectExpr(f"{group} AS group", "items").mapInArrow(
-            partial(_pack, items=items), "group bigint, bitmaps binary"
-        )
-    )
-    levels = [small_table(baskets.sparkSession, singles, "group bigint, ids array<int>, rows bigint")]
-    while size := levels[-1].count():
-        levels.append(checkpoint(_next_level(blocks, levels[-1], size, items).where(is_frequent)))
-    names = _lookup(items, "array<string>")
-    return union_all(levels).select(
-        F.col("group").cast(baskets.schema[group].dataType).alias(group),
-        F.transform("ids", lambda item: F.get(names, item)).alias("items"),
-        "rows",
-    )
-
+    needed = {year: max(min_rows, (size * min_percent + 99) // 100) for year, size in sizes}
+    is_frequent = F.col("responses") >= _of_year(needed, "bigint")
 
-def _lookup(by_group: Mapping[int, object], kind: str) -> Column:
-    return F.coalesce(*(F.when(F.col("group") == key, F.lit(value)) for key, value in by_group.items()), F.lit(None).cast(kind))
-
-
-# Tasks get this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    items, singles = defaultdict(list), []
+    for single in sorted(counts.where(is_frequent).collect()):
+        singles.append((single.year, [len(items[single.year])], single.responses))
+        items[single.year].append(f"{single.list_name}:{single.choice}")
+
+    blocks = checkpoint(forms.mapInArrow(partial(_pack, tags=tags, items=items), "year int, bitmaps binary"))
+    levels, set_count = [small_table(spark, singles, "year int, ids array<int>, responses bigint")], len(singles)
+    while set_count:
+        levels.append(checkpoint(_next_level(blocks, levels[-1], set_count, items).where(is_frequent)))
+        set_count = levels[-1].count()
+    names = _of_year(items, "array<string>")
+    return union_all(levels).select("year", F.transform("ids", lambda at: F.get(names, at)).alias("items"), "responses")

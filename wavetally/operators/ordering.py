@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavetally.session import checkpoint
+from wavetally.waves import RESPONDENT_KEY
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_BITS = 33
@@ -30,9 +31,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
-def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the copies of rows that agree in everything if they agree in ``keys``. A task drops its own first."""
-    return latest_per_key(rows, keys, keys[-1:])
+def without_copies(forms: DataFrame) -> DataFrame:
+    """Each form once. A task drops its own copies first, so a flood of them is never shuffled."""
+    return latest_per_key(forms, [*RESPONDENT_KEY, "submitted_at"], ["submitted_at"])
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, index: str = "row_index") -> DataFrame:

@@ -7,15 +7,17 @@ number of cells and spreads it by value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.formats import as_text
 from wavetally.functions.names import quoted
 from wavetally.functions.shares import share
+from wavetally.operators.combine import stack_years
 from wavetally.operators.ordering import first_rows
+from wavetally.session import small_table
 
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -25,9 +27,16 @@ def text_columns(table: DataFrame) -> list[str]:
     return [name for name, kind in table.dtypes if kind == "string"]
 
 
-def comparable(name: str, kind: str) -> str:
-    """SQL for a column in which equal values have equal bits: adding zero turns -0.0 into 0.0."""
-    return f"({quoted(name)} + 0.0D)" if kind == "double" else quoted(name)
+def row_texts(table: DataFrame) -> Column:
+    """A row as an array of texts that are equal where the values are. Adding zero turns -0.0 into 0.0."""
+    values = (f"{quoted(name)} + 0.0D" if kind == "double" else quoted(name) for name, kind in table.dtypes)
+    return F.expr(f"array({', '.join(f'string({value})' for value in values)})")
+
+
+def column_positions(spark: SparkSession, tables: Mapping[int, DataFrame]) -> DataFrame:
+    """The ``year``, ``ordinal`` and ``column_name`` of every column."""
+    columns = [(year, *column) for year, table in tables.items() for column in enumerate(table.columns)]
+    return small_table(spark, columns, "year int, ordinal int, column_name string").coalesce(1)
 
 
 def _per_column(names: Sequence[str], template: str) -> Column:
@@ -44,12 +53,20 @@ def text_cells(table: DataFrame) -> DataFrame:
     return table.unpivot([], [quoted(name) for name in text_columns(table)], "column_name", "answer").dropna()
 
 
-def exact_profile(table: DataFrame) -> DataFrame:
-    """Per column ``ordinal``: its share of ``nulls`` and its exact number of ``uniques``. Empty for no rows."""
-    values = ", ".join(f"string({comparable(name, kind)})" for name, kind in table.dtypes)
-    per_value = table.selectExpr(f"posexplode(array({values})) AS (ordinal, value)").groupBy("ordinal", "value").count()
+def exact_profile(tables: Mapping[int, DataFrame]) -> DataFrame:
+    """Per ``year`` with rows and column ``ordinal``: its share of ``nulls`` and its exact number of ``uniques``."""
+
+    def cells(table: DataFrame) -> DataFrame:
+        return table.select(F.posexplode(row_texts(table)).alias("ordinal", "value"))
+
     missing = F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0))
-    return per_value.groupBy("ordinal").agg(share(missing, F.sum("count")).alias("nulls"), F.count("value").alias("uniques"))
+    return (
+        stack_years(tables, cells)
+        .groupBy("year", "ordinal", "value")
+        .count()
+        .groupBy("year", "ordinal")
+        .agg(share(missing, F.sum("count")).alias("nulls"), F.count("value").alias("uniques"))
+    )
 
 
 def sketched_profile(table: DataFrame) -> DataFrame:
@@ -84,7 +101,8 @@ def count_missing(table: DataFrame, group: Sequence[str], questions: Sequence[st
 
     The table is aggregated while still wide, so only the small result is turned long. Works on streams.
     """
-    counts = table.groupBy(*group).agg(F.count("*").alias("responses"), _per_column(questions, "count({})").alias("filled"))
+    filled = _per_column(questions, "count({})")
+    counts = table.groupBy(*group).agg(F.count("*").alias("responses"), filled.alias("filled"))
     return counts.select(*group, "responses", F.posexplode("filled").alias("ordinal", "answered")).select(
         *group, _named(questions), "responses", (F.col("responses") - F.col("answered")).alias("missing")
     )

@@ -33,16 +33,22 @@ def _with_band(rows: DataFrame, value: str) -> DataFrame:
     return rows.withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
 
 
-def _bands(rows: DataFrame, group: Sequence[str], count: Column) -> DataFrame:
-    """Per band: the rows of its group that lie ``_before`` it and ``_through`` it, and the group's ``size``."""
+def _bands(rows: DataFrame, group: Sequence[str], count: Column, sums: Sequence[str] = ()) -> DataFrame:
+    """Per band: the rows of its group that lie ``_before`` and ``_through`` it, the group's ``size`` and ``sums``."""
     in_order = Window.partitionBy(*group).orderBy("_band")
-    through = F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    size = F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         rows.groupBy(*group, "_band")
-        .agg(count.alias("_rows"))
-        .withColumns({"_through": through, "size": size})
-        .selectExpr(*group, "_band", "_through - _rows AS _before", "_through", "size")
+        .agg(count.alias("_rows"), *(F.sum(name).alias(name) for name in sums))
+        .select(
+            *group,
+            "_band",
+            (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before"),
+            F.sum("_rows").over(so_far).alias("_through"),
+            F.sum("_rows").over(whole_group).alias("size"),
+            *(F.sum(name).over(whole_group).alias(f"_total_{name}") for name in sums),
+        )
     )
 
 
@@ -73,18 +79,19 @@ def order_statistics(
     positions: Mapping[str, Position],
     size: str = "size",
     weight: str | None = None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group: the number of its non-null values, and the value at each named position.
 
     A group without values has size 0 and null statistics. With ``weight``, a row stands for that
-    many equal rows. ``rows`` is read twice.
+    many equal rows. The columns named in ``sums`` are added up per group on the way. ``rows`` is read twice.
     """
     banded = _with_band(rows, value)
     count = F.sum(F.nvl2(value, weight, F.lit(0))) if weight else F.count(value)
     targets = {name: F.col(f"_at_{name}") for name in positions}
     holds_a_target = reduce(or_, ((F.col("_before") < at) & (at <= F.col("_through")) for at in targets.values()))
     wanted = checkpoint(
-        _bands(banded, group, count)
+        _bands(banded, group, count, sums)
         .withColumns({f"_at_{name}": at(F.col("size")) for name, at in positions.items()})
         .where(holds_a_target | (F.col("size") == 0))
         .drop("_through")
@@ -95,4 +102,5 @@ def order_statistics(
         .agg(count.alias("count"))
     )
     found = (F.min(F.when(F.col("at_or_below") >= at, F.col(value))).alias(name) for name, at in targets.items())
-    return _accumulate(counts, group, value).groupBy(*group).agg(F.max("size").alias(size), *found)
+    totals = (F.max(f"_total_{name}").alias(name) for name in sums)
+    return _accumulate(counts, group, value).groupBy(*group).agg(*totals, F.max("size").alias(size), *found)

@@ -25,7 +25,7 @@ def trigrams(text: Column) -> Column:
 
 
 def code_texts(texts: DataFrame, examples: DataFrame, group: str, terms: Callable[[Column], Column]) -> DataFrame:
-    """The best ``label`` and its ``confidence`` for each distinct ``text`` that shares a term with its group's examples.
+    """The best ``label`` and its ``confidence`` for each ``text`` that shares a term with its group's examples.
 
     ``examples`` has a ``text``, a ``label`` and the ``weight`` of that pairing; a group has few labels.
     Each term votes for a label with the square of the label's share among the term's examples, so terms

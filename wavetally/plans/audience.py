@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from wavetally.functions.lists import choices, set_label
 from wavetally.functions.shares import share, wilson_interval
 from wavetally.operators.choices import computed_once
-from wavetally.operators.combine import join_groups, with_group_totals
+from wavetally.operators.combine import with_wave_totals
 from wavetally.operators.quantiles import LOWER_MEDIAN, order_statistics
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_answers, read_facts
+from wavetally.waves import SALARY
 
 SLICE_ATTRIBUTES = ("country", "years_professional_experience", "education_level")
 DRIFT_ATTRIBUTES = (*SLICE_ATTRIBUTES, "company_size", "employment_status")
 ASSOCIATED_ATTRIBUTES = tuple(sorted((*DRIFT_ATTRIBUTES, "has_analytics_title", "student")))
 
+_PAIR = ["year", "first_attribute", "second_attribute"]
+
 
 def analytics_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of analytics titles per country and year, with a 95% interval that is honest for small countries."""
@@ -33,6 +36,44 @@ def analytics_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def analytics_change_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the share of analytics titles moved since the last wave: a changed audience, or change within countries.
+
+    A country's ``rate_effect`` comes from its own share moving. Its ``mix_effect`` comes from its part of
+    the audience moving, and is positive if it grew while above average or shrank while below. All effects
+    of a year add up to the change of the overall share (Kitagawa's decomposition). Null is a country too.
+    """
+    # A count stands once in its own year and once as the next year's "before".
+    twice = """stack(2, year, responses, titled, 0L, 0L, year + 1, 0L, 0L, responses, titled)
+        AS (year, responses_now, titled_now, responses_before, titled_before)"""
+    figures = ("responses_now", "titled_now", "responses_before", "titled_before")
+    paired = (
+        read_facts(spark, data_dir, "year", "country", "has_analytics_title")
+        .groupBy("year", "country")
+        .agg(F.count("*").alias("responses"), F.count_if("has_analytics_title").alias("titled"))
+        .selectExpr("country", twice)
+        .groupBy("year", "country")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+    )
+    times = ("now", "before")
+    part_now, part_before = (share(f"responses_{time}", f"all_responses_{time}") for time in times)
+    rate_now, rate_before = (share(f"titled_{time}", f"responses_{time}") for time in times)
+    mean_rate = F.coalesce((rate_now + rate_before) / 2, rate_now, rate_before)
+    overall_rate = sum(share(f"all_titled_{time}", f"all_responses_{time}") for time in times) / 2
+    return (
+        with_wave_totals(paired, *(F.sum(name).alias(f"all_{name}") for name in figures))
+        .where("all_responses_now > 0 AND all_responses_before > 0")
+        .select(
+            "year",
+            "country",
+            rate_before.alias("previous_share"),
+            rate_now.alias("share"),
+            ((part_now - part_before) * (mean_rate - overall_rate)).alias("mix_effect"),
+            (F.zeroifnull(rate_now - rate_before) * (part_now + part_before) / 2).alias("rate_effect"),
+        )
+    )
+
+
 def title_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sets of job titles are held together, and how many of their holders count as analytics."""
     counts = (
@@ -45,7 +86,7 @@ def title_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("responses").alias("responses"), F.sum("analytics_titles").alias("analytics_titles"))
     )
     return (
-        with_group_totals(counts, ["year"], F.sum("responses").alias("with_titles"))
+        with_wave_totals(counts, F.sum("responses").alias("with_titles"))
         .withColumn("share", share("responses", "with_titles"))
         .drop("with_titles")
     )
@@ -57,9 +98,9 @@ def respondent_cube(spark: SparkSession, data_dir: str, warehouse: str | None =
     ``rolled_up`` has one bit per attribute that a slice leaves out, country being the highest. The rows
     are counted per finest slice and salary first; only those counts are copied to the coarser slices.
     """
-    facts = read_facts(spark, data_dir, "year", *SLICE_ATTRIBUTES, "annual_salary_usd", "has_analytics_title")
+    facts = read_facts(spark, data_dir, "year", *SLICE_ATTRIBUTES, SALARY, "has_analytics_title")
     finest = checkpoint(
-        facts.groupBy("year", *SLICE_ATTRIBUTES, "annual_salary_usd").agg(
+        facts.groupBy("year", *SLICE_ATTRIBUTES, SALARY).agg(
             F.count("*").alias("responses"), F.count_if("has_analytics_title").alias("analytics_titles")
         )
     )
@@ -67,14 +108,11 @@ def respondent_cube(spark: SparkSession, data_dir: str, warehouse: str | None =
     slices = finest.withColumn("rolled_up", F.explode(F.lit(list(range(1 << len(bits)))))).withColumns(
         {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
     )
-    group = ["year", "rolled_up", *SLICE_ATTRIBUTES]
-    counts = slices.groupBy(*group).agg(
-        F.sum("responses").alias("responses"), F.sum("analytics_titles").alias("analytics_titles")
-    )
-    medians = order_statistics(
-        slices, group, "annual_salary_usd", {"median_salary": LOWER_MEDIAN}, size="salaries", weight="responses"
+    group, counts = ["year", "rolled_up", *SLICE_ATTRIBUTES], ["responses", "analytics_titles"]
+    cube = order_statistics(
+        slices, group, SALARY, {"median_salary": LOWER_MEDIAN}, size="salaries", weight="responses", sums=counts
     )
-    return Warehouse(spark, warehouse).replace("respondent_cube", join_groups(counts, medians, group))
+    return Warehouse(spark, warehouse).replace("respondent_cube", cube)
 
 
 def answer_drift_between_waves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +126,11 @@ def answer_drift_between_waves(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("year", "attribute", "value")
         .count()
     )
-    shares = with_group_totals(counts, ["year", "attribute"], F.sum("count").alias("total"))
+    shares = with_wave_totals(counts, F.sum("count").alias("total"), question="attribute")
     # A share counts once for its own year and once as the next year's "before".
     side_by_side = (
-        shares.selectExpr(
-            "attribute", "value", "stack(2, year, count / total, 0D, year + 1, 0D, count / total) AS (year, now, before)"
-        )
+        shares.withColumn("share", share("count", "total"))
+        .selectExpr("attribute", "value", "stack(2, year, share, 0D, year + 1, 0D, share) AS (year, now, before)")
         .groupBy("year", "attribute", "value")
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     )
@@ -110,41 +147,47 @@ def answer_drift_between_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _cross_tabulate(facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Per year and pair of attributes: how often each ``first`` value is ``observed`` with each ``second``.
+
+    Rows that agree in all attributes are counted first, so only those counts are copied to each pair.
+    """
+    names = F.lit(list(attributes))
+    return (
+        facts.groupBy("year", *attributes)
+        .count()
+        .select("year", "count", F.array(*(F.col(name).cast("string") for name in attributes)).alias("values"))
+        .select("*", F.posexplode("values").alias("first_attribute", "first"))
+        .select("*", F.posexplode("values").alias("second_attribute", "second"))
+        .where("first_attribute < second_attribute")
+        .groupBy(*_PAIR, "first", "second")
+        .agg(F.sum("count").alias("observed"))
+        .withColumns({place: F.get(names, place) for place in ("first_attribute", "second_attribute")})
+    )
+
+
 def question_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each pair of harmonised questions is related: chi-square and Cramér's V (``strength``).
 
     Combinations that never occur are not listed. Together they add their expected counts to chi-square,
     which is the total less the expected counts of those that do occur.
     """
-    pair = ["year", "first_attribute", "second_attribute"]
-    pairs = ", ".join(
-        f"'{first}', '{second}', string({first}), string({second})"
-        for first, second in combinations(ASSOCIATED_ATTRIBUTES, 2)
-    )
-    pair_count = len(ASSOCIATED_ATTRIBUTES) * (len(ASSOCIATED_ATTRIBUTES) - 1) // 2
-    profiles = read_facts(spark, data_dir, "year", *ASSOCIATED_ATTRIBUTES).groupBy("year", *ASSOCIATED_ATTRIBUTES).count()
-    cells = checkpoint(
-        profiles.selectExpr(
-            "year", "count", f"stack({pair_count}, {pairs}) AS (first_attribute, second_attribute, first, second)"
-        )
-        .groupBy(*pair, "first", "second")
-        .agg(F.sum("count").alias("observed"))
-    )
+    facts = read_facts(spark, data_dir, "year", *ASSOCIATED_ATTRIBUTES)
+    cells = checkpoint(_cross_tabulate(facts, ASSOCIATED_ATTRIBUTES))
     complete = cells.dropna()
 
     def margin(side: str) -> DataFrame:
-        return complete.groupBy(*pair, side).agg(F.sum("observed").cast("decimal(18, 0)").alias(f"{side}_total"))
+        return complete.groupBy(*_PAIR, side).agg(F.sum("observed").cast("decimal(18, 0)").alias(f"{side}_total"))
 
-    sizes = cells.groupBy(*pair).agg(
-        F.sum(F.expr("if(first IS NULL OR second IS NULL, 0, observed)")).alias("responses")
-    )
+    # One row per year and pair of attributes, which makes it safe to broadcast.
+    sizes = cells.groupBy(*_PAIR).agg(F.expr("sum(if(first IS NULL OR second IS NULL, 0, observed)) AS responses"))
     expected = F.col("product").cast("double") / F.col("responses")
     sums = (
-        complete.join(margin("first"), [*pair, "first"])
-        .join(margin("second"), [*pair, "second"])
-        .join(F.broadcast(sizes), pair)
+        complete.join(margin("first"), [*_PAIR, "first"])
+        .join(margin("second"), [*_PAIR, "second"])
+        .join(F.broadcast(sizes), _PAIR)
         .withColumn("product", F.col("first_total") * F.col("second_total"))
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(
             F.sum(F.pow(F.col("observed") - expected, 2) / expected).alias("from_observed"),
             F.sum("product").alias("products"),
@@ -154,8 +197,8 @@ def question_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = F.col("responses").cast("decimal(18, 0)")
     from_unobserved = (responses * responses - F.col("products")).cast("double") / F.col("responses")
     chi_square = F.when(F.col("levels") > 1, F.col("from_observed") + from_unobserved)
-    return sizes.join(sums, pair, "left").select(
-        *pair,
+    return sizes.join(sums, _PAIR, "left").select(
+        *_PAIR,
         "responses",
         chi_square.alias("chi_square"),
         F.sqrt(share(chi_square, F.col("responses") * (F.col("levels") - 1))).alias("strength"),

@@ -11,8 +11,8 @@ from wavetally.functions.formats import usd_label
 from wavetally.functions.lists import UNSET
 from wavetally.functions.names import quoted, schema_of
 from wavetally.operators.choices import selections
-from wavetally.operators.combine import union_all
-from wavetally.operators.harmonise import harmonise, source_columns
+from wavetally.operators.combine import stack_years, union_all
+from wavetally.operators.harmonise import harmonise, source_columns, split_lists
 from wavetally.operators.ordering import first_rows
 from wavetally.session import checkpoint
 from wavetally.sinks.commits import KeyedTable
@@ -27,6 +27,7 @@ from wavetally.waves import (
     FACT_TYPES,
     FORM_KEY,
     LIST_COLUMNS,
+    RESPONDENT_KEY,
     STAMP_COLUMNS,
     WAVE_2019_CORRECTED,
     WAVE_2020,
@@ -104,7 +105,7 @@ def merge_deliveries(tables: Warehouse, deliveries: Sequence[DataFrame]) -> Data
 
     Each merge commits whole or not at all, and merging a delivery again changes nothing.
     """
-    latest = KeyedTable(tables, "latest_responses", deliveries[0].schema, keys=["year", "respondent"])
+    latest = KeyedTable(tables, "latest_responses", deliveries[0].schema, RESPONDENT_KEY)
     for delivery in deliveries:
         commit = latest.next_commit()
         latest.commit(commit, latest.newer_rows(commit, delivery, order=["submitted_at"]))
@@ -158,7 +159,7 @@ def response_selections(spark: SparkSession, data_dir: str, warehouse: str | Non
     return Warehouse(spark, warehouse).replace("response_selections", ticked)
 
 
-def _long_answers(year: int, responses: DataFrame) -> DataFrame:
+def _long_answers(responses: DataFrame) -> DataFrame:
     questions = {name: kind for name, kind in responses.dtypes if name not in STAMP_COLUMNS}
     slots = ", ".join(
         f"named_struct('text_value', {quoted(name)}, 'number_value', double(NULL))"
@@ -168,27 +169,22 @@ def _long_answers(year: int, responses: DataFrame) -> DataFrame:
     )
     return (
         responses.selectExpr(*STAMP_COLUMNS, f"posexplode(array({slots})) AS (place, answer)")
-        .select(
-            F.lit(year).alias("year"),
-            *STAMP_COLUMNS,
-            F.get(F.lit(list(questions)), "place").alias("column_name"),
-            "answer.*",
-        )
+        .select(*STAMP_COLUMNS, F.get(F.lit(list(questions)), "place").alias("column_name"), "answer.*")
         .where("text_value IS NOT NULL OR number_value IS NOT NULL")
     )
 
 
 def answers_long(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store ``answers_long``: one row per given answer, a shape that holds any question of any wave."""
-    answers = union_all(_long_answers(year, table) for year, table in read_responses(spark, data_dir).items())
+    answers = stack_years(read_responses(spark, data_dir), _long_answers)
     return Warehouse(spark, warehouse).replace("answers_long", answers)
 
 
 def preview_responses(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
     """The first fact rows in a stable order, newest wave first."""
     shown = ("country", "titles", "years_professional_experience", "education_level", "annual_salary_usd")
-    facts = read_facts(spark, data_dir, *FORM_KEY, *shown)
-    return first_rows(facts, [F.desc("year"), *STAMP_COLUMNS], rows).select("row_index", "year", "respondent", *shown)
+    first = first_rows(read_answers(spark, data_dir, *FORM_KEY, *shown), [F.desc("year"), *STAMP_COLUMNS], rows)
+    return split_lists(first).select("row_index", "year", "respondent", *shown)
 
 
 def export_fact_delimited(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

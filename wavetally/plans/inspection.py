@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.shares import share
 from wavetally.operators.column_types import infer_types
-from wavetally.operators.combine import with_group_totals
+from wavetally.operators.combine import with_wave_totals
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources import archives
@@ -147,7 +147,7 @@ def profile_loaded_archives(
         F.count("value").alias("uniques"),
         F.max(F.length("value")).alias("max_length"),
     )
-    profile = with_group_totals(per_column, ["year"], F.sum("records").alias("row_count")).select(
+    profile = with_wave_totals(per_column, F.sum("records").alias("row_count")).select(
         "year",
         "column_name",
         "row_count",

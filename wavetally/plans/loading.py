@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.names import quoted
 from wavetally.functions.parsing import parse_as
 from wavetally.operators.column_types import infer_types
-from wavetally.session import checkpoint, run_concurrently, run_together
+from wavetally.session import checkpoint, run_concurrently, run_together, small_table
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources import archives
 from wavetally.sources.archives import is_first_block, is_loaded, read_blocks
+from wavetally.sources.csv_files import read_responses_csv
 from wavetally.sources.downloads import DOWNLOADS_TABLE, LANDING_ORDER, read_downloads, read_landing_folder
 from wavetally.sources.formats import DEFAULT_FORMAT, OTHER, RESPONSES, FileFormat
-from wavetally.sources.tables import TRACE_COLUMNS, small_table
-from wavetally.waves import WAVE_2019, Wave
+from wavetally.sources.tables import TRACE_COLUMNS
+from wavetally.waves import WAVE_2019, Wave, responses_table
 
 SUMMARY_TABLE = "loaded_tables"
 SUMMARY_SCHEMA = (
@@ -54,7 +55,9 @@ def _write_responses(tables: Warehouse, name: str, blocks: DataFrame, columns: S
 
 def _write_questions(tables: Warehouse, name: str, blocks: DataFrame) -> tuple[int, int, int]:
     """Returns the table's numbers of rows, columns and filled cells."""
-    rows = archives.questions(blocks).selectExpr("bigint(ordinal) AS ordinal", *QUESTION_COLUMNS, "download_id AS _download_id")
+    rows = archives.questions(blocks).selectExpr(
+        "bigint(ordinal) AS ordinal", *QUESTION_COLUMNS, "download_id AS _download_id"
+    )
     row_count, *filled = tables.replace(name, rows).agg(*map(F.count, ("*", *QUESTION_COLUMNS))).first()
     return row_count, len(filled), sum(filled)
 
@@ -149,23 +152,30 @@ def load_wave_declared_schema(
     origin = ("download_id", "record_no")
     texts = archives.aligned_records(blocks, list(wave.layout)).withColumnsRenamed(dict(zip(TRACE_COLUMNS, origin)))
     parsed = {name: parse_as(F.col(name), kind) for name, kind in wave.layout.items() if kind != "string"}
-    misfits = F.array_compact(
-        F.array(
-            *(
-                F.when(
-                    F.col(name).isNotNull() & value.isNull(),
-                    F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")),
-                )
-                for name, value in parsed.items()
-            )
-        )
-    )
-    typed = texts.withColumns({**parsed, "_misfits": misfits}).withColumn("bad_values", F.size("_misfits"))
-    stored = tables.replace(f"survey_{wave.year}_typed", typed)
-    tables.replace(f"survey_{wave.year}_bad_values", stored.where("bad_values > 0").select(*origin, F.inline("_misfits")))
+
+    def misfit(name: str) -> Column:
+        text = F.col(name)
+        listed = F.struct(F.lit(name).alias("column_name"), text.alias("value"))
+        return F.when(text.isNotNull() & parsed[name].isNull(), listed)
+
+    typed = texts.withColumns({**parsed, "_misfits": F.array_compact(F.array(*map(misfit, parsed)))})
+    stored = tables.replace(f"survey_{wave.year}_typed", typed.withColumn("bad_values", F.size("_misfits")))
+    bad_values = stored.where("bad_values > 0").select(*origin, F.inline("_misfits"))
+    tables.replace(f"survey_{wave.year}_bad_values", bad_values)
     return stored.drop("_misfits")
 
 
+def load_csv_responses(
+    spark: SparkSession,
+    csv_path: str,
+    year: int,
+    warehouse: str | None = None,
+    file_format: FileFormat = DEFAULT_FORMAT,
+) -> DataFrame:
+    """Store already unpacked CSV files of one layout as ``survey_<year>_responses``, with every column as text."""
+    return Warehouse(spark, warehouse).replace(responses_table(year), read_responses_csv(spark, csv_path, file_format))
+
+
 def register_downloads(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the files of a landing folder as the downloads table, the input of all archive jobs."""
     stored = Warehouse(spark, warehouse).replace(DOWNLOADS_TABLE, read_landing_folder(spark, landing_dir))

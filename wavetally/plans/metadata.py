@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,51 +11,49 @@ from pyspark.sql import functions as F
 from wavetally.functions.lists import SEPARATOR
 from wavetally.functions.names import quoted
 from wavetally.functions.shares import share
-from wavetally.operators.combine import union_all, with_group_totals
+from wavetally.operators.combine import stack_years, with_wave_totals
 from wavetally.operators.ordering import top_per_group
-from wavetally.operators.profile import count_missing, exact_profile, example_values, sketched_profile, text_cells
-from wavetally.session import checkpoint, run_concurrently
-from wavetally.sinks.warehouse import Warehouse
-from wavetally.sources.tables import (
-    TRACE_COLUMNS,
-    read_questions,
-    read_responses,
-    read_table,
-    small_table,
-    stored_years,
+from wavetally.operators.profile import (
+    column_positions,
+    count_missing,
+    exact_profile,
+    example_values,
+    sketched_profile,
+    text_cells,
 )
-from wavetally.waves import FIRST_YEAR, STAMP_COLUMNS, responses_table
+from wavetally.session import checkpoint, run_together, small_table
+from wavetally.sinks.warehouse import Warehouse
+from wavetally.sources.tables import TRACE_COLUMNS, read_questions, read_responses, read_traced_responses, stored_years
+from wavetally.waves import FIRST_YEAR, STAMP_COLUMNS
 
 log = logging.getLogger(__name__)
 
 METADATA_TABLE = "metadata"
+PROBLEM_SCHEMA = "year int, columns bigint, questions bigint"
 EXAMPLE_ROWS = 3
 
 
-def _in_year(year: int, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(year).alias("year"), "*")
+def _labelled_positions(waves: Mapping[int, DataFrame], questions: DataFrame) -> DataFrame:
+    """Each column's ``year`` and ``ordinal`` with the question at the same position; names are never matched."""
+    positions = column_positions(questions.sparkSession, waves).drop("column_name")
+    return positions.join(questions, ["year", "ordinal"], "left")
 
 
-def _labelled_positions(responses: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each column's ``ordinal`` with the question at the same position; names are never matched."""
-    positions = responses.sparkSession.range(len(responses.columns), numPartitions=1)
-    return positions.selectExpr("int(id) AS ordinal").join(questions, "ordinal", "left")
+def _first_answers(table: DataFrame) -> DataFrame:
+    """Each column's values in the first rows, by the stamps or else by the rows' place in their archives."""
+    order = [name for name in (*STAMP_COLUMNS, *TRACE_COLUMNS) if name in table.columns] or table.columns[:1]
+    shown = [name for name in table.columns if name not in TRACE_COLUMNS]
+    return example_values(table, shown, [F.asc_nulls_last(quoted(name)) for name in order], EXAMPLE_ROWS)
 
 
-def _describe_wave(spark: SparkSession, data_dir: str, year: int) -> tuple[DataFrame, tuple[int, int, int]]:
-    """A wave's metadata rows, and its year with its numbers of columns and questions."""
-    table = read_table(spark, data_dir, responses_table(year))
-    responses = table.drop(*TRACE_COLUMNS)
-    questions = read_questions(spark, data_dir, year)
-    order = [name for name in (*STAMP_COLUMNS, *TRACE_COLUMNS) if name in table.columns] or table.columns[:1]
-    examples = example_values(table, responses.columns, [F.asc_nulls_last(quoted(name)) for name in order], EXAMPLE_ROWS)
-    described = (
-        _labelled_positions(responses, questions)
-        .join(exact_profile(responses), "ordinal", "left")
-        .join(examples, "ordinal", "left")
-        .fillna({"uniques": 0})
-    )
-    return _in_year(year, described), (year, len(responses.columns), questions.count())
+def _report_mismatches(tables: Warehouse, waves: Mapping[int, DataFrame], questions: DataFrame) -> None:
+    """Log and store the years whose questions differ in number from their columns."""
+    asked = dict(questions.groupBy("year").count().collect())
+    sizes = [(year, len(responses.columns), asked.get(year, 0)) for year, responses in waves.items()]
+    problems = [(year, columns, questions) for year, columns, questions in sizes if columns != questions]
+    for problem in problems:
+        log.warning("The %d wave has %d columns but %d questions.", *problem)
+    tables.replace("metadata_problems", small_table(tables.spark, problems, PROBLEM_SCHEMA))
 
 
 def load_metadata(
@@ -68,28 +67,35 @@ def load_metadata(
     years = [year for year in stored_years(spark, data_dir) if year >= since]
     if not years:
         raise ValueError(f"{data_dir} has no responses table from {since} on.")
-    described, sizes = zip(*run_concurrently(spark, lambda year: _describe_wave(spark, data_dir, year), years))
-    problems = [size for size in sizes if size[1] != size[2]]
-    for problem in problems:
-        log.warning("The %d wave has %d columns but %d questions.", *problem)
+    traced, questions = read_traced_responses(spark, data_dir, years), read_questions(spark, data_dir, years)
+    waves = {year: table.drop(*TRACE_COLUMNS) for year, table in traced.items()}
+    described = (
+        _labelled_positions(waves, questions)
+        .join(exact_profile(waves), ["year", "ordinal"], "left")
+        .join(stack_years(traced, _first_answers), ["year", "ordinal"], "left")
+        .fillna({"uniques": 0})
+    )
     tables = Warehouse(spark, warehouse)
-    tables.replace("metadata_problems", small_table(spark, problems, "year int, columns bigint, questions bigint"))
-    return tables.replace(METADATA_TABLE, union_all(described))
+    stored, _ = run_together(
+        spark, lambda: tables.replace(METADATA_TABLE, described), lambda: _report_mismatches(tables, waves, questions)
+    )
+    return stored
 
 
 def approx_metadata_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick profile of very large waves: exact null shares and estimated distinct counts, with no shuffle of values."""
-    return union_all(_in_year(year, sketched_profile(table)) for year, table in read_responses(spark, data_dir).items())
+    """A quick profile of very large waves: exact null shares and estimated distinct counts. No value is shuffled."""
+    return stack_years(read_responses(spark, data_dir), sketched_profile)
 
 
 def _text_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return union_all(_in_year(year, text_cells(table)) for year, table in read_responses(spark, data_dir).items())
+    return stack_years(read_responses(spark, data_dir), text_cells)
 
 
 def answer_frequencies(spark: SparkSession, data_dir: str, top: int = 25) -> DataFrame:
     """The most frequent answers to every text question of every wave, with their shares."""
     question = ["year", "column_name"]
     counts = _text_answers(spark, data_dir).groupBy(*question, "answer").agg(F.count("*").alias("responses"))
+    # One row per question, which makes it safe to broadcast.
     totals = counts.groupBy(*question).agg(F.sum("responses").alias("answered"))
     return (
         top_per_group(counts, question, [F.desc("responses"), "answer"], top)
@@ -105,27 +111,28 @@ def nonresponse_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         questions = [name for name in responses.columns if name not in (*STAMP_COLUMNS, "country")]
         return count_missing(responses, ["country"], questions)
 
-    counts = union_all(_in_year(year, per_country(table)) for year, table in read_responses(spark, data_dir).items())
-    return with_group_totals(
-        counts.withColumn("nulls", share("missing", "responses")),
-        ["year", "column_name"],
-        share(F.sum("missing"), F.sum("responses")).alias("wave_nulls"),
-    )
+    counts = stack_years(read_responses(spark, data_dir), per_country)
+    wave_nulls = share(F.sum("missing"), F.sum("responses")).alias("wave_nulls")
+    per_row = counts.withColumn("nulls", share("missing", "responses"))
+    return with_wave_totals(per_row, wave_nulls, question="column_name")
 
 
 def survey_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which question respondents give up: per position, the rows that reach it and those that stop there."""
 
-    def stops(year: int, responses: DataFrame) -> DataFrame:
+    def last_answers(responses: DataFrame) -> DataFrame:
         backwards = reversed(list(enumerate(responses.columns)))
         branches = " ".join(f"WHEN {quoted(name)} IS NOT NULL THEN {ordinal}" for ordinal, name in backwards)
-        last_answers = responses.groupBy(F.expr(f"CASE {branches} END AS ordinal")).agg(F.count("*").alias("stopped"))
-        labelled = _labelled_positions(responses, read_questions(spark, data_dir, year))
-        return _in_year(year, labelled.join(last_answers, "ordinal", "left").fillna({"stopped": 0}))
+        return responses.selectExpr(f"CASE {branches} END AS ordinal")
 
-    from_the_end = Window.partitionBy("year").orderBy(F.desc("ordinal"))
-    return union_all(stops(year, table) for year, table in read_responses(spark, data_dir).items()).select(
-        "year", "ordinal", "column_name", F.sum("stopped").over(from_the_end).alias("reached"), "stopped"
+    waves = read_responses(spark, data_dir)
+    stops = stack_years(waves, last_answers).groupBy("year", "ordinal").count()
+    stopped, from_the_end = F.zeroifnull("count"), Window.partitionBy("year").orderBy(F.desc("ordinal"))
+    return (
+        _labelled_positions(waves, read_questions(spark, data_dir, waves))
+        .join(stops, ["year", "ordinal"], "left")
+        .withColumns({"reached": F.sum(stopped).over(from_the_end), "stopped": stopped})
+        .select("year", "ordinal", "column_name", "reached", "stopped")
     )
 
 
@@ -137,6 +144,7 @@ def column_overlap_across_waves(spark: SparkSession, data_dir: str) -> DataFrame
     """
     options = checkpoint(
         _text_answers(spark, data_dir)
+        .distinct()
         .select("year", "column_name", F.explode(F.split("answer", SEPARATOR)).alias("piece"))
         .select("year", "column_name", F.trim("piece").alias("option"))
         .where("option <> ''")
@@ -146,6 +154,7 @@ def column_overlap_across_waves(spark: SparkSession, data_dir: str) -> DataFrame
     def of_previous_wave(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.selectExpr("year + 1 AS year", "column_name AS previous_column", *columns)
 
+    # One row per question, which makes it safe to broadcast.
     sizes = options.groupBy("year", "column_name").agg(F.count("*").alias("options"))
     return (
         options.join(of_previous_wave(options, "option"), ["year", "option"])

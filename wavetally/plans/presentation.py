@@ -43,7 +43,9 @@ ANALYSES = {
     "analytics_titles_by_education_level": Analysis(analyses.advanced_degree_shares),
     "employment_status_per_year": Analysis(analyses.count_employment, ("year", "employment_status")),
     "students_with_analytics_titles_per_year": Analysis(analyses.student_title_shares),
-    "years_experience_per_type_of_role": Analysis(analyses.count_experience, ("-year", "years_professional_experience")),
+    "years_experience_per_type_of_role": Analysis(
+        analyses.count_experience, ("-year", "years_professional_experience")
+    ),
     "metadata": Analysis(lambda metadata: metadata, ("year", "ordinal"), METADATA_TABLE),
 }
 

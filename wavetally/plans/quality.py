@@ -8,14 +8,18 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.lists import has_empty_piece, split_list
+from wavetally.functions.lists import holds_any
 from wavetally.functions.names import quoted
-from wavetally.operators.combine import broadcast_if_small, union_all
-from wavetally.operators.profile import comparable
+from wavetally.functions.shares import share
+from wavetally.operators.combine import broadcast_if_small, stack_years, with_group_totals
+from wavetally.operators.harmonise import split_lists
+from wavetally.operators.profile import column_positions, row_texts
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_answers, read_facts, read_responses
-from wavetally.waves import FACT_COLUMNS, LIST_COLUMNS, OTHER_EXPERIENCE, STAMP_COLUMNS
+from wavetally.waves import FACT_COLUMNS, FORM_KEY, LIST_COLUMNS, OTHER_EXPERIENCE, RESPONDENT_KEY, STAMP_COLUMNS
+
+SINGLE_CHOICE_QUESTIONS = ("country", "company_size", "employment_status", "education", "experience", "study_status")
 
 
 def _row_checks() -> dict[str, Column]:
@@ -23,7 +27,7 @@ def _row_checks() -> dict[str, Column]:
     return {
         "no_country": F.col("country").isNull() | (F.col("country") == ""),
         "salary_not_positive": F.col("annual_salary_usd") <= 0,
-        "empty_list_piece": reduce(or_, map(has_empty_piece, LIST_COLUMNS)),
+        "empty_list_piece": reduce(or_, (holds_any(name, [""]) for name in LIST_COLUMNS)),
     }
 
 
@@ -40,20 +44,20 @@ def _failing_rows() -> dict[str, Column]:
 def _offending_forms(answers: DataFrame) -> DataFrame:
     """Each form with every ``check_name`` it fails. Of sound rows only the key is ever shuffled."""
     repeaters = checkpoint(
-        answers.groupBy("year", "respondent")
+        answers.groupBy(*RESPONDENT_KEY)
         .agg(F.when(F.count("*") > 1, F.max("submitted_at")).alias("last_sent"))
         .where("last_sent IS NOT NULL")
     )
     failing = _failing_rows()
     return (
-        answers.join(broadcast_if_small(repeaters), ["year", "respondent"], "left")
+        answers.join(broadcast_if_small(repeaters), list(RESPONDENT_KEY), "left")
         .where(reduce(or_, _row_checks().values(), F.col("last_sent").isNotNull()))
         .groupBy(*answers.columns, "last_sent")
         .agg(F.count("*").alias("copies"))
         .withColumns(failing)
         .unpivot(answers.columns, list(failing), "check_name", "failing")
         .where("failing > 0")
-        .withColumns({name: split_list(name) for name in LIST_COLUMNS})
+        .transform(split_lists)
     )
 
 
@@ -107,22 +111,23 @@ def unmapped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_answer_sets(spark: SparkSession, data_dir: str, min_answers: int = 10) -> DataFrame:
     """Signs of ballot stuffing: identical, well-filled forms that were sent under different numbers.
 
-    A form is shuffled as the SHA-256 digest of its answers, not as the answers themselves.
+    A form is shuffled as a 128-bit digest of its answers' hashes, not as the answers themselves.
     """
 
-    def digests(year: int, responses: DataFrame) -> DataFrame:
-        questions = {name: kind for name, kind in responses.dtypes if name not in STAMP_COLUMNS}
-        answered = " + ".join(f"int(isnotnull({quoted(name)}))" for name in questions)
-        fields = ", ".join(f"'{place}', {comparable(*question)}" for place, question in enumerate(questions.items()))
-        return responses.where(f"{answered} >= {min_answers}").selectExpr(
-            f"{year} AS year", "respondent", f"unhex(sha2(to_json(named_struct({fields})), 256)) AS answers"
-        )
+    def hashed(responses: DataFrame) -> DataFrame:
+        questions = [quoted(name) for name in responses.columns if name not in STAMP_COLUMNS]
+        answered = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in questions))
+        # One hash over all answers would skip the nulls, and miss which question an answer belongs to.
+        hashes = F.expr(f"array({', '.join(f'xxhash64({name})' for name in questions)}) AS hashes")
+        return responses.where(answered >= min_answers).select("respondent", hashes)
 
+    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "hashes") for half in (1, 2)}
     return (
-        union_all(digests(year, table) for year, table in read_responses(spark, data_dir).items())
-        .groupBy("year", "answers", "respondent")
+        stack_years(read_responses(spark, data_dir), hashed)
+        .withColumns(digest)
+        .groupBy("year", *digest, "respondent")
         .count()
-        .groupBy("year", "answers")
+        .groupBy("year", *digest)
         .agg(
             F.min("respondent").alias("first_respondent"),
             F.max("respondent").alias("last_respondent"),
@@ -130,5 +135,64 @@ def duplicate_answer_sets(spark: SparkSession, data_dir: str, min_answers: int =
             F.sum("count").alias("responses"),
         )
         .where("respondents > 1")
-        .drop("answers")
+        .drop(*digest)
+    )
+
+
+def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which questions get another answer when a respondent sends the form again, a sign that they are unclear.
+
+    Compares the first and the latest form of all ``resubmitters``. ``agreement`` is the share who ``kept``
+    their answer among those who gave one both times.
+    """
+    waves = read_responses(spark, data_dir)
+    forms = stack_years(waves, lambda responses: responses.select(*STAMP_COLUMNS, row_texts(responses).alias("texts")))
+    ends = checkpoint(
+        forms.groupBy(*RESPONDENT_KEY)
+        .agg(F.min("submitted_at").alias("first"), F.max("submitted_at").alias("latest"))
+        .where("first < latest")
+        .unpivot(list(RESPONDENT_KEY), ["first", "latest"], "form", "submitted_at")
+    )
+
+    def texts_of(form: str) -> Column:
+        return F.any_value(F.when(F.col("form") == form, F.col("texts")), ignoreNulls=True).alias(form)
+
+    before, after = F.col("before"), F.get("latest", "ordinal")
+    return (
+        forms.join(broadcast_if_small(ends), list(FORM_KEY))
+        .groupBy(*RESPONDENT_KEY)
+        .agg(texts_of("first"), texts_of("latest"))
+        .select("year", "latest", F.posexplode("first").alias("ordinal", "before"))
+        .groupBy("year", "ordinal")
+        .agg(
+            F.count("*").alias("resubmitters"),
+            F.count_if(before == after).alias("kept"),
+            F.count_if(before != after).alias("changed"),
+            F.count_if(before.isNull() & after.isNotNull()).alias("added"),
+            F.count_if(before.isNotNull() & after.isNull()).alias("withdrawn"),
+        )
+        .join(F.broadcast(column_positions(spark, waves)), ["year", "ordinal"])
+        .where(~F.col("column_name").isin(*STAMP_COLUMNS))
+        .select("year", "column_name", "resubmitters", "kept", "changed", "added", "withdrawn")
+        .withColumn("agreement", share("kept", F.col("kept") + F.col("changed")))
+    )
+
+
+def answer_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers that differ from a commoner one only in case, accents or white space, with the spelling they stand for.
+
+    All analyses compare answers exactly, so each variant splits rows off its group or slips past a mapping.
+    """
+    spaced_evenly = F.trim(F.regexp_replace("answer", r"(?U)\s+", " "))
+    counts = (
+        read_answers(spark, data_dir, "year", *SINGLE_CHOICE_QUESTIONS)
+        .unpivot("year", None, "question", "answer")
+        .dropna()
+        .groupBy("year", "question", "answer")
+        .agg(F.count("*").alias("responses"))
+        .withColumn("wording", F.collate(spaced_evenly, "UNICODE_CI_AI"))
     )
+    commonest = F.min_by("answer", F.struct(-F.col("responses"), "answer")).alias("usual_answer")
+    its_count = F.max("responses").alias("usual_responses")
+    spellings = with_group_totals(counts, ["year", "question", "wording"], commonest, its_count)
+    return spellings.where("answer <> usual_answer").drop("wording")

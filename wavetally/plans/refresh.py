@@ -14,11 +14,11 @@ from wavetally.operators.harmonise import harmonise, source_columns
 from wavetally.plans.analyses import count_titles, median_salaries
 from wavetally.plans.facts import store_facts, stored_facts
 from wavetally.plans.loading import SUMMARY_TABLE, load_surveys
-from wavetally.session import run_concurrently
+from wavetally.session import run_concurrently, small_table
 from wavetally.sinks.publish import fingerprint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.downloads import DOWNLOADS_TABLE, LANDING_ORDER
-from wavetally.sources.tables import read_table, small_table
+from wavetally.sources.tables import read_table
 from wavetally.waves import FACT_TYPES, WAVES, Wave, responses_table
 
 log = logging.getLogger(__name__)

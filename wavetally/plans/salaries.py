@@ -6,14 +6,14 @@ shrug them off. Every exact figure is a salary that occurs, never an average of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.lists import choices
 from wavetally.functions.resampling import resampled_median_position
 from wavetally.functions.shares import share
 from wavetally.operators.choices import DATABASES_USED, LANGUAGES_USED
-from wavetally.operators.combine import broadcast_if_small
+from wavetally.operators.combine import broadcast_if_small, join_groups
 from wavetally.operators.quantiles import LOWER_MEDIAN, cumulative_counts, order_statistics, percentile
 from wavetally.session import checkpoint
 from wavetally.sources.tables import read_answers
@@ -24,6 +24,14 @@ MARKET = ("year", "country")
 # The sketch's positions are off by at most one part in this many.
 SKETCH_ACCURACY = 1_000
 
+# Common slips in stating a yearly salary, with the factor that undoes each. A year has 50 paid weeks.
+PERIOD_MISTAKES = {
+    "given_in_thousands": 1000.0,
+    "monthly_taken_as_yearly": 12.0,
+    "yearly_taken_as_monthly": 1 / 12,
+    "yearly_taken_as_weekly": 1 / 50,
+}
+
 
 def _salaried(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The responses that name a country and a salary."""
@@ -76,10 +84,11 @@ def salary_gap_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics salaries against all others, like with like: in the same year, country, experience and education."""
     traits = ("years_professional_experience", "education_level")
     rows = _salaried(spark, data_dir, *traits, "has_analytics_title").dropna(subset=list(traits))
-    medians = order_statistics(rows, [*MARKET, *traits, "has_analytics_title"], SALARY, {"median": LOWER_MEDIAN}, "count")
+    stratum = [*MARKET, *traits]
+    medians = order_statistics(rows, [*stratum, "has_analytics_title"], SALARY, {"median": LOWER_MEDIAN}, "count")
     sides = {"with": F.col("has_analytics_title"), "without": ~F.col("has_analytics_title")}
     return (
-        medians.groupBy(*MARKET, *traits)
+        medians.groupBy(*stratum)
         .agg(
             *(
                 F.max(F.when(belongs, F.col(figure))).alias(f"{side}_{figure}")
@@ -123,6 +132,30 @@ def salary_outliers(spark: SparkSession, data_dir: str, min_salaries: int = 20,
     )
 
 
+def salary_period_mistakes(spark: SparkSession, data_dir: str, min_salaries: int = 20) -> DataFrame:
+    """Salaries that were probably stated for the wrong pay period, with the amount that was meant.
+
+    A ``mistake`` is assumed if undoing it brings the salary to between half and twice the median of the same
+    year, country and experience. Such rows can be repaired where an outlier rule could only drop them.
+    """
+    peers = [*MARKET, "years_professional_experience"]
+    rows = _salaried(spark, data_dir, "respondent", "years_professional_experience").where(F.col(SALARY) > 0)
+    medians = order_statistics(rows, peers, SALARY, {"peer_median": LOWER_MEDIAN}).where(F.col("size") >= min_salaries)
+    usual = F.col("peer_median")
+
+    def repair(mistake: str, factor: float) -> Column:
+        meant = F.col(SALARY) * factor
+        found = F.struct(F.lit(mistake).alias("mistake"), meant.alias("meant_salary"))
+        return F.when(meant.between(usual / 2, usual * 2), found)
+
+    return (
+        join_groups(rows, broadcast_if_small(checkpoint(medians)), peers)
+        .withColumn("repair", F.coalesce(*(repair(*mistake) for mistake in PERIOD_MISTAKES.items())))
+        .where("repair IS NOT NULL")
+        .select("year", "respondent", "country", SALARY, "peer_median", "repair.*")
+    )
+
+
 def bootstrap_salary_medians(
     spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, resamples: int = 4_000, seed: int = 0
 ) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavetally.functions.lists import UNSET
-from wavetally.operators.combine import join_groups, with_group_totals
+from wavetally.functions.shares import Z_95, share
+from wavetally.operators.combine import join_groups, with_wave_totals
 from wavetally.operators.ordering import latest_per_key, top_per_group
 from wavetally.operators.raking import rake
 from wavetally.session import checkpoint
 from wavetally.sources.tables import read_facts
-from wavetally.waves import FORM_KEY
+from wavetally.waves import FORM_KEY, RESPONDENT_KEY
 
 RAKED_ATTRIBUTES = ("country", "years_professional_experience", "education_level")
 
@@ -24,7 +25,7 @@ def stratified_respondent_sample(spark: SparkSession, data_dir: str, per_stratum
     """
     stratum = ["year", "country"]
     forms = read_facts(spark, data_dir, *FORM_KEY, "country")
-    respondents = latest_per_key(forms, ["year", "respondent"], ["submitted_at"])
+    respondents = latest_per_key(forms, RESPONDENT_KEY, ["submitted_at"])
     lot = F.xxhash64(F.lit(seed), "year", "respondent")
     drawn = top_per_group(respondents, stratum, [lot, "respondent"], per_stratum)
     sizes = respondents.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
@@ -43,7 +44,7 @@ def _pooled_targets(cells: DataFrame) -> DataFrame:
         .withColumn("pooled", F.sum("responses").over(Window.partitionBy("attribute", "value")))
     )
     scale = F.sum("responses") / F.sum("pooled")
-    return with_group_totals(margins, ["year", "attribute"], scale.alias("scale")).select(
+    return with_wave_totals(margins, scale.alias("scale"), question="attribute").select(
         "year", "attribute", "value", (F.col("pooled") * F.col("scale")).alias("target")
     )
 
@@ -62,6 +63,27 @@ def rake_wave_weights(spark: SparkSession, data_dir: str, sweeps: int = 20) -> D
     )
     targets, aimed = _pooled_targets(cells), cells
     for name in RAKED_ATTRIBUTES:
-        own = targets.where(F.col("attribute") == name).selectExpr("year", f"value AS {name}", f"target AS {name}_target")
-        aimed = aimed.join(own, ["year", name])
+        own = targets.where(F.col("attribute") == name)
+        aimed = aimed.join(own.selectExpr("year", f"value AS {name}", f"target AS {name}_target"), ["year", name])
     return rake(aimed, "year", RAKED_ATTRIBUTES, "responses", sweeps).select(*cells.columns, "weight")
+
+
+def weighted_analytics_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline share of analytics titles as if every wave had the same audience, beside the plain share.
+
+    Uneven weights cost precision. ``effective_responses`` is the size of an unweighted sample that would
+    be as precise (Kish), and ``margin`` is the 95% margin of error that follows from it.
+    """
+    weight, weighted = F.col("weight"), F.col("weighted_share")
+    total_weight = F.sum(weight * F.col("responses"))
+    return (
+        rake_wave_weights(spark, data_dir)
+        .groupBy("year")
+        .agg(
+            F.sum("responses").alias("responses"),
+            share(F.sum("analytics_titles"), F.sum("responses")).alias("share"),
+            share(F.sum(weight * F.col("analytics_titles")), total_weight).alias("weighted_share"),
+            share(total_weight**2, F.sum(weight**2 * F.col("responses"))).alias("effective_responses"),
+        )
+        .withColumn("margin", Z_95 * F.sqrt(weighted * (1 - weighted) / F.col("effective_responses")))
+    )

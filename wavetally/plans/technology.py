@@ -19,9 +19,8 @@ from wavetally.operators.choices import (
     computed_once,
     count_choices,
     count_pairs,
-    stack_items,
 )
-from wavetally.operators.combine import with_group_totals
+from wavetally.operators.combine import with_group_totals, with_wave_totals
 from wavetally.operators.itemsets import frequent_sets
 from wavetally.operators.random_walk import stationary_scores
 from wavetally.session import checkpoint
@@ -146,7 +145,7 @@ def analytics_tool_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (F.sum(f"{side}_answered").alias(f"{side}_rows") for side in sides)
     shares = (share(f"{side}_responses", f"{side}_rows").alias(f"share_{side}") for side in sides)
     return (
-        with_group_totals(counts, ["year", "list_name"], *totals)
+        with_wave_totals(counts, *totals, question="list_name")
         .select("year", "list_name", "choice", *shares)
         .withColumn("ratio", share("share_with_analytics", "share_without_analytics"))
     )
@@ -154,9 +153,9 @@ def analytics_tool_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_stacks(spark: SparkSession, data_dir: str, min_percent: int = 2, min_rows: int = 10) -> DataFrame:
     """All sets of languages, databases and editors, of any size, that many respondents of a year use together."""
-    baskets = read_answers(spark, data_dir, "year", *STACK_LISTS.values()).select("year", stack_items().alias("items"))
-    return frequent_sets(baskets, "year", min_percent, min_rows).select(
-        "year", set_label("items").alias("stack"), F.size("items").alias("item_count"), F.col("rows").alias("responses")
+    answers = read_answers(spark, data_dir, "year", *STACK_LISTS.values())
+    return frequent_sets(answers, STACK_LISTS, min_percent, min_rows).select(
+        "year", set_label("items").alias("stack"), F.size("items").alias("item_count"), "responses"
     )
 
 
@@ -169,11 +168,12 @@ def approx_common_language_sets(spark: SparkSession, data_dir: str, min_share: f
     # The sketch's error is below 3.5 rows per tracked item's share of the total.
     tracked, most = math.ceil(5 * 3.5 / min_share), math.ceil(1.25 / min_share)
     language_set = F.nullif(set_label(choices(LANGUAGES_USED)), F.lit(""))
+    commonest = F.expr(f"approx_top_k(language_set, {most + 1}, {tracked})")
     return (
         read_answers(spark, data_dir, "year", LANGUAGES_USED)
         .select("year", language_set.alias("language_set"))
         .groupBy("year")
-        .agg(F.expr(f"approx_top_k(language_set, {most + 1}, {tracked}) AS common"), F.count("language_set").alias("total"))
+        .agg(commonest.alias("common"), F.count("language_set").alias("total"))
         .select("year", "total", F.inline("common").alias("language_set", "responses"))
         .where(F.col("language_set").isNotNull() & (F.col("responses") >= F.col("total") * min_share))
         .select("year", "language_set", "responses", "total")

@@ -36,7 +36,8 @@ def indexed_lines(
     kinds = dict(rows.dtypes)
     texts = {f"_text_{at}": as_text(F.col(quoted(name)), kinds[name], number_format) for at, name in enumerate(columns)}
     lines = rows.orderBy(*order).withColumns(texts).select(_line(map(F.col, texts)).alias("text"))
-    return with_row_index(lines).select("row_index", F.concat("row_index", F.lit(FIELD_SEPARATOR), "text").alias("line"))
+    indexed = F.concat("row_index", F.lit(FIELD_SEPARATOR), "text")
+    return with_row_index(lines).select("row_index", indexed.alias("line"))
 
 
 def write_delimited(rows: DataFrame, columns: Sequence[str], order: Sequence[Column | str], folder: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from wavetally import filesystem
 from wavetally.functions.names import quoted
-from wavetally.session import shared_folder
-from wavetally.sources.tables import small_table, table_path
+from wavetally.session import shared_folder, small_table
+from wavetally.sources.tables import table_path
 
 COMPLETE_MARKER = "_SUCCESS"
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.names import quoted
 from wavetally.sources.formats import DEFAULT_FORMAT, FileFormat, column_names
 
 _CHARSETS_SETTING = "spark.sql.legacy.javaCharsets"
@@ -25,6 +24,6 @@ def read_responses_csv(spark: SparkSession, path: str, file_format: FileFormat =
     first_record = spark.read.options(**dialect).csv(path).first() or ()
     names = column_names([text or "" for text in first_record])
     by_position = ", ".join(f"_{ordinal} string" for ordinal in range(len(names)))
-    rows = spark.read.options(**dialect, header=True).schema(by_position).csv(path).toDF(*names)
-    fields = {name: F.col(quoted(name)) for name in names}
-    return rows.select(*(F.when(~text.isin(*file_format.null_tokens), text).alias(name) for name, text in fields.items()))
+    rows = spark.read.options(**dialect, header=True).schema(by_position).csv(path)
+    answers = (F.when(~text.isin(*file_format.null_tokens), text) for text in map(F.col, rows.columns))
+    return rows.select(*answers).toDF(*names)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
-
 from wavetally.functions.names import WORD_BOUNDARY
+from wavetally.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 RESPONSES = "responses"
 QUESTIONS = "questions"
@@ -55,7 +55,3 @@ def column_names(header: Sequence[str]) -> list[str]:
             names.append(re.sub(WORD_BOUNDARY, "_", text).lower() + (f".{seen[text]}" if seen[text] else ""))
             seen[text] += 1
     return names
-
-
-# Tasks get this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

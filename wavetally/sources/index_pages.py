@@ -25,7 +25,8 @@ LINK_TEXT = "Download Full Data Set (CSV)"
 def _decoded_anchors(pages: DataFrame, link_text: str) -> DataFrame:
     """Per page, three parallel arrays. Only anchors whose text is or might decode to ``link_text`` leave the JVM."""
     candidates = F.filter(plain_anchors("html"), lambda anchor: anchor_text(anchor).rlike(rf"\A\Q{link_text}\E\z|&"))
-    return spread_out(pages).select("page_id", "fetched_at", candidates.alias("anchors")).select(
+    anchors = spread_out(pages, "page_id").select("page_id", "fetched_at", candidates.alias("anchors"))
+    return anchors.select(
         "page_id",
         "fetched_at",
         decode_texts(F.transform("anchors", anchor_text)).alias("text"),
@@ -56,7 +57,7 @@ def download_links(pages: DataFrame, link_text: str = LINK_TEXT) -> DataFrame:
 
 
 def listed_surveys(pages: DataFrame, since: int, link_text: str = LINK_TEXT) -> DataFrame:
-    """Per usable ``survey_id`` and ``year`` from ``since`` on: when it was first and last seen, and on how many pages."""
+    """Per usable ``survey_id`` and ``year`` from ``since`` on: when it was first and last listed, and how often."""
     return (
         _decoded_anchors(pages, link_text)
         .select("fetched_at", F.inline(F.array_distinct(_links(link_text))))

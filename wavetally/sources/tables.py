@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from wavetally import filesystem
-from wavetally.operators.combine import union_all
-from wavetally.operators.harmonise import harmonise
+from wavetally.operators.combine import stack_years, union_all
+from wavetally.operators.harmonise import harmonise_answers, split_lists
 from wavetally.operators.ordering import latest_per_key
-from wavetally.session import run_concurrently
+from wavetally.session import run_concurrently, small_table
 from wavetally.waves import FACT_COLUMNS, WAVES, Wave, questions_table, responses_table
 
 # Loaded tables carry these beside the answers, to trace a row back to its archive.
@@ -31,13 +28,6 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
-    """A handful of rows, or none, as a relation whose size the optimiser knows and that needs no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def table_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     paths = filesystem.find(spark, folder, f"{pattern}.parquet")
     return [path.rsplit("/", 1)[1].removesuffix(".parquet") for path in paths]
@@ -49,18 +39,19 @@ def stored_years(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(match[1]) for match in matches if match)
 
 
-def read_responses(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> dict[int, DataFrame]:
-    """The raw response tables by year, by default those of the declared waves, without trace columns."""
-    years = [wave.year for wave in WAVES] if years is None else years
+def read_traced_responses(spark: SparkSession, folder: str, years: Sequence[int]) -> dict[int, DataFrame]:
+    """The response tables by year as they are stored, with their trace columns if they were loaded from archives."""
     tables = run_concurrently(spark, lambda year: read_table(spark, folder, responses_table(year)), years)
-    return {year: table.drop(*TRACE_COLUMNS) for year, table in zip(years, tables, strict=True)}
+    return dict(zip(years, tables, strict=True))
 
 
-def read_questions(spark: SparkSession, folder: str, year: int) -> DataFrame:
-    """A year's questions, one per ``ordinal`` on the form; none if that table is missing.
+def read_responses(spark: SparkSession, folder: str, waves: Sequence[Wave] = WAVES) -> dict[int, DataFrame]:
+    """The raw answers of the declared waves, by year."""
+    tables = read_traced_responses(spark, folder, [wave.year for wave in waves])
+    return {year: table.drop(*TRACE_COLUMNS) for year, table in tables.items()}
 
-    A table loaded from several archives has many for an ordinal, and that of the greatest download id counts.
-    """
+
+def _questions_of(spark: SparkSession, folder: str, year: int) -> DataFrame:
     if not filesystem.exists(spark, table_path(folder, questions_table(year))):
         return small_table(spark, [], QUESTION_SCHEMA)
     questions = read_table(spark, folder, questions_table(year))
@@ -69,14 +60,21 @@ def read_questions(spark: SparkSession, folder: str, year: int) -> DataFrame:
     return questions
 
 
-def read_facts(
-    spark: SparkSession, folder: str, *columns: str, waves: Sequence[Wave] = WAVES, split_lists: bool = True
-) -> DataFrame:
-    """The harmonised rows of all waves, computed on the fly: the named columns, or the whole fact layout."""
-    tables = read_responses(spark, folder, [wave.year for wave in waves])
-    return union_all(harmonise(tables[wave.year], wave, columns or FACT_COLUMNS, split_lists) for wave in waves)
+def read_questions(spark: SparkSession, folder: str, years: Collection[int]) -> DataFrame:
+    """The questions, one per ``year`` and ``ordinal`` on its form. A year whose table is missing has none.
+
+    A table loaded from several archives has many for an ordinal, and that of the greatest download id counts.
+    """
+    tables = run_concurrently(spark, lambda year: _questions_of(spark, folder, year), years)
+    return stack_years(dict(zip(years, tables, strict=True)))
+
+
+def read_answers(spark: SparkSession, folder: str, *columns: str, waves: Sequence[Wave] = WAVES) -> DataFrame:
+    """The named harmonised columns of all waves, computed on the fly, with multi-select answers as text."""
+    tables = read_responses(spark, folder, waves)
+    return union_all(harmonise_answers(tables[wave.year], wave, columns) for wave in waves)
 
 
-def read_answers(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Like :func:`read_facts`, but multi-select answers stay text, which is cheaper to group by and to clean."""
-    return read_facts(spark, folder, *columns, split_lists=False)
+def read_facts(spark: SparkSession, folder: str, *columns: str, waves: Sequence[Wave] = WAVES) -> DataFrame:
+    """The fact rows of all waves, computed on the fly: the named columns, or the whole fact layout."""
+    return split_lists(read_answers(spark, folder, *(columns or FACT_COLUMNS), waves=waves))

@@ -13,7 +13,6 @@ import csv
 import io
 import lzma
 import struct
-import sys
 import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator
@@ -21,10 +20,12 @@ from itertools import count, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 
+from wavetally.session import send_with_tasks
 from wavetally.sources.formats import BROKEN, OTHER, FileFormat, column_names
 
+send_with_tasks(__name__)
+
 BLOCK_SCHEMA = pa.schema(
     {
         "download_id": pa.int64(),
@@ -136,7 +137,3 @@ def unzip(
     )
     while pending := list(islice(blocks, BLOCKS_PER_BATCH)):
         yield _to_batch(pending, null_tokens)
-
-
-# Tasks get this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

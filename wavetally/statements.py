@@ -16,6 +16,7 @@ SHARED = (
     "harmonised_responses",
     "ticked_choices",
     "language_moves",
+    "raked_cells",
 )
 
 

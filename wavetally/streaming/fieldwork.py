@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from wavetally.functions.shares import share
 from wavetally.functions.times import start_of_hour
 from wavetally.operators.combine import union_all
-from wavetally.operators.ordering import one_per_key
+from wavetally.operators.harmonise import split_lists
+from wavetally.operators.ordering import without_copies
 from wavetally.operators.profile import count_missing
 from wavetally.plans.analyses import count_titles
 from wavetally.sinks.commits import COMMIT, AppendTable, KeyedTable
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.streaming.streams import catch_up, keep_report, stream_facts, stream_responses
-from wavetally.waves import FACT_COLUMNS, FORM_KEY, STAMP_COLUMNS, WAVE_2019, Wave
+from wavetally.streaming.streams import catch_up, keep_report, stream_answers, stream_responses
+from wavetally.waves import FACT_COLUMNS, FORM_KEY, RESPONDENT_KEY, STAMP_COLUMNS, WAVE_2019, Wave
 
 
 def _within_times_of(forms: DataFrame) -> Column:
@@ -36,15 +37,15 @@ def stream_fact_append(
     original's time, which lets a batch skip the stored files that lie outside its own times.
     """
     tables = Warehouse(spark, warehouse)
-    forms = stream_facts(spark, data_dir, [*FACT_COLUMNS, "submitted_at"], files_per_batch)
-    facts = AppendTable(tables, "live_facts", forms.schema)
+    forms = stream_answers(spark, data_dir, [*FACT_COLUMNS, "submitted_at"], files_per_batch)
+    facts = AppendTable(tables, "live_facts", split_lists(forms).schema)
 
     def append(batch: DataFrame, number: int) -> None:
-        unseen = one_per_key(batch, FORM_KEY)
+        unseen = without_copies(batch)
         if number:
             stored = facts.read(before=number).where(_within_times_of(batch))
             unseen = unseen.join(stored, list(FORM_KEY), "left_anti")
-        facts.commit(number, unseen)
+        facts.commit(number, split_lists(unseen))
 
     catch_up(forms, tables, facts.name, append)
     return facts.read().drop(COMMIT)
@@ -54,8 +55,8 @@ def stream_titles_per_year(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``live_titles_per_year``, the headline report on analytics titles, up to date."""
-    facts = stream_facts(spark, data_dir, ["year", "has_analytics_title", "has_analytics_title_only"], files_per_batch)
-    report = count_titles(facts).select(
+    columns = ["year", "has_analytics_title", "has_analytics_title_only"]
+    report = count_titles(stream_answers(spark, data_dir, columns, files_per_batch)).select(
         "year", "total_respondents", "analytics_titles", "analytics_titles_only", "percent_analytics_titles"
     )
     return keep_report(report, Warehouse(spark, warehouse), "live_titles_per_year")
@@ -66,7 +67,7 @@ def stream_hourly_responses(
 ) -> DataFrame:
     """Keep ``live_hourly_responses``: forms per hour in which they were sent, late ones credited to their own."""
     report = (
-        stream_facts(spark, data_dir, ["year", "submitted_at", "has_analytics_title", "student"], files_per_batch)
+        stream_answers(spark, data_dir, ["year", "submitted_at", "has_analytics_title", "student"], files_per_batch)
         .groupBy("year", start_of_hour("submitted_at").alias("hour_start"))
         .agg(
             F.count("*").alias("responses"),
@@ -102,8 +103,8 @@ def stream_employment_latest(
     counts are a commit of ``live_employment_counts``.
     """
     tables, group = Warehouse(spark, warehouse), ["year", "employment_status"]
-    forms = stream_facts(spark, data_dir, [*FORM_KEY, "employment_status"], files_per_batch)
-    latest = KeyedTable(tables, "live_employment", forms.schema, keys=["year", "respondent"])
+    forms = stream_answers(spark, data_dir, [*FORM_KEY, "employment_status"], files_per_batch)
+    latest = KeyedTable(tables, "live_employment", forms.schema, RESPONDENT_KEY)
     counts = AppendTable(tables, "live_employment_counts", forms.selectExpr(*group, "1L AS respondents").schema)
 
     def counts_before(number: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.functions.names import schema_of
 from wavetally.operators.combine import union_all
-from wavetally.operators.harmonise import harmonise
+from wavetally.operators.harmonise import harmonise_answers
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import table_path
 from wavetally.waves import WAVES, Wave, responses_table
@@ -30,11 +30,12 @@ def stream_responses(spark: SparkSession, folder: str, wave: Wave, files_per_bat
     return stream_table(spark, folder, responses_table(wave.year), schema_of(wave.layout), files_per_batch)
 
 
-def stream_facts(
+def stream_answers(
     spark: SparkSession, folder: str, columns: Sequence[str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """The named harmonised columns of all waves as one stream."""
-    return union_all(harmonise(stream_responses(spark, folder, wave, files_per_batch), wave, columns) for wave in WAVES)
+    """The named harmonised columns of all waves as one stream, with multi-select answers as text."""
+    streams = {wave: stream_responses(spark, folder, wave, files_per_batch) for wave in WAVES}
+    return union_all(harmonise_answers(responses, wave, columns) for wave, responses in streams.items())
 
 
 def catch_up(

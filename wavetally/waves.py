@@ -37,6 +37,9 @@ LIST_COLUMNS = tuple(name for name, kind in FACT_TYPES.items() if kind.startswit
 STAMP_COLUMNS = ("respondent", "submitted_at")
 FORM_KEY = ("year", *STAMP_COLUMNS)
 
+# A number means one person within its year only. It comes first because Spark sorts fastest by a varied column.
+RESPONDENT_KEY = ("respondent", "year")
+
 FIRST_YEAR = 2017
 EXPERIENCE_BUCKETS = ("0-2 years", "3-5 years", "6-10 years", "10+ years")
 OTHER_EXPERIENCE = EXPERIENCE_BUCKETS[-1]
