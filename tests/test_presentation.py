@@ -104,6 +104,11 @@ def test_command_line(spark, tmp_path, warehouse, capsys):
     assert_same_rows(table_rows(tmp_path, "out"), [("8", "6-10 years")])
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
