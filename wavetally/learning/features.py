@@ -25,6 +25,9 @@ HELD_OUT_EVERY = 5
 # Answers are hashed to this many places. A form offers a few hundred, so common ones seldom share a place.
 VECTOR_SIZE = 1 << 13
 
+# Each pass reads all training forms. More than these no longer improve the held-out quality.
+TRAINING_PASSES = 10
+
 BACKGROUND = (
     "year",
     "years_professional_experience",

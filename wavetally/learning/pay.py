@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wavetally.learning.features import (
     BACKGROUND,
+    TRAINING_PASSES,
     linear_score,
     read_examples,
     report_quality,
@@ -52,7 +53,7 @@ def _fit_log_salary(training: DataFrame, size: int) -> Column:
     """Ridge regression. Forms that agree in all predictors are merged first, so its passes run on their averages."""
     traits = trait_codes(PAY_PREDICTORS, [])
     profiles = training.groupBy(*PAY_PREDICTORS).agg(F.avg("log_salary").alias("label"), F.count("*").alias("forms"))
-    ridge = LinearRegression(weightCol="forms", solver="l-bfgs", regParam=0.5 / size, maxIter=20, tol=1e-3)
+    ridge = LinearRegression(weightCol="forms", solver="l-bfgs", regParam=0.5 / size, maxIter=TRAINING_PASSES, tol=1e-3)
     model = ridge.fit(checkpoint(with_features(profiles.select("label", "forms", traits))))
     return linear_score(model.intercept, model.coefficients, traits)
 

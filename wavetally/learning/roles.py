@@ -13,6 +13,7 @@ from wavetally.functions.lists import choices
 from wavetally.functions.shares import share
 from wavetally.learning.features import (
     BACKGROUND,
+    TRAINING_PASSES,
     linear_score,
     read_examples,
     report_quality,
@@ -36,7 +37,7 @@ def _fit_chance(training: DataFrame) -> Column:
     size, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, size):
         return F.lit((positives + 0.5) / (size + 1))
-    learner = LogisticRegression(regParam=10 / size, maxIter=20, tol=1e-3)
+    learner = LogisticRegression(regParam=10 / size, maxIter=TRAINING_PASSES, tol=1e-3)
     model = learner.fit(checkpoint(with_features(training).selectExpr("double(label) AS label", "features")))
     return 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients)))
 

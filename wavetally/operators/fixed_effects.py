@@ -1,20 +1,18 @@
 """Least squares on 0/1 terms with a separate intercept for each of any number of units.
 
 The intercepts are never estimated. Subtracting each unit's means leaves the same coefficients, and
-needs only sums, so Spark reduces every fit to one row of normal equations.
+needs only sums, so Spark reduces every fit to its normal equations: one row per pair of terms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from wavetally.session import send_with_tasks
 
@@ -22,61 +20,56 @@ send_with_tasks(__name__)
 
 
 def _is_singular(matrix: np.ndarray) -> bool:
-    """Whether a positive semi-definite matrix of integers is singular, decided without rounding."""
+    """Whether a positive semi-definite matrix of integers is singular, by elimination without rounding."""
     rest = np.vectorize(Fraction)(matrix)
     while rest.size and rest[0, 0]:
         rest = rest[1:, 1:] - np.outer(rest[1:, 0], rest[0, 1:]) / rest[0, 0]
     return bool(rest.size)
 
 
-def _solve(scatters: pd.Series, whole_scatters: pd.Series, moments: pd.Series) -> pd.Series:
-    def solve(scatter: np.ndarray, whole_scatter: np.ndarray, moment: np.ndarray) -> np.ndarray | None:
-        square = (len(moment), len(moment))
-        return None if _is_singular(whole_scatter.reshape(square)) else np.linalg.solve(scatter.reshape(square), moment)
+def _normal_equations(rows: DataFrame, fit: str, unit: str, terms: Sequence[Column], outcome: Column) -> DataFrame:
+    """Per fit and terms ``i`` and ``j``: their ``scatter`` within units, and the ``moment`` of ``i`` with the outcome.
 
-    return pd.Series(map(solve, scatters, whole_scatters, moments), dtype=object)
-
-
-def _array_of(template: str, expressions: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(map(template.format, expressions))})")
+    In ``whole_scatter`` each unit's part is multiplied by its size, which makes it an integer and keeps the rank.
+    """
+    indicators = {f"x{place}": F.when(term, 1).otherwise(0) for place, term in enumerate(terms)}
+    cells = (
+        rows.withColumns(indicators)
+        .groupBy(fit, unit, *indicators)
+        .agg(F.count("*").alias("n"), F.sum(outcome).alias("y"))
+    )
+    summed = {"n": "n", "y": "y", "xi": "n * xi", "xj": "n * xj", "xi_xj": "n * xi * xj", "xi_y": "xi * y"}
+    units = (
+        cells.select("*", F.posexplode(F.array(*indicators)).alias("i", "xi"))
+        .select("*", F.posexplode(F.array(*indicators)).alias("j", "xj"))
+        .groupBy(fit, unit, "i", "j")
+        .agg(*(F.sum(F.expr(part)).alias(name) for name, part in summed.items()))
+    )
+    whole_scatter = F.expr("CAST(n AS decimal(18)) * xi_xj - CAST(xi AS decimal(18)) * xj")
+    return units.groupBy(fit, "i", "j").agg(
+        F.sum("n").alias("rows"),
+        F.sum(whole_scatter.cast("double") / F.col("n")).alias("scatter"),
+        F.sum(whole_scatter).alias("whole_scatter"),
+        F.sum(F.expr("xi_y - xi * y / n")).alias("moment"),
+    )
 
 
 def fit_within_units(rows: DataFrame, fit: str, unit: str, terms: Mapping[str, Column], outcome: Column) -> DataFrame:
     """Per value of ``fit`` and named boolean ``term``: its ``coefficient``, and the number of ``rows`` fitted.
 
-    The coefficients of a fit that has no unique solution are null. That is judged on a copy of the
-    equations in whole numbers, because rounding errors grow with the data and would hide it.
+    The coefficients of a fit that has no unique solution are null. That is judged on the equations
+    in whole numbers, because rounding errors grow with the data and would hide it.
     """
-    places = range(len(terms))
-    pairs = list(product(places, repeat=2))
-    cells = rows.groupBy(
-        fit, unit, *(F.when(term, 1).otherwise(0).alias(f"x{place}") for place, term in enumerate(terms.values()))
-    ).agg(F.count("*").alias("n"), F.sum(outcome).alias("y"))
-    units = cells.groupBy(fit, unit).agg(
-        F.sum("n").alias("n"),
-        F.sum("y").alias("y"),
-        _array_of("sum(n * x{})", places).alias("x"),
-        _array_of("sum(y * x{})", places).alias("xy"),
-        _array_of("sum(n * {})", (f"x{min(pair)} * x{max(pair)}" for pair in pairs)).alias("xx"),
-    )
-    # A unit's scatter matrix times its size, which makes it whole.
-    scaled = [
-        f"CAST(n AS decimal(18)) * xx[{place}] - CAST(x[{i}] AS decimal(18)) * x[{j}]"
-        for place, (i, j) in enumerate(pairs)
-    ]
-    equations = (
-        units.withColumn("scaled", _array_of("{}", scaled))
-        .groupBy(fit)
-        .agg(
-            F.sum("n").alias("rows"),
-            _array_of("sum(double(scaled[{}]) / n)", range(len(pairs))).alias("scatter"),
-            _array_of("sum(scaled[{}])", range(len(pairs))).alias("whole_scatter"),
-            _array_of("sum(xy[{0}] - x[{0}] * y / n)", places).alias("moments"),
-        )
-    )
-    coefficients = F.pandas_udf(_solve, ArrayType(DoubleType()))("scatter", "whole_scatter", "moments")
-    return (
-        equations.select(fit, "rows", coefficients.alias("coefficients"))
-        .select("*", F.posexplode(F.lit(list(terms))).alias("place", "term"))
-        .select(fit, "term", F.get("coefficients", "place").alias("coefficient"), "rows")
-    )
+    names = list(terms)
+
+    def solve(equations: pd.DataFrame) -> pd.DataFrame:
+        def matrix(figure: str) -> np.ndarray:
+            return equations.pivot(index="i", columns="j", values=figure).to_numpy()
+
+        is_unique = not _is_singular(matrix("whole_scatter"))
+        coefficients = np.linalg.solve(matrix("scatter"), matrix("moment")[:, 0]) if is_unique else None
+        first = equations.iloc[0]
+        return pd.DataFrame({fit: first[fit], "term": names, "coefficient": coefficients, "rows": first["rows"]})
+
+    schema = f"{fit} {dict(rows.dtypes)[fit]}, term string, coefficient double, rows bigint"
+    return _normal_equations(rows, fit, unit, list(terms.values()), outcome).groupBy(fit).applyInPandas(solve, schema)

@@ -72,8 +72,10 @@ def exact_profile(tables: Mapping[int, DataFrame]) -> DataFrame:
 def sketched_profile(table: DataFrame) -> DataFrame:
     """Per ``column_name``: its exact share of ``nulls`` and estimated ``uniques``, from one sketch per task."""
     # Hashing first lets one kind of sketch take every type, and '' too, which it would skip as text.
-    sketch = f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_PRECISION}))"
-    summary = table.agg(
+    names = map(quoted, table.columns)
+    hashes = table.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names))
+    sketch = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {SKETCH_PRECISION}))"
+    summary = hashes.agg(
         F.count("*").alias("row_count"),
         _per_column(table.columns, f"named_struct('filled', count({{0}}), 'uniques', {sketch})").alias("columns"),
     )

@@ -7,7 +7,7 @@ ranking window sorts each group in one task. Here a group is never gathered:
    task, and doubles have a fixed number of bands.
 2. The totals tell which bands hold the wanted positions. A second scan keeps only those bands.
 3. Their rows collapse map-side to counts per distinct value, so a much-repeated value costs one row,
-   and are sorted within their band alone.
+   and only those counts are sorted.
 """
 
 from __future__ import annotations
@@ -100,6 +100,7 @@ def order_statistics(
         join_groups(banded, broadcast_if_small(wanted), [*group, "_band"])
         .groupBy(*wanted.columns, value)
         .agg(count.alias("count"))
+        .repartition(*group)
     )
     found = (F.min(F.when(F.col("at_or_below") >= at, F.col(value))).alias(name) for name, at in targets.items())
     totals = (F.max(f"_total_{name}").alias(name) for name in sums)

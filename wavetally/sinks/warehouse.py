@@ -5,6 +5,7 @@ It is laid out like an input folder, so the tables that one job loads can be the
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from wavetally.functions.names import quoted
 from wavetally.session import shared_folder, small_table
 from wavetally.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_SUCCESS"
 
 
@@ -25,6 +28,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
         **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     )
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    log.info("Wrote %s.", path)
 
 
 class Warehouse:
