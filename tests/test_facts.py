@@ -3,6 +3,8 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.helpers import (
     assert_same_rows,
@@ -86,6 +88,22 @@ def test_the_table_is_replaced_whole_whatever_the_sessions_overwrite_mode(spark,
     assert_same_rows(stored.select("year", "respondent"), [(2018, 2)])
 
 
+@pytest.mark.parametrize("only_year", [None, 2019])
+def test_a_write_that_fails_leaves_the_old_facts(spark, tmp_path, warehouse, only_year):
+    tables, folder = Warehouse(spark, warehouse), write_folder(tmp_path / "data", [form(2018), form(2019)])
+    before = facts.fct_all_responses(spark, folder, warehouse).collect()
+    failing = read_facts(spark, folder).withColumn("country", F.raise_error("stopped by the test").cast("string"))
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        facts.store_facts(tables, failing.where("year = 2019"), only_year)
+    assert tables.has(FACT_TABLE)
+    assert_same_rows(facts.stored_facts(tables), before)
+
+
+def test_a_wave_without_rows_empties_its_year(spark, tmp_path, empty_dir, warehouse):
+    facts.fct_all_responses(spark, write_folder(tmp_path / "data", [form(2018), form(2019)]), warehouse)
+    assert_same_rows(facts.rebuild_one_wave(spark, empty_dir, warehouse), [(2018, None, 1, 1), (2019, None, 1, 0)])
+
+
 def test_rebuilding_or_adding_a_wave_leaves_the_other_years_untouched(spark, awkward_dir, warehouse):
     facts.fct_all_responses(spark, awkward_dir, warehouse)
     others = {path: time for path, time in file_times(warehouse).items() if "year=2019" not in path.parts}

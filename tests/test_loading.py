@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -147,14 +148,18 @@ def test_refresh_resumes_after_a_stop_and_notices_new_downloads(spark, tmp_path,
     first = download(1, "survey_a_2019.zip", survey_zip('DevType\n"Engineer, data"\nDesigner\n'))
     folder = write_folder(tmp_path / "data", downloads=[first])
     finished = {}
-    for stage, earlier_table in (("fact_table", "survey_2019_responses"), ("figures", FACT_TABLE)):
+    for stage, earlier_table in (("build_facts", "survey_2019_responses"), ("compute_figures", FACT_TABLE)):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setitem(refresh.STAGES, stage, stop)
+            patch.setattr(refresh, stage, stop)
             refresh.refresh_from_archives(spark, folder, warehouse)
         finished |= file_times(table_path(warehouse, earlier_table))
     assert_same_rows(refresh.refresh_from_archives(spark, folder, warehouse), [(2019, 2, 1, 50.0, None, None)])
     assert finished and finished.items() <= file_times(warehouse).items()
 
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "WAVES", [replace(WAVE_2019, analytics_titles=())])
+        assert_same_rows(refresh.refresh_from_archives(spark, folder, warehouse), [(2019, 2, 0, 0.0, None, None)])
+
     # The 2019 archive is downloaded again as a made-up error page, and one for 2018 lands.
     later = [download(2, first["file_name"], b"Not found", 2), download(3, "survey_b_2018.zip", survey_zip("Age\n7\n"))]
     write_folder(folder, downloads=[first, *later])

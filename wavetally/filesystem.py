@@ -21,6 +21,17 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one file in ``folder`` that is no marker, without listing them all; None if there is none."""
+    filesystem, path = _resolve(spark, folder)
+    entries = filesystem.listStatusIterator(path)
+    while entries.hasNext():
+        entry = entries.next().getPath()
+        if not entry.getName().startswith(("_", ".")):
+            return entry.toString()
+    return None
+
+
 def read_marker(spark: SparkSession, location: str) -> str | None:
     """The text of a marker file, or None if there is none."""
     filesystem, path = _resolve(spark, location)

@@ -15,6 +15,7 @@ from wavetally.operators.text_coding import code_texts, trigrams, words
 from wavetally.session import checkpoint, run_together, small_table
 from wavetally.sources import archives
 from wavetally.sources.archives import read_blocks
+from wavetally.sources.formats import DEFAULT_FORMAT, FileFormat
 from wavetally.sources.tables import read_answers, read_questions
 from wavetally.waves import COMMON_QUESTIONS, WAVES
 
@@ -128,7 +129,11 @@ def _match_answers(examples: DataFrame, cells: DataFrame, columns: DataFrame) ->
 
 
 def suggest_wave_mapping(
-    spark: SparkSession, data_dir: str, year: int = 2020, min_confidence: float = 0.35
+    spark: SparkSession,
+    data_dir: str,
+    year: int = WAVES[-1].year + 1,
+    min_confidence: float = 0.35,
+    file_format: FileFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Propose how a new wave's archives map to the fact layout, for a person to review and declare as a ``Wave``.
 
@@ -141,7 +146,7 @@ def suggest_wave_mapping(
         spark,
         lambda: read_answers(spark, data_dir, "year", *COMMON_QUESTIONS, *RECODED.values()),
         lambda: read_questions(spark, data_dir, [wave.year for wave in WAVES]),
-        lambda: checkpoint(read_blocks(spark, data_dir, where=F.col("year") == year)),
+        lambda: checkpoint(read_blocks(spark, data_dir, file_format, where=F.col("year") == year)),
     )
     known, new, recodings = run_together(
         spark,

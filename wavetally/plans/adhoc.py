@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.plans.facts import stored_facts
+from wavetally.plans.facts import current_facts
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.sources.tables import read_facts, read_table, table_names
+from wavetally.sources.tables import read_table, table_names
 from wavetally.waves import FACT_TABLE
 
 
@@ -15,12 +15,11 @@ def register_views(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
     Where both have a table, the warehouse's counts. The fact table is computed on the fly if it isn't stored.
     """
+    tables = Warehouse(spark, warehouse)
     folders = dict.fromkeys(table_names(spark, data_dir, "survey_*"), data_dir)
-    if warehouse:
-        folders.update(dict.fromkeys(filter(Warehouse(spark, warehouse).has, table_names(spark, warehouse)), warehouse))
+    folders |= {name: tables.root for name in table_names(spark, tables.root) if tables.has(name)}
     views = {name: read_table(spark, folder, name) for name, folder in folders.items() if name != FACT_TABLE}
-    stored = FACT_TABLE in folders
-    views[FACT_TABLE] = stored_facts(Warehouse(spark, warehouse)) if stored else read_facts(spark, data_dir)
+    views[FACT_TABLE] = current_facts(data_dir, tables)
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return sorted(views)

@@ -19,7 +19,7 @@ from wavetally.sinks.commits import KeyedTable
 from wavetally.sinks.delimited import write_delimited
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.archives import aligned_records, read_blocks
-from wavetally.sources.formats import RESPONSES
+from wavetally.sources.formats import DEFAULT_FORMAT, RESPONSES, FileFormat
 from wavetally.sources.tables import read_answers, read_facts, read_responses
 from wavetally.waves import (
     FACT_COLUMNS,
@@ -49,12 +49,18 @@ INTERIM_DELIVERY = (3, 15)
 
 
 def stored_facts(tables: Warehouse) -> DataFrame:
+    """The rows of the stored fact table; none if it was never written."""
     return tables.read(FACT_TABLE, schema_of(FACT_TYPES))
 
 
-def store_facts(tables: Warehouse, facts: DataFrame) -> DataFrame:
-    """Replace the fact table. It is partitioned by year, so that a wave can be read or replaced alone."""
-    return tables.replace(FACT_TABLE, facts, ["year"])
+def current_facts(data_dir: str, tables: Warehouse) -> DataFrame:
+    """The stored fact table, with any corrected and added waves; without one, the facts computed on the fly."""
+    return stored_facts(tables) if tables.has(FACT_TABLE) else read_facts(tables.spark, data_dir)
+
+
+def store_facts(tables: Warehouse, facts: DataFrame, only_year: int | None = None) -> DataFrame:
+    """Replace the fact table, or one year of it, and return the whole table."""
+    return tables.replace_years(FACT_TABLE, facts, only_year)
 
 
 def fct_all_responses(
@@ -68,14 +74,17 @@ def fct_all_responses(
 
 
 def harmonise_new_wave(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, wave: Wave = WAVE_2020
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    wave: Wave = WAVE_2020,
+    file_format: FileFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Bring a further wave from its archives into the fact table, replacing only that year."""
-    tables = Warehouse(spark, warehouse)
-    blocks = read_blocks(spark, data_dir, [RESPONSES], F.col("year") == wave.year)
+    in_wave = F.col("year") == wave.year
+    blocks = read_blocks(spark, data_dir, file_format, records_of=[RESPONSES], where=in_wave)
     facts = harmonise(aligned_records(blocks, source_columns(wave)), wave)
-    tables.replace_partition(FACT_TABLE, facts, "year", wave.year)
-    return stored_facts(tables).where(F.col("year") == wave.year)
+    return store_facts(Warehouse(spark, warehouse), facts, wave.year).where(in_wave)
 
 
 def rebuild_one_wave(
@@ -91,8 +100,8 @@ def rebuild_one_wave(
         store_facts(tables, read_facts(spark, data_dir))
     bucket = ("year", "years_professional_experience")
     before = checkpoint(stored_facts(tables).groupBy(*bucket).agg(F.count("*").alias("rows_before")))
-    tables.replace_partition(FACT_TABLE, read_facts(spark, data_dir, waves=[wave]), "year", wave.year)
-    after = stored_facts(tables).groupBy(*bucket).agg(F.count("*").alias("rows_after"))
+    rebuilt = store_facts(tables, read_facts(spark, data_dir, waves=[wave]), wave.year)
+    after = rebuilt.groupBy(*bucket).agg(F.count("*").alias("rows_after"))
     return (
         union_all([before, after], allow_missing=True)
         .groupBy(*bucket)

@@ -13,43 +13,45 @@ from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources import archives
 from wavetally.sources.archives import is_first_block, is_loaded, is_used, loaded_count, read_blocks
 from wavetally.sources.downloads import read_downloads, with_is_current
-from wavetally.sources.formats import BROKEN, QUESTIONS, RESPONSES
+from wavetally.sources.formats import BROKEN, DEFAULT_FORMAT, QUESTIONS, RESPONSES, FileFormat
 from wavetally.waves import FIRST_YEAR
 
 # Downloads with these verdicts are current, yet yield no responses.
 QUARANTINED_VERDICTS = ("bad_name", "bad_zip", "no_responses")
 
 
-def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_members(spark: SparkSession, data_dir: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
     """Every entry of every current archive, and whether it is the responses or questions file in use."""
-    return archives.members(read_blocks(spark, data_dir, records_of=()))
+    return archives.members(read_blocks(spark, data_dir, file_format, records_of=()))
 
 
-def archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_headers(spark: SparkSession, data_dir: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
     """The header fields of every responses file, with their positions and snake-case names."""
-    return archives.headers(read_blocks(spark, data_dir, records_of=()))
+    return archives.headers(read_blocks(spark, data_dir, file_format, records_of=()))
 
 
-def archive_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_questions(spark: SparkSession, data_dir: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
     """The names and wordings of every questions file, in file order."""
-    return archives.questions(read_blocks(spark, data_dir, records_of=[QUESTIONS]))
+    return archives.questions(read_blocks(spark, data_dir, file_format, records_of=[QUESTIONS]))
 
 
-def archive_response_cells(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def archive_response_cells(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, file_format: FileFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """All answers of all archives as one long table of text, whatever their layouts.
 
     Records with more fields than their header are set aside in ``response_cells_quarantine``.
     """
     tables = Warehouse(spark, warehouse)
-    responses = read_blocks(spark, data_dir, records_of=[RESPONSES]).where(is_used(RESPONSES))
+    responses = read_blocks(spark, data_dir, file_format, records_of=[RESPONSES]).where(is_used(RESPONSES))
     blocks = tables.replace("response_cells_blocks", responses)
     tables.replace("response_cells_quarantine", archives.rejects(blocks))
     return archives.cells(blocks)
 
 
-def archive_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_column_types(spark: SparkSession, data_dir: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
     """One type for each column of each year, inferred from all of its values."""
-    blocks = read_blocks(spark, data_dir, records_of=[RESPONSES])
+    blocks = read_blocks(spark, data_dir, file_format, records_of=[RESPONSES])
     return infer_types(archives.column_values(blocks)).drop("ordinal", "records")
 
 
@@ -73,7 +75,9 @@ def _content_summary(blocks: DataFrame) -> DataFrame:
     )
 
 
-def archive_validation(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def archive_validation(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, file_format: FileFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """Store ``archive_verdicts``: for every download the first thing wrong with it, and its record counts.
 
     Current downloads that yield no responses are also listed in ``archive_quarantine``.
@@ -93,7 +97,7 @@ def archive_validation(spark: SparkSession, data_dir: str, warehouse: str | None
     verdicts = tables.replace(
         "archive_verdicts",
         with_is_current(downloads)
-        .join(_content_summary(read_blocks(spark, data_dir)), "download_id", "left")
+        .join(_content_summary(read_blocks(spark, data_dir, file_format)), "download_id", "left")
         .select("download_id", status.alias("status"), "loaded_records", "short_records", "rejected_records"),
     )
     refused = verdicts.where(F.col("status").isin(*QUARANTINED_VERDICTS)).select(
@@ -103,12 +107,12 @@ def archive_validation(spark: SparkSession, data_dir: str, warehouse: str | None
     return verdicts
 
 
-def question_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_alignment(spark: SparkSession, data_dir: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
     """The positions at which an archive's questions don't line up with its response columns.
 
     Questions describe columns by position, so each of these would mislabel the metadata.
     """
-    blocks = checkpoint(read_blocks(spark, data_dir, records_of=[QUESTIONS]).where(is_loaded()))
+    blocks = checkpoint(read_blocks(spark, data_dir, file_format, records_of=[QUESTIONS]).where(is_loaded()))
     with_both = blocks.where(is_first_block()).groupBy("download_id").count().where("count = 2")
     position = ["download_id", "ordinal"]
     columns = archives.headers(blocks).select(*position, F.col("column_name").alias("header_name"))
@@ -129,13 +133,17 @@ def question_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_loaded_archives(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, since: int = FIRST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    since: int = FIRST_YEAR,
+    file_format: FileFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Store ``archive_profile``: null share, distinct count and longest value of each delivered column.
 
     A record of an archive that lacks a column counts as null in it.
     """
-    blocks = read_blocks(spark, data_dir, records_of=[RESPONSES], where=F.col("year") >= since)
+    blocks = read_blocks(spark, data_dir, file_format, records_of=[RESPONSES], where=F.col("year") >= since)
     per_value = (
         archives.column_values(blocks)
         .groupBy("year", "column_name", "value")
@@ -158,10 +166,10 @@ def profile_loaded_archives(
     return Warehouse(spark, warehouse).replace("archive_profile", profile)
 
 
-def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_drift(spark: SparkSession, data_dir: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
     """The columns that each year added, kept or dropped, and how steadily its archives deliver them."""
     columns = checkpoint(
-        archive_headers(spark, data_dir)
+        archive_headers(spark, data_dir, file_format)
         .groupBy("year", "column_name")
         .agg(
             F.count_distinct("download_id").alias("archives_with"),

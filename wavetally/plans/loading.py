@@ -100,7 +100,7 @@ def load_surveys(
     their values. Broken archives, malformed questions files and over-long records go to
     ``load_quarantine``. Returns ``loaded_tables``, one row per table written.
     """
-    return load_tables(read_blocks(spark, data_dir, file_format=file_format), Warehouse(spark, warehouse))
+    return load_tables(read_blocks(spark, data_dir, file_format), Warehouse(spark, warehouse))
 
 
 def load_newest_archive_per_year(
@@ -113,7 +113,7 @@ def load_newest_archive_per_year(
     """
     downloads = read_downloads(spark, data_dir)
     candidates = (
-        read_blocks(spark, data_dir, records_of=(), file_format=file_format)
+        read_blocks(spark, data_dir, file_format, records_of=())
         .where(is_loaded())
         .join(downloads.select(*LANDING_ORDER), "download_id")
     )
@@ -125,7 +125,7 @@ def load_newest_archive_per_year(
         .select("year", "kind", "newest.*", "replaced")
     )
     winning_ids = [row.download_id for row in winners.select("download_id").collect()]
-    blocks = archives.unpack(downloads.where(F.col("download_id").isin(winning_ids)), file_format=file_format)
+    blocks = archives.unpack(downloads.where(F.col("download_id").isin(winning_ids)), file_format)
     chosen = blocks.join(F.broadcast(winners), ["download_id", "kind"], "left_semi")
     loaded = load_tables(chosen, Warehouse(spark, warehouse))
     return (
@@ -148,7 +148,7 @@ def load_wave_declared_schema(
     listed with its text and origin in ``survey_<year>_bad_values``.
     """
     tables = Warehouse(spark, warehouse)
-    blocks = read_blocks(spark, data_dir, [RESPONSES], F.col("year") == wave.year, file_format)
+    blocks = read_blocks(spark, data_dir, file_format, records_of=[RESPONSES], where=F.col("year") == wave.year)
     origin = ("download_id", "record_no")
     texts = archives.aligned_records(blocks, list(wave.layout)).withColumnsRenamed(dict(zip(TRACE_COLUMNS, origin)))
     parsed = {name: parse_as(F.col(name), kind) for name, kind in wave.layout.items() if kind != "string"}

@@ -13,7 +13,7 @@ from wavetally.functions.formats import all_decimals, usd_label
 from wavetally.operators.charts import Chart, chart_points
 from wavetally.operators.combine import union_all
 from wavetally.plans import analyses
-from wavetally.plans.facts import fct_all_responses, stored_facts
+from wavetally.plans.facts import current_facts, fct_all_responses, stored_facts
 from wavetally.plans.metadata import METADATA_TABLE, load_metadata
 from wavetally.session import run_concurrently
 from wavetally.sinks.delimited import header_line, indexed_lines
@@ -89,21 +89,13 @@ def render_charts(
 ) -> DataFrame:
     """Store the data of each chart under ``charts/<analysis>``, and publish those that are new or changed.
 
-    Nothing is drawn. A data set has its years ascending and carries the chart's captions. Without a
-    ``publish_dir`` the copies go to ``published`` in the warehouse.
+    The charts show the stored fact table if the warehouse has one. Nothing is drawn: a data set has its
+    years ascending and carries the chart's captions. Without a ``publish_dir`` the copies go to
+    ``published`` in the warehouse.
     """
     tables = Warehouse(spark, warehouse)
     target = publish_dir or f"{tables.root}/published"
-    facts = read_facts(
-        spark,
-        data_dir,
-        "year",
-        "country",
-        "annual_salary_usd",
-        "education_level",
-        "has_analytics_title",
-        "has_analytics_title_only",
-    )
+    facts = current_facts(data_dir, tables)
 
     def render(name: str) -> DataFrame:
         chart = CHARTS[name]

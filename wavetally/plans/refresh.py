@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +20,17 @@ from wavetally.session import run_concurrently, small_table
 from wavetally.sinks.publish import fingerprint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.downloads import DOWNLOADS_TABLE, LANDING_ORDER
+from wavetally.sources.formats import DEFAULT_FORMAT, FileFormat
 from wavetally.sources.tables import read_table
 from wavetally.waves import FACT_TYPES, WAVES, Wave, responses_table
 
 log = logging.getLogger(__name__)
 
 FIGURES_TABLE = "headline_figures"
+PROGRESS_MARKER = "_refresh_progress"
 
 
-def _load_raw_tables(data_dir: str, tables: Warehouse) -> None:
-    load_surveys(tables.spark, data_dir, tables.root)
-
-
-def _build_facts(data_dir: str, tables: Warehouse) -> None:
+def build_facts(tables: Warehouse) -> None:
     """Harmonise the waves of the last load; a table left over from an earlier load is not one of them."""
     loaded = {row.table_name for row in tables.read(SUMMARY_TABLE).select("table_name").collect()}
 
@@ -44,33 +44,45 @@ def _build_facts(data_dir: str, tables: Warehouse) -> None:
     store_facts(tables, union_all(facts))
 
 
-def _compute_figures(data_dir: str, tables: Warehouse) -> None:
+def compute_figures(tables: Warehouse) -> None:
+    """Store each year's share of analytics titles and its median salaries, from the stored fact table."""
     facts = stored_facts(tables)
     titles = count_titles(facts).select("year", "total_respondents", "analytics_titles", "percent_analytics_titles")
     tables.replace(FIGURES_TABLE, titles.join(median_salaries(facts), "year", "left"))
 
 
-STAGES = {"raw_tables": _load_raw_tables, "fact_table": _build_facts, "figures": _compute_figures}
+def run_stages(tables: Warehouse, inputs: str, stages: Mapping[str, Callable[[], object]]) -> None:
+    """Run the stages in order, skipping those that an earlier run finished on the same ``inputs``."""
+    marker = f"{tables.root}/{PROGRESS_MARKER}"
+    earlier_inputs, *finished = (filesystem.read_marker(tables.spark, marker) or "").split("\n")
+    if earlier_inputs != inputs:
+        finished = []
+        filesystem.write_marker(tables.spark, marker, inputs)
+    for name, stage in stages.items():
+        if name in finished:
+            log.info("Skipping %s, which is up to date.", name)
+            continue
+        stage()
+        finished.append(name)
+        filesystem.write_marker(tables.spark, marker, "\n".join([inputs, *finished]))
 
 
-def refresh_from_archives(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def refresh_from_archives(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, file_format: FileFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """Load the archives, build the fact table from them and store ``headline_figures``, one row per year.
 
-    A finished stage records which downloads it saw. Running again skips the stages that are up to date,
-    so a restart resumes where the last run stopped, while a new download makes all of them run.
+    A finished stage records which downloads and declarations it saw. Running again skips the stages that
+    are up to date, so a restart resumes where the last run stopped, while a new download or a changed
+    wave makes all of them run.
     """
     tables = Warehouse(spark, warehouse)
     downloads = fingerprint(read_table(spark, data_dir, DOWNLOADS_TABLE).select("file_name", *LANDING_ORDER))
-    progress = f"{tables.root}/_refresh_progress"
-    seen, *finished = (filesystem.read_marker(spark, progress) or "").split("\n")
-    if seen != downloads:
-        finished = []
-        filesystem.write_marker(spark, progress, downloads)
-    for name, stage in STAGES.items():
-        if name in finished:
-            log.info("Skipping %s, which is up to date.", name)
-            continue
-        stage(data_dir, tables)
-        finished.append(name)
-        filesystem.write_marker(spark, progress, "\n".join([downloads, *finished]))
+    declarations = hashlib.sha256(repr((file_format, WAVES)).encode()).hexdigest()
+    stages = {
+        "raw_tables": lambda: load_surveys(spark, data_dir, tables.root, file_format),
+        "fact_table": lambda: build_facts(tables),
+        "figures": lambda: compute_figures(tables),
+    }
+    run_stages(tables, f"downloads: {downloads}; declarations: {declarations}", stages)
     return tables.read(FIGURES_TABLE)

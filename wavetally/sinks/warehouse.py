@@ -21,12 +21,16 @@ log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_SUCCESS"
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # By default Parquet buffers 100 rows before it checks their size, too late if each holds an archive.
+    "parquet.page.size.row.check.min": "1",
+}
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace whatever is at ``path``, and mark the folder once it is complete."""
-    writer = rows.write.mode("overwrite").options(
-        **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    )
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), overwrite_mode: str = "static") -> None:
+    """Replace whatever is at ``path``; or, in the ``dynamic`` mode, only the partitions that ``rows`` have."""
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite_mode, **_WRITE_OPTIONS)
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     log.info("Wrote %s.", path)
 
@@ -59,8 +63,25 @@ class Warehouse:
         write_parquet(rows, self.path(table), partition_by)
         return self._read_as(self.path(table), rows.schema)
 
+    def replace_years(self, table: str, rows: DataFrame, only_year: int | None = None) -> DataFrame:
+        """Replace a table that is partitioned by ``year``, or only one year of it, and return the whole table.
+
+        The old rows stay readable until all new ones are written, so a run that fails on the way loses nothing.
+        """
+        path = self.path(table)
+        old_years = filesystem.find(self.spark, path, f"year={only_year or '*'}")
+        old_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in old_years}
+        write_parquet(rows, path, ["year"], "dynamic")
+        # Spark leaves a year alone for which there are no new rows.
+        for folder, old_file in old_files.items():
+            if old_file and filesystem.exists(self.spark, old_file):
+                write_parquet(rows.drop("year").limit(0), folder)
+        if only_year is None:
+            filesystem.write_marker(self.spark, f"{path}/{COMPLETE_MARKER}", "")
+        return self._read_as(path, rows.schema)
+
     def replace_partition(self, table: str, rows: DataFrame, column: str, value: int) -> DataFrame:
-        """Make ``rows``, even none, the content of one partition and return them. The others stay untouched."""
+        """Make ``rows``, even none, the content of one partition, mark it as complete and return them."""
         content, path = rows.drop(column), f"{self.path(table)}/{column}={value}"
         write_parquet(content, path)
         return self._read_as(path, content.schema)

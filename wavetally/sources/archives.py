@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wavetally.functions.names import quoted, snake_case
 from wavetally.sources.downloads import current_archives, read_downloads
-from wavetally.sources.formats import BROKEN, DEFAULT_FORMAT, QUESTIONS, RESPONSES, FileFormat
+from wavetally.sources.formats import BROKEN, QUESTIONS, RESPONSES, FileFormat
 from wavetally.sources.unzip import BLOCK_SCHEMA, unzip
 
 # A questions member holds a name and a wording.
@@ -23,9 +23,7 @@ QUESTION_FIELDS = 2
 
 
 def unpack(
-    archives: DataFrame,
-    records_of: Collection[str] = (RESPONSES, QUESTIONS),
-    file_format: FileFormat = DEFAULT_FORMAT,
+    archives: DataFrame, file_format: FileFormat, records_of: Collection[str] = (RESPONSES, QUESTIONS)
 ) -> DataFrame:
     """The blocks of the given downloads. Of the kinds not in ``records_of`` only the header is parsed."""
     return archives.select("download_id", "file_name", "year", "file_bytes").mapInArrow(
@@ -36,13 +34,13 @@ def unpack(
 def read_blocks(
     spark: SparkSession,
     data_dir: str,
+    file_format: FileFormat,
     records_of: Collection[str] = (RESPONSES, QUESTIONS),
     where: Column | None = None,
-    file_format: FileFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """The blocks of a data folder's current archives. Those that fail ``where``, a test on the name, stay shut."""
     downloads = read_downloads(spark, data_dir)
-    return unpack(current_archives(downloads if where is None else downloads.where(where)), records_of, file_format)
+    return unpack(current_archives(downloads if where is None else downloads.where(where)), file_format, records_of)
 
 
 def is_used(kind: str) -> Column:

@@ -57,7 +57,7 @@ def stream_load_archives(
     def load(batch: DataFrame, number: int) -> None:
         newer = checkpoint(files.newer_rows(number, batch.select("file_name", "year", *LANDING_ORDER), LANDING_ORDER))
         wanted = batch.join(broadcast_if_small(newer.select("download_id")), "download_id", "left_semi")
-        blocks = checkpoint(archives.unpack(wanted, [RESPONSES], file_format))
+        blocks = checkpoint(archives.unpack(wanted, file_format, records_of=[RESPONSES]))
         rejects = archives.rejects(blocks)
         quarantine = AppendTable(tables, "live_archive_quarantine", rejects.schema)
         headers = blocks.where(is_used(RESPONSES) & is_first_block()).select("download_id", "column_names")

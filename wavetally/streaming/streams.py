@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wavetally.functions.names import schema_of
 from wavetally.operators.combine import union_all
@@ -13,6 +16,14 @@ from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import table_path
 from wavetally.waves import WAVES, Wave, responses_table
 
+BatchHandler = Callable[[DataFrame, int], object]
+
+# Every partition writes a state file in every batch. A report has a row per hour at most, so it needs few.
+REPORT_STATE_PARTITIONS = 4
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_changing_settings = threading.Lock()
+
 
 def stream_table(
     spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int | None = None
@@ -38,21 +49,36 @@ def stream_answers(
     return union_all(harmonise_answers(responses, wave, columns) for wave, responses in streams.items())
 
 
-def catch_up(
-    rows: DataFrame, tables: Warehouse, name: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
-) -> None:
-    """Pass each waiting batch and its number to ``handle``, which gets the last batch again after a stop."""
-    (
+def _start(rows: DataFrame, tables: Warehouse, name: str, handle: BatchHandler, mode: str) -> StreamingQuery:
+    return (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{tables.root}/_streams/{name}")
         .trigger(availableNow=True)
         .foreachBatch(handle)
         .start()
-        .awaitTermination()
     )
 
 
+def catch_up(rows: DataFrame, tables: Warehouse, name: str, handle: BatchHandler) -> None:
+    """Pass each waiting batch and its number to ``handle``, which gets the last batch again after a stop."""
+    _start(rows, tables, name, handle, "append").awaitTermination()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """For starting a query, which takes its own copy of the session's settings."""
+    with _changing_settings:
+        partitions = int(spark.conf.get(_PARTITIONS_SETTING))
+        spark.conf.set(_PARTITIONS_SETTING, min(partitions, REPORT_STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, partitions)
+
+
 def keep_report(report: DataFrame, tables: Warehouse, name: str) -> DataFrame:
     """Rewrite the table ``name`` from a streaming aggregate with few groups after each batch, and return it."""
-    catch_up(report, tables, name, lambda whole, number: tables.replace(name, whole.repartition(1)), "complete")
+    with _few_state_partitions(tables.spark):
+        query = _start(report, tables, name, lambda whole, number: tables.replace(name, whole), "complete")
+    query.awaitTermination()
     return tables.read(name, report.schema)
