@@ -19,7 +19,7 @@ from tests.helpers import (
     zipped,
 )
 from wavetally.plans import loading, refresh
-from wavetally.plans.facts import harmonise_new_wave
+from wavetally.plans.facts import answers_long, harmonise_new_wave
 from wavetally.sources.downloads import DOWNLOADS_TABLE
 from wavetally.sources.formats import FileFormat
 from wavetally.sources.tables import TRACE_COLUMNS, read_table, table_path
@@ -166,6 +166,16 @@ def test_refresh_resumes_after_a_stop_and_notices_new_downloads(spark, tmp_path,
     assert_same_rows(refresh.refresh_from_archives(spark, folder, warehouse), [(2018, 1, 0, 0.0, None, None)])
 
 
+def test_loaded_years_stack_although_a_stray_value_made_one_years_numbers_text(spark, tmp_path, warehouse):
+    def archive(year, *numbers):
+        records = "".join(f"{number},{year}-03-04 09:05:00,Peru\n" for number in numbers)
+        return download(year, f"survey_a_{year}.zip", survey_zip("Respondent,SubmittedAt,Country\n" + records))
+
+    downloads = [archive(2017, 1, 2), archive(2018, 3, "test"), archive(2019, 4.0, 5)]
+    loading.load_surveys(spark, write_folder(tmp_path / "data", downloads=downloads), warehouse)
+    assert_same_rows(answers_long(spark, warehouse).select("respondent"), [(1,), (2,), (3,), (None,), (4,), (5,)])
+
+
 def test_landing_folder_becomes_the_downloads_table(spark, tmp_path, warehouse):
     files = {"survey_a+b %20c_2019.zip": survey_zip("Country\nPeru\n"), "notes.txt": b"hello"}
     (tmp_path / "landing").mkdir()

@@ -6,13 +6,15 @@ import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavetally import filesystem
+from wavetally.functions.parsing import convert
 from wavetally.operators.combine import stack_years, union_all
 from wavetally.operators.harmonise import harmonise_answers, split_lists
 from wavetally.operators.ordering import latest_per_key
 from wavetally.session import run_concurrently, small_table
-from wavetally.waves import FACT_COLUMNS, WAVES, Wave, questions_table, responses_table
+from wavetally.waves import FACT_COLUMNS, STAMP_COLUMNS, WAVES, Wave, questions_table, responses_table
 
 # Loaded tables carry these beside the answers, to trace a row back to its archive.
 TRACE_COLUMNS = ("_download_id", "_record_no")
@@ -45,10 +47,20 @@ def read_traced_responses(spark: SparkSession, folder: str, years: Sequence[int]
     return dict(zip(years, tables, strict=True))
 
 
+def _with_declared_stamps(responses: DataFrame, wave: Wave) -> DataFrame:
+    """One stray value makes a loaded column text, but the stamps must have the same types in every year."""
+    stamps = {
+        name: convert(F.col(name), kind, wave.layout[name])
+        for name, kind in responses.dtypes
+        if name in STAMP_COLUMNS and kind != wave.layout[name]
+    }
+    return responses.withColumns(stamps) if stamps else responses
+
+
 def read_responses(spark: SparkSession, folder: str, waves: Sequence[Wave] = WAVES) -> dict[int, DataFrame]:
-    """The raw answers of the declared waves, by year."""
+    """The stamps and raw answers of the declared waves, by year."""
     tables = read_traced_responses(spark, folder, [wave.year for wave in waves])
-    return {year: table.drop(*TRACE_COLUMNS) for year, table in tables.items()}
+    return {wave.year: _with_declared_stamps(tables[wave.year].drop(*TRACE_COLUMNS), wave) for wave in waves}
 
 
 def _questions_of(spark: SparkSession, folder: str, year: int) -> DataFrame:
