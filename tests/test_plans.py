@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import configured
+from tests.helpers import configured, download, write_folder
 from wavetally.jobs import JOBS
 from wavetally.operators.combine import broadcast_if_small, fits_broadcast, with_group_totals
 from wavetally.session import checkpoint
@@ -13,6 +13,7 @@ from wavetally.session import checkpoint
 SPLIT_SMALL_SKEW = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.shuffle.partitions": "32",
 }
 
@@ -73,3 +74,11 @@ def test_a_key_with_a_third_of_all_rows_is_split_when_nothing_can_be_broadcast(
         joined = look_up(rows)
         assert sum(row["count"] == 10_000 for row in joined.collect()) == 10_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_file_name_with_a_third_of_all_downloads_is_split(spark, tmp_path, nothing_is_small, plan_of):
+    downloads = [download(number, "hot.zip" if number % 3 == 0 else f"{number}.zip", b"") for number in range(30_000)]
+    with configured(spark, SPLIT_SMALL_SKEW):
+        revisions = JOBS["archive_revisions"](spark, write_folder(tmp_path, downloads=downloads))
+        assert max(row.version for row in revisions.collect()) == 10_000
+        assert "skew=true" in plan_of(revisions)

@@ -39,20 +39,30 @@ _OPTIONS = {
     "FileFormat": {"type": _file_format, "help": "a JSON file with the fields of FileFormat that differ"},
 }
 
+# The parameters that many jobs share. A job's docstring explains its own.
+_EXPLANATIONS = {
+    "data_dir": "the folder that holds the input tables",
+    "warehouse": "the folder to keep tables and progress in; default: a new one under spark.checkpoint.dir",
+    "since": "the first year to include; default: %(default)s",
+    "files_per_batch": "the most files of a table that one batch takes; default: all that are waiting",
+}
+
 
 def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        reading = _OPTIONS[parameter.annotation.removesuffix(" | None")]
-        if parameter.default is parameter.empty:
+        is_required = parameter.default is parameter.empty
+        explanation = _EXPLANATIONS.get(parameter.name, None if is_required else "default: %(default)s")
+        reading = {"help": explanation, **_OPTIONS[parameter.annotation.removesuffix(" | None")]}
+        if is_required:
             parser.add_argument(parameter.name, **reading)
         else:
-            flag = "--" + parameter.name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, **{"help": "default: %(default)s", **reading})
+            parser.add_argument("--" + parameter.name.replace("_", "-"), default=parameter.default, **reading)
     parser.add_argument("--output", help="write the whole result to this new folder as Parquet instead of printing it")
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     listing = "\n\n".join(
         "\n".join([f"{topic}:", *(f"  {job.__name__}\n      {summary(job)}" for job in jobs)])
         for topic, jobs in TOPICS.items()
@@ -66,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or write its result."""
     options = vars(build_parser().parse_args(arguments))
     job, output = JOBS[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -11,6 +11,7 @@ def _resolve(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)
 
@@ -45,6 +46,7 @@ def read_marker(spark: SparkSession, location: str) -> str | None:
 
 
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a marker file."""
     filesystem, path = _resolve(spark, location)
     stream = filesystem.create(path, True)
     try:

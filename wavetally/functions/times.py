@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def start_of_hour(time: Column | str) -> Column:
+    """The time with its minutes and seconds set to zero."""
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
 
 

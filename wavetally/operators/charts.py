@@ -31,8 +31,8 @@ class Chart:
     x_title: str = "Year"
 
 
-def chart_points(result: DataFrame, chart: Chart, panels: Sequence[str] = ()) -> DataFrame:
-    """One row per panel, x value and series. Each panel has its own ``y_max``.
+def chart_points(result: DataFrame, chart: Chart, panels: Sequence[str]) -> DataFrame:
+    """One row per panel, x value and series. A panel is one picture, with few points and its own ``y_max``.
 
     In a stacked chart ``base`` is where a bar starts: the sum of the series below it. Null values stay,
     and count as nothing in sums and ranges.
@@ -45,7 +45,7 @@ def chart_points(result: DataFrame, chart: Chart, panels: Sequence[str] = ()) ->
     base = F.coalesce(F.sum(value).over(bar.rowsBetween(Window.unboundedPreceding, -1)), zero)
     height = F.sum(value).over(bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        points.repartition(*panels or [1])
+        points.repartition(*panels)
         .withColumns(
             {
                 "previous_value": F.coalesce(F.lag(value).over(bar), zero),

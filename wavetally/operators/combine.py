@@ -29,7 +29,11 @@ def stack_years(tables: Mapping[int, DataFrame], reshape: Callable[[DataFrame],
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on group keys, where null is a group like any other. The keys are taken from ``left``."""
+    """Join on group keys, where null is a group like any other. The keys are taken from ``left``.
+
+    Use it whenever ``right`` is an aggregate by these keys. A plain join would reuse that aggregate's
+    shuffle, and adaptive execution could then not split a large group.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())

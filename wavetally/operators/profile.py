@@ -23,10 +23,6 @@ from wavetally.session import small_table
 SKETCH_PRECISION = 14
 
 
-def text_columns(table: DataFrame) -> list[str]:
-    return [name for name, kind in table.dtypes if kind == "string"]
-
-
 def row_texts(table: DataFrame) -> Column:
     """A row as an array of texts that are equal where the values are. Adding zero turns -0.0 into 0.0."""
     values = (f"{quoted(name)} + 0.0D" if kind == "double" else quoted(name) for name, kind in table.dtypes)
@@ -50,7 +46,8 @@ def _named(names: Sequence[str]) -> Column:
 
 def text_cells(table: DataFrame) -> DataFrame:
     """The non-null cells of the text columns, as ``column_name`` and ``answer``."""
-    return table.unpivot([], [quoted(name) for name in text_columns(table)], "column_name", "answer").dropna()
+    texts = [quoted(name) for name, kind in table.dtypes if kind == "string"]
+    return table.unpivot([], texts, "column_name", "answer").dropna()
 
 
 def exact_profile(tables: Mapping[int, DataFrame]) -> DataFrame:

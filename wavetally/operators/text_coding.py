@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavetally.operators.choices import computed_once
+from wavetally.operators.combine import join_groups
 
 # A term's evidence is weighed against this many examples of nothing, so one lucky example proves little.
 _DOUBT = 1.0
@@ -41,7 +42,7 @@ def code_texts(texts: DataFrame, examples: DataFrame, group: str, terms: Callabl
     votes = (
         texts.select(group, "text", computed_once(terms=terms(F.col("text"))))
         .select(group, "text", F.size("terms").alias("terms"), F.explode("terms").alias("term"))
-        .join(weights, [group, "term"])
+        .transform(join_groups, weights, [group, "term"])
         .groupBy(group, "text", "label")
         .agg(
             F.sum(F.pow(F.col("weight") / (F.col("total") + _DOUBT), 2)).alias("votes"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wavetally.functions.lists import choices, set_label
 from wavetally.functions.shares import share, wilson_interval
 from wavetally.operators.choices import computed_once
-from wavetally.operators.combine import with_wave_totals
+from wavetally.operators.combine import join_groups, with_wave_totals
 from wavetally.operators.quantiles import LOWER_MEDIAN, order_statistics
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
@@ -183,8 +183,8 @@ def question_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = cells.groupBy(*_PAIR).agg(F.expr("sum(if(first IS NULL OR second IS NULL, 0, observed)) AS responses"))
     expected = F.col("product").cast("double") / F.col("responses")
     sums = (
-        complete.join(margin("first"), [*_PAIR, "first"])
-        .join(margin("second"), [*_PAIR, "second"])
+        complete.transform(join_groups, margin("first"), [*_PAIR, "first"])
+        .transform(join_groups, margin("second"), [*_PAIR, "second"])
         .join(F.broadcast(sizes), _PAIR)
         .withColumn("product", F.col("first_total") * F.col("second_total"))
         .groupBy(*_PAIR)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavetally.operators.combine import join_groups
 from wavetally.operators.ordering import with_row_index
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
@@ -82,15 +83,11 @@ def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("digest") == F.col("previous_digest"), "same")
         .otherwise("changed")
     )
-    return (
-        ordered.join(previous, ["file_name", "place"], "left")
-        .join(starts, "file_name")
-        .select(
-            "download_id",
-            "file_name",
-            (F.col("place") - F.col("start") + 1).alias("version"),
-            "previous_download_id",
-            change.alias("change"),
-            "size_bytes",
-        )
+    return join_groups(ordered.join(previous, ["place", "file_name"], "left"), starts, ["file_name"]).select(
+        "download_id",
+        "file_name",
+        (F.col("place") - F.col("start") + 1).alias("version"),
+        "previous_download_id",
+        change.alias("change"),
+        "size_bytes",
     )

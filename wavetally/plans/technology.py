@@ -20,7 +20,7 @@ from wavetally.operators.choices import (
     count_choices,
     count_pairs,
 )
-from wavetally.operators.combine import with_group_totals, with_wave_totals
+from wavetally.operators.combine import join_groups, with_group_totals, with_wave_totals
 from wavetally.operators.itemsets import frequent_sets
 from wavetally.operators.random_walk import stationary_scores
 from wavetally.session import checkpoint
@@ -110,10 +110,13 @@ def language_database_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which languages and databases are used together more often than chance would have it (``lift`` above 1)."""
     answers = read_answers(spark, data_dir, "year", LANGUAGES_USED, DATABASES_USED)
     pairs = checkpoint(count_pairs(answers, ["year"], choices(LANGUAGES_USED), choices(DATABASES_USED)))
+    languages = pairs.groupBy("year", "left").agg(F.sum("left_rows").alias("language_users"))
+    databases = pairs.groupBy("year", "right").agg(F.sum("right_rows").alias("database_users"))
+    years = pairs.groupBy("year").agg(F.sum("rows").alias("counted"))
     return (
-        pairs.join(pairs.groupBy("year", "left").agg(F.sum("left_rows").alias("language_users")), ["year", "left"])
-        .join(pairs.groupBy("year", "right").agg(F.sum("right_rows").alias("database_users")), ["year", "right"])
-        .join(F.broadcast(pairs.groupBy("year").agg(F.sum("rows").alias("counted"))), "year")
+        pairs.transform(join_groups, languages, ["year", "left"])
+        .transform(join_groups, databases, ["year", "right"])
+        .join(F.broadcast(years), "year")
         .selectExpr(
             "year",
             "left AS language_name",

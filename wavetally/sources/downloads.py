@@ -21,6 +21,7 @@ NAME_SUFFIX = ".zip"
 
 
 def archive_name(survey_id: Column, year: Column) -> Column:
+    """The file name under which an archive lands."""
     return F.concat(F.lit(NAME_PREFIX), survey_id, F.lit("_"), year.cast("string"), F.lit(NAME_SUFFIX))
 
 

@@ -23,14 +23,17 @@ QUESTION_SCHEMA = "ordinal bigint, column_name string, question_text string"
 
 
 def table_path(folder: str, table: str) -> str:
+    """Where a table of a data folder or warehouse lies."""
     return f"{folder}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table with the columns and types that it was stored with."""
     return spark.read.parquet(table_path(folder, table))
 
 
 def table_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The tables of a folder whose names match the glob ``pattern``."""
     paths = filesystem.find(spark, folder, f"{pattern}.parquet")
     return [path.rsplit("/", 1)[1].removesuffix(".parquet") for path in paths]
 

@@ -76,10 +76,12 @@ class Wave:
 
 
 def responses_table(year: int) -> str:
+    """The name of the table with a year's forms."""
     return f"survey_{year}_responses"
 
 
 def questions_table(year: int) -> str:
+    """The name of the table with the wording of a year's questions."""
     return f"survey_{year}_questions"
 
 
