@@ -58,7 +58,8 @@ def warehouse(tmp_path):
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
-    """Makes every size check fail, as it would on a very large input."""
+    """Makes every size check fail and only a few keys count as hot, as on a very large input."""
     monkeypatch.setattr("wavetally.operators.combine.BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr("wavetally.operators.combine.MAX_HOT_KEYS", 10)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -1,14 +1,14 @@
 """The physical plans have the properties that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import configured, download, write_folder
 from wavetally.jobs import JOBS
-from wavetally.operators.combine import broadcast_if_small, fits_broadcast, with_group_totals
-from wavetally.session import checkpoint
+from wavetally.operators.combine import fits_broadcast, look_up, with_group_totals
 
 SPLIT_SMALL_SKEW = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -58,24 +58,27 @@ def test_the_size_check_counts_bytes_and_not_rows(spark, monkeypatch):
     assert not fits_broadcast(spark.range(1).selectExpr("array(repeat('x', 10000)) AS texts"))
 
 
-@pytest.mark.parametrize(
-    "look_up",
-    [
-        lambda rows: with_group_totals(rows, ["key"], F.count("*").alias("count")),
-        lambda rows: rows.join(broadcast_if_small(checkpoint(rows.groupBy("key").count())), "key"),
-    ],
-    ids=["group totals", "lookup"],
-)
-def test_a_key_with_a_third_of_all_rows_is_split_when_nothing_can_be_broadcast(
-    spark, nothing_is_small, plan_of, look_up
-):
-    rows = spark.range(30_000, numPartitions=8).selectExpr("xxhash64(id) AS payload", "if(id % 3 = 0, 0, id) AS key")
+@pytest.fixture
+def skewed_rows(spark):
+    """A third of these rows have the key 0."""
+    return spark.range(30_000, numPartitions=8).selectExpr("xxhash64(id) AS payload", "if(id % 3 = 0, 0, id) AS key")
+
+
+def test_a_hot_group_is_split_to_get_its_totals(spark, nothing_is_small, plan_of, skewed_rows):
     with configured(spark, SPLIT_SMALL_SKEW):
-        joined = look_up(rows)
+        joined = with_group_totals(skewed_rows, ["key"], F.count("*").alias("count"))
         assert sum(row["count"] == 10_000 for row in joined.collect()) == 10_000
         assert "skew=true" in plan_of(joined)
 
 
+def test_equal_rows_of_a_hot_key_are_looked_up_where_they_lie(nothing_is_small, skewed_rows):
+    rows = skewed_rows.drop("payload")
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"], "count").withColumn("task", F.spark_partition_id())
+    tasks = Counter((row["count"], row.task) for row in joined.collect())
+    assert tasks.total() == 30_000
+    assert [size for (count, _), size in tasks.items() if count == 10_000] == [1_250] * 8
+
+
 def test_a_file_name_with_a_third_of_all_downloads_is_split(spark, tmp_path, nothing_is_small, plan_of):
     downloads = [download(number, "hot.zip" if number % 3 == 0 else f"{number}.zip", b"") for number in range(30_000)]
     with configured(spark, SPLIT_SMALL_SKEW):

@@ -17,12 +17,14 @@ def test_job_agrees_with_its_statement(spark, data_dir, job):
 @pytest.mark.parametrize(
     "job",
     [
+        "analytics_salary_per_year",
         "archive_revisions",
         "fact_quality_checks",
         "frequent_stacks",
         "respondent_cube",
         "resubmission_changes",
         "salary_outliers",
+        "salary_period_mistakes",
         "salary_rank_in_country",
         "upsert_latest_responses",
     ],

@@ -12,6 +12,9 @@ from wavetally.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# A key is hot if it has more than one in so many rows. There cannot be more hot keys than this.
+MAX_HOT_KEYS = 100_000
+
 # Spark keeps a value of these types in the eight bytes that every field of a row has.
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 _FIELD_BYTES = 8
@@ -68,14 +71,29 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored or checkpointed ``rows`` for broadcast if their measured size allows it.
+    """Mark stored or checkpointed ``rows`` for broadcast if their measured size allows it, else for a shuffle join.
 
-    Knowing the size up front spares the large side of a join its shuffle. Beyond the limit the join
-    is a shuffle join, whose hot keys adaptive execution splits.
+    Knowing the size up front spares the large side its shuffle. If a key can be hot, use :func:`look_up`.
     """
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a ``table`` of one row per key, whose ``row_count`` says how many rows have it.
+
+    A small table is broadcast whole. Of a large one only the hot keys are, so their rows are never shuffled;
+    ``rows`` is then read twice. Adaptive execution would miss such keys, as it goes by bytes and equal rows
+    compress to almost nothing. The table must not leave out a key that has many rows.
+    """
+    table = checkpoint(table)
+    if fits_broadcast(table):
+        return join_groups(rows, F.broadcast(table), keys, how)
+    total = table.agg(F.zeroifnull(F.sum(row_count))).first()[0]
+    hot = F.broadcast(table.where(F.col(row_count) > total / MAX_HOT_KEYS))
+    others = join_groups(rows, hot, keys, "left_anti")
+    return join_groups(rows, hot, keys).unionByName(join_groups(others, table.hint("merge"), keys, how))
+
+
 def spread_out(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a part of a scan that has far fewer splits, ahead of costly work per row.
 

@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.operators.combine import broadcast_if_small, join_groups
+from wavetally.operators.combine import fits_broadcast, join_groups
 from wavetally.session import checkpoint
 
 # A group's size -> the wanted position in ascending order, counted from 1.
@@ -96,12 +96,13 @@ def order_statistics(
         .where(holds_a_target | (F.col("size") == 0))
         .drop("_through")
     )
-    counts = (
-        join_groups(banded, broadcast_if_small(wanted), [*group, "_band"])
-        .groupBy(*wanted.columns, value)
-        .agg(count.alias("count"))
-        .repartition(*group)
-    )
+    band = [*group, "_band"]
+    if fits_broadcast(wanted):
+        in_wanted_bands = join_groups(banded, F.broadcast(wanted), band)
+        counts = in_wanted_bands.groupBy(*wanted.columns, value).agg(count.alias("count"))
+    else:
+        counts = join_groups(banded.groupBy(*band, value).agg(count.alias("count")), wanted.hint("merge"), band)
     found = (F.min(F.when(F.col("at_or_below") >= at, F.col(value))).alias(name) for name, at in targets.items())
     totals = (F.max(f"_total_{name}").alias(name) for name in sums)
-    return _accumulate(counts, group, value).groupBy(*group).agg(*totals, F.max("size").alias(size), *found)
+    accumulated = _accumulate(counts.repartition(*group), group, value)
+    return accumulated.groupBy(*group).agg(*totals, F.max("size").alias(size), *found)

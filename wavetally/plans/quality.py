@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from wavetally.functions.lists import holds_any
 from wavetally.functions.names import quoted
 from wavetally.functions.shares import share
-from wavetally.operators.combine import broadcast_if_small, stack_years, with_group_totals
+from wavetally.operators.combine import look_up, stack_years, with_group_totals
 from wavetally.operators.harmonise import split_lists
 from wavetally.operators.profile import column_positions, row_texts
-from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_answers, read_facts, read_responses
-from wavetally.waves import FACT_COLUMNS, FORM_KEY, LIST_COLUMNS, OTHER_EXPERIENCE, RESPONDENT_KEY, STAMP_COLUMNS
+from wavetally.waves import FACT_COLUMNS, LIST_COLUMNS, OTHER_EXPERIENCE, RESPONDENT_KEY, STAMP_COLUMNS
 
 SINGLE_CHOICE_QUESTIONS = ("country", "company_size", "employment_status", "education", "experience", "study_status")
 
@@ -41,16 +40,25 @@ def _failing_rows() -> dict[str, Column]:
     }
 
 
-def _offending_forms(answers: DataFrame) -> DataFrame:
-    """Each form with every ``check_name`` it fails. Of sound rows only the key is ever shuffled."""
-    repeaters = checkpoint(
-        answers.groupBy(*RESPONDENT_KEY)
-        .agg(F.when(F.count("*") > 1, F.max("submitted_at")).alias("last_sent"))
-        .where("last_sent IS NOT NULL")
+def _with_sending_times(forms: DataFrame) -> DataFrame:
+    """Add when the respondent ``first_sent`` and ``last_sent`` a form; null for those with a single row."""
+    repeaters = (
+        forms.groupBy(*RESPONDENT_KEY)
+        .agg(
+            F.count("*").alias("rows_sent"),
+            F.min("submitted_at").alias("first_sent"),
+            F.max("submitted_at").alias("last_sent"),
+        )
+        .where("rows_sent > 1")
     )
+    return look_up(forms, repeaters, RESPONDENT_KEY, row_count="rows_sent", how="left")
+
+
+def _offending_forms(answers: DataFrame) -> DataFrame:
+    """Each form with every ``check_name`` it fails. Sound rows are left out before copies are counted."""
     failing = _failing_rows()
     return (
-        answers.join(broadcast_if_small(repeaters), list(RESPONDENT_KEY), "left")
+        _with_sending_times(answers)
         .where(reduce(or_, _row_checks().values(), F.col("last_sent").isNotNull()))
         .groupBy(*answers.columns, "last_sent")
         .agg(F.count("*").alias("copies"))
@@ -147,21 +155,16 @@ def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     waves = read_responses(spark, data_dir)
     forms = stack_years(waves, lambda responses: responses.select(*STAMP_COLUMNS, row_texts(responses).alias("texts")))
-    ends = checkpoint(
-        forms.groupBy(*RESPONDENT_KEY)
-        .agg(F.min("submitted_at").alias("first"), F.max("submitted_at").alias("latest"))
-        .where("first < latest")
-        .unpivot(list(RESPONDENT_KEY), ["first", "latest"], "form", "submitted_at")
-    )
 
-    def texts_of(form: str) -> Column:
-        return F.any_value(F.when(F.col("form") == form, F.col("texts")), ignoreNulls=True).alias(form)
+    def texts_at(time: str) -> Column:
+        return F.any_value(F.when(F.col("submitted_at") == F.col(time), F.col("texts")), ignoreNulls=True)
 
     before, after = F.col("before"), F.get("latest", "ordinal")
     return (
-        forms.join(broadcast_if_small(ends), list(FORM_KEY))
+        _with_sending_times(forms)
+        .where("first_sent < last_sent AND submitted_at IN (first_sent, last_sent)")
         .groupBy(*RESPONDENT_KEY)
-        .agg(texts_of("first"), texts_of("latest"))
+        .agg(texts_at("first_sent").alias("first"), texts_at("last_sent").alias("latest"))
         .select("year", "latest", F.posexplode("first").alias("ordinal", "before"))
         .groupBy("year", "ordinal")
         .agg(

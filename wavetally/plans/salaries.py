@@ -13,7 +13,7 @@ from wavetally.functions.lists import choices
 from wavetally.functions.resampling import resampled_median_position
 from wavetally.functions.shares import share
 from wavetally.operators.choices import DATABASES_USED, LANGUAGES_USED
-from wavetally.operators.combine import broadcast_if_small, join_groups
+from wavetally.operators.combine import look_up
 from wavetally.operators.quantiles import LOWER_MEDIAN, cumulative_counts, order_statistics, percentile
 from wavetally.session import checkpoint
 from wavetally.sources.tables import read_answers
@@ -107,10 +107,11 @@ def salary_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     standings = cumulative_counts(rows, MARKET, SALARY).select(
         *MARKET,
         SALARY,
+        "count",
         (F.col("size") - F.col("at_or_below") + 1).alias("place"),
         share("at_or_below", "size").alias("share_at_or_below"),
     )
-    return rows.join(broadcast_if_small(checkpoint(standings)), [*MARKET, SALARY]).select(
+    return look_up(rows, standings, [SALARY, *MARKET], row_count="count").select(
         "year", "respondent", "country", SALARY, "place", "share_at_or_below"
     )
 
@@ -119,14 +120,14 @@ def salary_outliers(spark: SparkSession, data_dir: str, min_salaries: int = 20,
     """Salaries more than ``reach`` interquartile ranges beyond the quartiles of their country and year."""
     rows = _salaried(spark, data_dir, "respondent")
     margin = reach * (F.col("q3") - F.col("q1"))
-    fences = checkpoint(
+    fences = (
         order_statistics(rows, MARKET, SALARY, {"q1": percentile(25), "q3": percentile(75)})
         .where(F.col("size") >= min_salaries)
-        .select(*MARKET, (F.col("q1") - margin).alias("low_fence"), (F.col("q3") + margin).alias("high_fence"))
+        .withColumns({"low_fence": F.col("q1") - margin, "high_fence": F.col("q3") + margin})
     )
     side = F.when(F.col(SALARY) < F.col("low_fence"), "low").when(F.col(SALARY) > F.col("high_fence"), "high")
     return (
-        rows.join(broadcast_if_small(fences), list(MARKET))
+        look_up(rows, fences, MARKET, row_count="size")
         .select("year", "respondent", "country", SALARY, side.alias("side"), "low_fence", "high_fence")
         .where(F.col("side").isNotNull())
     )
@@ -149,7 +150,7 @@ def salary_period_mistakes(spark: SparkSession, data_dir: str, min_salaries: int
         return F.when(meant.between(usual / 2, usual * 2), found)
 
     return (
-        join_groups(rows, broadcast_if_small(checkpoint(medians)), peers)
+        look_up(rows, medians, peers, row_count="size")
         .withColumn("repair", F.coalesce(*(repair(*mistake) for mistake in PERIOD_MISTAKES.items())))
         .where("repair IS NOT NULL")
         .select("year", "respondent", "country", SALARY, "peer_median", "repair.*")
