@@ -6,7 +6,9 @@ touched, so a stop at any point leaves the previous state intact and the commit
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,13 @@ class AppendTable:
         self.schema = schema
 
     def next_commit(self) -> int:
-        """The number after that of the last complete commit."""
-        return max(self.tables.partitions(self.name, COMMIT), default=-1) + 1
+        """The first number without a complete commit. Numbers have no gaps, so a few probes find it."""
+
+        def is_open(number: int) -> bool:
+            return not self.tables.has_partition(self.name, COMMIT, number)
+
+        beyond = next(filter(is_open, (2**power for power in count())))
+        return bisect_left(range(beyond), True, key=is_open)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete commits, or of those ``before`` one, each with its ``COMMIT`` number."""
@@ -40,8 +47,11 @@ class AppendTable:
 
     def commit(self, number: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` and return them as stored. Only the last commit can be repeated."""
-        if number < self.next_commit() - 1:
+        expected = self.next_commit()
+        if number < expected - 1:
             raise ValueError(f"{self.name} is already past commit {number}; was the stream's checkpoint lost?")
+        if number > expected:
+            raise ValueError(f"{self.name} lacks commit {expected}; was the table removed without its checkpoint?")
         return self.tables.replace_partition(self.name, rows.select(*self.schema.names), COMMIT, number)
 
 
@@ -56,6 +66,7 @@ class KeyedTable:
         self._changes = AppendTable(tables, name, StructType([*schema, StructField("stored", self._stored_type)]))
 
     def next_commit(self) -> int:
+        """The number that the next change gets."""
         return self._changes.next_commit()
 
     def read(self) -> DataFrame:

@@ -86,10 +86,9 @@ class Warehouse:
         write_parquet(content, path)
         return self._read_as(path, content.schema)
 
-    def partitions(self, table: str, column: str) -> list[int]:
-        """The values for which :meth:`replace_partition` has finished."""
-        folders = filesystem.find(self.spark, self.path(table), f"{column}=*/{COMPLETE_MARKER}")
-        return sorted(int(path.split("/")[-2].removeprefix(f"{column}=")) for path in folders)
+    def has_partition(self, table: str, column: str, value: int) -> bool:
+        """Whether :meth:`replace_partition` has finished for this value."""
+        return filesystem.exists(self.spark, f"{self.path(table)}/{column}={value}/{COMPLETE_MARKER}")
 
     def _read_as(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))

@@ -11,14 +11,17 @@ from wavetally.session import checkpoint
 from wavetally.sinks.commits import COMMIT, AppendTable, KeyedTable
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources import archives
-from wavetally.sources.archives import is_first_block, is_used
+from wavetally.sources.archives import is_used
 from wavetally.sources.downloads import DOWNLOAD_SCHEMA, DOWNLOADS_TABLE, LANDING_ORDER, with_name_parts
 from wavetally.sources.formats import DEFAULT_FORMAT, RESPONSES, FileFormat
 from wavetally.sources.index_pages import PAGE_SCHEMA, PAGES_TABLE, listed_surveys
 from wavetally.streaming.streams import catch_up, stream_table
 from wavetally.waves import FIRST_YEAR
 
-FILE_SCHEMA = "file_name string, year int, download_id bigint, landed_at timestamp_ntz, column_names array<string>"
+FILE_SCHEMA = (
+    "file_name string, year int, download_id bigint, landed_at timestamp_ntz, "
+    "column_names array<string>, records bigint, filled_cells bigint"
+)
 RECORD_SCHEMA = "download_id bigint, year int, record_no bigint, fields array<string>"
 REGISTER_SCHEMA = "survey_id string, year int, first_seen timestamp_ntz, last_seen timestamp_ntz, pages bigint"
 
@@ -37,6 +40,16 @@ def stored_records(tables: Warehouse) -> DataFrame:
     return _records(tables).read().drop(COMMIT).join(broadcast_if_small(current), "download_id")
 
 
+def _contents(blocks: DataFrame) -> DataFrame:
+    """Per download with responses: their ``column_names``, and the numbers of ``records`` and ``filled_cells``."""
+    answers = F.array_compact(F.flatten(F.array_compact("records")))
+    return (
+        blocks.where(is_used(RESPONSES))
+        .groupBy("download_id", "column_names")
+        .agg(F.sum(archives.loaded_count()).alias("records"), F.sum(F.size(answers)).alias("filled_cells"))
+    )
+
+
 def stream_load_archives(
     spark: SparkSession,
     data_dir: str,
@@ -60,24 +73,14 @@ def stream_load_archives(
         blocks = checkpoint(archives.unpack(wanted, file_format, records_of=[RESPONSES]))
         rejects = archives.rejects(blocks)
         quarantine = AppendTable(tables, "live_archive_quarantine", rejects.schema)
-        headers = blocks.where(is_used(RESPONSES) & is_first_block()).select("download_id", "column_names")
         records.commit(number, archives.records(blocks))
         quarantine.commit(number, rejects)
-        files.commit(number, newer.join(headers, "download_id", "left"))
+        described = newer.join(_contents(blocks), "download_id", "left")
+        files.commit(number, described.fillna(0, ["records", "filled_cells"]))
 
     downloads = with_name_parts(stream_table(spark, data_dir, DOWNLOADS_TABLE, DOWNLOAD_SCHEMA, files_per_batch))
     catch_up(downloads.where(F.col("year").isNotNull()), tables, records.name, load)
-    sizes = (
-        records.read()
-        .groupBy("download_id")
-        .agg(F.count("*").alias("records"), F.sum(F.size(F.array_compact("fields"))).alias("filled_cells"))
-    )
-    return (
-        files.read()
-        .join(sizes, "download_id", "left")
-        .select("file_name", "year", "download_id", "records", "filled_cells")
-        .fillna(0, ["records", "filled_cells"])
-    )
+    return files.read().select("file_name", "year", "download_id", "records", "filled_cells")
 
 
 def stream_new_surveys(

@@ -29,7 +29,8 @@ def stream_table(
     spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of a table as they appear. A batch takes all that are waiting, or at most ``files_per_batch``."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a new file whose time lies more than a week before that of the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a table that is a single file only if it is named by a pattern.
