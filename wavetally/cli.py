@@ -6,10 +6,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
-from wavetally.jobs import JOBS, TOPICS, Job, summary
+from wavetally.jobs import TOPICS, Job, by_name, summary
 from wavetally.plans.presentation import view_analysis
 from wavetally.session import build_session
 from wavetally.sources.formats import FileFormat
@@ -61,24 +61,24 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--output", help="write the whole result to this new folder as Parquet instead of printing it")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Mapping[str, Sequence[Job]] = TOPICS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     listing = "\n\n".join(
         "\n".join([f"{topic}:", *(f"  {job.__name__}\n      {summary(job)}" for job in jobs)])
-        for topic, jobs in TOPICS.items()
+        for topic, jobs in topics.items()
     )
     verbatim = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("wavetally", epilog=listing, formatter_class=verbatim)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of the jobs below")
-    for name, job in JOBS.items():
+    for name, job in by_name(topics).items():
         _add_arguments(commands.add_parser(name, description=inspect.getdoc(job), formatter_class=verbatim), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, topics: Mapping[str, Sequence[Job]] = TOPICS) -> None:
     """Run the job that the arguments name, and print or write its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    options = vars(build_parser(topics).parse_args(arguments))
+    job, output = by_name(topics)[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wavetally").setLevel(logging.INFO)
     result = job(build_session(), **options)

@@ -33,6 +33,13 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file another name, which must be free."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.rename(path, _resolve(spark, new_location)[1]):
+        raise OSError(f"Could not rename {location} to {new_location}.")
+
+
 def read_marker(spark: SparkSession, location: str) -> str | None:
     """The text of a marker file, or None if there is none."""
     filesystem, path = _resolve(spark, location)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -144,7 +144,13 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     ),
 }
 
-JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in jobs}
+
+def by_name(topics: Mapping[str, Sequence[Job]]) -> dict[str, Job]:
+    """The jobs of all topics under the names of their functions."""
+    return {job.__name__: job for jobs in topics.values() for job in jobs}
+
+
+JOBS = by_name(TOPICS)
 
 
 def summary(job: Job) -> str:
