@@ -32,16 +32,26 @@ def indexed_lines(
     order: Sequence[Column | str],
     number_format: Callable[[Column], Column] = two_decimals,
 ) -> DataFrame:
-    """Each row's ``row_index`` in ``order``, and its ``line``: that index followed by ``columns``."""
+    """Each row's ``row_index`` in ``order``, and its ``line``: that index followed by ``columns``.
+
+    With an empty ``order`` the rows keep the one they have.
+    """
     kinds = dict(rows.dtypes)
     texts = {f"_text_{at}": as_text(F.col(quoted(name)), kinds[name], number_format) for at, name in enumerate(columns)}
-    lines = rows.orderBy(*order).withColumns(texts).select(_line(map(F.col, texts)).alias("text"))
+    in_order = rows.orderBy(*order) if order else rows
+    lines = in_order.withColumns(texts).select(_line(map(F.col, texts)).alias("text"))
     indexed = F.concat("row_index", F.lit(FIELD_SEPARATOR), "text")
     return with_row_index(lines).select("row_index", indexed.alias("line"))
 
 
-def write_delimited(rows: DataFrame, columns: Sequence[str], order: Sequence[Column | str], folder: str) -> DataFrame:
+def write_delimited(
+    rows: DataFrame,
+    columns: Sequence[str],
+    order: Sequence[Column | str],
+    folder: str,
+    number_format: Callable[[Column], Column] = two_decimals,
+) -> DataFrame:
     """Replace ``folder`` with UTF-8 part files that, joined in name order, give the header and all lines."""
-    lines = indexed_lines(rows, columns, order)
+    lines = indexed_lines(rows, columns, order, number_format)
     header_line(rows.sparkSession, columns).union(lines.select("line")).write.mode("overwrite").text(folder)
     return lines

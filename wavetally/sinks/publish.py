@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally import filesystem
@@ -11,11 +11,10 @@ from wavetally.sinks.warehouse import write_parquet
 _FINGERPRINT_MARKER = "_FINGERPRINT"
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A text that changes when the rows do, whatever their order and partitioning."""
-    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
-    count, total = rows.agg(F.count("*"), F.sum(digest)).first()
-    return f"{count} rows, checksum {total}"
+def checksum(*columns: str) -> Column:
+    """An aggregate text that changes when the rows do in these columns, whatever their order and partitioning."""
+    digest = F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(20, 0)")
+    return F.concat_ws(" rows, checksum ", F.count("*"), F.sum(digest))
 
 
 def publish(rows: DataFrame, folder: str) -> bool:
@@ -23,7 +22,7 @@ def publish(rows: DataFrame, folder: str) -> bool:
 
     The fingerprint is stored last, so a copy that was cut short is made again.
     """
-    spark, marker, current = rows.sparkSession, f"{folder}/{_FINGERPRINT_MARKER}", fingerprint(rows)
+    spark, marker, current = rows.sparkSession, f"{folder}/{_FINGERPRINT_MARKER}", rows.agg(checksum("*")).first()[0]
     if filesystem.read_marker(spark, marker) == current:
         return False
     write_parquet(rows, folder)

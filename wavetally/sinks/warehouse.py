@@ -6,8 +6,9 @@ It is laid out like an input folder, so the tables that one job loads can be the
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +28,9 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+# Spark gives all files of one write the same random id.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=[^/]*$)")
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), overwrite_mode: str = "static") -> None:
     """Replace whatever is at ``path``; or, in the ``dynamic`` mode, only the partitions that ``rows`` have."""
@@ -49,6 +53,14 @@ class Warehouse:
         """Whether a write of the whole table has finished."""
         return filesystem.exists(self.spark, f"{self.path(table)}/{COMPLETE_MARKER}")
 
+    def version(self, table: str, year: int | None = None) -> str | None:
+        """A text that changes whenever the table, or one year of it, gets other files; None unless it is complete."""
+        folder = self.path(table) if year is None else f"{self.path(table)}/year={year}"
+        if not filesystem.exists(self.spark, f"{folder}/{COMPLETE_MARKER}"):
+            return None
+        file = filesystem.any_data_file(self.spark, folder) or "no files"
+        return write_id[0] if (write_id := _WRITE_ID.search(file)) else file
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The stored rows. With a schema, a table that was never written reads as empty."""
         if schema is None:
@@ -63,32 +75,55 @@ class Warehouse:
         write_parquet(rows, self.path(table), partition_by)
         return self._read_as(self.path(table), rows.schema)
 
-    def replace_years(self, table: str, rows: DataFrame, only_year: int | None = None) -> DataFrame:
-        """Replace a table that is partitioned by ``year``, or only one year of it, and return the whole table.
+    def replace_years(self, table: str, rows: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+        """Replace a table that is partitioned by ``year``, or only some years of it, and return the whole table.
 
         The old rows stay readable until all new ones are written, so a run that fails on the way loses nothing.
+        Each replaced year is marked as complete on its own, even if it has no rows.
         """
         path = self.path(table)
-        old_years = filesystem.find(self.spark, path, f"year={only_year or '*'}")
-        old_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in old_years}
+
+        def folders() -> list[str]:
+            if years is None:
+                return filesystem.find(self.spark, path, "year=*")
+            return [f"{path}/year={year}" for year in years]
+
+        existing = (folder for folder in folders() if filesystem.exists(self.spark, folder))
+        old_files = {folder: filesystem.any_data_file(self.spark, folder) for folder in existing}
         write_parquet(rows, path, ["year"], "dynamic")
         # Spark leaves a year alone for which there are no new rows.
         for folder, old_file in old_files.items():
             if old_file and filesystem.exists(self.spark, old_file):
                 write_parquet(rows.drop("year").limit(0), folder)
-        if only_year is None:
-            filesystem.write_marker(self.spark, f"{path}/{COMPLETE_MARKER}", "")
+        for folder in [*folders(), path] if years is None else folders():
+            filesystem.write_marker(self.spark, f"{folder}/{COMPLETE_MARKER}", "")
         return self._read_as(path, rows.schema)
 
-    def replace_partition(self, table: str, rows: DataFrame, column: str, value: int) -> DataFrame:
+    def replace_partition(self, table: str, rows: DataFrame, column: str, value: int | str) -> DataFrame:
         """Make ``rows``, even none, the content of one partition, mark it as complete and return them."""
         content, path = rows.drop(column), f"{self.path(table)}/{column}={value}"
         write_parquet(content, path)
         return self._read_as(path, content.schema)
 
-    def has_partition(self, table: str, column: str, value: int) -> bool:
-        """Whether :meth:`replace_partition` has finished for this value."""
+    def has_partition(self, table: str, column: str, value: int | str) -> bool:
+        """Whether a write of this partition has finished."""
         return filesystem.exists(self.spark, f"{self.path(table)}/{column}={value}/{COMPLETE_MARKER}")
 
+    def read_partitions(self, table: str, column: str, values: Iterable[int | str], schema: StructType) -> DataFrame:
+        """The rows of the named partitions, without listing any others."""
+        folders = [f"{self.path(table)}/{column}={value}" for value in values]
+        if not folders:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
+
     def _read_as(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a new table in the shared folder.
+
+    Unlike a checkpoint it is compressed by column, and Spark plans its later uses by its true size.
+    """
+    return Warehouse(rows.sparkSession).replace("step", rows)
