@@ -62,7 +62,9 @@ class Sheet:
         self.member = member
         self.header, *lines = csv_records(content.decode("ISO-8859-2")) or [[]]
         width = len(self.header)
-        self.names = [self._name(ordinal) for ordinal in range(width)]
+        self.names = []
+        for ordinal in range(width):
+            self.names.append(self._name(ordinal))
         self.short = sum(len(line) < width for line in lines)
         self.rejected = [number for number, line in enumerate(lines, 1) if len(line) > width]
         self.records = {
@@ -72,10 +74,10 @@ class Sheet:
         }
 
     def _name(self, ordinal):
-        text, earlier = self.header[ordinal], self.header[:ordinal].count(self.header[ordinal])
-        if text == "" or "Unnamed" in text:
-            return f"col_{ordinal}_unnamed"
-        return snake(f"{text}.{earlier}" if earlier else text)
+        text = self.header[ordinal]
+        stem = f"col_{ordinal}_unnamed" if text == "" or "Unnamed" in text else snake(text)
+        attempts = [stem, *(f"{stem}.{number}" for number in range(1, ordinal + 1))]
+        return next(name for name in attempts if name not in self.names)
 
     def named_records(self):
         return {number: dict(zip(self.names, fields)) for number, fields in self.records.items()}

@@ -156,9 +156,9 @@ def test_refresh_resumes_after_a_stop_and_notices_new_downloads(spark, tmp_path,
     assert_same_rows(refresh.refresh_from_archives(spark, folder, warehouse), [(2019, 2, 1, 50.0, None, None)])
     assert finished and finished.items() <= file_times(warehouse).items()
 
-    with monkeypatch.context() as patch:
-        patch.setattr(refresh, "WAVES", [replace(WAVE_2019, analytics_titles=())])
-        assert_same_rows(refresh.refresh_from_archives(spark, folder, warehouse), [(2019, 2, 0, 0.0, None, None)])
+    without_titles = [replace(WAVE_2019, analytics_titles=())]
+    redeclared = refresh.refresh_from_archives(spark, folder, warehouse, waves=without_titles)
+    assert_same_rows(redeclared, [(2019, 2, 0, 0.0, None, None)])
 
     # The 2019 archive is downloaded again as a made-up error page, and one for 2018 lands.
     later = [download(2, first["file_name"], b"Not found", 2), download(3, "survey_b_2018.zip", survey_zip("Age\n7\n"))]
@@ -196,3 +196,12 @@ def test_unpacked_csv_is_read_like_an_archive(spark, tmp_path, warehouse):
     responses = read_table(spark, warehouse, "survey_2021_responses")
     assert responses.columns == ["dev_type", "col_1_unnamed", "country", "country.1"]
     assert_same_rows(responses, [('a "b"\nc', None, "Łódź", "x\\"), (None, None, " NA", None)])
+
+
+def test_unpacked_files_are_matched_by_their_own_headers_and_long_records_quarantined(spark, tmp_path, warehouse):
+    (tmp_path / "a.csv").write_text("Country,Salary\nPeru,1\nChad,2,EXTRA\n")
+    (tmp_path / "b.csv").write_text("Salary,Country,Age\n9,Mali,30\n")
+    responses = loading.load_csv_responses(spark, str(tmp_path / "*.csv"), 2021, warehouse)
+    assert_same_rows(responses.select("country", "salary", "age"), [("Peru", 1, None), ("Mali", 9, 30)])
+    quarantine = read_table(spark, warehouse, "survey_2021_quarantine").drop("download_id", "year")
+    assert_same_rows(quarantine, [("a.csv", "over_long_record", 2, ["Chad", "2", "EXTRA"])])

@@ -2,10 +2,11 @@
 
 import pytest
 
+from tests.brute_force import landed, snake
 from tests.helpers import assert_same_rows, download, survey_zip, table_rows, write_folder, write_table
 from wavetally.plans.loading import load_surveys
-from wavetally.plans.metadata import load_metadata
-from wavetally.sources.tables import QUESTION_SCHEMA
+from wavetally.plans.metadata import load_metadata, metadata_from_archives
+from wavetally.sources.tables import QUESTION_SCHEMA, TRACE_COLUMNS, read_table
 from wavetally.waves import questions_table, responses_table
 
 
@@ -48,3 +49,50 @@ def test_loaded_archives_can_be_profiled(spark, tmp_path, warehouse):
             (2019, 1, "i_d_e", "With?", 0.5, 1, None, "Vi", None),
         ],
     )
+
+
+def test_extra_absent_reordered_and_colliding_headers_keep_their_own_questions(spark, tmp_path, warehouse):
+    wide = "Extra,Country,country,Country.1,Pay\nx,Peru,Lima,y,1\n"
+    downloads = [
+        download(1, "survey_a_2019.zip", survey_zip(wide, "A,B\nExtra,NA\nCountry,Where?\nCity,Which?\n"), day=2),
+        download(2, "survey_b_2019.zip", survey_zip("Pay,Country\n1.0,Chad\n", "A,B\nPay,Paid?\nCountry,Old?\n")),
+        download(3, "survey_c_2019.zip", survey_zip("Country\nNA\n", "A,B\nPay,Swapped?\n"), day=3),
+        download(4, "survey_d_2016.zip", survey_zip("Country\nMali\n")),
+    ]
+    assert_same_rows(
+        metadata_from_archives(spark, write_folder(tmp_path / "data", downloads=downloads), warehouse),
+        [
+            (2019, "extra", "extra", None, 2 / 3, 1, "x", None, None),
+            (2019, "country", "country", "Where?", 1 / 3, 2, "Peru", "Chad", None),
+            (2019, "country.1", "city", "Which?", 2 / 3, 1, "Lima", None, None),
+            (2019, "country.1.1", None, None, 2 / 3, 1, "y", None, None),
+            (2019, "pay", "pay", "Paid?", 1 / 3, 1, "1.00", "1.00", None),
+        ],
+    )
+    problems = [(2019, "country.1", "city"), (2019, "country.1.1", None)]
+    assert_same_rows(table_rows(warehouse, "metadata_problems"), problems)
+    stored = read_table(spark, warehouse, responses_table(2019)).drop(*TRACE_COLUMNS).collect()
+    filled = {row["table_name"]: row["filled_cells"] for row in table_rows(warehouse, "loaded_tables")}
+    assert filled[responses_table(2019)] == sum(value is not None for row in stored for value in row) == 7
+
+
+def test_no_loaded_column_is_named_after_another(spark, typical_dir, warehouse):
+    best = {}
+    for archive in landed(typical_dir):
+        if archive.responses and archive.year >= 2017:
+            asked = archive.questions.records if archive.questions else {}
+            for number, column in enumerate(archive.responses.names, 1):
+                held = best.setdefault((archive.year, column), (None, None))
+                if number in asked and (snake(asked[number][0]) == column or held[0] != column):
+                    best[archive.year, column] = snake(asked[number][0]), asked[number][1]
+    described = metadata_from_archives(spark, typical_dir, warehouse)
+    assert {row[:2]: row[2:4] for row in described.collect()} == best
+
+    layouts = {year: read_table(spark, warehouse, responses_table(year)).columns for year in {key[0] for key in best}}
+    for row in load_metadata(spark, warehouse, warehouse).collect():
+        column = layouts[row.year][row.ordinal]
+        assert row.column_name in (column, None) and row.question_text == best[row.year, column][1]
+
+
+def test_no_archives_give_no_metadata(spark, empty_dir):
+    assert metadata_from_archives(spark, empty_dir).isEmpty()

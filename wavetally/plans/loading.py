@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,19 @@ from wavetally.session import checkpoint, run_concurrently, run_together, small_
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources import archives
 from wavetally.sources.archives import is_first_block, is_loaded, read_blocks
-from wavetally.sources.csv_files import read_responses_csv
-from wavetally.sources.downloads import DOWNLOADS_TABLE, LANDING_ORDER, read_downloads, read_landing_folder
+from wavetally.sources.csv_files import read_csv_blocks
+from wavetally.sources.downloads import (
+    DOWNLOADS_TABLE,
+    LANDING_ORDER,
+    current_archives,
+    read_downloads,
+    read_landing_folder,
+)
 from wavetally.sources.formats import DEFAULT_FORMAT, OTHER, RESPONSES, FileFormat
 from wavetally.sources.tables import TRACE_COLUMNS
 from wavetally.waves import WAVE_2019, Wave, responses_table
 
+QUARANTINE_TABLE = "load_quarantine"
 SUMMARY_TABLE = "loaded_tables"
 SUMMARY_SCHEMA = (
     "table_name string, year int, archives bigint, row_count bigint, column_count bigint, filled_cells bigint"
@@ -53,21 +60,43 @@ def _write_responses(tables: Warehouse, name: str, blocks: DataFrame, columns: S
     return sum(column.records for column in columns), len(columns), sum(column.filled for column in columns)
 
 
-def _write_questions(tables: Warehouse, name: str, blocks: DataFrame) -> tuple[int, int, int]:
-    """Returns the table's numbers of rows, columns and filled cells."""
-    rows = archives.questions(blocks).selectExpr(
-        "bigint(ordinal) AS ordinal", *QUESTION_COLUMNS, "download_id AS _download_id"
+def _write_questions(tables: Warehouse, name: str, blocks: DataFrame, downloads: DataFrame) -> tuple[int, int, int]:
+    """Returns the table's numbers of rows, columns and filled cells.
+
+    The archives' layouts differ, so an ordinal means something only within its own. Each question is therefore
+    traced to the ``_column`` that stands at its ordinal there.
+    """
+    columns = archives.headers(blocks).selectExpr("download_id", "ordinal", "column_name AS _column")
+    rows = (
+        archives.questions(blocks)
+        .join(columns, ["download_id", "ordinal"], "left")
+        .join(downloads.select(*LANDING_ORDER), "download_id")
+        .selectExpr(
+            "bigint(ordinal) AS ordinal",
+            *QUESTION_COLUMNS,
+            "download_id AS _download_id",
+            "landed_at AS _landed_at",
+            "_column",
+        )
     )
     row_count, *filled = tables.replace(name, rows).agg(*map(F.count, ("*", *QUESTION_COLUMNS))).first()
     return row_count, len(filled), sum(filled)
 
 
-def load_tables(blocks: DataFrame, tables: Warehouse) -> DataFrame:
-    """Write the tables of every year in ``blocks`` and return the summary of what was written.
+def _replace_other_years(tables: Warehouse, table: str, rows: DataFrame, kept_years: Collection[int]) -> DataFrame:
+    if kept_years:
+        rows = rows.unionByName(checkpoint(tables.read(table).where(F.col("year").isin(*kept_years))))
+    return tables.replace(table, rows)
+
+
+def load_tables(
+    blocks: DataFrame, downloads: DataFrame, tables: Warehouse, kept_years: Collection[int] = ()
+) -> DataFrame:
+    """Write the tables of every year in ``blocks``, which come from ``downloads``, and return their summary.
 
     The archives are unpacked once, into a staging table partitioned by kind and year; each table then
-    reads only its own partition. Every write replaces its target and the summary comes last, so a
-    stopped run can simply be repeated.
+    reads only its own year. Every write replaces its target and the summary comes last, so a stopped run
+    can simply be repeated. The summary and the quarantine keep what an earlier load said of ``kept_years``.
     """
     spark = tables.spark
     staged = tables.replace("load_blocks", blocks.where(F.col("kind") != OTHER), ["kind", "year"])
@@ -77,18 +106,18 @@ def load_tables(blocks: DataFrame, tables: Warehouse) -> DataFrame:
         spark,
         lambda: _columns_by_year(staged),
         members.collect,
-        lambda: tables.replace("load_quarantine", archives.rejects(staged)),
+        lambda: _replace_other_years(tables, QUARANTINE_TABLE, archives.rejects(staged), kept_years),
     )
 
     def write(target: Row) -> tuple:
         year, kind, member_count = target
-        name, own = f"survey_{year}_{kind}", staged.where(f"year = {year} AND kind = '{kind}'")
+        name, own = f"survey_{year}_{kind}", staged.where(f"year = {year}")
         if kind == RESPONSES:
             return name, year, member_count, *_write_responses(tables, name, own, columns[year])
-        return name, year, member_count, *_write_questions(tables, name, own)
+        return name, year, member_count, *_write_questions(tables, name, own, downloads)
 
     summary = small_table(spark, run_concurrently(spark, write, targets), SUMMARY_SCHEMA)
-    return tables.replace(SUMMARY_TABLE, summary.coalesce(1))
+    return _replace_other_years(tables, SUMMARY_TABLE, summary.coalesce(1), kept_years)
 
 
 def load_surveys(
@@ -100,7 +129,9 @@ def load_surveys(
     their values. Broken archives, malformed questions files and over-long records go to
     ``load_quarantine``. Returns ``loaded_tables``, one row per table written.
     """
-    return load_tables(read_blocks(spark, data_dir, file_format), Warehouse(spark, warehouse))
+    downloads = read_downloads(spark, data_dir)
+    blocks = archives.unpack(current_archives(downloads), file_format)
+    return load_tables(blocks, downloads, Warehouse(spark, warehouse))
 
 
 def load_newest_archive_per_year(
@@ -127,7 +158,7 @@ def load_newest_archive_per_year(
     winning_ids = [row.download_id for row in winners.select("download_id").collect()]
     blocks = archives.unpack(downloads.where(F.col("download_id").isin(winning_ids)), file_format)
     chosen = blocks.join(F.broadcast(winners), ["download_id", "kind"], "left_semi")
-    loaded = load_tables(chosen, Warehouse(spark, warehouse))
+    loaded = load_tables(chosen, downloads, Warehouse(spark, warehouse))
     return (
         winners.withColumn("table_name", F.format_string("survey_%d_%s", "year", "kind"))
         .join(loaded.select("table_name", "row_count"), "table_name")
@@ -172,8 +203,15 @@ def load_csv_responses(
     warehouse: str | None = None,
     file_format: FileFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
-    """Store already unpacked CSV files of one layout as ``survey_<year>_responses``, with every column as text."""
-    return Warehouse(spark, warehouse).replace(responses_table(year), read_responses_csv(spark, csv_path, file_format))
+    """Load already unpacked CSV files into ``survey_<year>_responses``, just as archives are loaded.
+
+    Columns are matched by each file's own header and typed from all their values. Records with more fields than
+    their header go to ``survey_<year>_quarantine``.
+    """
+    tables, blocks = Warehouse(spark, warehouse), checkpoint(read_csv_blocks(spark, csv_path, year, file_format))
+    tables.replace(f"survey_{year}_quarantine", archives.rejects(blocks).drop("member"))
+    _write_responses(tables, responses_table(year), blocks, _columns_by_year(blocks)[year])
+    return tables.read(responses_table(year))
 
 
 def register_downloads(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,29 +21,44 @@ from wavetally.operators.profile import (
     sketched_profile,
     text_cells,
 )
+from wavetally.plans.loading import load_surveys
 from wavetally.session import checkpoint, run_together, small_table
 from wavetally.sinks.warehouse import Warehouse
+from wavetally.sources.formats import DEFAULT_FORMAT, FileFormat
 from wavetally.sources.tables import TRACE_COLUMNS, read_questions, read_responses, read_traced_responses, stored_years
-from wavetally.waves import FIRST_YEAR, STAMP_COLUMNS
+from wavetally.waves import FIRST_YEAR, STAMP_COLUMNS, responses_table
 
 log = logging.getLogger(__name__)
 
 METADATA_TABLE = "metadata"
 PROBLEM_SCHEMA = "year int, columns bigint, questions bigint"
+LOADED_METADATA_SCHEMA = (
+    "year int, column_name string, question_name string, question_text string, nulls double, uniques bigint, "
+    "response_1 string, response_2 string, response_3 string"
+)
 EXAMPLE_ROWS = 3
 
 
 def _labelled_positions(waves: Mapping[int, DataFrame], questions: DataFrame) -> DataFrame:
     """Each column's ``year`` and ``ordinal`` with the question at the same position; names are never matched."""
     positions = column_positions(questions.sparkSession, waves).drop("column_name")
-    return positions.join(questions, ["year", "ordinal"], "left")
+    return positions.join(questions.drop("question_name"), ["year", "ordinal"], "left")
+
 
+def _with_profile(columns: DataFrame, traced: Mapping[int, DataFrame], order: Sequence[str]) -> DataFrame:
+    """Add each column's nulls, distinct count and values in the first rows, by those of ``order`` that a table has."""
 
-def _first_answers(table: DataFrame) -> DataFrame:
-    """Each column's values in the first rows, by the stamps or else by the rows' place in their archives."""
-    order = [name for name in (*STAMP_COLUMNS, *TRACE_COLUMNS) if name in table.columns] or table.columns[:1]
-    shown = [name for name in table.columns if name not in TRACE_COLUMNS]
-    return example_values(table, shown, [F.asc_nulls_last(quoted(name)) for name in order], EXAMPLE_ROWS)
+    def first_answers(table: DataFrame) -> DataFrame:
+        keys = [name for name in order if name in table.columns] or table.columns[:1]
+        shown = [name for name in table.columns if name not in TRACE_COLUMNS]
+        return example_values(table, shown, [F.asc_nulls_last(quoted(name)) for name in keys], EXAMPLE_ROWS)
+
+    waves = {year: table.drop(*TRACE_COLUMNS) for year, table in traced.items()}
+    return (
+        columns.join(exact_profile(waves), ["year", "ordinal"], "left")
+        .join(stack_years(traced, first_answers), ["year", "ordinal"], "left")
+        .fillna({"uniques": 0})
+    )
 
 
 def _report_mismatches(tables: Warehouse, waves: Mapping[int, DataFrame], questions: DataFrame) -> None:
@@ -69,12 +84,7 @@ def load_metadata(
         raise ValueError(f"{data_dir} has no responses table from {since} on.")
     traced, questions = read_traced_responses(spark, data_dir, years), read_questions(spark, data_dir, years)
     waves = {year: table.drop(*TRACE_COLUMNS) for year, table in traced.items()}
-    described = (
-        _labelled_positions(waves, questions)
-        .join(exact_profile(waves), ["year", "ordinal"], "left")
-        .join(stack_years(traced, _first_answers), ["year", "ordinal"], "left")
-        .fillna({"uniques": 0})
-    )
+    described = _with_profile(_labelled_positions(waves, questions), traced, (*STAMP_COLUMNS, *TRACE_COLUMNS))
     tables = Warehouse(spark, warehouse)
     stored, _ = run_together(
         spark, lambda: tables.replace(METADATA_TABLE, described), lambda: _report_mismatches(tables, waves, questions)
@@ -82,6 +92,35 @@ def load_metadata(
     return stored
 
 
+def metadata_from_archives(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    since: int = FIRST_YEAR,
+    file_format: FileFormat = DEFAULT_FORMAT,
+) -> DataFrame:
+    """Load the archives, then store ``metadata``: every loaded column with its own question and its profile.
+
+    A question belongs to the header at its position in its own archive, so differing layouts mislabel nothing.
+    The example answers are those of the first records by download. Columns whose question is missing or
+    goes by another name are listed in ``metadata_problems``.
+    """
+    tables = Warehouse(spark, warehouse)
+    loaded = load_surveys(spark, data_dir, tables.root, file_format).where(F.col("year") >= since).collect()
+    years = sorted(row.year for row in loaded if row.table_name == responses_table(row.year))
+    described = small_table(spark, [], LOADED_METADATA_SCHEMA)
+    if years:
+        traced, questions = read_traced_responses(spark, tables.root, years), read_questions(spark, tables.root, years)
+        columns = column_positions(spark, {year: table.drop(*TRACE_COLUMNS) for year, table in traced.items()})
+        labelled = columns.join(questions.drop("column_name"), ["year", "ordinal"], "left")
+        described = _with_profile(labelled, traced, TRACE_COLUMNS).select(*described.columns)
+    stored = tables.replace(METADATA_TABLE, described)
+    doubtful = stored.where("NOT question_name <=> column_name").select("year", "column_name", "question_name")
+    if problem_count := tables.replace("metadata_problems", doubtful).count():
+        log.warning("%d columns have no question of their own name; see metadata_problems.", problem_count)
+    return stored
+
+
 def approx_metadata_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick profile of very large waves: exact null shares and estimated distinct counts. No value is shuffled."""
     return stack_years(read_responses(spark, data_dir), sketched_profile)

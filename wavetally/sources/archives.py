@@ -117,16 +117,20 @@ def column_values(blocks: DataFrame) -> DataFrame:
     )
 
 
-def aligned_records(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
+def aligned_records(
+    blocks: DataFrame, names: Sequence[str], by: str = "column_names", keep: Sequence[str] = ()
+) -> DataFrame:
     """The loaded response records with one text column per name, whatever each archive's layout.
 
-    Columns are matched by name, once per block; one that an archive lacks is null.
+    Names are looked for once per block, ``by`` the normalised ``column_names`` or the raw ``header``. A column that
+    an archive lacks is null. ``keep`` may add the archive's ``year``.
     """
     wanted = F.lit(list(names)).cast("array<string>")
-    ordinals = F.transform(wanted, lambda name: (F.array_position("column_names", name) - 1).cast("int"))
+    ordinals = F.transform(wanted, lambda name: (F.array_position(by, name) - 1).cast("int"))
     return records(blocks.withColumn("ordinals", ordinals), "ordinals").selectExpr(
         "download_id AS _download_id",
         "record_no AS _record_no",
+        *keep,
         *(f"get(fields, ordinals[{index}]) AS {quoted(name)}" for index, name in enumerate(names)),
     )
 

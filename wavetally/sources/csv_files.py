@@ -1,29 +1,23 @@
-"""Survey files that are already unpacked, read with Spark's own CSV source."""
+"""Survey files that are already unpacked."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wavetally.sources.formats import DEFAULT_FORMAT, FileFormat, column_names
-
-_CHARSETS_SETTING = "spark.sql.legacy.javaCharsets"
-_BUILT_IN_CHARSETS = ("US-ASCII", "ISO-8859-1", "UTF-8", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32")
+from wavetally.sources.downloads import read_landing_folder
+from wavetally.sources.formats import DEFAULT_FORMAT, FileFormat
+from wavetally.sources.unzip import BLOCK_SCHEMA, split_plain_files
 
 
-def read_responses_csv(spark: SparkSession, path: str, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Response files that share one header, as text columns named and null-cleaned like loaded archives.
+def read_csv_blocks(spark: SparkSession, path: str, year: int, file_format: FileFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Response files as the blocks that :mod:`wavetally.sources.archives` reads, each file with its own header.
 
-    Short records are padded with nulls and over-long ones lose their surplus fields. Answers may hold
-    line breaks, so a file is read by one task; deliver a large wave as many files. An encoding that
-    Spark doesn't offer by default switches ``spark.sql.legacy.javaCharsets`` on for the session.
+    Spark's CSV source would apply one header to all files and cut records that are too long. Answers may hold
+    line breaks, so a file is read by one task and must be smaller than 2 GB; deliver a large wave as many files.
     """
-    if file_format.encoding.upper() not in _BUILT_IN_CHARSETS:
-        spark.conf.set(_CHARSETS_SETTING, "true")
-    dialect = {"encoding": file_format.encoding, "multiLine": True, "escape": '"'}
-    first_record = spark.read.options(**dialect).csv(path).first() or ()
-    names = column_names([text or "" for text in first_record])
-    by_position = ", ".join(f"_{ordinal} string" for ordinal in range(len(names)))
-    rows = spark.read.options(**dialect, header=True).schema(by_position).csv(path)
-    answers = (F.when(~text.isin(*file_format.null_tokens), text) for text in map(F.col, rows.columns))
-    return rows.select(*answers).toDF(*names)
+    files = read_landing_folder(spark, path).drop("landed_at").withColumn("year", F.lit(year))
+    return files.mapInArrow(partial(split_plain_files, file_format=file_format), from_arrow_schema(BLOCK_SCHEMA))

@@ -45,13 +45,17 @@ DEFAULT_FORMAT = FileFormat()
 
 
 def column_names(header: Sequence[str]) -> list[str]:
-    """Snake-case names for a header. Blanks are named by position; repeats get ``.1``, ``.2`` and so on."""
-    seen: Counter[str] = Counter()
-    names = []
+    """Distinct snake-case names for a header.
+
+    Blanks are named by position. A name that is taken gets the first of ``.1``, ``.2`` and so on that makes it new.
+    """
+    names: dict[str, None] = {}
+    suffixes: Counter[str] = Counter()
     for ordinal, text in enumerate(header):
-        if not text or "Unnamed" in text:
-            names.append(f"col_{ordinal}_unnamed")
-        else:
-            names.append(re.sub(WORD_BOUNDARY, "_", text).lower() + (f".{seen[text]}" if seen[text] else ""))
-            seen[text] += 1
-    return names
+        is_blank = not text or "Unnamed" in text
+        name = stem = f"col_{ordinal}_unnamed" if is_blank else re.sub(WORD_BOUNDARY, "_", text).lower()
+        while name in names:
+            suffixes[stem] += 1
+            name = f"{stem}.{suffixes[stem]}"
+        names[name] = None
+    return list(names)

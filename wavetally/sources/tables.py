@@ -66,19 +66,31 @@ def read_responses(spark: SparkSession, folder: str, waves: Sequence[Wave] = WAV
     return {wave.year: _with_declared_stamps(tables[wave.year].drop(*TRACE_COLUMNS), wave) for wave in waves}
 
 
+def _best_questions(questions: DataFrame, responses: DataFrame) -> DataFrame:
+    """Of the questions that many archives give for a loaded column, the best, at that column's place in the table."""
+    named_alike = questions.withColumn("_agrees", F.col("column_name").eqNullSafe(F.col("_column")))
+    best = latest_per_key(named_alike, ["_column"], ["_agrees", "_landed_at", "_download_id"])
+    places = small_table(questions.sparkSession, list(enumerate(responses.columns)), "ordinal bigint, _column string")
+    return best.drop("ordinal").join(F.broadcast(places), "_column")
+
+
 def _questions_of(spark: SparkSession, folder: str, year: int) -> DataFrame:
-    if not filesystem.exists(spark, table_path(folder, questions_table(year))):
-        return small_table(spark, [], QUESTION_SCHEMA)
-    questions = read_table(spark, folder, questions_table(year))
-    if "_download_id" in questions.columns:
-        return latest_per_key(questions, ["ordinal"], ["_download_id"]).drop("_download_id")
-    return questions
+    if all(filesystem.exists(spark, table_path(folder, name(year))) for name in (questions_table, responses_table)):
+        questions = read_table(spark, folder, questions_table(year))
+    else:
+        questions = small_table(spark, [], QUESTION_SCHEMA)
+    label = "_column" if "_column" in questions.columns else "column_name"
+    if label == "_column":
+        questions = _best_questions(questions, read_table(spark, folder, responses_table(year)))
+    return questions.selectExpr("ordinal", f"{label} AS column_name", "question_text", "column_name AS question_name")
 
 
 def read_questions(spark: SparkSession, folder: str, years: Collection[int]) -> DataFrame:
-    """The questions, one per ``year`` and ``ordinal`` on its form. A year whose table is missing has none.
+    """The question of each ``year`` and ``ordinal`` of a response column. A year without both tables has none.
 
-    A table loaded from several archives has many for an ordinal, and that of the greatest download id counts.
+    ``question_name`` is what the question calls its column. A table loaded from archives knows which header each
+    question stood beside in its own archive, and that is the ``column_name``. Of several questions for a column, one
+    that is named like it counts first, then the newest. Any other table describes the columns by position alone.
     """
     tables = run_concurrently(spark, lambda year: _questions_of(spark, folder, year), years)
     return stack_years(dict(zip(years, tables, strict=True)))

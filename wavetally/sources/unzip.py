@@ -15,14 +15,14 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import count, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from wavetally.session import send_with_tasks
-from wavetally.sources.formats import BROKEN, OTHER, FileFormat, column_names
+from wavetally.sources.formats import BROKEN, OTHER, RESPONSES, FileFormat, column_names
 
 send_with_tasks(__name__)
 
@@ -123,17 +123,29 @@ def _to_batch(blocks: list[dict], null_tokens: pa.Array) -> pa.RecordBatch:
     return batch.set_column(BLOCK_SCHEMA.get_field_index("records"), "records", records)
 
 
-def unzip(
-    downloads: Iterable[pa.RecordBatch], file_format: FileFormat, records_of: Collection[str]
+def _plain_file_blocks(download: dict, file_format: FileFormat) -> Iterator[dict]:
+    origin = {name: download[name] for name in ("download_id", "file_name", "year")}
+    for block in _member_blocks(io.BytesIO(download["file_bytes"]), file_format.encoding, with_records=True):
+        yield {**origin, "kind": RESPONSES, "used": True, **block}
+
+
+def _in_batches(
+    downloads: Iterable[pa.RecordBatch], file_format: FileFormat, blocks_of: Callable[[dict], Iterator[dict]]
 ) -> Iterator[pa.RecordBatch]:
-    """Blocks for batches of downloads. Used members give their header; those of ``records_of`` their records too."""
     csv.field_size_limit(2**31 - 1)
     null_tokens = pa.array(file_format.null_tokens, pa.string())
-    blocks = (
-        block
-        for batch in downloads
-        for download in batch.to_pylist()
-        for block in _archive_blocks(download, file_format, records_of)
-    )
+    blocks = (block for batch in downloads for download in batch.to_pylist() for block in blocks_of(download))
     while pending := list(islice(blocks, BLOCKS_PER_BATCH)):
         yield _to_batch(pending, null_tokens)
+
+
+def unzip(
+    downloads: Iterable[pa.RecordBatch], file_format: FileFormat, records_of: Collection[str]
+) -> Iterator[pa.RecordBatch]:
+    """Blocks for batches of downloads. Used members give their header; those of ``records_of`` their records too."""
+    return _in_batches(downloads, file_format, lambda download: _archive_blocks(download, file_format, records_of))
+
+
+def split_plain_files(downloads: Iterable[pa.RecordBatch], file_format: FileFormat) -> Iterator[pa.RecordBatch]:
+    """Blocks for batches of downloads that are each an unpacked responses file."""
+    return _in_batches(downloads, file_format, lambda download: _plain_file_blocks(download, file_format))
