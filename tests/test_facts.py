@@ -88,13 +88,13 @@ def test_the_table_is_replaced_whole_whatever_the_sessions_overwrite_mode(spark,
     assert_same_rows(stored.select("year", "respondent"), [(2018, 2)])
 
 
-@pytest.mark.parametrize("only_year", [None, 2019])
-def test_a_write_that_fails_leaves_the_old_facts(spark, tmp_path, warehouse, only_year):
+@pytest.mark.parametrize("years", [None, [2019]])
+def test_a_write_that_fails_leaves_the_old_facts(spark, tmp_path, warehouse, years):
     tables, folder = Warehouse(spark, warehouse), write_folder(tmp_path / "data", [form(2018), form(2019)])
     before = facts.fct_all_responses(spark, folder, warehouse).collect()
     failing = read_facts(spark, folder).withColumn("country", F.raise_error("stopped by the test").cast("string"))
     with pytest.raises(PySparkException, match="stopped by the test"):
-        facts.store_facts(tables, failing.where("year = 2019"), only_year)
+        facts.store_facts(tables, failing.where("year = 2019"), years)
     assert tables.has(FACT_TABLE)
     assert_same_rows(facts.stored_facts(tables), before)
 

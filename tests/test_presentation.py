@@ -18,16 +18,32 @@ from wavetally.sources.tables import read_facts, table_path
 from wavetally.statements import statement
 from wavetally.waves import FACT_COLUMNS, FORM_KEY
 
+SERIES = {
+    "analytics_titles_per_year": {
+        "percent_analytics_and_other_titles": "Analytics and other roles",
+        "percent_analytics_titles_only": "Analytics roles only",
+    },
+    "analytics_salary_per_year": {
+        "with_analytics_roles": "Analytics roles",
+        "without_analytics_roles": "Other developers",
+    },
+    "analytics_titles_by_education_level": {
+        "percent_without_analytics_with_advanced_degrees": "Without analytics roles",
+        "percent_analytics_with_advanced_degrees": "With analytics roles",
+    },
+}
+
 
 def test_chart_data(spark, data_dir):
     expected = []
-    for name, chart in presentation.CHARTS.items():
-        years = {row["year"]: [row[column] for column in chart.series] for row in stated_rows(data_dir, name)}
-        heights = map(sum, years.values()) if chart.stacked else chain(*years.values())
+    for name, legends in SERIES.items():
+        is_stacked = name == "analytics_titles_per_year"
+        years = {row["year"]: [row[column] for column in legends] for row in stated_rows(data_dir, name)}
+        heights = map(sum, years.values()) if is_stacked else chain(*years.values())
         y_max = max((1.5 * height for height in heights if height is not None), default=None)
         for year, values in years.items():
-            for position, (series, value) in enumerate(zip(chart.series.values(), values)):
-                base = values[0] if chart.stacked and position else 0.0
+            for position, (series, value) in enumerate(zip(legends.values(), values)):
+                base = values[0] if is_stacked and position else 0.0
                 label = dollar_label(value) if "salary" in name and value is not None else None
                 expected.append((name, year, series, position, value, base, y_max, label))
     assert_same_rows(presentation.render_charts(spark, data_dir), expected)

@@ -55,6 +55,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "Harmonise": (
         facts.fct_all_responses,
         facts.harmonise_new_wave,
+        facts.backfill_early_waves,
         facts.rebuild_one_wave,
         facts.upsert_latest_responses,
         facts.experience_buckets,
@@ -65,6 +66,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     ),
     "Profile and check": (
         metadata.load_metadata,
+        metadata.metadata_from_archives,
         metadata.approx_metadata_uniques,
         metadata.answer_frequencies,
         metadata.nonresponse_by_country,
@@ -88,6 +90,11 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         presentation.render_charts,
         presentation.chart_experience_stacked,
         presentation.view_analysis,
+        presentation.store_analyses,
+        presentation.chart_analysis,
+        presentation.publish_own_analyses,
+        presentation.publish_report,
+        presentation.report_from_stored_facts,
         facts.usd_salary_labels,
         facts.preview_responses,
         facts.export_fact_delimited,

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.functions.names import quoted
+from wavetally.operators.combine import with_group_totals
 
 # The y axis runs from 0 to this multiple of the highest point, which leaves room for a legend.
 HEADROOM = 1.5
@@ -30,38 +32,36 @@ class Chart:
     x: str = "year"
     x_title: str = "Year"
 
+    def check_columns(self, result: DataFrame) -> None:
+        """Fail clearly unless ``result`` has all columns that the chart shows."""
+        for name in (self.x, *self.series):
+            if name not in result.columns:
+                raise ValueError(f"There is no column called {name!r}. Choose from: {', '.join(result.columns)}.")
+
 
 def chart_points(result: DataFrame, chart: Chart, panels: Sequence[str]) -> DataFrame:
-    """One row per panel, x value and series. A panel is one picture, with few points and its own ``y_max``.
+    """One row per panel, x value and series. A panel is one picture, with its own ``y_max``.
 
     In a stacked chart ``base`` is where a bar starts: the sum of the series below it. Null values stay,
     and count as nothing in sums and ranges.
     """
-    values = F.array(*map(quoted, chart.series))
-    points = result.select(*panels, chart.x, F.posexplode(values).alias("position", "value"))
-    value, zero = F.col("value"), F.lit(0).cast(points.schema["value"].dataType)
-    panel = Window.partitionBy(*panels)
-    bar = Window.partitionBy(*panels, chart.x).orderBy("position")
-    base = F.coalesce(F.sum(value).over(bar.rowsBetween(Window.unboundedPreceding, -1)), zero)
-    height = F.sum(value).over(bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (
-        points.repartition(*panels)
-        .withColumns(
-            {
-                "previous_value": F.coalesce(F.lag(value).over(bar), zero),
-                "base": base if chart.stacked else zero,
-                "height": height if chart.stacked else value,
-            }
-        )
-        .select(
-            *panels,
-            chart.x,
-            F.get(F.lit(list(chart.series.values())), "position").alias("series"),
-            "position",
-            "value",
-            "previous_value",
-            "base",
-            (F.max("height").over(panel) * HEADROOM).alias("y_max"),
-            (chart.label(value) if chart.label else F.lit(None).cast("string")).alias("label"),
+    chart.check_columns(result)
+    values = [F.col(quoted(name)) for name in chart.series]
+    below = [F.lit(0), *map(F.zeroifnull, values)]
+    bases = list(accumulate(below)) if chart.stacked else [F.lit(0)] * len(below)
+    highest = F.array_max(F.array(*values))
+    height = F.when(highest.isNotNull(), bases[-1]) if chart.stacked else highest
+    points = (
+        F.struct(
+            F.lit(legend).alias("series"),
+            F.lit(position).alias("position"),
+            values[position].alias("value"),
+            below[position].alias("previous_value"),
+            bases[position].alias("base"),
         )
+        for position, legend in enumerate(chart.series.values())
     )
+    ranged = with_group_totals(result, panels, (F.max(height) * HEADROOM).alias("_y_max"))
+    spread = ranged.select(*panels, quoted(chart.x), F.inline(F.array(*points)), F.col("_y_max").alias("y_max"))
+    label = chart.label(F.col("value")) if chart.label else F.lit(None).cast("string")
+    return spread.withColumns({"base": F.col("base").cast(spread.schema["value"].dataType), "label": label})

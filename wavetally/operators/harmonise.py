@@ -12,7 +12,7 @@ from wavetally.functions.answers import recode_by_fragment, recode_exact
 from wavetally.functions.lists import holds_any, holds_only, split_list
 from wavetally.functions.names import quoted
 from wavetally.functions.parsing import convert
-from wavetally.waves import FACT_COLUMNS, LIST_COLUMNS, OTHER_EXPERIENCE, Wave
+from wavetally.waves import FACT_COLUMNS, LIST_COLUMNS, OTHER_EXPERIENCE, QUESTION_TYPES, Wave
 
 Rule = Callable[[Wave, Column], Column]
 
@@ -70,30 +70,40 @@ def _rule(name: str) -> tuple[str, Rule]:
     return _RULES.get(name, (name, lambda wave, answer: answer))
 
 
-def source_column(wave: Wave, name: str) -> str:
-    """The raw column from which the harmonised column ``name`` is computed."""
+def source_column(wave: Wave, name: str) -> str | None:
+    """The raw column from which the harmonised column ``name`` is computed; None if the wave didn't ask."""
     question, _ = _rule(name)
-    return wave.sources[question]
+    if question not in QUESTION_TYPES and question not in wave.sources:
+        raise ValueError(f"There is no harmonised column called {name!r}.")
+    return wave.sources.get(question)
 
 
 def source_columns(wave: Wave, columns: Sequence[str] = FACT_COLUMNS) -> list[str]:
     """The raw columns that are needed to compute ``columns``."""
-    return list(dict.fromkeys(source_column(wave, name) for name in columns if name != "year"))
+    return list(dict.fromkeys(filter(None, (source_column(wave, name) for name in columns if name != "year"))))
+
+
+def with_null_columns(responses: DataFrame, names: Sequence[str], kind: str = "string") -> DataFrame:
+    """Add those of the named columns that ``responses`` lacks, without any value."""
+    return responses.withColumns({name: F.lit(None).cast(kind) for name in names if name not in responses.columns})
 
 
 @cache
-def _expression(wave: Wave, name: str, stored_type: str) -> Column:
-    source = source_column(wave, name)
-    _, rule = _rule(name)
+def _expression(wave: Wave, name: str, stored_type: str | None) -> Column:
+    source, (question, rule) = source_column(wave, name), _rule(name)
+    if source is None:
+        return rule(wave, F.lit(None).cast(QUESTION_TYPES[question])).alias(name)
     return rule(wave, convert(F.col(quoted(source)), stored_type, wave.layout[source])).alias(name)
 
 
-def harmonise_answers(responses: DataFrame, wave: Wave, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+def harmonise_answers(
+    responses: DataFrame, wave: Wave, columns: Sequence[str] = FACT_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
     """One output row per response, batch or streaming, with multi-select answers still as text.
 
-    ``columns`` may name fact columns and any question of ``wave.sources``, such as ``submitted_at``
-    or the raw ``experience`` answer. A raw column stored with another type than the wave declares is
-    converted; values that don't fit become null.
+    ``columns`` may name fact columns and any common question, such as ``submitted_at`` or the raw
+    ``experience`` answer; one that the wave didn't ask counts as unanswered. A raw column stored with another
+    type than the wave declares is converted; values that don't fit become null. The ``keep`` columns follow unchanged.
     """
     stored_types = dict(responses.dtypes)
     missing = [name for name in source_columns(wave, columns) if name not in stored_types]
@@ -103,9 +113,9 @@ def harmonise_answers(responses: DataFrame, wave: Wave, columns: Sequence[str] =
     def harmonised(name: str) -> Column:
         if name == "year":
             return F.lit(wave.year).alias(name)
-        return _expression(wave, name, stored_types[source_column(wave, name)])
+        return _expression(wave, name, stored_types.get(source_column(wave, name)))
 
-    return responses.select(*map(harmonised, columns))
+    return responses.select(*map(harmonised, columns), *keep)
 
 
 def split_lists(answers: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def register_views(spark: SparkSession, data_dir: str, warehouse: str | None = N
     folders = dict.fromkeys(table_names(spark, data_dir, "survey_*"), data_dir)
     folders |= {name: tables.root for name in table_names(spark, tables.root) if tables.has(name)}
     views = {name: read_table(spark, folder, name) for name, folder in folders.items() if name != FACT_TABLE}
-    views[FACT_TABLE] = current_facts(data_dir, tables)
+    views[FACT_TABLE] = current_facts(spark, data_dir, warehouse)
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return sorted(views)

@@ -1,6 +1,7 @@
 """The six standing analyses: who works in analytics, and how they differ from other developers.
 
-Each is written over fact rows, so it runs on the stored fact table as well as on the raw waves.
+Each is written over fact rows, so it runs on the stored fact table as well as on the raw waves. A job that is
+given a warehouse reads the fact table stored there, and so shows added waves and repairs.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.shares import rounded_percent, share
 from wavetally.operators.quantiles import LOWER_MEDIAN, order_statistics
-from wavetally.sources.tables import read_facts
-from wavetally.waves import ADVANCED_DEGREES, HOME_COUNTRY, WAVES
+from wavetally.plans.facts import current_facts
+from wavetally.waves import ADVANCED_DEGREES, HOME_COUNTRY
 
 # Up to this year the form didn't ask students for their titles.
 LAST_YEAR_WITHOUT_STUDENT_TITLES = 2017
@@ -91,35 +92,39 @@ def count_experience(facts: DataFrame) -> DataFrame:
     )
 
 
-def analytics_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def analytics_titles_per_year(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """How many respondents hold an analytics title each year, alone or with other titles."""
-    return count_titles(read_facts(spark, data_dir, "year", "has_analytics_title", "has_analytics_title_only"))
+    columns = "year", "has_analytics_title", "has_analytics_title_only"
+    return count_titles(current_facts(spark, data_dir, warehouse, *columns))
 
 
-def analytics_salary_per_year(spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY) -> DataFrame:
+def analytics_salary_per_year(
+    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, warehouse: str | None = None
+) -> DataFrame:
     """Median salary in one country each year, with and without an analytics title."""
-    facts = read_facts(spark, data_dir, "year", "country", "has_analytics_title", "annual_salary_usd")
-    return median_salaries(facts, country)
+    columns = "year", "country", "has_analytics_title", "annual_salary_usd"
+    return median_salaries(current_facts(spark, data_dir, warehouse, *columns), country)
 
 
-def analytics_titles_by_education_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def analytics_titles_by_education_level(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Share of respondents with an advanced degree each year, with and without an analytics title."""
-    return advanced_degree_shares(read_facts(spark, data_dir, "year", "has_analytics_title", "education_level"))
+    columns = "year", "has_analytics_title", "education_level"
+    return advanced_degree_shares(current_facts(spark, data_dir, warehouse, *columns))
 
 
-def employment_status_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def employment_status_per_year(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Respondents in each employment status per year."""
-    return count_employment(read_facts(spark, data_dir, "year", "employment_status"))
+    return count_employment(current_facts(spark, data_dir, warehouse, "year", "employment_status"))
 
 
-def students_with_analytics_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def students_with_analytics_titles_per_year(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Share of students with and without an analytics title, in the years that asked them."""
-    waves = [wave for wave in WAVES if wave.year > LAST_YEAR_WITHOUT_STUDENT_TITLES]
-    return student_title_shares(read_facts(spark, data_dir, "year", "student", "has_analytics_title", waves=waves))
+    return student_title_shares(current_facts(spark, data_dir, warehouse, "year", "student", "has_analytics_title"))
 
 
-def years_experience_per_type_of_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def years_experience_per_type_of_role(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Respondents per year and experience bucket, with and without an analytics title."""
-    return count_experience(
-        read_facts(spark, data_dir, "year", "years_professional_experience", "has_analytics_title")
-    )
+    columns = "year", "years_professional_experience", "has_analytics_title"
+    return count_experience(current_facts(spark, data_dir, warehouse, *columns))

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavetally import filesystem
 from wavetally.functions.formats import usd_label
 from wavetally.functions.lists import UNSET
 from wavetally.functions.names import quoted, schema_of
 from wavetally.operators.choices import selections
 from wavetally.operators.combine import stack_years, union_all
-from wavetally.operators.harmonise import harmonise, source_columns, split_lists
+from wavetally.operators.harmonise import harmonise, harmonise_answers, source_columns, split_lists, with_null_columns
 from wavetally.operators.ordering import first_rows
 from wavetally.session import checkpoint
 from wavetally.sinks.commits import KeyedTable
 from wavetally.sinks.delimited import write_delimited
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.archives import aligned_records, read_blocks
+from wavetally.sources.downloads import read_downloads
 from wavetally.sources.formats import DEFAULT_FORMAT, RESPONSES, FileFormat
-from wavetally.sources.tables import read_answers, read_facts, read_responses
+from wavetally.sources.tables import (
+    TRACE_COLUMNS,
+    read_answers,
+    read_facts,
+    read_responses,
+    read_traced_responses,
+    stored_years,
+)
 from wavetally.waves import (
+    EARLY_WAVE,
     FACT_COLUMNS,
     FACT_TABLE,
     FACT_TYPES,
+    FIRST_YEAR,
     FORM_KEY,
     LIST_COLUMNS,
     RESPONDENT_KEY,
@@ -47,20 +58,63 @@ LATEST_COLUMNS = (
 # The month and day on which the survey tool makes its interim delivery.
 INTERIM_DELIVERY = (3, 15)
 
+PREVIEW_ROWS = 100
+PREVIEW_COLUMNS = (
+    "year",
+    "respondent",
+    "country",
+    "titles",
+    "years_professional_experience",
+    "education_level",
+    "annual_salary_usd",
+)
+
 
 def stored_facts(tables: Warehouse) -> DataFrame:
     """The rows of the stored fact table; none if it was never written."""
     return tables.read(FACT_TABLE, schema_of(FACT_TYPES))
 
 
-def current_facts(data_dir: str, tables: Warehouse) -> DataFrame:
-    """The stored fact table, with any corrected and added waves; without one, the facts computed on the fly."""
-    return stored_facts(tables) if tables.has(FACT_TABLE) else read_facts(tables.spark, data_dir)
+def store_facts(tables: Warehouse, facts: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+    """Replace the fact table, or only some years of it, and return the whole table."""
+    return tables.replace_years(FACT_TABLE, facts, years)
+
+
+def store_waves(data_dir: str, tables: Warehouse, waves: Sequence[Wave]) -> DataFrame:
+    """Replace only the years of ``waves`` from their raw tables, and return the whole fact table."""
+    return store_facts(tables, read_facts(tables.spark, data_dir, waves=waves), [wave.year for wave in waves])
+
 
+def _absent_waves(data_dir: str, tables: Warehouse) -> list[Wave]:
+    """The standing waves that ``data_dir`` can add to a fact table that was only ever written year by year."""
+    if tables.has(FACT_TABLE):
+        return []
+    absent = [wave for wave in WAVES if not tables.has_partition(FACT_TABLE, "year", wave.year)]
+    if not filesystem.exists(tables.spark, tables.path(FACT_TABLE)):
+        return absent
+    available = stored_years(tables.spark, data_dir)
+    return [wave for wave in absent if wave.year in available]
 
-def store_facts(tables: Warehouse, facts: DataFrame, only_year: int | None = None) -> DataFrame:
-    """Replace the fact table, or one year of it, and return the whole table."""
-    return tables.replace_years(FACT_TABLE, facts, only_year)
+
+def completed_facts(data_dir: str, tables: Warehouse) -> DataFrame:
+    """The stored fact table, after adding the waves that it lacks. No stored year is touched."""
+    absent = _absent_waves(data_dir, tables)
+    return store_waves(data_dir, tables, absent) if absent else stored_facts(tables)
+
+
+def current_facts(spark: SparkSession, data_dir: str, warehouse: str | None, *columns: str) -> DataFrame:
+    """The named fact columns, or all, without writing anything.
+
+    The rows are those stored in ``warehouse``, corrected and added waves included. Waves that it lacks, and
+    without a warehouse all, are computed on the fly.
+    """
+    if warehouse is None:
+        return read_facts(spark, data_dir, *columns)
+    tables = Warehouse(spark, warehouse)
+    absent = _absent_waves(data_dir, tables)
+    stored = stored_facts(tables).where(~F.col("year").isin([wave.year for wave in absent]))
+    stored = stored.select(*(columns or FACT_COLUMNS))
+    return stored.unionByName(read_facts(spark, data_dir, *columns, waves=absent)) if absent else stored
 
 
 def fct_all_responses(
@@ -84,7 +138,7 @@ def harmonise_new_wave(
     in_wave = F.col("year") == wave.year
     blocks = read_blocks(spark, data_dir, file_format, records_of=[RESPONSES], where=in_wave)
     facts = harmonise(aligned_records(blocks, source_columns(wave)), wave)
-    return store_facts(Warehouse(spark, warehouse), facts, wave.year).where(in_wave)
+    return store_facts(Warehouse(spark, warehouse), facts, [wave.year]).where(in_wave)
 
 
 def rebuild_one_wave(
@@ -93,14 +147,12 @@ def rebuild_one_wave(
     """Rebuild one year of the stored fact table from a corrected declaration, and show what moved.
 
     By default this repairs the 2019 answer '8', which the published mapping puts into '10+ years'.
-    The fact table is built first if the warehouse has none.
+    Waves that the table lacks are added first.
     """
     tables = Warehouse(spark, warehouse)
-    if not tables.has(FACT_TABLE):
-        store_facts(tables, read_facts(spark, data_dir))
     bucket = ("year", "years_professional_experience")
-    before = checkpoint(stored_facts(tables).groupBy(*bucket).agg(F.count("*").alias("rows_before")))
-    rebuilt = store_facts(tables, read_facts(spark, data_dir, waves=[wave]), wave.year)
+    before = checkpoint(completed_facts(data_dir, tables).groupBy(*bucket).agg(F.count("*").alias("rows_before")))
+    rebuilt = store_waves(data_dir, tables, [wave])
     after = rebuilt.groupBy(*bucket).agg(F.count("*").alias("rows_after"))
     return (
         union_all([before, after], allow_missing=True)
@@ -189,17 +241,67 @@ def answers_long(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     return Warehouse(spark, warehouse).replace("answers_long", answers)
 
 
-def preview_responses(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
+def _answers_with_order(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], waves: Sequence[Wave]
+) -> tuple[DataFrame, list[str]]:
+    """Harmonised answers, and the columns that give each year's rows a stable order.
+
+    Those are the stamps. If a wave has no times, none are made up: the rows' places in their archives decide where
+    they are known, and then the answers.
+    """
+    tables = read_traced_responses(spark, data_dir, [wave.year for wave in waves])
+
+    def answers_of(wave: Wave) -> DataFrame:
+        traced = with_null_columns(tables[wave.year], TRACE_COLUMNS, "bigint")
+        timed = with_null_columns(traced, source_columns(wave, ["submitted_at"]))
+        return harmonise_answers(timed, wave, [*columns, "submitted_at"], keep=TRACE_COLUMNS)
+
+    has_times = all(wave.sources.get("submitted_at") in tables[wave.year].columns for wave in waves)
+    is_loaded = any(TRACE_COLUMNS[0] in table.columns for table in tables.values())
+    order = [*STAMP_COLUMNS, *(TRACE_COLUMNS if is_loaded else ()), *(() if has_times else columns)]
+    return union_all(map(answers_of, waves)), order
+
+
+def _preview(answers: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
+    return split_lists(first_rows(answers, [F.desc("year"), *order], rows).select("row_index", *PREVIEW_COLUMNS))
+
+
+def _export(answers: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    # Exact copies tie in every column. Their place in the scan lets the sort spread them over tasks.
+    spread = answers.fillna(UNSET, list(LIST_COLUMNS)).withColumn("_copy", F.monotonically_increasing_id())
+    return write_delimited(spread, FACT_COLUMNS, ["year", *order, "_copy"], folder)
+
+
+def preview_responses(
+    spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS, waves: Sequence[Wave] = WAVES
+) -> DataFrame:
     """The first fact rows in a stable order, newest wave first."""
-    shown = ("country", "titles", "years_professional_experience", "education_level", "annual_salary_usd")
-    first = first_rows(read_answers(spark, data_dir, *FORM_KEY, *shown), [F.desc("year"), *STAMP_COLUMNS], rows)
-    return split_lists(first).select("row_index", "year", "respondent", *shown)
+    return _preview(*_answers_with_order(spark, data_dir, PREVIEW_COLUMNS, waves), rows)
 
 
-def export_fact_delimited(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def export_fact_delimited(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, waves: Sequence[Wave] = WAVES
+) -> DataFrame:
     """Export all fact rows as pipe-separated text with a header and a gapless index, to ``fact_export``."""
-    facts = read_answers(spark, data_dir, *FACT_COLUMNS, "submitted_at").fillna(UNSET, list(LIST_COLUMNS))
-    # Exact copies tie in every column. Their place in the scan lets the sort spread them over tasks.
-    spread = facts.withColumn("_copy", F.monotonically_increasing_id())
     folder = f"{Warehouse(spark, warehouse).root}/fact_export"
-    return write_delimited(spread, FACT_COLUMNS, [*FORM_KEY, "_copy"], folder)
+    return _export(*_answers_with_order(spark, data_dir, FACT_COLUMNS, waves), folder)
+
+
+def backfill_early_waves(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, file_format: FileFormat = DEFAULT_FORMAT
+) -> DataFrame:
+    """Add the waves before 2017 from their archives to the fact table, replacing only their years.
+
+    Their forms carry neither numbers nor times, so rows go by download and place in the file. The first ones are
+    stored as ``early_preview``. All are exported to ``early_export``, and those lines are returned.
+    """
+    tables, is_early = Warehouse(spark, warehouse), F.col("year") < FIRST_YEAR
+    blocks = read_blocks(spark, data_dir, file_format, records_of=[RESPONSES], where=is_early)
+    records = aligned_records(blocks, source_columns(EARLY_WAVE), by="header", keep=["year"])
+    asked = [name for name in FACT_COLUMNS if name != "year"]
+    answers = checkpoint(harmonise_answers(records, EARLY_WAVE, asked, keep=["year", *TRACE_COLUMNS]))
+    years = [row.year for row in read_downloads(spark, data_dir).where(is_early).select("year").distinct().collect()]
+    if years:
+        store_facts(tables, split_lists(answers).select(*FACT_COLUMNS), years)
+    tables.replace("early_preview", _preview(answers, TRACE_COLUMNS, PREVIEW_ROWS))
+    return _export(answers, TRACE_COLUMNS, f"{tables.root}/early_export")

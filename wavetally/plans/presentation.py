@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavetally import filesystem
 from wavetally.functions.formats import all_decimals, usd_label
+from wavetally.functions.names import quoted
 from wavetally.operators.charts import Chart, chart_points
 from wavetally.operators.combine import union_all
 from wavetally.plans import analyses
-from wavetally.plans.facts import current_facts, fct_all_responses, stored_facts
+from wavetally.plans.facts import completed_facts, current_facts, harmonise_new_wave, store_waves, stored_facts
 from wavetally.plans.metadata import METADATA_TABLE, load_metadata
-from wavetally.session import run_concurrently
-from wavetally.sinks.delimited import header_line, indexed_lines
+from wavetally.plans.own_analyses import OwnAnalyses
+from wavetally.session import checkpoint, run_concurrently, small_table
+from wavetally.sinks.delimited import header_line, indexed_lines, write_delimited
 from wavetally.sinks.publish import publish
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_facts, table_path
-from wavetally.waves import EXPERIENCE_BUCKETS, FACT_TABLE
+from wavetally.waves import EXPERIENCE_BUCKETS, FACT_TABLE, WAVE_2019_CORRECTED, WAVES
 
 log = logging.getLogger(__name__)
 
+# What an analysis may read.
+INPUT_TABLES = (FACT_TABLE, METADATA_TABLE)
+
+POINT_SCHEMA = "chart string, x string, series string, position int, value double, base double, y_max double"
+
+EXAMPLES_DIR = str(Path(__file__).parents[1] / "examples")
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -33,8 +46,10 @@ class Analysis:
     order: Sequence[str] = ("year",)
     table: str = FACT_TABLE
 
-    def sort_keys(self) -> list[Column]:
-        return [F.desc(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in self.order]
+    def sort_keys(self, result: DataFrame) -> list[Column]:
+        """The row order, as far as ``result`` has its columns."""
+        names = (name for name in self.order if name.removeprefix("-") in result.columns)
+        return [F.desc(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]
 
 
 ANALYSES = {
@@ -46,7 +61,7 @@ ANALYSES = {
     "years_experience_per_type_of_role": Analysis(
         analyses.count_experience, ("-year", "years_professional_experience")
     ),
-    "metadata": Analysis(lambda metadata: metadata, ("year", "ordinal"), METADATA_TABLE),
+    "metadata": Analysis(lambda metadata: metadata, ("year", "ordinal", "column_name"), METADATA_TABLE),
 }
 
 # The published charts, by the analysis they show, with their captions.
@@ -84,6 +99,17 @@ EXPERIENCE_CHART = Chart(
 )
 
 
+def _store_chart(tables: Warehouse, name: str, result: DataFrame, chart: Chart, publish_dir: str | None) -> DataFrame:
+    """Store and publish the data set of one chart, x ascending and with its captions, and return its points."""
+    captions = {"title": chart.title, "x_title": chart.x_title, "y_title": chart.y_title}
+    points = chart_points(result.withColumn("chart", F.lit(name)), chart, ["chart"])
+    data_set = points.withColumns({column: F.lit(text) for column, text in captions.items()})
+    stored = tables.replace(f"charts/{name}", data_set.orderBy(chart.x, "position"))
+    if publish(stored, table_path(publish_dir or f"{tables.root}/published", name)):
+        log.info("Published %s.", name)
+    return stored.drop("previous_value", *captions)
+
+
 def render_charts(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, publish_dir: str | None = None
 ) -> DataFrame:
@@ -93,19 +119,10 @@ def render_charts(
     years ascending and carries the chart's captions. Without a ``publish_dir`` the copies go to
     ``published`` in the warehouse.
     """
-    tables = Warehouse(spark, warehouse)
-    target = publish_dir or f"{tables.root}/published"
-    facts = current_facts(data_dir, tables)
+    tables, facts = Warehouse(spark, warehouse), current_facts(spark, data_dir, warehouse)
 
     def render(name: str) -> DataFrame:
-        chart = CHARTS[name]
-        captions = {"title": chart.title, "x_title": chart.x_title, "y_title": chart.y_title}
-        points = chart_points(ANALYSES[name].query(facts).withColumn("chart", F.lit(name)), chart, ["chart"])
-        data_set = points.withColumns({column: F.lit(text) for column, text in captions.items()})
-        stored = tables.replace(f"charts/{name}", data_set.coalesce(1).sortWithinPartitions(chart.x, "position"))
-        if publish(stored, table_path(target, name)):
-            log.info("Published %s.", name)
-        return stored.drop("previous_value", *captions)
+        return _store_chart(tables, name, ANALYSES[name].query(facts), CHARTS[name], publish_dir)
 
     return union_all(run_concurrently(spark, render, CHARTS))
 
@@ -122,21 +139,134 @@ def chart_experience_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_points(mix, EXPERIENCE_CHART, ["country"]).drop("label")
 
 
-def _stored_input(spark: SparkSession, data_dir: str, tables: Warehouse, table: str) -> DataFrame:
-    """The stored fact or metadata table, built first if the warehouse doesn't have it yet."""
+def _stored_input(data_dir: str, tables: Warehouse, table: str) -> DataFrame:
+    """The stored fact or metadata table. What the warehouse lacks of it is built first; nothing is replaced."""
     if table == FACT_TABLE:
-        return stored_facts(tables) if tables.has(table) else fct_all_responses(spark, data_dir, tables.root)
-    return tables.read(table) if tables.has(table) else load_metadata(spark, data_dir, tables.root)
+        return completed_facts(data_dir, tables)
+    return tables.read(table) if tables.has(table) else load_metadata(tables.spark, data_dir, tables.root)
+
+
+def _run_analysis(data_dir: str, tables: Warehouse, name: str) -> DataFrame:
+    """The rows of a standing analysis or a user's own, in its order."""
+    read, own = partial(_stored_input, data_dir, tables), OwnAnalyses(tables)
+    if analysis := ANALYSES.get(name):
+        result = analysis.query(read(analysis.table))
+        return result.orderBy(*analysis.sort_keys(result))
+    if name not in own.names():
+        raise ValueError(f"There is no analysis called {name!r}. Choose from: {', '.join([*ANALYSES, *own.names()])}.")
+    return own.run(name, INPUT_TABLES, read)
 
 
 def view_analysis(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, name: str = "years_experience_per_type_of_role"
 ) -> DataFrame:
-    """Run a stored analysis by name and return it as pipe-separated lines: the header, then indexed rows."""
-    if name not in ANALYSES:
-        raise ValueError(f"There is no analysis called {name!r}. Choose from: {', '.join(ANALYSES)}.")
-    analysis = ANALYSES[name]
-    result = analysis.query(_stored_input(spark, data_dir, Warehouse(spark, warehouse), analysis.table))
-    lines = indexed_lines(result, result.columns, analysis.sort_keys(), all_decimals)
+    """Run a standing analysis or your own by name, and return it as pipe-separated lines with a header and an index."""
+    result = _run_analysis(data_dir, Warehouse(spark, warehouse), name)
+    lines = indexed_lines(result, result.columns, [], all_decimals)
     header = header_line(spark, result.columns).selectExpr("0L AS line_no", "line")
     return header.union(lines.selectExpr("row_index + 1 AS line_no", "line"))
+
+
+def _store_definitions(tables: Warehouse, folder: Path) -> list[str]:
+    """Store what ``folder`` defines, and name the analyses concerned."""
+    own = OwnAnalyses(tables)
+    statements = {path.stem: path.read_text(encoding="utf-8") for path in folder.glob("*.sql")}
+    declarations = [json.loads(path.read_text(encoding="utf-8")) for path in folder.glob("*.json")]
+    if not statements and not declarations:
+        raise ValueError(f"{folder} holds no .sql or .json file.")
+    if taken := statements.keys() & ANALYSES:
+        raise ValueError(f"These names belong to standing analyses: {', '.join(sorted(taken))}.")
+    for declaration in declarations:
+        if declaration.get("analysis") not in (*statements, *own.names(), *ANALYSES):
+            raise ValueError(f"There is no analysis called {declaration.get('analysis')!r} to chart.")
+        own.store_chart(declaration)
+    for name, statement in statements.items():
+        own.store(name, statement)
+    return sorted({*statements, *(declaration["analysis"] for declaration in declarations)})
+
+
+def store_analyses(spark: SparkSession, definitions_dir: str, warehouse: str) -> DataFrame:
+    """Keep your own analyses in the warehouse, for later runs to view and chart by name.
+
+    In the local folder ``definitions_dir``, each NAME.sql is a Spark SQL query over fct_all_responses and metadata.
+    Each .json file declares a chart: its analysis, style (lines or stacked), x column and series.
+    """
+    names = _store_definitions(Warehouse(spark, warehouse), Path(definitions_dir))
+    return small_table(spark, [(name,) for name in names], "analysis string")
+
+
+def _own_chart(tables: Warehouse, name: str, result: DataFrame, chart: Chart, publish_dir: str | None) -> DataFrame:
+    """Store a chart over any x column, and return its points in one layout: x as text and values as doubles."""
+    chart.check_columns(result)
+    series = {f"series_{position}": legend for position, legend in enumerate(chart.series.values())}
+    values = (F.col(quoted(column)).cast("double") for column in chart.series)
+    plain = result.select(quoted(chart.x), *values).toDF("x", *series)
+    points = _store_chart(tables, name, plain, replace(chart, x="x", series=series), publish_dir)
+    return points.withColumn("x", F.col("x").cast("string")).drop("label")
+
+
+def chart_analysis(
+    spark: SparkSession, data_dir: str, name: str, warehouse: str | None = None, publish_dir: str | None = None
+) -> DataFrame:
+    """Turn an analysis into chart data by its name, stored under ``charts/<name>`` and published if it changed."""
+    tables = Warehouse(spark, warehouse)
+    result = _run_analysis(data_dir, tables, name)
+    chart = OwnAnalyses(tables).chart(name) or CHARTS.get(name)
+    if chart is None:
+        raise ValueError(f"No chart is declared for {name!r}; store_analyses takes one.")
+    return _own_chart(tables, name, result, chart, publish_dir)
+
+
+def publish_own_analyses(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    definitions_dir: str = EXAMPLES_DIR,
+    publish_dir: str | None = None,
+) -> DataFrame:
+    """Store a folder of your own analyses, run them on the stored tables and return the data of their charts.
+
+    The folder is laid out as ``store_analyses`` describes; the default one holds two examples. Each result is
+    also written as pipe-separated text to ``views/<name>``.
+    """
+    tables = Warehouse(spark, warehouse)
+    names = _store_definitions(tables, Path(definitions_dir))
+    run_concurrently(spark, partial(_stored_input, data_dir, tables), INPUT_TABLES)
+
+    def hand_out(name: str) -> DataFrame:
+        result, chart = checkpoint(_run_analysis(data_dir, tables, name)), OwnAnalyses(tables).chart(name)
+        write_delimited(result, result.columns, [], f"{tables.root}/views/{name}", all_decimals)
+        return _own_chart(tables, name, result, chart, publish_dir) if chart else small_table(spark, [], POINT_SCHEMA)
+
+    return union_all(run_concurrently(spark, hand_out, names))
+
+
+def publish_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run the six standing analyses on the stored fact table alone, and store each result as ``report/<analysis>``.
+
+    Returns all figures in one long table, with a row per analysis, year, category and measure.
+    """
+    tables = Warehouse(spark, warehouse)
+    if not filesystem.exists(spark, tables.path(FACT_TABLE)):
+        raise ValueError(f"{warehouse} has no fact table; run fct_all_responses or refresh_from_archives first.")
+    facts = stored_facts(tables)
+
+    def figures(name: str) -> DataFrame:
+        result = tables.replace(f"report/{name}", ANALYSES[name].query(facts))
+        _, *category = ANALYSES[name].order
+        measures = [F.col(column).cast("double") for column in result.columns if column not in ("year", *category)]
+        label = F.coalesce(*category, F.lit(None).cast("string"))
+        wide = result.select(F.lit(name).alias("analysis"), "year", label.alias("category"), *measures)
+        return wide.unpivot(["analysis", "year", "category"], None, "measure", "value")
+
+    names = [name for name, analysis in ANALYSES.items() if analysis.table == FACT_TABLE]
+    return union_all(run_concurrently(spark, figures, names))
+
+
+def report_from_stored_facts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the standing waves, add 2020, repair 2019, and publish the report on all years that are then stored."""
+    tables = Warehouse(spark, warehouse)
+    store_waves(data_dir, tables, WAVES)
+    harmonise_new_wave(spark, data_dir, tables.root)
+    store_waves(data_dir, tables, [WAVE_2019_CORRECTED])
+    return publish_report(spark, tables.root)

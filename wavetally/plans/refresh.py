@@ -1,10 +1,11 @@
-"""The whole chain from landed archives to headline figures, resumable after a stop."""
+"""The whole chain from landed archives to headline figures, redoing only what is out of date."""
 
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,77 +13,110 @@ from pyspark.sql import functions as F
 from wavetally import filesystem
 from wavetally.functions.names import schema_of
 from wavetally.operators.combine import union_all
-from wavetally.operators.harmonise import harmonise, source_columns
+from wavetally.operators.harmonise import harmonise, source_columns, with_null_columns
 from wavetally.plans.analyses import count_titles, median_salaries
 from wavetally.plans.facts import store_facts, stored_facts
-from wavetally.plans.loading import SUMMARY_TABLE, load_surveys
+from wavetally.plans.loading import QUARANTINE_TABLE, SUMMARY_TABLE, load_tables
 from wavetally.session import run_concurrently, small_table
-from wavetally.sinks.publish import fingerprint
+from wavetally.sinks.publish import checksum
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.sources.downloads import DOWNLOADS_TABLE, LANDING_ORDER
+from wavetally.sources.archives import unpack
+from wavetally.sources.downloads import LANDING_ORDER, current_archives, read_downloads
 from wavetally.sources.formats import DEFAULT_FORMAT, FileFormat
-from wavetally.sources.tables import read_table
-from wavetally.waves import FACT_TYPES, WAVES, Wave, responses_table
+from wavetally.waves import FACT_TABLE, FACT_TYPES, WAVES, Wave, questions_table, responses_table
 
 log = logging.getLogger(__name__)
 
 FIGURES_TABLE = "headline_figures"
-PROGRESS_MARKER = "_refresh_progress"
 
 
-def build_facts(tables: Warehouse) -> None:
-    """Harmonise the waves of the last load; a table left over from an earlier load is not one of them."""
-    loaded = {row.table_name for row in tables.read(SUMMARY_TABLE).select("table_name").collect()}
+def build_facts(tables: Warehouse, waves: Sequence[Wave], loaded: Collection[str]) -> None:
+    """Replace the years of ``waves``. A wave whose table is not among the ``loaded`` ones has no rows."""
 
     def facts_of(wave: Wave) -> DataFrame:
-        responses = tables.read(responses_table(wave.year))
-        absent = [name for name in source_columns(wave) if name not in responses.columns]
-        return harmonise(responses.withColumns({name: F.lit(None).cast("string") for name in absent}), wave)
+        return harmonise(with_null_columns(tables.read(responses_table(wave.year)), source_columns(wave)), wave)
 
-    waves = [wave for wave in WAVES if responses_table(wave.year) in loaded]
-    facts = run_concurrently(tables.spark, facts_of, waves) or [small_table(tables.spark, [], schema_of(FACT_TYPES))]
-    store_facts(tables, union_all(facts))
+    present = [wave for wave in waves if responses_table(wave.year) in loaded]
+    facts = run_concurrently(tables.spark, facts_of, present) or [small_table(tables.spark, [], schema_of(FACT_TYPES))]
+    store_facts(tables, union_all(facts), [wave.year for wave in waves])
 
 
-def compute_figures(tables: Warehouse) -> None:
+def compute_figures(tables: Warehouse, years: Sequence[int]) -> None:
     """Store each year's share of analytics titles and its median salaries, from the stored fact table."""
-    facts = stored_facts(tables)
+    facts = stored_facts(tables).where(F.col("year").isin(*years))
     titles = count_titles(facts).select("year", "total_respondents", "analytics_titles", "percent_analytics_titles")
     tables.replace(FIGURES_TABLE, titles.join(median_salaries(facts), "year", "left"))
 
 
-def run_stages(tables: Warehouse, inputs: str, stages: Mapping[str, Callable[[], object]]) -> None:
-    """Run the stages in order, skipping those that an earlier run finished on the same ``inputs``."""
-    marker = f"{tables.root}/{PROGRESS_MARKER}"
-    earlier_inputs, *finished = (filesystem.read_marker(tables.spark, marker) or "").split("\n")
-    if earlier_inputs != inputs:
-        finished = []
-        filesystem.write_marker(tables.spark, marker, inputs)
-    for name, stage in stages.items():
-        if name in finished:
-            log.info("Skipping %s, which is up to date.", name)
-            continue
-        stage()
-        finished.append(name)
-        filesystem.write_marker(tables.spark, marker, "\n".join([inputs, *finished]))
+def run_stage(
+    tables: Warehouse, name: str, state: Callable[[], Mapping[object, object]], redo: Callable[[list], object]
+) -> None:
+    """Call ``redo`` with the parts of a stage that are out of date, unless nothing has changed since it last finished.
+
+    ``state`` describes each part by its inputs and by the versions of its outputs. So a part is redone as well when
+    another job, or a stopped run, has written over it.
+    """
+
+    def digests() -> dict[object, str]:
+        return {part: hashlib.sha256(repr((part, facts)).encode()).hexdigest() for part, facts in state().items()}
+
+    marker = f"{tables.root}/_refresh/{name}"
+    finished, current = json.loads(filesystem.read_marker(tables.spark, marker) or "null"), digests()
+    if finished == sorted(current.values()):
+        log.info("Skipping %s, which is up to date.", name)
+        return
+    redo([part for part, digest in current.items() if digest not in (finished or ())])
+    filesystem.write_marker(tables.spark, marker, json.dumps(sorted(digests().values())))
+
+
+def _refresh_raw_tables(tables: Warehouse, downloads: DataFrame, file_format: FileFormat) -> None:
+    # A row for each four-digit year at most.
+    landed = dict(downloads.dropna(subset="year").groupBy("year").agg(checksum("file_name", *LANDING_ORDER)).collect())
+
+    def state() -> dict[int, tuple]:
+        shared = file_format, tables.version(SUMMARY_TABLE), tables.version(QUARANTINE_TABLE)
+        return {
+            year: (shared, files, tables.version(responses_table(year)), tables.version(questions_table(year)))
+            for year, files in landed.items()
+        }
+
+    def load(years: list[int]) -> None:
+        blocks = unpack(current_archives(downloads.where(F.col("year").isin(years))), file_format)
+        load_tables(blocks, downloads, tables, kept_years=landed.keys() - years)
+
+    run_stage(tables, "raw_tables", state, load)
+
+
+def _refresh_facts(tables: Warehouse, waves: Sequence[Wave]) -> None:
+    loaded = {row.table_name: tables.version(row.table_name) for row in tables.read(SUMMARY_TABLE).collect()}
+
+    def state() -> dict[Wave, tuple]:
+        return {wave: (loaded.get(responses_table(wave.year)), tables.version(FACT_TABLE, wave.year)) for wave in waves}
+
+    run_stage(tables, "fact_table", state, lambda stale: build_facts(tables, stale, loaded))
+
+
+def _refresh_figures(tables: Warehouse, years: Sequence[int]) -> None:
+    def state() -> dict[int, tuple]:
+        return {year: (tables.version(FACT_TABLE, year), tables.version(FIGURES_TABLE)) for year in years}
+
+    run_stage(tables, "figures", state, lambda stale: compute_figures(tables, years))
 
 
 def refresh_from_archives(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, file_format: FileFormat = DEFAULT_FORMAT
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    file_format: FileFormat = DEFAULT_FORMAT,
+    waves: Sequence[Wave] = WAVES,
 ) -> DataFrame:
     """Load the archives, build the fact table from them and store ``headline_figures``, one row per year.
 
-    A finished stage records which downloads and declarations it saw. Running again skips the stages that
-    are up to date, so a restart resumes where the last run stopped, while a new download or a changed
-    wave makes all of them run.
+    Only the years whose downloads, declaration or stored tables have changed are done again, so a restart
+    resumes where the last run stopped. Years of the fact table other than those of ``waves`` stay as they are.
     """
     tables = Warehouse(spark, warehouse)
-    downloads = fingerprint(read_table(spark, data_dir, DOWNLOADS_TABLE).select("file_name", *LANDING_ORDER))
-    declarations = hashlib.sha256(repr((file_format, WAVES)).encode()).hexdigest()
-    stages = {
-        "raw_tables": lambda: load_surveys(spark, data_dir, tables.root, file_format),
-        "fact_table": lambda: build_facts(tables),
-        "figures": lambda: compute_figures(tables),
-    }
-    run_stages(tables, f"downloads: {downloads}; declarations: {declarations}", stages)
+    _refresh_raw_tables(tables, read_downloads(spark, data_dir), file_format)
+    _refresh_facts(tables, waves)
+    _refresh_figures(tables, [wave.year for wave in waves])
     return tables.read(FIGURES_TABLE)

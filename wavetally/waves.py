@@ -53,7 +53,7 @@ class Wave:
 
     Attributes:
         layout: The raw columns in the order of the form, with their types.
-        sources: The raw column that holds each question common to the waves.
+        sources: The raw column that holds each question common to the waves. One that was not asked is left out.
         experience_buckets: The exact answers of each bucket. Any other answer is ``OTHER_EXPERIENCE``.
         education_levels: The text fragments that mark each level. The first level that matches wins.
         refusal: The education answer that counts as no answer.
@@ -212,7 +212,26 @@ WAVE_2019_CORRECTED = replace(
 # 2020 reuses the 2019 form. Nobody has yet decided which of its titles count as analytics.
 WAVE_2020 = replace(WAVE_2019, year=2020, analytics_titles=())
 
+# The years before FIRST_YEAR share a short form without stamps. Its sources are the headers as they are printed.
+_EARLY_SOURCES = {
+    "country": "Where do you live?",
+    "company_size": "Size of Employer",
+    "titles": "Your role, roughly",
+    "experience": "Years in the trade",
+    "development_languages_used": "Tools you know",
+    "annual_salary_usd": "Pay_USD",
+}
+EARLY_WAVE = replace(
+    WAVE_2017,
+    year=FIRST_YEAR - 1,
+    layout={header: "double" if question == SALARY else "string" for question, header in _EARLY_SOURCES.items()},
+    sources=_EARLY_SOURCES,
+    analytics_titles=(),
+)
+
 WAVES = (WAVE_2017, WAVE_2018, WAVE_2019)
-COMMON_QUESTIONS = tuple(WAVE_2017.sources)
+CORRECTED_WAVES = (WAVE_2017, WAVE_2018, WAVE_2019_CORRECTED)
+QUESTION_TYPES = {question: WAVE_2017.layout[source] for question, source in WAVE_2017.sources.items()}
+COMMON_QUESTIONS = tuple(QUESTION_TYPES)
 
 NAMED_WAVES = {**{str(wave.year): wave for wave in (*WAVES, WAVE_2020)}, "2019-corrected": WAVE_2019_CORRECTED}
