@@ -73,20 +73,10 @@ def _count_extensions(batches: Iterable[pa.RecordBatch], items: Items) -> Iterat
             yield pa.record_batch({"year": pa.repeat(year, len(counts)), "ids": sets.values, "counts": counts})
 
 
-def _next_level(blocks: DataFrame, level: DataFrame, set_count: int, items: Items) -> DataFrame:
-    """The ``responses`` that hold each extension by one item of the sets in ``level``.
-
-    The sets are broadcast in portions of bounded size; a level that needs several reads the blocks once for each.
-    """
-    request_count = math.ceil(set_count / SETS_PER_REQUEST)
-    request = F.pmod(F.xxhash64("ids"), F.lit(request_count)).alias("request")
-    requests = level.groupBy("year", request).agg(F.collect_list("ids").alias("sets"))
-    portions = (
-        requests.where(F.col("request").between(first, first + REQUESTS_PER_BROADCAST - 1))
-        for first in range(0, request_count, REQUESTS_PER_BROADCAST)
-    )
+def _extensions(blocks: DataFrame, requests: DataFrame, items: Items) -> DataFrame:
+    """The ``responses`` that hold each extension by one item of the sets in a portion of ``requests``."""
     return (
-        union_all(blocks.join(F.broadcast(portion), "year") for portion in portions)
+        blocks.join(F.broadcast(requests), "year")
         .mapInArrow(partial(_count_extensions, items=items), "year int, ids array<int>, counts array<bigint>")
         .select("year", "ids", F.posexplode("counts").alias("step", "responses"))
         .groupBy("year", "ids", "step")
@@ -95,6 +85,22 @@ def _next_level(blocks: DataFrame, level: DataFrame, set_count: int, items: Item
     )
 
 
+def _next_level(blocks: DataFrame, level: DataFrame, set_count: int, items: Items, is_frequent: Column) -> DataFrame:
+    """The frequent sets with one item more than those of ``level``.
+
+    The level is broadcast in portions of bounded size. Each is counted and checkpointed before the next is
+    planned, so only one is ever alive, and each reads the blocks once.
+    """
+    request_count = math.ceil(set_count / SETS_PER_REQUEST)
+    numbered = level.withColumn("request", F.pmod(F.xxhash64("ids"), F.lit(request_count)))
+    found = []
+    for first in range(0, request_count, REQUESTS_PER_BROADCAST):
+        portion = numbered.where(F.col("request").between(first, first + REQUESTS_PER_BROADCAST - 1))
+        requests = portion.groupBy("year", "request").agg(F.collect_list("ids").alias("sets"))
+        found.append(checkpoint(_extensions(blocks, requests, items).where(is_frequent)))
+    return union_all(found)
+
+
 def _of_year(values: Mapping[int, object], kind: str) -> Column:
     cases = (F.when(F.col("year") == year, F.lit(value)) for year, value in values.items())
     return F.coalesce(*cases, F.lit(None).cast(kind))
@@ -124,7 +130,7 @@ def frequent_sets(answers: DataFrame, lists: Mapping[str, str], min_percent: int
     blocks = checkpoint(forms.mapInArrow(partial(_pack, tags=tags, items=items), "year int, bitmaps binary"))
     levels, set_count = [small_table(spark, singles, "year int, ids array<int>, responses bigint")], len(singles)
     while set_count:
-        levels.append(checkpoint(_next_level(blocks, levels[-1], set_count, items).where(is_frequent)))
+        levels.append(_next_level(blocks, levels[-1], set_count, items, is_frequent))
         set_count = levels[-1].count()
     names = _of_year(items, "array<string>")
     return union_all(levels).select("year", F.transform("ids", lambda at: F.get(names, at)).alias("items"), "responses")

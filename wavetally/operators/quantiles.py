@@ -6,20 +6,19 @@ ranking window sorts each group in one task. Here a group is never gathered:
 1. Values are counted map-side in narrow logarithmic bands. Only a group's band totals meet in one
    task, and doubles have a fixed number of bands.
 2. The totals tell which bands hold the wanted positions. A second scan keeps only those bands.
-3. Their rows collapse map-side to counts per distinct value, so a much-repeated value costs one row,
-   and only those counts are sorted.
+3. Their rows collapse map-side to counts per distinct value, so a much-repeated value costs one row.
+4. A band with too many distinct values is split into finer ones, again and again if need be. Only the
+   counts of small bands are ever sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.operators.combine import fits_broadcast, join_groups
+from wavetally.operators.combine import broadcast_if_small, fits_broadcast, join_groups, union_all
 from wavetally.session import checkpoint
 
 # A group's size -> the wanted position in ascending order, counted from 1.
@@ -28,6 +27,10 @@ Position = Callable[[Column], Column]
 # A band spans 1% of its values: around $100,000 that is 100,000 distinct amounts in cents.
 _BANDS_PER_LOG_UNIT = 100
 
+# The most distinct values of one band that a task sorts. A band with more is split into so many parts of equal width.
+MAX_BAND_VALUES = 100_000
+_PARTS_PER_SPLIT = 1024
+
 
 def _with_band(rows: DataFrame, value: str) -> DataFrame:
     return rows.withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
@@ -52,6 +55,32 @@ def _bands(rows: DataFrame, group: Sequence[str], count: Column, sums: Sequence[
     )
 
 
+def _in_small_bands(counts: DataFrame, group: Sequence[str], value: str, is_wanted: Column) -> DataFrame:
+    """The ``counts`` of distinct values, with crowded bands replaced by those of their parts that are wanted."""
+    band, finished = [*group, "_band"], []
+    counts = counts.withColumn("_band", F.col("_band").cast("string"))
+    while True:
+        counts = checkpoint(counts)
+        extents = counts.groupBy(*band).agg(F.count("*"), F.min(value), F.max(value))
+        crowded = checkpoint(extents.toDF(*band, "_values", "_low", "_high").where(F.col("_values") > MAX_BAND_VALUES))
+        if crowded.isEmpty():
+            return union_all([*finished, counts])
+        crowded = broadcast_if_small(crowded)
+        finished.append(join_groups(counts, crowded, band, "left_anti"))
+
+        part = F.floor((F.col(value) - F.col("_low")) / (F.col("_high") - F.col("_low")) * _PARTS_PER_SPLIT)
+        parted = join_groups(counts, crowded, band).withColumn("_part", part)
+        parts = parted.groupBy(*band, "_part").agg(F.sum("count").alias("_rows"))
+        parts = parts.withColumn("_so_far", F.sum("_rows").over(Window.partitionBy(*band).orderBy("_part")))
+        finer = {
+            "_band": F.concat_ws("/", "_band", "_part"),
+            "_before": F.expr("_before + _so_far - _rows"),
+            "_through": F.expr("_before + _so_far"),
+        }
+        placed = join_groups(parted, broadcast_if_small(checkpoint(parts)), [*band, "_part"])
+        counts = placed.withColumns(finer).where(is_wanted).select(*counts.columns)
+
+
 def _accumulate(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     within_band = F.sum("count").over(Window.partitionBy(*group, "_band").orderBy(value))
     return counts.withColumn("at_or_below", F.col("_before") + within_band)
@@ -69,7 +98,8 @@ def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> Data
     """Per group and distinct non-null value: its ``count``, the rows ``at_or_below`` it and the group's ``size``."""
     counts = _with_band(rows.where(F.col(value).isNotNull()).groupBy(*group, value).count(), value)
     placed = join_groups(counts, _bands(counts, group, F.sum("count")), [*group, "_band"])
-    return _accumulate(placed, group, value).select(*group, value, "count", "at_or_below", "size")
+    small = _in_small_bands(placed, group, value, is_wanted=F.lit(True))
+    return _accumulate(small, group, value).select(*group, value, "count", "at_or_below", "size")
 
 
 def order_statistics(
@@ -88,13 +118,12 @@ def order_statistics(
     """
     banded = _with_band(rows, value)
     count = F.sum(F.nvl2(value, weight, F.lit(0))) if weight else F.count(value)
-    targets = {name: F.col(f"_at_{name}") for name in positions}
-    holds_a_target = reduce(or_, ((F.col("_before") < at) & (at <= F.col("_through")) for at in targets.values()))
+    targets = {name: F.col("_targets")[place] for place, name in enumerate(positions)}
+    holds_a_target = F.exists("_targets", lambda at: (F.col("_before") < at) & (at <= F.col("_through")))
     wanted = checkpoint(
         _bands(banded, group, count, sums)
-        .withColumns({f"_at_{name}": at(F.col("size")) for name, at in positions.items()})
+        .withColumn("_targets", F.array(*(at(F.col("size")) for at in positions.values())))
         .where(holds_a_target | (F.col("size") == 0))
-        .drop("_through")
     )
     band = [*group, "_band"]
     if fits_broadcast(wanted):
@@ -102,6 +131,8 @@ def order_statistics(
         counts = in_wanted_bands.groupBy(*wanted.columns, value).agg(count.alias("count"))
     else:
         counts = join_groups(banded.groupBy(*band, value).agg(count.alias("count")), wanted.hint("merge"), band)
+    if not wanted.where(F.col("_through") - F.col("_before") > MAX_BAND_VALUES).isEmpty():
+        counts = _in_small_bands(counts, group, value, holds_a_target)
     found = (F.min(F.when(F.col("at_or_below") >= at, F.col(value))).alias(name) for name, at in targets.items())
     totals = (F.max(f"_total_{name}").alias(name) for name in sums)
     accumulated = _accumulate(counts.repartition(*group), group, value)

@@ -1,48 +1,41 @@
-"""Raking (iterative proportional fitting): weights under which several attributes meet target totals."""
+"""Raking (iterative proportional fitting): weights under which several attributes meet target totals.
+
+A raked weight is a product of one factor per attribute. So the cells stay where they are, and a rescaling renews only
+the table of one attribute's factors, from a sum that is aggregated map-side.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.session import checkpoint
-
-# With at most this many cells in all, each group is fitted inside one task.
-IN_TASK_CELLS = 1_000_000
+from wavetally.operators.combine import fits_broadcast
+from wavetally.sinks.warehouse import stored
 
 
-def _fit_in_tasks(cells: DataFrame, group: str, attributes: Sequence[str], size: str, sweeps: int) -> DataFrame:
-    def fit(own: pd.DataFrame) -> pd.DataFrame:
-        margins = [(pd.factorize(own[name])[0], own[f"{name}_target"].to_numpy()) for name in attributes]
-        sizes, weights = own[size].to_numpy(), own["weight"].to_numpy()
-        for values, targets in margins * sweeps:
-            weights = weights * targets / np.bincount(values, weights * sizes)[values]
-        return own.assign(weight=weights)
+def _weighted(cells: DataFrame, group: str, factors: Mapping[str, DataFrame]) -> DataFrame:
+    """``cells`` with the product of these attributes' factors as ``weight``."""
+    for name, table in factors.items():
+        cells = cells.join(table, [group, name])
+    return cells.selectExpr("*", " * ".join(["1D", *(f"{name}_factor" for name in factors)]) + " AS weight")
 
-    return cells.groupBy(group).applyInPandas(fit, cells.schema)
 
-
-def _fit_with_joins(cells: DataFrame, group: str, attributes: Sequence[str], size: str, sweeps: int) -> DataFrame:
-    for name in list(attributes) * sweeps:
-        totals = cells.groupBy(group, name).agg(F.sum(F.col("weight") * F.col(size)).alias("_total"))
-        rescaled = F.col("weight") * F.col(f"{name}_target") / F.col("_total")
-        cells = checkpoint(cells.join(totals, [group, name]).withColumn("weight", rescaled).select(*cells.columns))
-    return cells
-
-
-def rake(
-    cells: DataFrame, group: str, attributes: Sequence[str], size: str, sweeps: int, in_task_cells: int = IN_TASK_CELLS
-) -> DataFrame:
+def rake(cells: DataFrame, group: str, attributes: Sequence[str], size: str, sweeps: int) -> DataFrame:
     """Add the ``weight`` of one row of each cell, fitted within each group.
 
     A cell is ``size`` rows that agree in all attributes, none of them null. It carries the wanted total
-    of each of its values in ``<attribute>_target``. A sweep rescales to each attribute in turn. Few
-    cells, as counted, skip the shuffle that each rescaling otherwise costs; the result is the same.
+    of each of its values in ``<attribute>_target``. A sweep rescales to each attribute in turn.
     """
-    cells = checkpoint(cells.withColumn("weight", F.lit(1.0)))
-    fit = _fit_in_tasks if cells.count() <= in_task_cells else _fit_with_joins
-    return fit(cells, group, attributes, size, sweeps).drop(*(f"{name}_target" for name in attributes))
+    cells, factors, join_hints = stored(cells), {}, {}
+    for name in list(attributes) * sweeps:
+        factors.pop(name, None)
+        needed = F.expr(f"max({name}_target) / sum(weight * {size}) AS {name}_factor")
+        renewed = stored(_weighted(cells, group, factors).groupBy(group, name).agg(needed))
+        # An attribute's table has the same size in every sweep, so it is measured once.
+        if name not in join_hints:
+            join_hints[name] = "broadcast" if fits_broadcast(renewed) else "merge"
+        factors[name] = renewed.hint(join_hints[name])
+    scaffolding = (f"{name}_{part}" for name in attributes for part in ("target", "factor"))
+    return _weighted(cells, group, factors).drop(*scaffolding)

@@ -1,68 +1,58 @@
-"""PageRank on weighted graphs, one graph per value of a column."""
+"""PageRank on weighted graphs, one graph per value of a column.
+
+Walkers who restart, or who stand at a dead end, are about to be spread evenly. Their mass is carried along as one more
+node per graph, the *pool*, whose name is null. That makes a step a single product with a sparse matrix: one join and
+one sum that is aggregated map-side, with no total over a graph in between.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavetally.operators.combine import broadcast_if_small, join_groups, with_group_totals
 from wavetally.session import checkpoint
+from wavetally.sinks.warehouse import stored
 
-# Graphs with at most this many edges in all are iterated inside one task each.
-IN_TASK_EDGES = 1_000_000
-
-
-def _iterate_in_tasks(edges: DataFrame, graph: str, damping: float, steps: int) -> DataFrame:
-    def iterate(own_edges: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(own_edges[["source", "target"]].to_numpy(), return_inverse=True)
-        source, target = ends.reshape(-1, 2).T
-        size, shares = len(nodes), own_edges["share"].to_numpy()
-        is_dead_end = np.bincount(source, minlength=size) == 0
-        scores = np.full(size, 1 / size)
-        for _ in range(steps):
-            received = np.bincount(target, scores[source] * shares, size) + scores[is_dead_end].sum() / size
-            scores = (1 - damping) / size + damping * received
-        return pd.DataFrame({graph: own_edges[graph].iloc[0], "node": nodes, "score": scores})
+STEPS_PER_CHECKPOINT = 5
 
-    schema = edges.selectExpr(graph, "source AS node", "share AS score").schema
-    return edges.groupBy(graph).applyInPandas(iterate, schema)
 
-
-def _iterate_with_joins(edges: DataFrame, graph: str, damping: float, steps: int) -> DataFrame:
+def _nodes(edges: DataFrame, graph: str, damping: float) -> DataFrame:
+    """Each node as ``target``, with its ``even`` share of its graph and the share of its walkers that is ``pooled``."""
     nodes = (
-        edges.selectExpr(graph, "stack(2, source, true, target, false) AS (node, leaves)")
-        .groupBy(graph, "node")
-        .agg((~F.bool_or("leaves")).alias("is_dead_end"))
+        edges.selectExpr(graph, "stack(2, source, true, target, false) AS (target, leaves)")
+        .groupBy(graph, "target")
+        .agg(F.when(F.bool_or("leaves"), 1 - damping).otherwise(1.0).alias("pooled"))
+    )
+    return with_group_totals(nodes, [graph], (1 / F.count("*")).alias("even"))
+
+
+def _transitions(edges: DataFrame, graph: str, damping: float) -> DataFrame:
+    """The ``weight`` with which a ``source``'s score counts towards a ``target``'s one step later."""
+    nodes = checkpoint(_nodes(edges, graph, damping))
+    along_edges = edges.select(graph, "source", "target", (damping * F.col("share")).alias("weight"))
+    from_pool = nodes.selectExpr(graph, "NULL AS source", "target", "even AS weight")
+    return (
+        join_groups(along_edges.union(from_pool), nodes, [graph, "target"])
+        .selectExpr(graph, "source", "stack(2, target, weight, NULL, weight * pooled) AS (target, weight)")
+        .groupBy(graph, "source", "target")
+        .agg(F.sum("weight").alias("weight"))
     )
-    sizes = nodes.groupBy(graph).agg(F.count("*").alias("size"))
-    scores = checkpoint(nodes.join(sizes, graph).withColumn("score", 1 / F.col("size")))
-    for _ in range(steps):
-        received = (
-            edges.join(scores.withColumnRenamed("node", "source"), [graph, "source"])
-            .groupBy(graph, F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-        )
-        stranded = scores.groupBy(graph).agg(F.sum(F.expr("if(is_dead_end, score, 0)")).alias("stranded"))
-        inflow = F.zeroifnull("received") + F.col("stranded") / F.col("size")
-        scores = checkpoint(
-            scores.join(received, [graph, "node"], "left")
-            .join(stranded, graph)
-            .withColumn("score", (1 - damping) / F.col("size") + damping * inflow)
-            .drop("received", "stranded")
-        )
-    return scores.select(graph, "node", "score")
 
 
-def stationary_scores(
-    edges: DataFrame, graph: str, damping: float, steps: int, in_task_edges: int = IN_TASK_EDGES
-) -> DataFrame:
+def stationary_scores(edges: DataFrame, graph: str, damping: float, steps: int) -> DataFrame:
     """Each ``node``'s ``score`` after ``steps`` steps from an even start; a graph's scores add up to 1.
 
-    ``edges`` has a ``source``, a ``target`` and the ``share`` of the source's walkers that take the edge.
-    Walkers at a dead end spread evenly. Small graphs, as counted, skip the shuffle that each step
-    otherwise costs; the result is the same.
+    ``edges`` has a ``source`` and a ``target``, neither of them null, and the ``share`` of the source's walkers
+    that take the edge. Walkers at a dead end spread evenly.
     """
-    edges = checkpoint(edges)
-    iterate = _iterate_in_tasks if edges.count() <= in_task_edges else _iterate_with_joins
-    return iterate(edges, graph, damping, steps)
+    transitions = stored(_transitions(checkpoint(edges), graph, damping))
+    # The even start is what one step makes of all walkers being in the pool.
+    scores = transitions.where("source IS NULL").selectExpr(graph, "target AS source", "weight AS score")
+    transitions = broadcast_if_small(transitions)
+    for step in range(1, steps + 1):
+        arrivals = join_groups(scores, transitions, [graph, "source"]).groupBy(graph, F.col("target").alias("source"))
+        scores = arrivals.agg(F.expr("sum(score * weight) AS score"))
+        if step % STEPS_PER_CHECKPOINT == 0:
+            scores = stored(scores)
+    return scores.where("source IS NOT NULL").withColumnRenamed("source", "node")
