@@ -14,7 +14,7 @@ from wavetally.operators.profile import count_missing
 from wavetally.plans.analyses import count_titles
 from wavetally.sinks.commits import COMMIT, AppendTable, KeyedTable
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.streaming.streams import catch_up, keep_report, stream_answers, stream_responses
+from wavetally.streaming.streams import catch_up, keep_report, report_session, stream_answers, stream_responses
 from wavetally.waves import FACT_COLUMNS, FORM_KEY, RESPONDENT_KEY, STAMP_COLUMNS, WAVE_2019, Wave
 
 
@@ -56,7 +56,7 @@ def stream_titles_per_year(
 ) -> DataFrame:
     """Keep ``live_titles_per_year``, the headline report on analytics titles, up to date."""
     columns = ["year", "has_analytics_title", "has_analytics_title_only"]
-    report = count_titles(stream_answers(spark, data_dir, columns, files_per_batch)).select(
+    report = count_titles(stream_answers(report_session(spark), data_dir, columns, files_per_batch)).select(
         "year", "total_respondents", "analytics_titles", "analytics_titles_only", "percent_analytics_titles"
     )
     return keep_report(report, Warehouse(spark, warehouse), "live_titles_per_year")
@@ -66,8 +66,9 @@ def stream_hourly_responses(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``live_hourly_responses``: forms per hour in which they were sent, late ones credited to their own."""
+    columns = ["year", "submitted_at", "has_analytics_title", "student"]
     report = (
-        stream_answers(spark, data_dir, ["year", "submitted_at", "has_analytics_title", "student"], files_per_batch)
+        stream_answers(report_session(spark), data_dir, columns, files_per_batch)
         .groupBy("year", start_of_hour("submitted_at").alias("hour_start"))
         .agg(
             F.count("*").alias("responses"),
@@ -86,7 +87,7 @@ def stream_daily_nulls(
     wave: Wave = WAVE_2019,
 ) -> DataFrame:
     """Keep ``live_daily_nulls_<year>``: each question's daily share of missing answers, so a broken one shows."""
-    responses = stream_responses(spark, data_dir, wave, files_per_batch)
+    responses = stream_responses(report_session(spark), data_dir, wave, files_per_batch)
     by_day = responses.withColumn("submitted_on", F.col("submitted_at").cast("date"))
     counts = count_missing(by_day, ["submitted_on"], [name for name in wave.layout if name not in STAMP_COLUMNS])
     report = counts.withColumn("nulls", share("missing", "responses"))
@@ -107,15 +108,12 @@ def stream_employment_latest(
     latest = KeyedTable(tables, "live_employment", forms.schema, RESPONDENT_KEY)
     counts = AppendTable(tables, "live_employment_counts", forms.selectExpr(*group, "1L AS respondents").schema)
 
-    def counts_before(number: int) -> DataFrame:
-        return counts.read(number).where(F.col(COMMIT) == number - 1).drop(COMMIT)
-
     def update(batch: DataFrame, number: int) -> None:
         changes = latest.commit(number, latest.newer_rows(number, batch, ["submitted_at"]))
         joined = changes.selectExpr(*group, "1L AS respondents")
         left = changes.where("stored IS NOT NULL").selectExpr("year", "stored.employment_status", "-1L AS respondents")
-        totals = union_all([counts_before(number), joined, left]).groupBy(*group)
+        totals = union_all([counts.latest(before=number), joined, left]).groupBy(*group)
         counts.commit(number, totals.agg(F.sum("respondents").alias("respondents")).where("respondents > 0"))
 
     catch_up(forms, tables, counts.name, update)
-    return counts_before(counts.next_commit())
+    return counts.latest()

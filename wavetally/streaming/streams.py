@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from wavetally.functions.names import schema_of
+from wavetally import filesystem
+from wavetally.functions.names import quoted, schema_of
+from wavetally.functions.parsing import convert
 from wavetally.operators.combine import union_all
 from wavetally.operators.harmonise import harmonise_answers
+from wavetally.sinks.commits import AppendTable
 from wavetally.sinks.warehouse import Warehouse
-from wavetally.sources.tables import table_path
+from wavetally.sources.tables import read_table, table_path
 from wavetally.waves import WAVES, Wave, responses_table
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -22,7 +23,6 @@ BatchHandler = Callable[[DataFrame, int], object]
 REPORT_STATE_PARTITIONS = 4
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_changing_settings = threading.Lock()
 
 
 def stream_table(
@@ -38,8 +38,16 @@ def stream_table(
 
 
 def stream_responses(spark: SparkSession, folder: str, wave: Wave, files_per_batch: int | None = None) -> DataFrame:
-    """One wave's raw responses, in its declared layout."""
-    return stream_table(spark, folder, responses_table(wave.year), schema_of(wave.layout), files_per_batch)
+    """One wave's raw responses in its declared layout, converted if the table stores other types."""
+    table, types = responses_table(wave.year), dict(wave.layout)
+    path = table_path(folder, table)
+    if filesystem.exists(spark, path) and filesystem.any_data_file(spark, path):
+        types |= {name: kind for name, kind in read_table(spark, folder, table).dtypes if name in types}
+    responses = stream_table(spark, folder, table, schema_of(types), files_per_batch)
+    differing = {name: kind for name, kind in wave.layout.items() if kind != types[name]}
+    return responses.withColumns(
+        {name: convert(F.col(quoted(name)), types[name], kind) for name, kind in differing.items()}
+    )
 
 
 def stream_answers(
@@ -50,36 +58,26 @@ def stream_answers(
     return union_all(harmonise_answers(responses, wave, columns) for wave, responses in streams.items())
 
 
-def _start(rows: DataFrame, tables: Warehouse, name: str, handle: BatchHandler, mode: str) -> StreamingQuery:
-    return (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{tables.root}/_streams/{name}")
-        .trigger(availableNow=True)
-        .foreachBatch(handle)
-        .start()
-    )
-
-
-def catch_up(rows: DataFrame, tables: Warehouse, name: str, handle: BatchHandler) -> None:
+def catch_up(rows: DataFrame, tables: Warehouse, name: str, handle: BatchHandler, mode: str = "append") -> None:
     """Pass each waiting batch and its number to ``handle``, which gets the last batch again after a stop."""
-    _start(rows, tables, name, handle, "append").awaitTermination()
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{tables.root}/_streams/{name}")
+    writer.trigger(availableNow=True).foreachBatch(handle).start().awaitTermination()
 
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """For starting a query, which takes its own copy of the session's settings."""
-    with _changing_settings:
-        partitions = int(spark.conf.get(_PARTITIONS_SETTING))
-        spark.conf.set(_PARTITIONS_SETTING, min(partitions, REPORT_STATE_PARTITIONS))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, partitions)
+def report_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream with little state, so that the caller's own settings stay as they are."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(_PARTITIONS_SETTING, min(int(spark.conf.get(_PARTITIONS_SETTING)), REPORT_STATE_PARTITIONS))
+    return session
 
 
 def keep_report(report: DataFrame, tables: Warehouse, name: str) -> DataFrame:
-    """Rewrite the table ``name`` from a streaming aggregate with few groups after each batch, and return it."""
-    with _few_state_partitions(tables.spark):
-        query = _start(report, tables, name, lambda whole, number: tables.replace(name, whole), "complete")
-    query.awaitTermination()
-    return tables.read(name, report.schema)
+    """Commit a streaming aggregate with few groups to the table ``name`` after each batch, and return the latest.
+
+    A commit takes over in one step, when it is complete, so a reader never finds the report empty or half written.
+    """
+    editions = AppendTable(tables, name, report.schema)
+    catch_up(report, tables, name, lambda whole, number: editions.commit(number, whole), "complete")
+    return editions.latest()
