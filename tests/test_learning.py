@@ -11,7 +11,6 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.linalg import Vectors
 
 from tests import awkward
 from tests.brute_force import clean_choices
@@ -26,7 +25,7 @@ from tests.helpers import (
     write_table,
 )
 from wavetally.functions.names import schema_of
-from wavetally.learning.features import VECTOR_SIZE, linear_score, read_examples, trait_codes, with_features
+from wavetally.learning.features import fit_vocabulary, traits
 from wavetally.learning.pay import impute_salaries, salary_drivers
 from wavetally.learning.recommendations import recommend_languages
 from wavetally.learning.roles import code_write_in_titles, predict_analytics_title
@@ -155,21 +154,26 @@ def test_merging_joins_the_closest_clusters_and_numbers_segments_by_size():
     assert segment_of[[0, 1, 2, 4, 5]].tolist() == [2, 0, 2, 0, 1]
 
 
-def test_scoring_traits_equals_scoring_their_vector(spark, awkward_dir):
-    weights = Vectors.dense(np.random.default_rng(0).normal(size=VECTOR_SIZE))
-    examples = read_examples(spark, awkward_dir, "country", "titles").select(trait_codes(["country"], ["titles"]))
-    rows = with_features(examples).withColumn("score", linear_score(2.0, weights)).collect()
-    assert [row.score for row in rows] == pytest.approx([2.0 + row.features.dot(weights) for row in rows])
+def test_no_two_answers_share_a_feature(spark):
+    answers = spark.range(10_000).selectExpr("nullif(string(id), '0') AS country", "string(id) AS titles")
+    forms = answers.select(traits(["country"], ["titles"]))
+    vectors = [row.features for row in fit_vocabulary(forms).transform(forms).collect()]
+    assert sorted(index for vector in vectors for index in vector.indices) == list(range(20_000))
+    assert all(vector.values.tolist() == [1, 1] for vector in vectors)
 
 
-def test_a_form_that_uses_all_common_languages_is_recommended_rare_ones(spark, tmp_path):
+def test_rare_languages_have_rules_and_are_recommended(spark, tmp_path):
     def wish(respondent, used, wanted):
         return form(respondent=respondent, **{LANGUAGES_USED: used, LANGUAGES_WANTED: wanted})
 
-    common = [wish(1 + 5 * number, "Go", "C;R;Lua") for number in range(1, 400)]
-    forms = [*common, wish(1, "Go", "Rare 2;Rare 1"), wish(5, "Go;C;R;Lua", None)]
-    advice = recommend_languages(spark, write_folder(tmp_path, forms)).where("respondent = 5")
-    assert_same_rows(advice.select("place", "language_name"), [(1, "Rare 1"), (2, "Rare 2")])
+    common = [wish(1 + 5 * number, "Go", "C;R;Lua") for number in range(1, 2000)]
+    rare = [wish(1, "Go", "Rare 2;Rare 1"), *(wish(2 + 5 * number, "Erlang", "Elixir") for number in range(5))]
+    forms = [*common, *rare, wish(5, "Go;C;R;Lua", None), wish(10, "Erlang", None)]
+    advice = recommend_languages(spark, write_folder(tmp_path, forms)).where("held_out")
+    assert_same_rows(
+        advice.select("respondent", "place", "language_name"),
+        [(5, 1, "Rare 1"), (5, 2, "Rare 2"), (5, 3, "Elixir"), (10, 1, "Elixir"), (10, 2, "C"), (10, 3, "Lua")],
+    )
 
 
 def test_recommendations(spark, data_dir, warehouse):
@@ -237,6 +241,21 @@ def test_write_ins_are_coded_through_typos_and_added_words(spark, tmp_path):
     )
 
 
+def test_a_rarely_ticked_title_is_coded_and_filler_words_are_not(spark, tmp_path):
+    taught = {"back end": ("Programmer, server", 60), "pixels": ("Designer", 30), "testing": ("Tester", 10)}
+    pairs = [
+        (f"{filler} {text}", title)
+        for text, (title, count) in taught.items()
+        for filler in ["senior", "chief", "a"] * count
+    ]
+    pairs += [(None, "Designer")] * 2000 + [(None, "Engineer, data")] * 8 + [(None, "ENGINEER,\tDATA")]
+    asked = {"Engineer, data": "Engineer, data", "Chief": None, "senior nurse": None, "chief pixel": "Designer"}
+    pairs += [(text, None) for text in asked]
+    forms = [form(respondent=n, written_title=text, titles=titles) for n, (text, titles) in enumerate(pairs)]
+    result = code_write_in_titles(spark, write_folder(tmp_path, forms)).collect()
+    assert {row.written_title: row.coded_title for row in result if row.written_title in asked} == asked
+
+
 def test_every_write_in_is_accounted_for(spark, data_dir):
     written = Counter(
         (wave.year, text)
@@ -263,6 +282,7 @@ def test_mapping_of_the_next_wave_is_that_of_the_last(spark, typical_dir):
     titles = [row for row in proposal if row.question == "titles"]
     analytics = {row.answer for row in titles if row.maps_to == "true" and row.responses > 1}
     assert analytics == set(WAVE_2019.analytics_titles)
+    assert [row.maps_to for row in proposal if row.answer == "8"] == ["6-10 years"]
 
 
 def test_mapping_is_found_when_columns_and_answers_are_renamed(spark, small_dir, tmp_path):

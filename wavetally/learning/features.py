@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.linalg import Vector
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +20,12 @@ log = logging.getLogger(__name__)
 # Every fifth respondent is held out with all their forms, so a resubmission cannot leak into training.
 HELD_OUT_EVERY = 5
 
-# Answers are hashed to this many places. A form offers a few hundred, so common ones seldom share a place.
-VECTOR_SIZE = 1 << 13
+# A model has a weight per distinct answer, and every task holds the model. Choice questions offer a few hundred
+# answers; more than this many mean that free text was taken for a choice, which is an error.
+MAX_TRAITS = 1_000_000
 
-# Each pass reads all training forms. More than these no longer improve the held-out quality.
-TRAINING_PASSES = 10
+# Spark's learners insist on a limit to their passes. This one leaves stopping to their tolerance.
+UNLIMITED_PASSES = 2**31 - 1
 
 BACKGROUND = (
     "year",
@@ -44,32 +43,25 @@ def read_examples(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return without_copies(answers).withColumn("held_out", F.col("respondent") % HELD_OUT_EVERY == 0)
 
 
-def trait_codes(singles: Sequence[str], lists: Sequence[str]) -> Column:
-    """A form's ``traits``: a code for each single-choice answer, even a missing one, and for each ticked option."""
-
-    def ticked(name: str) -> Column:
-        return F.transform(choices(name), lambda choice: F.xxhash64(F.lit(name), choice))
-
-    given = F.array(*(F.xxhash64(F.lit(name), name) for name in singles))
-    return F.concat(given, *map(ticked, lists)).alias("traits")
-
-
-def with_features(forms: DataFrame) -> DataFrame:
-    """Add the ``traits`` as the vector ``features``. Hashing needs no vocabulary and leaves no rare answer out."""
-    return HashingTF(numFeatures=VECTOR_SIZE, inputCol="traits", outputCol="features").transform(forms)
+def traits(singles: Sequence[str], lists: Sequence[str]) -> Column:
+    """A form's sorted ``traits``: ``question=answer`` for each answer and ticked option.
 
+    A single-choice question without an answer is a trait too, its bare name.
+    """
 
-def linear_score(intercept: float, coefficients: Vector, traits: Column | str = "traits") -> Column:
-    """A fitted linear model as an expression over traits. ``hash`` gives each the place that ``HashingTF`` gives it.
+    def ticked(name: str) -> Column:
+        return F.transform(choices(name), lambda choice: F.concat(F.lit(f"{name}="), choice))
 
-    This spares building a vector for every form that is scored.
-    """
-    weights = F.from_json(F.lit(json.dumps(coefficients.toArray().tolist())), "array<double>")
+    given = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in singles))
+    return F.sort_array(F.concat(given, *map(ticked, lists))).alias("traits")
 
-    def add_weight(total: Column, code: Column) -> Column:
-        return total + F.get(weights, F.pmod(F.hash(code), VECTOR_SIZE))
 
-    return F.aggregate(traits, F.lit(intercept), add_weight)
+def fit_vocabulary(forms: DataFrame) -> CountVectorizerModel:
+    """What turns ``traits`` into the vector ``features``, with a place of its own for every trait of ``forms``."""
+    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS + 1).fit(forms)
+    if len(vocabulary.vocabulary) > MAX_TRAITS:
+        raise ValueError(f"The forms have over {MAX_TRAITS} distinct answers; look for free text in choice questions.")
+    return vocabulary
 
 
 def report_quality(tables: Warehouse, name: str, figures: DataFrame) -> None:

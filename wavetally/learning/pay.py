@@ -5,18 +5,18 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.learning.features import (
     BACKGROUND,
-    TRAINING_PASSES,
-    linear_score,
+    UNLIMITED_PASSES,
+    fit_vocabulary,
     read_examples,
     report_quality,
-    trait_codes,
-    with_features,
+    traits,
 )
+from wavetally.operators.combine import look_up
 from wavetally.operators.fixed_effects import fit_within_units
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
@@ -28,6 +28,9 @@ PLAUSIBLE_SALARIES = (1_000.0, 1_000_000.0)
 
 PAY_PREDICTORS = (*BACKGROUND, "country", "has_analytics_title")
 
+# The fit stops when its gradient is this small beside its loss.
+TOLERANCE = 1e-2
+
 
 def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics pay premium of each year with country, experience, education and student status held fixed.
@@ -49,13 +52,22 @@ def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_within_units(rows, "year", "country", terms, F.log(SALARY)).withColumnRenamed("rows", "responses")
 
 
-def _fit_log_salary(training: DataFrame, size: int) -> Column:
-    """Ridge regression. Forms that agree in all predictors are merged first, so its passes run on their averages."""
-    traits = trait_codes(PAY_PREDICTORS, [])
-    profiles = training.groupBy(*PAY_PREDICTORS).agg(F.avg("log_salary").alias("label"), F.count("*").alias("forms"))
-    ridge = LinearRegression(weightCol="forms", solver="l-bfgs", regParam=0.5 / size, maxIter=TRAINING_PASSES, tol=1e-3)
-    model = ridge.fit(checkpoint(with_features(profiles.select("label", "forms", traits))))
-    return linear_score(model.intercept, model.coefficients, traits)
+def _with_log_guess(forms: DataFrame, size: int) -> DataFrame:
+    """Add the ``prediction`` of a ridge regression on the ``size`` forms that ``teach``.
+
+    Forms that agree in all predictors are merged first. The fit runs on their averages, and each is scored once.
+    """
+    taught = F.when(F.col("teaches"), F.col("log_salary"))
+    profiles = forms.groupBy(*PAY_PREDICTORS).agg(
+        F.avg(taught).alias("label"), F.count(taught).alias("examples"), F.count("*").alias("forms")
+    )
+    profiles = checkpoint(profiles.select("*", traits(PAY_PREDICTORS, [])))
+    vectors = fit_vocabulary(profiles.where("examples > 0")).transform(profiles)
+    ridge = LinearRegression(
+        weightCol="examples", solver="l-bfgs", regParam=0.5 / size, maxIter=UNLIMITED_PASSES, tol=TOLERANCE
+    )
+    guesses = ridge.fit(vectors.where("examples > 0")).transform(vectors)
+    return look_up(forms, guesses.select(*PAY_PREDICTORS, "forms", "prediction"), PAY_PREDICTORS, "forms")
 
 
 def impute_salaries(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -67,12 +79,12 @@ def impute_salaries(spark: SparkSession, data_dir: str, warehouse: str | None =
     lowest, highest = PLAUSIBLE_SALARIES
     salary = F.when(F.col(SALARY).between(lowest, highest), F.col(SALARY))
     forms = checkpoint(read_examples(spark, data_dir, SALARY, *PAY_PREDICTORS)).withColumns(
-        {"salary": salary, "log_salary": F.log(salary)}
+        {"salary": salary, "log_salary": F.log(salary), "teaches": salary.isNotNull() & ~F.col("held_out")}
     )
-    training = forms.where("salary IS NOT NULL AND NOT held_out")
-    size, median = training.agg(F.count("*"), F.percentile_approx("log_salary", 0.5)).first()
-    guess = F.exp(_fit_log_salary(training, size)) if size else F.lit(math.sqrt(lowest * highest))
-    predicted = forms.withColumn("predicted_salary", F.least(F.greatest(guess, F.lit(lowest)), F.lit(highest)))
+    size, median = forms.where("teaches").agg(F.count("*"), F.percentile_approx("log_salary", 0.5)).first()
+    guessed = _with_log_guess(forms, size) if size else forms
+    guess = F.exp("prediction") if size else F.lit(math.sqrt(lowest * highest))
+    predicted = guessed.withColumn("predicted_salary", F.least(F.greatest(guess, F.lit(lowest)), F.lit(highest)))
     quality = predicted.where("salary IS NOT NULL AND held_out").agg(
         F.count("*").alias("held_out_forms"),
         F.avg(F.abs(F.log("predicted_salary") - F.col("log_salary"))).alias("model_error"),

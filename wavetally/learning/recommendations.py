@@ -1,87 +1,70 @@
 """Which languages to learn next, from what users of the same languages want to pick up.
 
-A rule says what share of the wishes of one language's users goes to another language. A candidate's
-score is the sum of the rules that lead to it from the languages someone uses. Where rules give too few
-candidates, the most wanted languages fill up. Spark counts the rules; they are few enough to travel with
-the tasks, so forms are advised where they lie, without a join.
+A rule says what share of the wishes of one language's users goes to another language. Every language that someone
+uses, however rare, nominates its strongest candidates, and a candidate's score is the sum of the rules that nominate
+it. Where those are too few, the most wanted languages fill up. Each distinct set of used languages is advised once,
+by a join with the rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-from wavetally.functions.lists import choices
+from wavetally.functions.lists import SEPARATOR, choices, set_label
 from wavetally.functions.shares import share
 from wavetally.learning.features import read_examples, report_quality
 from wavetally.operators.choices import LANGUAGES_USED, LANGUAGES_WANTED, count_pairs, gained_languages
+from wavetally.operators.combine import broadcast_if_small, look_up, with_group_totals
+from wavetally.operators.ordering import top_per_group
 from wavetally.session import checkpoint, run_together
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.waves import FORM_KEY
 
-# Rules are learned for languages with at least this share of the evidence, so for at most 500 on either side.
-MIN_SUPPORT = 0.002
+# Stands for a language that everyone uses. Its rules rank the most wanted languages.
+_EVERYONE = ""
+
+# A language nominates at least this many unused candidates for each one that is to be recommended.
+NOMINEES_PER_PLACE = 2
 
 # A language's wishes are weighed against this many unseen ones, so a rare language makes no strong rule.
 _DOUBT = 10
 
 
-def _learn_rules(training: DataFrame) -> list[Row]:
-    """The rules as ``language``, ``candidate`` and ``score``.
+def _languages() -> Column:
+    return F.array_append(F.split("used", SEPARATOR), _EVERYONE)
 
-    Scores are whole millionths, so that their sum and the ranking don't depend on the order of adding.
-    """
-    pairs = checkpoint(count_pairs(training, [], F.col("used"), F.col("gains")).select("left", "right", "together"))
-    evidence = pairs.agg(F.zeroifnull(F.sum("together"))).first()[0]
 
-    def supported(side: str) -> DataFrame:
-        totals = pairs.groupBy(side).agg(F.sum("together").alias("wishes"))
-        return F.broadcast(totals.where(F.col("wishes") >= MIN_SUPPORT * evidence))
+def _learn_rules(training: DataFrame) -> DataFrame:
+    """All rules as ``language``, ``candidate``, the forms that have both ``together``, and a ``score``.
 
-    rules = pairs.join(supported("right"), "right", "left_semi").join(supported("left"), "left")
+    Scores are whole millionths, so that their sum and the ranking don't depend on the order of adding.
+    """
+    pairs = count_pairs(training, [], _languages(), F.col("gains"))
+    pairs = pairs.selectExpr("left AS language", "right AS candidate", "together")
     score = F.floor(1e6 * F.col("together") / (F.col("wishes") + _DOUBT))
-    return rules.select("left", "right", score).toDF("language", "candidate", "score").collect()
-
+    rules = with_group_totals(pairs, ["language"], F.sum("together").alias("wishes"))
+    return rules.select(*pairs.columns, F.when(F.col("language") != _EVERYONE, score).alias("score"))
 
-def _most_wanted(forms: DataFrame, training: DataFrame, count: int) -> list[str]:
-    """The most wanted languages: enough of them that even the form that uses the most has ``count`` left."""
-    longest = forms.agg(F.zeroifnull(F.max(F.size("used")))).first()[0]
-    wishes = training.select(F.explode("gains").alias("candidate")).groupBy("candidate").count()
-    return [row.candidate for row in wishes.orderBy(F.desc("count"), "candidate").take(longest + count)]
 
-
-def _best_by_rule(rules: Sequence[Row], count: int) -> Column:
-    """Up to ``count`` candidates that a form's ``used`` languages lead to and don't include, best first."""
-    names = sorted({name for rule in rules for name in (rule.language, rule.candidate)})
-    places = {name: place for place, name in enumerate(names)}
-    leads_to = np.zeros((len(names), len(names)))
-    for rule in rules:
-        leads_to[places[rule.language], places[rule.candidate]] = rule.score
-
-    def advise(used: pa.Array) -> pa.Array:
-        known = pa.array(names, pa.string())
-        place = pc.index_in(used.flatten(), known)
-        uses = np.zeros((len(used), len(known)))
-        uses[pc.list_parent_indices(used).filter(place.is_valid()).to_numpy(), place.drop_null().to_numpy()] = 1
-        scores = (uses @ leads_to) * (1 - uses)
-        best = np.argsort(-scores, kind="stable")[:, :count]
-        has_rule = np.take_along_axis(scores, best, axis=1) > 0
-        offsets = pa.array(np.append(0, has_rule.sum(axis=1).cumsum()), pa.int32())
-        return pa.ListArray.from_arrays(offsets, known.take(best[has_rule]))
-
-    return F.arrow_udf(advise, ArrayType(StringType()))("used")
-
-
-def _filled_up(candidates: Column, most_wanted: Sequence[str], count: int) -> Column:
-    """The first ``count`` of ``candidates`` and then ``most_wanted`` that a form doesn't use."""
-    enough = F.slice(F.lit(list(most_wanted)).cast("array<string>"), 1, F.size("used") + count)
-    return F.slice(F.array_except(F.concat(candidates, enough), "used"), 1, count)
+def _advise(sets: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """For each ``used`` set, the ``advice``, best first, and the ``baseline`` of the most wanted unused languages."""
+    nominations = (
+        sets.withColumn("languages", _languages())
+        .withColumn("language", F.explode("languages"))
+        .join(broadcast_if_small(rules), "language")
+        .where(f"place < size(languages) + {NOMINEES_PER_PLACE * count} AND NOT array_contains(languages, candidate)")
+    )
+    popularity = F.min(F.when(F.col("language") == _EVERYONE, F.col("place")))
+    scored = nominations.groupBy(*sets.columns, "candidate").agg(
+        F.zeroifnull(F.sum("score")).alias("score"), popularity.alias("popularity")
+    )
+    rankings = {
+        "advice": F.struct(-F.col("score"), F.isnull("popularity"), "popularity", "candidate"),
+        "baseline": F.when(F.isnotnull("popularity"), F.struct("popularity", "candidate")),
+    }
+    in_order = {name: F.sort_array(F.collect_list(key))["candidate"] for name, key in rankings.items()}
+    return scored.groupBy(*sets.columns).agg(*(F.slice(in_order[name], 1, count).alias(name) for name in rankings))
 
 
 def recommend_languages(spark: SparkSession, data_dir: str, warehouse: str | None = None, count: int = 3) -> DataFrame:
@@ -91,24 +74,30 @@ def recommend_languages(spark: SparkSession, data_dir: str, warehouse: str | Non
     for simply recommending the most wanted languages.
     """
     languages = read_examples(spark, data_dir, LANGUAGES_USED, LANGUAGES_WANTED).select(
-        *FORM_KEY, "held_out", choices(LANGUAGES_USED).alias("used"), gained_languages().alias("gains")
+        *FORM_KEY, "held_out", set_label(choices(LANGUAGES_USED)).alias("used"), gained_languages().alias("gains")
     )
-    forms = checkpoint(languages).where("size(used) > 0")
-    training = forms.where("NOT held_out")
-    rules, most_wanted = run_together(
-        spark, lambda: _learn_rules(training), lambda: _most_wanted(forms, training, count)
+    forms = checkpoint(languages).where("used <> ''")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rules, sets = run_together(
+        spark,
+        lambda: _learn_rules(forms.where("NOT held_out")),
+        lambda: checkpoint(forms.groupBy("used").agg(F.count("*").alias("forms"))),
     )
-    recommended = _filled_up(_best_by_rule(rules, count), most_wanted, count)
+    # No set reaches further down a language's rules than this.
+    reach = sets.agg(F.zeroifnull(F.max(F.size(_languages())))).first()[0] + NOMINEES_PER_PLACE * count
+    ranked = checkpoint(top_per_group(rules, ["language"], [F.desc("together"), "candidate"], reach))
+    # A set turns into dozens of nominations, so the sets are spread more widely than their size suggests.
+    advised = look_up(forms, _advise(sets.repartition(partitions, "used"), ranked, count), ["used"], "forms", "left")
 
-    def hit_rate(advice: Column) -> Column:
+    def hit_rate(advice: str) -> Column:
         return share(F.count_if(F.arrays_overlap("gains", advice)), F.count("*"))
 
-    quality = forms.where("held_out AND size(gains) > 0").agg(
+    quality = advised.where("held_out AND size(gains) > 0").agg(
         F.count("*").alias("held_out_forms"),
-        hit_rate(recommended).alias("hit_rate"),
-        hit_rate(_filled_up(F.array(), most_wanted, count)).alias("baseline_hit_rate"),
+        hit_rate("advice").alias("hit_rate"),
+        hit_rate("baseline").alias("baseline_hit_rate"),
     )
     report_quality(Warehouse(spark, warehouse), "language_model_quality", quality)
-    return forms.select("*", F.posexplode(recommended).alias("position", "language_name")).select(
+    return advised.select("*", F.posexplode("advice").alias("position", "language_name")).select(
         *FORM_KEY, (F.col("position") + 1).alias("place"), "held_out", "language_name"
     )

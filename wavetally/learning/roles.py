@@ -6,6 +6,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,33 +14,36 @@ from wavetally.functions.lists import choices
 from wavetally.functions.shares import share
 from wavetally.learning.features import (
     BACKGROUND,
-    TRAINING_PASSES,
-    linear_score,
+    UNLIMITED_PASSES,
+    fit_vocabulary,
     read_examples,
     report_quality,
-    trait_codes,
-    with_features,
+    traits,
 )
 from wavetally.operators.choices import STACK_LISTS, count_choices
-from wavetally.operators.combine import with_wave_totals
-from wavetally.operators.text_coding import code_texts, trigrams
+from wavetally.operators.combine import broadcast_if_small, join_groups, with_wave_totals
+from wavetally.operators.text_coding import code_texts, folded, trigrams
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_answers
 from wavetally.waves import FORM_KEY, WAVES
 
-# A title was on the form if it draws this share of a year's ticks; stray labels draw far fewer.
-OFFERED_SHARE = 0.005
+# The fit stops when its gradient is this small beside its loss.
+TOLERANCE = 1e-3
 
+# A title strayed in from another wave's form if its share of the ticks is this many times greater there.
+STRAY_RATIO = 20
 
-def _fit_chance(training: DataFrame) -> Column:
-    """Logistic regression of ``label``; the smoothed base rate if there is nothing to tell apart."""
-    size, positives = training.agg(F.count("*"), F.count_if("label")).first()
+
+def _with_chance(forms: DataFrame) -> DataFrame:
+    """Add the ``score`` of a logistic regression; the smoothed base rate if there is nothing to tell apart."""
+    teaches = "label IS NOT NULL AND NOT held_out"
+    size, positives = forms.where(teaches).agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, size):
-        return F.lit((positives + 0.5) / (size + 1))
-    learner = LogisticRegression(regParam=10 / size, maxIter=TRAINING_PASSES, tol=1e-3)
-    model = learner.fit(checkpoint(with_features(training).selectExpr("double(label) AS label", "features")))
-    return 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients)))
+        return forms.withColumn("score", F.lit((positives + 0.5) / (size + 1)))
+    vectors = fit_vocabulary(forms.where(teaches)).transform(forms).withColumn("target", F.col("label").cast("double"))
+    learner = LogisticRegression(labelCol="target", regParam=10 / size, maxIter=UNLIMITED_PASSES, tol=TOLERANCE)
+    return learner.fit(vectors.where(teaches)).transform(vectors).withColumn("score", vector_to_array("probability")[1])
 
 
 def _ranking_quality(scored: DataFrame) -> DataFrame:
@@ -65,20 +69,34 @@ def predict_analytics_title(spark: SparkSession, data_dir: str, warehouse: str |
     tools = list(STACK_LISTS.values())
     label = F.when(F.size(choices("titles")) > 0, F.col("has_analytics_title"))
     examples = read_examples(spark, data_dir, "titles", "has_analytics_title", *BACKGROUND, *tools)
-    forms = checkpoint(examples.select(*FORM_KEY, label.alias("label"), "held_out", trait_codes(BACKGROUND, tools)))
-    scored = forms.withColumn("score", _fit_chance(forms.where("label IS NOT NULL AND NOT held_out")))
+    forms = checkpoint(examples.select(*FORM_KEY, label.alias("label"), "held_out", traits(BACKGROUND, tools)))
+    scored = _with_chance(forms)
     quality = _ranking_quality(scored.where("label IS NOT NULL AND held_out"))
     report_quality(Warehouse(spark, warehouse), "title_model_quality", quality)
     return scored.select(*FORM_KEY, "label", "held_out", "score")
 
 
+def _is_analytics(title: Column) -> Column:
+    return reduce(or_, ((F.col("year") == wave.year) & title.isin(*wave.analytics_titles) for wave in WAVES))
+
+
 def _offered_titles(answers: DataFrame) -> DataFrame:
-    """Each year's offered titles as ``label``: at most ``1 / OFFERED_SHARE`` a year."""
-    counts = count_choices(answers, ["year"], ["titles"])
+    """Each year's titles, however seldom ticked: the ``letters`` that all their spellings share, and their ``label``.
+
+    The label is the spelling that the wave declares as an analytics title, or else the most common one.
+    """
+    is_declared = _is_analytics(F.col("choice")).alias("is_declared")
+    titles = (
+        count_choices(answers, ["year"], ["titles"])
+        .groupBy("year", folded(F.col("choice")).alias("letters"))
+        .agg(F.max(F.struct(is_declared, "responses", "choice")).alias("usual"), F.sum("responses").alias("responses"))
+    )
+    own_share = F.col("responses") / F.col("ticks")
     return (
-        with_wave_totals(counts, F.sum("responses").alias("ticks"))
-        .where(F.col("responses") >= F.col("ticks") * OFFERED_SHARE)
-        .select("year", F.col("choice").alias("label"))
+        with_wave_totals(titles, F.sum("responses").alias("ticks"))
+        .withColumn("top_share", F.max(own_share).over(Window.partitionBy("letters")))
+        .where(F.col("usual.is_declared") | (own_share * STRAY_RATIO > F.col("top_share")))
+        .select("year", "letters", F.col("usual.choice").alias("label"))
     )
 
 
@@ -91,20 +109,21 @@ def code_write_in_titles(spark: SparkSession, data_dir: str, min_confidence: flo
     counts the responses that have an analytics title only thanks to the coding.
     """
     answers = read_answers(spark, data_dir, "year", "respondent", "titles", "written_title", "has_analytics_title")
-    offered = _offered_titles(answers)
+    offered = checkpoint(_offered_titles(answers))
     written = checkpoint(answers.where("trim(written_title) <> ''").withColumnRenamed("written_title", "text"))
     ticked_beside = (
-        written.withColumn("label", F.explode(choices("titles")))
-        .join(F.broadcast(offered), ["year", "label"], "left_semi")
+        written.withColumn("choice", F.explode(choices("titles")))
+        .withColumn("letters", folded(F.col("choice")))
+        .transform(join_groups, broadcast_if_small(offered), ["year", "letters"])
         .groupBy("year", "text", "label")
         .agg(F.count_distinct("respondent").alias("weight"))
     )
-    examples = ticked_beside.unionByName(offered.selectExpr("*", "label AS text", "1L AS weight"))
+    examples = ticked_beside.unionByName(offered.selectExpr("year", "label", "label AS text", "1L AS weight"))
     texts = written.groupBy("year", "text").agg(
         F.count("*").alias("responses"), F.count_if(~F.col("has_analytics_title")).alias("uncounted")
     )
     coded = F.when(F.col("confidence") >= min_confidence, F.col("label"))
-    is_analytics = reduce(or_, ((F.col("year") == wave.year) & coded.isin(*wave.analytics_titles) for wave in WAVES))
+    is_analytics = _is_analytics(coded)
     return texts.join(code_texts(texts, examples, "year", trigrams), ["year", "text"], "left").select(
         "year",
         F.col("text").alias("written_title"),

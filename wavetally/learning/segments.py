@@ -7,7 +7,7 @@ closest clusters are merged afterwards, which takes only their centres and sizes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.shares import share
-from wavetally.learning.features import read_examples, trait_codes, with_features
-from wavetally.operators.choices import STACK_LISTS, count_choices
+from wavetally.learning.features import UNLIMITED_PASSES, fit_vocabulary, read_examples, traits
+from wavetally.operators.choices import STACK_LISTS
 from wavetally.operators.ordering import top_per_group
 from wavetally.session import checkpoint
 from wavetally.sinks.warehouse import Warehouse
@@ -25,6 +25,9 @@ from wavetally.waves import FORM_KEY
 
 CLUSTERS_PER_SEGMENT = 3
 
+# K-means stops when no centre moves further than this. Two different stacks are at least 1 apart.
+TOLERANCE = 0.05
+
 
 def merge_clusters(centres: np.ndarray, sizes: np.ndarray, segments: int) -> np.ndarray:
     """The segment of each cluster, by Ward's rule: always merge the two whose union adds the least spread."""
@@ -45,28 +48,42 @@ def merge_clusters(centres: np.ndarray, sizes: np.ndarray, segments: int) -> np.
     return segment_of
 
 
-def _with_segment(forms: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add each form's ``segment``, numbered from the largest down, and the ``segment_size``."""
-    if forms.isEmpty():
-        return forms.selectExpr("*", "0 AS segment", "0L AS segment_size")
+def _fit_segments(stacks: DataFrame, segments: int, seed: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds to rows with ``traits`` their ``segment``, numbered from the largest down, and its size.
+
+    It is fitted on the distinct ``stacks``, each weighted by its number of ``forms``.
+    """
+    if stacks.isEmpty():
+        return lambda rows: rows.selectExpr("*", "0 AS segment", "0L AS segment_size")
+    vocabulary = fit_vocabulary(stacks)
     # Unlike the block solver, the row solver copes with fewer distinct forms than centres.
-    learner = KMeans(k=segments * CLUSTERS_PER_SEGMENT, seed=seed, maxIter=5, solver="row", predictionCol="cluster")
-    model = learner.fit(forms)
-    sizes = np.array(model.summary.clusterSizes)
-    segment_of = merge_clusters(np.array(model.clusterCenters()), sizes, segments)
+    model = KMeans(
+        k=segments * CLUSTERS_PER_SEGMENT,
+        seed=seed,
+        solver="row",
+        maxIter=UNLIMITED_PASSES,
+        tol=TOLERANCE,
+        weightCol="forms",
+        predictionCol="cluster",
+    ).fit(vocabulary.transform(stacks))
+    centres = np.array(model.clusterCenters())
+    counted = dict(model.summary.predictions.groupBy("cluster").sum("forms").collect())
+    sizes = np.array([counted.get(cluster, 0) for cluster in range(len(centres))])
+    segment_of = merge_clusters(centres, sizes, segments)
     segment_sizes = [int(sizes[segment_of == segment].sum()) for segment in segment_of]
-    return model.transform(forms).withColumns(
-        {
-            "segment": F.get(F.lit(segment_of.tolist()), "cluster"),
-            "segment_size": F.get(F.lit(segment_sizes), "cluster").cast("bigint"),
-        }
-    )
+    labels = {
+        "segment": F.get(F.lit(segment_of.tolist()), "cluster"),
+        "segment_size": F.get(F.lit(segment_sizes), "cluster").cast("bigint"),
+    }
+    return lambda rows: model.transform(vocabulary.transform(rows)).withColumns(labels)
 
 
-def _describe(assigned: DataFrame, lists: Sequence[str], top: int) -> DataFrame:
+def _describe(stacks: DataFrame, top: int) -> DataFrame:
     """Each segment's size and its ``top`` choices, with the share of its forms that tick them."""
-    counts = count_choices(assigned, ["segment", "segment_size"], lists)
-    return top_per_group(counts, ["segment"], [F.desc("responses"), "list_name", "choice"], top).select(
+    counts = stacks.withColumn("trait", F.explode("traits")).groupBy("segment", "segment_size", "trait")
+    parts = F.split("trait", "=", 2)
+    named = counts.agg(F.sum("forms").alias("responses")).withColumns({"list_name": parts[0], "choice": parts[1]})
+    return top_per_group(named, ["segment"], [F.desc("responses"), "list_name", "choice"], top).select(
         "segment", "segment_size", "place", "list_name", "choice", share("responses", "segment_size").alias("share")
     )
 
@@ -79,8 +96,9 @@ def respondent_segments(
     ``segment_profiles`` stores each segment's size and its ``top`` most common choices.
     """
     tools = list(STACK_LISTS.values())
-    examples = with_features(read_examples(spark, data_dir, *tools).select("*", trait_codes([], tools)))
-    forms = checkpoint(examples.select(*FORM_KEY, *tools, F.size("traits").alias("item_count"), "features"))
-    assigned = _with_segment(forms.where("item_count > 0"), segments, seed)
-    Warehouse(spark, warehouse).replace("segment_profiles", _describe(assigned, tools, top))
-    return assigned.select(*FORM_KEY, "item_count", "segment")
+    examples = read_examples(spark, data_dir, *tools).select(*FORM_KEY, traits([], tools))
+    forms = checkpoint(examples).where(F.size("traits") > 0)
+    stacks = checkpoint(forms.groupBy("traits").agg(F.count("*").alias("forms")))
+    with_segment = _fit_segments(stacks, segments, seed)
+    Warehouse(spark, warehouse).replace("segment_profiles", _describe(with_segment(stacks), top))
+    return with_segment(forms).select(*FORM_KEY, F.size("traits").alias("item_count"), "segment")

@@ -17,7 +17,7 @@ from wavetally.sources import archives
 from wavetally.sources.archives import read_blocks
 from wavetally.sources.formats import DEFAULT_FORMAT, FileFormat
 from wavetally.sources.tables import read_answers, read_questions
-from wavetally.waves import COMMON_QUESTIONS, WAVES
+from wavetally.waves import COMMON_QUESTIONS, CORRECTED_WAVES, WAVES
 
 # How much each kind of evidence counts when a new column is compared with a known question.
 FACET_WEIGHTS = {"answers": 0.5, "name": 0.25, "wording": 0.25}
@@ -34,17 +34,20 @@ RECODED = {
 def _profiles(answers: DataFrame, names: DataFrame, wordings: DataFrame) -> DataFrame:
     """Per ``year`` and ``column_name``: the ``share`` of each ``term`` in each ``facet``, from the inputs' ``text``.
 
-    The digits of long numbers are blanked, so that amounts and times compare by their shape.
+    A row of ``answers`` stands for ``weight`` equal ones. The digits of long numbers are blanked, so that
+    amounts and times compare by their shape.
     """
     column, text = ["year", "column_name", "facet"], F.col("text")
     is_long_number = (text < ":") & text.rlike(r"\A-?[0-9]{3}[0-9.:\- ]*+\z")
     shape = F.when(is_long_number, F.mask(text, digitChar=F.lit("0"))).otherwise(text)
+    names, wordings = (rows.withColumn("weight", F.lit(1)) for rows in (names, wordings))
     facets = {"answers": answers.withColumn("text", shape), "name": names, "wording": wordings}
+    stacked = (rows.withColumn("facet", F.lit(facet)).select(*column, text, "weight") for facet, rows in facets.items())
     terms = F.when(F.col("facet") == "name", trigrams(text)).otherwise(words(F.regexp_replace(text, r"\.0+\z", "")))
     counts = (
-        union_all(rows.withColumn("facet", F.lit(facet)).select(*column, text) for facet, rows in facets.items())
+        union_all(stacked)
         .groupBy(*column, text)
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .withColumn("term", F.explode(terms))
         .groupBy(*column, "term")
         .agg(F.sum("count").alias("count"))
@@ -53,9 +56,19 @@ def _profiles(answers: DataFrame, names: DataFrame, wordings: DataFrame) -> Data
     return totals.select(*column, "term", share("count", "total").alias("share"))
 
 
+def _known_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ``year``, the ``weight`` of each raw ``text`` of a ``question``, and the ``label`` that it is recoded to.
+
+    The corrected declarations are used, so that no known defect is proposed again.
+    """
+    answers = read_answers(spark, data_dir, "year", *COMMON_QUESTIONS, *RECODED.values(), waves=CORRECTED_WAVES)
+    triples = ", ".join(f"'{name}', string({name}), string({RECODED.get(name, 'NULL')})" for name in COMMON_QUESTIONS)
+    stacked = answers.selectExpr("year", f"stack({len(COMMON_QUESTIONS)}, {triples}) AS (question, text, label)")
+    return stacked.groupBy(*stacked.columns).agg(F.count("*").alias("weight"))
+
+
 def _known_profiles(answers: DataFrame, questions: DataFrame) -> DataFrame:
     """The profiles of the harmonised waves, with the common question as ``column_name``."""
-    texts = answers.selectExpr("year", *(f"string({question}) AS {question}" for question in COMMON_QUESTIONS))
     sources = [
         (wave.year, question, name, list(wave.layout).index(name))
         for wave in WAVES
@@ -65,13 +78,13 @@ def _known_profiles(answers: DataFrame, questions: DataFrame) -> DataFrame:
     wordings = questions.selectExpr("year", "ordinal", "question_text AS text").join(
         F.broadcast(names.drop("text")), ["year", "ordinal"]
     )
-    return _profiles(texts.unpivot("year", None, "column_name", "text"), names.coalesce(1), wordings)
+    return _profiles(answers.withColumnRenamed("question", "column_name"), names.coalesce(1), wordings)
 
 
 def _new_profiles(blocks: DataFrame) -> DataFrame:
     names = archives.headers(blocks).withColumn("text", F.col("column_name"))
     wordings = archives.questions(blocks).withColumnRenamed("question_text", "text")
-    return _profiles(archives.cells(blocks).withColumnRenamed("value", "text"), names, wordings)
+    return _profiles(archives.cells(blocks).selectExpr("*", "value AS text", "1L AS weight"), names, wordings)
 
 
 def _match_columns(known: DataFrame, new: DataFrame, min_confidence: float) -> dict[str, tuple[str, float]]:
@@ -102,13 +115,7 @@ def _match_columns(known: DataFrame, new: DataFrame, min_confidence: float) -> d
 
 def _known_recodings(answers: DataFrame) -> DataFrame:
     """How often each raw ``text`` of a ``question`` became each ``label``. Of titles, only lone ones are telling."""
-    pairs = ", ".join(f"'{question}', {question}, string({outcome})" for question, outcome in RECODED.items())
-    return (
-        answers.selectExpr(f"stack({len(RECODED)}, {pairs}) AS (question, text, label)")
-        .where(~F.col("text").contains(SEPARATOR))
-        .groupBy("question", "text", "label")
-        .agg(F.count("*").alias("weight"))
-    )
+    return answers.where(F.col("question").isin(*RECODED) & ~F.col("text").contains(SEPARATOR)).drop("year")
 
 
 def _match_answers(examples: DataFrame, cells: DataFrame, columns: DataFrame) -> DataFrame:
@@ -144,23 +151,18 @@ def suggest_wave_mapping(
     """
     harmonised, questions, blocks = run_together(
         spark,
-        lambda: read_answers(spark, data_dir, "year", *COMMON_QUESTIONS, *RECODED.values()),
+        lambda: checkpoint(_known_answers(spark, data_dir)),
         lambda: read_questions(spark, data_dir, [wave.year for wave in WAVES]),
         lambda: checkpoint(read_blocks(spark, data_dir, file_format, where=F.col("year") == year)),
     )
-    known, new, recodings = run_together(
-        spark,
-        lambda: _known_profiles(harmonised, questions),
-        lambda: _new_profiles(blocks),
-        lambda: checkpoint(_known_recodings(harmonised)),
-    )
+    known, new = run_together(spark, lambda: _known_profiles(harmonised, questions), lambda: _new_profiles(blocks))
     matches = _match_columns(known, new, min_confidence)
     columns = small_table(
         spark,
         [(question, *matches.get(question, (None, 0.0))) for question in COMMON_QUESTIONS],
         "question string, column_name string, confidence double",
     )
-    answers = _match_answers(recodings, archives.cells(blocks), columns)
+    answers = _match_answers(_known_recodings(harmonised), archives.cells(blocks), columns)
     return union_all([columns, answers], allow_missing=True).select(
         F.lit(year).alias("year"),
         F.nvl2("answer", F.lit("answer"), F.lit("column")).alias("kind"),

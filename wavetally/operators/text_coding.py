@@ -4,52 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.operators.choices import computed_once
-from wavetally.operators.combine import join_groups
+from wavetally.operators.combine import join_groups, with_group_totals
+from wavetally.session import checkpoint
 
 # A term's evidence is weighed against this many examples of nothing, so one lucky example proves little.
 _DOUBT = 1.0
 
+# A term tells of a label if it lifts the label's share by at least this part of the way from its usual share to
+# certainty. So a term votes for ten labels at most, however many there are.
+MIN_LIFT = 0.1
+
 
 def words(text: Column) -> Column:
     """The distinct lower-case words and numbers of a text."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
+def folded(text: Column) -> Column:
+    """The letters and digits of a text in lower case, which its stray spellings have in common."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "")
+
+
 def trigrams(text: Column) -> Column:
     """The distinct runs of three letters or digits. Case, spacing and punctuation are ignored; a typo spoils few."""
-    letters = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "")
-    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit("^"), letters, F.lit("$")), F.lit("(?=(...))")))
+    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit("^"), folded(text), F.lit("$")), F.lit("(?=(...))")))
+
+
+def _lifts(examples: DataFrame, group: str, terms: Callable[[Column], Column]) -> DataFrame:
+    """The ``labels`` that each ``term`` tells of, each with its ``lift``. Filler words tell of none."""
+    examples = checkpoint(examples)
+    weight = F.sum("weight").alias("weight")
+    usual = with_group_totals(examples.groupBy(group, "label").agg(weight), [group], F.sum("weight").alias("all"))
+    usual = usual.select(group, "label", (F.col("weight") / (F.col("all") + _DOUBT)).alias("usual"))
+    by_term = examples.withColumn("term", F.explode(terms(F.col("text")))).groupBy(group, "term", "label").agg(weight)
+    lift = F.expr(f"(weight - usual * total) / (1 - usual) / (total + {_DOUBT})")
+    return (
+        with_group_totals(by_term, [group, "term"], F.sum("weight").alias("total"))
+        .transform(join_groups, usual, [group, "label"])
+        .where(lift >= MIN_LIFT)
+        .groupBy(group, "term")
+        .agg(F.collect_list(F.struct("label", lift.alias("lift"))).alias("labels"))
+    )
 
 
 def code_texts(texts: DataFrame, examples: DataFrame, group: str, terms: Callable[[Column], Column]) -> DataFrame:
-    """The best ``label`` and its ``confidence`` for each ``text`` that shares a term with its group's examples.
+    """The best ``label`` and its ``confidence`` for each ``text`` with a term that tells of one in its group.
 
-    ``examples`` has a ``text``, a ``label`` and the ``weight`` of that pairing; a group has few labels.
-    Each term votes for a label with the square of the label's share among the term's examples, so terms
-    that go with every label barely count. ``confidence`` is the winner's part of the votes, scaled down
-    by the part of the text's terms that no example has.
+    ``examples`` has a ``text``, a ``label`` and the ``weight`` of that pairing. A term votes for a label with the
+    square of its lift over the label's usual share, so terms that go with every label don't vote. ``confidence``
+    is the winner's part of the votes, scaled down by the part of the text's terms that tell nothing.
     """
-    weights = (
-        examples.select(group, "label", "weight", F.explode(terms(F.col("text"))).alias("term"))
-        .groupBy(group, "term", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("total", F.sum("weight").over(Window.partitionBy(group, "term")))
-    )
     votes = (
         texts.select(group, "text", computed_once(terms=terms(F.col("text"))))
         .select(group, "text", F.size("terms").alias("terms"), F.explode("terms").alias("term"))
-        .transform(join_groups, weights, [group, "term"])
+        .transform(join_groups, _lifts(examples, group, terms), [group, "term"])
+        .select(group, "text", (1 / (F.col("terms") * F.size("labels"))).alias("telling"), F.inline("labels"))
         .groupBy(group, "text", "label")
-        .agg(
-            F.sum(F.pow(F.col("weight") / (F.col("total") + _DOUBT), 2)).alias("votes"),
-            F.sum(F.col("weight") / F.col("total") / F.col("terms")).alias("known"),
-        )
+        .agg(F.sum(F.pow("lift", 2)).alias("votes"), F.sum("telling").alias("telling"))
     )
     return votes.groupBy(group, "text").agg(
         F.min(F.struct(-F.round("votes", 9), "label"))["label"].alias("label"),
-        F.round(F.max("votes") / F.sum("votes") * F.sum("known"), 6).alias("confidence"),
+        F.round(F.max("votes") / F.sum("votes") * F.sum("telling"), 6).alias("confidence"),
     )
