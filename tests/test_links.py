@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from tests.brute_force import page_links
-from tests.helpers import assert_same_rows, table_rows
+from tests.helpers import assert_same_rows, page, table_rows, write_folder
 from wavetally.plans.discovery import download_surveys, index_survey_links
 from wavetally.sources.downloads import DOWNLOADS_TABLE
 from wavetally.sources.index_pages import PAGES_TABLE
@@ -29,6 +29,13 @@ def test_links(spark, data_dir):
     assert_same_rows(index_survey_links(spark, data_dir), expected)
 
 
+def test_a_character_reference_of_thousands_of_digits_is_decoded(spark, tmp_path):
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}68;"
+    html = f'<a href="?id=a{huge}" data-year="2019">{padded}ownload Full Data Set (CSV)</a><a>{huge}</a>'
+    links = index_survey_links(spark, write_folder(tmp_path, pages=[page(1, html)]))
+    assert_same_rows(links, [(1, 1, "a\ufffd", 2019, "ok")])
+
+
 def test_download_list(spark, data_dir, warehouse):
     names = {row["file_name"] for row in table_rows(data_dir, DOWNLOADS_TABLE)}
     expected = []

@@ -33,6 +33,7 @@ _OTHER_TAG = rf"</?[a-z][^\s/>]*+{_ATTRIBUTES}>?"
 _TOKEN = rf"(?is)({_PLAIN_ANCHOR})|{_COMMENT}|{_RAW_TEXT_ELEMENT}|{_OTHER_TAG}|<[!?/][^>]*+"
 
 _REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z][a-zA-Z0-9]*[;=]?))")
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]+)")
 
 
 def plain_anchors(page: Column | str) -> Column:
@@ -53,9 +54,14 @@ def attribute(anchor: Column, name: str) -> Column:
     return F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2")
 
 
+def _unescape(text: str) -> str:
+    """``html.unescape``, which fails on thousands of digits. Eight of them already lie beyond Unicode."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(lambda reference: f"&#{reference[1][:8]}", text))
+
+
 def _decode_in_attribute(reference: re.Match) -> str:
     """In an attribute only whole names count, so that ``?a=1&copy=2`` keeps its second parameter."""
-    return reference[0] if reference[1] and reference[1] not in html5 else html.unescape(reference[0])
+    return reference[0] if reference[1] and reference[1] not in html5 else _unescape(reference[0])
 
 
 def _decode_each(texts: Column, decode: Callable[[str], str]) -> Column:
@@ -67,7 +73,7 @@ def _decode_each(texts: Column, decode: Callable[[str], str]) -> Column:
 
 def decode_texts(texts: Column) -> Column:
     """Resolve the character references in an array of element contents."""
-    return _decode_each(texts, html.unescape)
+    return _decode_each(texts, _unescape)
 
 
 def decode_attributes(values: Column) -> Column:

@@ -119,23 +119,26 @@ def unmapped_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_answer_sets(spark: SparkSession, data_dir: str, min_answers: int = 10) -> DataFrame:
     """Signs of ballot stuffing: identical, well-filled forms that were sent under different numbers.
 
-    A form is shuffled as a 128-bit digest of its answers' hashes, not as the answers themselves.
+    All forms are shuffled as a digest only. The few that share theirs with another respondent are then compared
+    by their exact answers.
     """
 
-    def hashed(responses: DataFrame) -> DataFrame:
-        questions = [quoted(name) for name in responses.columns if name not in STAMP_COLUMNS]
-        answered = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in questions))
-        # One hash over all answers would skip the nulls, and miss which question an answer belongs to.
-        hashes = F.expr(f"array({', '.join(f'xxhash64({name})' for name in questions)}) AS hashes")
-        return responses.where(answered >= min_answers).select("respondent", hashes)
+    def well_filled(responses: DataFrame) -> DataFrame:
+        answers = responses.drop(*STAMP_COLUMNS)
+        answered = F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in answers.columns))
+        digest = F.xxhash64(*map(quoted, answers.columns)).alias("digest")
+        return responses.where(answered >= min_answers).select("respondent", digest, row_texts(answers).alias("texts"))
 
-    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "hashes") for half in (1, 2)}
+    forms, key = stack_years(read_responses(spark, data_dir), well_filled), ["year", "digest"]
+    recurring = forms.groupBy(*key).agg(
+        F.count("*").alias("forms"), (F.min("respondent") < F.max("respondent")).alias("is_shared")
+    )
     return (
-        stack_years(read_responses(spark, data_dir), hashed)
-        .withColumns(digest)
-        .groupBy("year", *digest, "respondent")
+        look_up(forms, recurring.where("forms > 1"), key, "forms")
+        .where("is_shared")
+        .groupBy("year", "texts", "respondent")
         .count()
-        .groupBy("year", *digest)
+        .groupBy("year", "texts")
         .agg(
             F.min("respondent").alias("first_respondent"),
             F.max("respondent").alias("last_respondent"),
@@ -143,7 +146,7 @@ def duplicate_answer_sets(spark: SparkSession, data_dir: str, min_answers: int =
             F.sum("count").alias("responses"),
         )
         .where("respondents > 1")
-        .drop(*digest)
+        .drop("texts")
     )
 
 

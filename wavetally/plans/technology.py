@@ -20,7 +20,7 @@ from wavetally.operators.choices import (
     count_choices,
     count_pairs,
 )
-from wavetally.operators.combine import join_groups, with_group_totals, with_wave_totals
+from wavetally.operators.combine import join_groups, look_up, with_group_totals, with_wave_totals
 from wavetally.operators.itemsets import frequent_sets
 from wavetally.operators.random_walk import stationary_scores
 from wavetally.session import checkpoint
@@ -44,12 +44,13 @@ def technology_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             *question,
             "responses",
+            "ties",
             share("responses", F.sum("answered").over(whole_list)).alias("share"),
             (F.sum("ties").over(by_count) - F.col("ties") + 1).cast("int").alias("place"),
         )
     )
     last_year = Window.partitionBy("list_name", "choice").orderBy("year").rangeBetween(-1, -1)
-    return counts.join(levels, [*question, "responses"]).select(
+    return look_up(counts, levels, [*question, "responses"], "ties").select(
         *question, "choice", "responses", "share", "place", F.max("share").over(last_year).alias("previous_share")
     )
 
