@@ -20,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.llm.frames import broadcast_model, stored
+from wavetally.llm.frames import broadcast_model
 from wavetally.llm.texts import offsets_of, scrambled
+from wavetally.sinks.warehouse import stored
 
 # Each level holds about this share of the keys of the one before. A small share costs bits but saves Spark jobs.
 SHRINK = 1 / 16

@@ -16,10 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavetally.llm.frames import DOCUMENT_KEY, broadcast_model, document_key, fields_of, join_documents, stored
+from wavetally.llm.frames import DOCUMENT_KEY, broadcast_model, document_key, fields_of, join_documents
 from wavetally.llm.spans import gaps, rewrite_documents, total_length
 from wavetally.llm.texts import Words, characters_before, offsets_of, span_hashes, text_function, whole_text
 from wavetally.operators.combine import union_all
+from wavetally.sinks.warehouse import stored
 
 WINDOW_WORDS = 10
 

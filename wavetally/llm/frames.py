@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.operators.combine import broadcast_if_small, join_groups
-from wavetally.sinks.warehouse import Warehouse
 
 # Tells documents apart even if ids are repeated or missing. Rows that agree in it are copies.
 DOCUMENT_KEY = ("doc_id", "text_key")
@@ -19,11 +18,6 @@ MAX_SALTED_KEYS = 50_000
 MIN_ROWS_PER_SALT = 256
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to a new table in the shared folder: computed once, compressed and safe from lost executors."""
-    return Warehouse(rows.sparkSession).replace("step", rows)
-
-
 class _WithCode:
     """Pickles as ``value`` together with the code of its classes, which a plain broadcast would only name."""
 

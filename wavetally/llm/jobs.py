@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wavetally.llm import mixing
 from wavetally.llm.decontamination import find_contamination
 from wavetally.llm.fingerprints import fingerprint
-from wavetally.llm.frames import stored
 from wavetally.llm.language import fit_language_filters, identify_languages
 from wavetally.llm.quality import QUALITY_THRESHOLD, fit_quality_model, score_quality
 from wavetally.llm.repeats import remove_repeated_passages
@@ -26,7 +25,7 @@ from wavetally.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from wavetally.llm.warc_reader import catalogue, read_warc
 from wavetally.llm.warc_writer import write_warc
 from wavetally.session import small_table
-from wavetally.sinks.warehouse import Warehouse
+from wavetally.sinks.warehouse import Warehouse, stored
 from wavetally.sources.tables import read_table
 
 # The weights that the sources take in turn.

@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.llm.frames import broadcast_model, fields_of, stored
+from wavetally.llm.frames import broadcast_model, fields_of
 from wavetally.llm.texts import alphabet, bit_counts, code_points, scrambled, slices, text_function, whole_text
 from wavetally.session import small_table
+from wavetally.sinks.warehouse import stored
 
 UNDETERMINED = "und"
 

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavetally.llm.chunking import Chunks, cut_chunks
-from wavetally.llm.frames import DOCUMENT_KEY, document_key, join_documents, stored
+from wavetally.llm.frames import DOCUMENT_KEY, document_key, join_documents
 from wavetally.llm.spans import merge_spans, replace_spans
 from wavetally.llm.texts import offsets_of, slices, span_hashes, whole_text
+from wavetally.sinks.warehouse import stored
 
 MIN_WORDS = 25
 

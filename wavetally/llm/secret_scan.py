@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally import filesystem
-from wavetally.llm.frames import document_key, join_documents, join_salted, stored
+from wavetally.llm.frames import document_key, join_documents, join_salted
 from wavetally.llm.spans import rewrite_documents
 from wavetally.llm.texts import whole_text
 from wavetally.operators.combine import broadcast_if_small
 from wavetally.session import small_table
-from wavetally.sinks.warehouse import COMPLETE_MARKER, Warehouse
+from wavetally.sinks.warehouse import COMPLETE_MARKER, Warehouse, stored
 
 REDACTED = "[REDACTED]"
 

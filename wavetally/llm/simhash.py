@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.components import connected_components
-from wavetally.llm.frames import DOCUMENT_KEY, document_key, join_documents, join_salted, stored
+from wavetally.llm.frames import DOCUMENT_KEY, document_key, join_documents, join_salted
 from wavetally.llm.texts import Words, bit_counts, text_function
 from wavetally.operators.ordering import top_per_group
+from wavetally.sinks.warehouse import stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

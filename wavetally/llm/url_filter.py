@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.cascade import bits_per_key, build_cascade, listed_among
-from wavetally.llm.frames import broadcast_model, fields_of, stored
+from wavetally.llm.frames import broadcast_model, fields_of
 from wavetally.llm.texts import whole_text
+from wavetally.sinks.warehouse import stored
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
