@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.llm.cascade import bits_per_key, build_cascade, listed_among
-from wavetally.llm.frames import broadcast_model, fields_of
+from wavetally.llm.frames import broadcast_model
 from wavetally.llm.texts import whole_text
+from wavetally.operators.choices import computed_once
 from wavetally.sinks.warehouse import stored
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -98,8 +99,9 @@ def judge_urls(
         own_keys = listed.where(F.pmod(F.xxhash64("key"), F.lit(portions)) == portion)
         levels = build_cascade(own_keys, urls.select(keys.alias("keys")), universe_size)
         cascade = broadcast_model(pages.sparkSession, levels)
-        sifted = judged.select("*", fields_of(F.struct(listed_among(cascade, keys).alias("listed"))))
-        judged = sifted.withColumn("fitting", F.concat("fitting", "listed")).drop("listed")
+        # Spark cannot plan a Python call whose argument holds a lambda, so the two must not be merged.
+        sifted = judged.withColumn("keys", keys).select("*", computed_once(listed=listed_among(cascade, "keys")))
+        judged = sifted.withColumn("fitting", F.concat("fitting", "listed")).drop("keys", "listed")
         if portion < portions - 1:
             judged = stored(judged)
             cascade.destroy()
