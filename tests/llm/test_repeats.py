@@ -57,6 +57,11 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert sum(map(len, set(before) - set(after))) <= EDGE_BYTES
 
 
+def test_a_stutter_is_cut_into_equal_chunks():
+    (chunks,) = pieces(["again " * 1000])
+    assert len(chunks) < 110 and set(chunks[4:-4]) == {"again " * 10}
+
+
 @pytest.mark.parametrize("batch_rows", ["7", "10000"])
 def test_planted_passages_are_found_and_stay_once(spark, batch_rows, nothing_is_small):
     draw = random.Random(5)

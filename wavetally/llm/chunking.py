@@ -15,7 +15,7 @@ import xxhash
 
 from wavetally.llm.texts import characters_before, offsets_of, scrambled
 
-# A power of two. Chunks are half as long on average; only a stretch that repeats with a short period stays longer.
+# A power of two. Chunks are half as long on average.
 MAX_CHUNK_BYTES = 64
 
 # A 16-bit gear hash has shifted a byte out after this many more.
@@ -57,6 +57,22 @@ def _window_winners(data: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     return best
 
 
+def _cuts(winners: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The positions of the windows' winners.
+
+    In a stretch that repeats with a short period, every turn wins with the same rank. Only every few of those
+    are kept, which cuts the stretch into equal chunks of nearly the greatest length.
+    """
+    winners = winners[np.diff(winners, prepend=-1) != 0]
+    ranks, positions = np.divmod(winners, 1 << _POSITION_BITS)
+    owners, places = np.searchsorted(text_starts, positions, "right"), np.arange(len(positions))
+    is_next_turn = (np.diff(ranks, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
+    turns = places - np.maximum.accumulate(np.where(is_next_turn, 0, places))
+    turns_per_chunk = np.maximum(MAX_CHUNK_BYTES // np.diff(positions, prepend=0), 1)
+    is_last_turn = ~np.append(is_next_turn, False)[1:]
+    return positions[(turns % turns_per_chunk == 0) | is_last_turn]
+
+
 def cut_chunks(texts: Sequence[str]) -> Chunks:
     """Cut whole texts into chunks. An empty text has none, and no text's chunks depend on the other texts."""
     padding = b" " * GEAR_BYTES
@@ -69,11 +85,7 @@ def cut_chunks(texts: Sequence[str]) -> Chunks:
     winners = _window_winners(data, starts_word)
     last_windows = np.maximum(text_ends - MAX_CHUNK_BYTES + 1, 0)
     winners = np.concatenate([winners[first:end] for first, end in zip(text_starts, last_windows, strict=True)])
-    # Successive windows mostly agree. Going by the rank also keeps a short period from being cut at every turn.
-    is_new = np.diff(winners >> _POSITION_BITS, prepend=-1) != 0
-    window_counts = np.maximum(last_windows - text_starts, 0)
-    is_new[offsets_of(window_counts)[:-1][window_counts > 0]] = True
-    starts = np.union1d(winners[is_new] & ((1 << _POSITION_BITS) - 1), text_starts[text_starts < text_ends])
+    starts = np.union1d(_cuts(winners, text_starts), text_starts[text_starts < text_ends])
 
     owners = np.searchsorted(text_starts, starts, "right") - 1
     ends = np.minimum(np.append(starts, len(data))[1:], text_ends[owners])
