@@ -184,12 +184,13 @@ def test_faulty_definitions_are_refused(spark, folder, warehouse, tmp_path, stat
         presentation.chart_analysis(spark, folder, "mine", warehouse)
 
 
-def test_getting_started_runs_as_the_readme_shows_it(spark, small_dir, tmp_path, capsys):
+def test_getting_started_runs_as_the_readme_shows_it(spark, small_dir, tmp_path, capsys, monkeypatch):
+    monkeypatch.chdir(Path(__file__).parents[1])
     (tmp_path / "landing").mkdir()
     for row in table_rows(small_dir, DOWNLOADS_TABLE):
         if re.fullmatch(r"[\w-]+\.zip", row["file_name"]):
             (tmp_path / "landing" / row["file_name"]).write_bytes(row["file_bytes"])
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    readme = Path("README.md").read_text(encoding="utf-8")
     commands = re.findall("^python -m wavetally (.*)", readme.split("```")[3], re.MULTILINE)
     assert len(commands) >= 6
     for command in commands:
