@@ -15,6 +15,9 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # A key is hot if it has more than one in so many rows. There cannot be more hot keys than this.
 MAX_HOT_KEYS = 100_000
 
+# No task merges the sketches of more than this many others, up to a scan of its square in splits.
+MERGE_GROUPS = 1024
+
 # Spark keeps a value of these types in the eight bytes that every field of a row has.
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 _FIELD_BYTES = 8
@@ -61,6 +64,11 @@ def with_wave_totals(rows: DataFrame, *totals: Column, question: str | None = No
     return join_groups(rows, F.broadcast(rows.groupBy(*keys).agg(*totals)), keys)
 
 
+def merge_group() -> Column:
+    """A key for merging the tasks' sketches in two steps, so that they never all meet in one task."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of ``rows`` is within the broadcast limit. Pass rows that are cheap to read."""
     sizes = [

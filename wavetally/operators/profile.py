@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wavetally.functions.formats import as_text
 from wavetally.functions.names import quoted
 from wavetally.functions.shares import share
-from wavetally.operators.combine import stack_years
+from wavetally.operators.combine import merge_group, stack_years
 from wavetally.operators.ordering import first_rows
 from wavetally.session import small_table
 
@@ -71,11 +71,16 @@ def sketched_profile(table: DataFrame) -> DataFrame:
     # Hashing first lets one kind of sketch take every type, and '' too, which it would skip as text.
     names = map(quoted, table.columns)
     hashes = table.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names))
-    sketch = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {SKETCH_PRECISION}))"
-    summary = hashes.agg(
+    parts = hashes.groupBy(merge_group()).agg(
         F.count("*").alias("row_count"),
-        _per_column(table.columns, f"named_struct('filled', count({{0}}), 'uniques', {sketch})").alias("columns"),
+        _per_column(table.columns, "count({})").alias("filled"),
+        _per_column(table.columns, f"hll_sketch_agg({{}}, {SKETCH_PRECISION})").alias("sketches"),
     )
+    merged = ", ".join(
+        f"named_struct('filled', sum(filled[{at}]), 'uniques', hll_sketch_estimate(hll_union_agg(sketches[{at}])))"
+        for at in range(len(table.columns))
+    )
+    summary = parts.agg(F.sum("row_count").alias("row_count"), F.expr(f"array({merged}) AS columns"))
     return summary.select("row_count", F.posexplode("columns").alias("ordinal", "column")).select(
         _named(table.columns),
         share(F.col("row_count") - F.col("column.filled"), "row_count").alias("nulls"),

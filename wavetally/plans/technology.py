@@ -20,7 +20,7 @@ from wavetally.operators.choices import (
     count_choices,
     count_pairs,
 )
-from wavetally.operators.combine import join_groups, look_up, with_group_totals, with_wave_totals
+from wavetally.operators.combine import join_groups, look_up, merge_group, with_group_totals, with_wave_totals
 from wavetally.operators.itemsets import frequent_sets
 from wavetally.operators.random_walk import stationary_scores
 from wavetally.session import checkpoint
@@ -172,12 +172,15 @@ def approx_common_language_sets(spark: SparkSession, data_dir: str, min_share: f
     # The sketch's error is below 3.5 rows per tracked item's share of the total.
     tracked, most = math.ceil(5 * 3.5 / min_share), math.ceil(1.25 / min_share)
     language_set = F.nullif(set_label(choices(LANGUAGES_USED)), F.lit(""))
-    commonest = F.expr(f"approx_top_k(language_set, {most + 1}, {tracked})")
+    sketch = F.expr(f"approx_top_k_accumulate(language_set, {tracked})")
+    commonest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most + 1})")
     return (
         read_answers(spark, data_dir, "year", LANGUAGES_USED)
         .select("year", language_set.alias("language_set"))
+        .groupBy("year", merge_group())
+        .agg(sketch.alias("sketch"), F.count("language_set").alias("total"))
         .groupBy("year")
-        .agg(commonest.alias("common"), F.count("language_set").alias("total"))
+        .agg(commonest.alias("common"), F.sum("total").alias("total"))
         .select("year", "total", F.inline("common").alias("language_set", "responses"))
         .where(F.col("language_set").isNotNull() & (F.col("responses") >= F.col("total") * min_share))
         .select("year", "language_set", "responses", "total")
