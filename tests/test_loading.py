@@ -50,14 +50,19 @@ def _expected_summary(folder):
     ]
 
 
+def _header_at(archive, ordinal):
+    return dict(enumerate(archive.responses.names if archive.responses else [])).get(ordinal)
+
+
 def test_load_writes_every_record_with_inferred_types(spark, data_dir, warehouse):
     assert_same_rows(loading.load_surveys(spark, data_dir, warehouse), _expected_summary(data_dir))
     types = {column: narrowest_type(values) for column, values in values_by_column(data_dir).items()}
     for (name, year), members in _sheets_by_table(data_dir).items():
         stored = read_table(spark, warehouse, name)
         if name.endswith("questions"):
+            stored = stored.drop("_landed_at")
             expected = [
-                (number - 1, snake(column), wording, archive.id)
+                (number - 1, snake(column), wording, archive.id, _header_at(archive, number - 1))
                 for archive, sheet in members
                 for number, (column, wording) in sheet.records.items()
             ]
@@ -193,7 +198,7 @@ def test_unpacked_csv_is_read_like_an_archive(spark, tmp_path, warehouse):
     text = 'DevType,,Country,Country\n"a ""b""\nc",N/A,Łódź,x\\\nNA,"", NA\n'
     (tmp_path / "wave.csv").write_bytes(text.encode("ISO-8859-2"))
     loading.load_csv_responses(spark, str(tmp_path / "wave.csv"), 2021, warehouse)
-    responses = read_table(spark, warehouse, "survey_2021_responses")
+    responses = read_table(spark, warehouse, "survey_2021_responses").drop(*TRACE_COLUMNS)
     assert responses.columns == ["dev_type", "col_1_unnamed", "country", "country.1"]
     assert_same_rows(responses, [('a "b"\nc', None, "Łódź", "x\\"), (None, None, " NA", None)])
 
