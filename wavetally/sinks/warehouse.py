@@ -126,4 +126,6 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint it is compressed by column, and Spark plans its later uses by its true size.
     """
-    return Warehouse(rows.sparkSession).replace("step", rows)
+    path = Warehouse(rows.sparkSession).root
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
