@@ -83,7 +83,7 @@ def bits_per_key(member_count: int, outsider_count: int) -> float:
 
 
 def _build_level(members: DataFrame, member_count: int, outsider_count: int, seed: int) -> Level:
-    """Tasks set the bits and Spark merges them, so only the finished words reach the driver."""
+    """Tasks set the bits and Spark merges them, so only the finished words are collected."""
     bits = bits_per_key(member_count, outsider_count)
     probes, word_count = round(bits * math.log(2)), math.ceil(bits * member_count / _WORD_BITS)
 
