@@ -36,13 +36,14 @@ def test_weights_go_round_by_code_point_with_null_last(spark):
 def test_copies_follow_the_rate_and_do_not_depend_on_partitions(spark, nothing_is_small):
     rows = [(at, "one two", "big" if at % 4 else None) for at in range(8000)]
     given = documents(spark, rows, SOURCED)
-    rates = jobs.source_rates(given, mixing.word_count())
+    rates = jobs.source_rates(mixing.document_sizes(given))
     mix = mixing.mix_documents(given, rates).collect()
     copies = Counter(row.doc_id for row in mix)
     assert {copies[at] for at in range(0, 8000, 4)} == {2, 3} and {copies[at] for at in range(1, 8000, 4)} == {0, 1}
     assert Counter(row.source for row in mix) == pytest.approx({"big": 8000 / 3, None: 16000 / 3}, rel=0.04)
     assert_same_rows(mixing.mix_documents(given.repartition(7), rates), mix)
-    assert Counter(row.doc_id for row in mixing.mix_documents(given, rates, seed=1).collect()) != copies
+    redrawn = mixing.mix_documents(given, rates.withColumn("seed", F.lit(99)))
+    assert Counter(row.doc_id for row in redrawn.collect()) != copies
 
 
 def test_odd_rows(spark):
@@ -50,13 +51,13 @@ def test_odd_rows(spark):
     given = given.withColumn("copy_no", F.lit("old"))
     sizes = [(len((text or "").encode().split()),) for _, text in odd_rows()]
     assert_same_rows(given.select(mixing.word_count()), sizes)
-    mix = mixing.mix_documents(given, jobs.source_rates(given, mixing.word_count()))
+    mix = mixing.mix_documents(given, jobs.source_rates(mixing.document_sizes(given)))
     assert mix.columns == given.columns
     assert_same_rows(mix.select("doc_id", "text", "copy_no"), [(*row, 0) for row in odd_rows()])
 
 
 def test_empty_table(no_documents):
-    assert mixing.mix_documents(no_documents, jobs.source_rates(no_documents, mixing.word_count())).isEmpty()
+    assert mixing.mix_documents(no_documents, jobs.source_rates(mixing.document_sizes(no_documents))).isEmpty()
 
 
 def test_report(spark, typical_dir):
@@ -71,4 +72,4 @@ def test_report(spark, typical_dir):
         assert rows[0].target == pytest.approx(sum(sizes.values()) * weights[source] / sum(weights.values()))
         fraction = rows[0].target / rows[0].source_size % 1
         deviation = math.sqrt(fraction * (1 - fraction) * sum(row.size**2 for row in rows))
-        assert abs(sum(row.taken for row in rows) - rows[0].target) <= 4 * deviation
+        assert abs(sum(row.taken for row in rows) - rows[0].target) <= deviation

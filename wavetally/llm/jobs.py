@@ -25,7 +25,7 @@ from wavetally.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from wavetally.llm.warc_reader import catalogue, read_warc
 from wavetally.llm.warc_writer import write_warc
 from wavetally.session import small_table
-from wavetally.sinks.warehouse import Warehouse, stored
+from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_table
 
 # The weights that the sources take in turn.
@@ -137,17 +137,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_rates(documents: DataFrame, size: Column) -> DataFrame:
-    """The repetition rates that bring the sources of ``documents`` to ``SOURCE_WEIGHTS`` at the same total size."""
-    return mixing.repetition_rates(mixing.with_weights_in_turn(mixing.source_sizes(documents, size), SOURCE_WEIGHTS))
+def source_rates(sizes: DataFrame) -> DataFrame:
+    """The rates and seeds that bring documents of these ``sizes`` to ``SOURCE_WEIGHTS`` at the same total size."""
+    weighted = mixing.with_weights_in_turn(mixing.source_sizes(sizes), SOURCE_WEIGHTS)
+    return mixing.with_closest_seed(mixing.repetition_rates(weighted), sizes)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many copies and words the mix takes of every document, beside its source's size and target."""
-    documents = read_table(spark, data_dir, "documents")
-    sized = stored(documents.select("doc_id", "source", mixing.word_count().alias("size")))
+    sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
     taken = (F.col("row.size") * F.col("copies")).alias("taken")
-    drawn = mixing.draw_copies(sized, source_rates(sized, F.col("size")))
+    drawn = mixing.draw_copies(sizes, source_rates(sizes))
     return drawn.select("row.doc_id", "row.size", "source_size", "target", taken, "source", "copies")
 
 

@@ -18,6 +18,8 @@ from wavetally.sinks.warehouse import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+SEEDS = range(16)
+
 _DOUBLE_BITS = 53
 
 
@@ -26,10 +28,15 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("bigint")
 
 
-def source_sizes(documents: DataFrame, size: Column) -> DataFrame:
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``source`` and ``size`` in words of every row, stored so that the texts are counted once."""
+    return stored(documents.select("doc_id", "source", word_count().alias("size")))
+
+
+def source_sizes(sizes: DataFrame) -> DataFrame:
     """The ``n_documents`` and ``source_size`` of every ``source``. Null is a source; repeated rows count again."""
     totals = F.count("*").alias("n_documents"), F.zeroifnull(F.sum("size")).alias("source_size")
-    return stored(documents.select("source", size.alias("size")).groupBy("source").agg(*totals))
+    return sizes.groupBy("source").agg(*totals)
 
 
 def with_weights_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -62,21 +69,37 @@ def repetition_rates(sources: DataFrame, budget_share: float = 1.0, max_rate: fl
     return sources.withColumns({"target": target, "rate": F.zeroifnull(F.try_divide(target, "source_size"))})
 
 
-def draw_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def _copies(doc_id: str) -> Column:
+    """The whole part of ``rate``, plus one with the probability of its fraction, by a hash of ``seed`` and the id."""
+    uniform = F.shiftrightunsigned(F.xxhash64("seed", doc_id), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
+    return F.floor("rate") + (uniform < F.col("rate") % 1).cast("int")
+
+
+def with_closest_seed(rates: DataFrame, sizes: DataFrame, seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """Give each source of ``rates`` the one of ``seeds`` whose draws over ``sizes`` come closest to its target.
+
+    A source of a few dozen documents can miss by half with a single ``seed``. A tie goes to the smallest.
+    """
+    rated = look_up(sizes.select("doc_id", "source", "size"), rates, ["source"], "n_documents")
+    tried = rated.withColumn("seed", F.explode(F.lit(list(seeds))))
+    outcomes = tried.groupBy(*rates.columns, "seed").agg(F.sum(F.col("size") * _copies("doc_id")).alias("taken"))
+    closest = F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "seed"))
+    return outcomes.groupBy(*rates.columns).agg(closest["seed"].alias("seed"))
+
+
+def draw_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Every document as the struct ``row``, with its source's ``rates`` and the number of its ``copies`` in the mix.
 
-    The draw depends on ``doc_id`` and ``seed`` alone, so reruns and retried tasks agree. Rows with the same id, or
-    with none, share their draw. A source that ``rates`` lacks gets no copies.
+    The draw depends only on ``doc_id`` and the source's ``rate`` and ``seed``, so reruns and retried tasks agree.
+    Rows with the same id, or with none, share their draw. A source that ``rates`` lacks gets no copies.
     """
     packed = documents.select(F.struct("*").alias("row"), "source")
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
-    copies = F.floor("rate") + (uniform < F.col("rate") % 1).cast("int")
     rated = look_up(packed, rates, ["source"], "n_documents", "left")
-    return rated.withColumn("copies", F.zeroifnull(copies).cast("int"))
+    return rated.withColumn("copies", F.zeroifnull(_copies("row.doc_id")).cast("int"))
 
 
-def mix_documents(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_documents(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """The mix: all columns of each document, once per copy, and ``copy_no`` from 0 in place of any such column."""
-    drawn = draw_copies(documents, rates, seed).where("copies > 0")
+    drawn = draw_copies(documents, rates).where("copies > 0")
     copies = drawn.select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy_no"))
     return copies.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
