@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.llm.decontamination import drop_contaminated
 from wavetally.llm.jobs import quality_model, source_rates
-from wavetally.llm.mixing import mix_documents, word_count
+from wavetally.llm.mixing import document_sizes, mix_documents
 from wavetally.llm.quality import keep_good_documents
 from wavetally.llm.secret_scan import redact_secrets
 from wavetally.llm.simhash import drop_near_duplicates
@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source, a null text has no words, and rows with the same id or none share their draw.
     """
-    return mix_documents(docs, source_rates(docs, word_count()))
+    return mix_documents(docs, source_rates(document_sizes(docs)))
 
 
 STAGES = [
