@@ -15,6 +15,9 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # A key is hot if it has more than one in so many rows. There cannot be more hot keys than this.
 MAX_HOT_KEYS = 100_000
 
+# The 64-bit words of a Bloom filter. As rows, they stay within the broadcast limit.
+BLOOM_WORDS = 1 << 21
+
 # No task merges the sketches of more than this many others, up to a scan of its square in splits.
 MERGE_GROUPS = 1024
 
@@ -102,6 +105,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: s
     return join_groups(rows, hot, keys).unionByName(join_groups(others, table.hint("merge"), keys, how))
 
 
+def semi_join_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is among the many ``wanted``. A Bloom filter keeps most others out of the shuffle."""
+    word, bit = F.expr(f"pmod(xxhash64({key}), {BLOOM_WORDS})"), F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bloom), passes, "left_semi").join(wanted.hint("merge"), key, "left_semi")
+
+
 def spread_out(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a part of a scan that has far fewer splits, ahead of costly work per row.
 

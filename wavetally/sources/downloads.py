@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.operators.combine import fits_broadcast
+from wavetally.operators.combine import fits_broadcast, semi_join_filtered
 from wavetally.session import checkpoint
 from wavetally.sources.tables import read_table
 
@@ -71,13 +71,13 @@ def current_archives(downloads: DataFrame) -> DataFrame:
     """The downloads to load: current ones whose name has a year.
 
     Only names that were downloaded again need a lookup. While those are few enough to broadcast, the
-    bytes go from the scan to the unpacking without a shuffle; beyond that they are spread by their id.
+    bytes go from the scan to the unpacking without a shuffle; beyond that the current ones are spread by their id.
     """
     named = downloads.where(F.col("year").isNotNull())
     newest = checkpoint(_newest_downloads(named))
     repeated = newest.where("downloads > 1").drop("downloads")
     if not fits_broadcast(repeated):
-        return named.join(newest.selectExpr("newest_id AS download_id").hint("merge"), "download_id", "left_semi")
+        return semi_join_filtered(named, newest.selectExpr("newest_id AS download_id"), "download_id")
     return (
         named.join(F.broadcast(repeated), "file_name", "left")
         .where("newest_id IS NULL OR newest_id = download_id")
