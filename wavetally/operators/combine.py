@@ -18,6 +18,9 @@ MAX_HOT_KEYS = 100_000
 # The 64-bit words of a Bloom filter. As rows, they stay within the broadcast limit.
 BLOOM_WORDS = 1 << 21
 
+# With so many keys the filter is half full, and stops only every other row that it should.
+BLOOM_KEYS = 44 * BLOOM_WORDS
+
 # No task merges the sketches of more than this many others, up to a scan of its square in splits.
 MERGE_GROUPS = 1024
 
@@ -105,12 +108,27 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: s
     return join_groups(rows, hot, keys).unionByName(join_groups(others, table.hint("merge"), keys, how))
 
 
-def semi_join_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is among the many ``wanted``. A Bloom filter keeps most others out of the shuffle."""
+def _split_by_bloom_filter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose keys may be in ``table``, and those whose keys surely are not."""
+    key = ", ".join(keys)
     word, bit = F.expr(f"pmod(xxhash64({key}), {BLOOM_WORDS})"), F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bloom = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bloom), passes, "left_semi").join(wanted.hint("merge"), key, "left_semi")
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def join_filtered(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, left_semi or left_anti join of heavy ``rows`` with a stored ``table`` too large to broadcast.
+
+    A Bloom filter keeps most rows without a partner out of the shuffle; a join that returns those reads ``rows``
+    twice. A table with more keys than the filter can tell apart is joined without it. Null is a key like any other,
+    and both sides must have the same key types.
+    """
+    if table.count() > BLOOM_KEYS:
+        return join_groups(rows, table.hint("merge"), keys, how)
+    candidates, unmatched = _split_by_bloom_filter(rows, table, keys)
+    joined = join_groups(candidates, table.hint("merge"), keys, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def spread_out(scan: DataFrame, unique_key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.operators.combine import fits_broadcast, semi_join_filtered
+from wavetally.operators.combine import fits_broadcast, join_filtered
 from wavetally.session import checkpoint
 from wavetally.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def current_archives(downloads: DataFrame) -> DataFrame:
     newest = checkpoint(_newest_downloads(named))
     repeated = newest.where("downloads > 1").drop("downloads")
     if not fits_broadcast(repeated):
-        return semi_join_filtered(named, newest.selectExpr("newest_id AS download_id"), "download_id")
+        return join_filtered(named, newest.selectExpr("newest_id AS download_id"), ["download_id"], "left_semi")
     return (
         named.join(F.broadcast(repeated), "file_name", "left")
         .where("newest_id IS NULL OR newest_id = download_id")
