@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from tests.helpers import configured
-from tests.llm.corpus import documents
-from wavetally.llm.frames import join_salted
+from tests.helpers import assert_same_rows, configured
+from tests.llm.corpus import documents, odd_rows
+from wavetally.llm.frames import document_key, join_documents, join_salted
 from wavetally.llm.spans import merge_spans, replace_spans
+from wavetally.sinks.warehouse import stored
 
 
 def test_a_salted_join_spreads_a_key_with_a_third_of_all_rows(spark, nothing_is_small):
@@ -18,6 +19,15 @@ def test_a_salted_join_spreads_a_key_with_a_third_of_all_rows(spark, nothing_is_
     assert joined["part"].value_counts().max() < 30_000 / 5
 
 
+def test_decisions_too_many_to_broadcast_reach_their_documents(odd_documents, nothing_is_small):
+    chosen = odd_documents.where("doc_id IS NULL OR doc_id = 8")
+    decisions = stored(chosen.select(*document_key(), F.lit(True).alias("is_chosen")).distinct())
+    joined = join_documents(odd_documents, decisions, "left")
+    assert joined.select("row.*").dtypes == odd_documents.dtypes
+    expected = [(doc_id, text, doc_id in (None, 8) or None) for doc_id, text in odd_rows()]
+    assert_same_rows(joined.select("row.doc_id", "row.text", "is_chosen"), expected)
+
+
 def test_spans_may_overlap_nest_touch_and_come_in_any_order(spark):
     rows = [("0123456789", [(8, 10), (1, 5), (2, 3), (5, 6)]), ("é😀", [(0, 1)]), ("as is", []), (None, None)]
     given = documents(spark, rows, "text string, spans array<struct<start:int,end:int>>")

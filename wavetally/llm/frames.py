@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.operators.combine import broadcast_if_small, join_groups
+from wavetally.operators.combine import fits_broadcast, join_filtered, join_groups
 
 # Tells documents apart even if ids are repeated or missing. Rows that agree in it are copies.
 DOCUMENT_KEY = ("doc_id", "text_key")
@@ -43,13 +44,19 @@ def document_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key")]
 
 
-def join_documents(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join stored ``decisions``, one per ``DOCUMENT_KEY``, to the documents, whose columns come as the struct ``row``.
+def join_texts(texts: DataFrame, decisions: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join stored ``decisions`` to rows that hold whole texts, moving as few of the texts as possible.
 
-    The texts stay where they are if the decisions are measured to be small enough to broadcast.
+    None move if the decisions are measured to be small enough to broadcast, and otherwise mainly those that have one.
     """
-    packed = documents.select(F.struct("*").alias("row"), *document_key())
-    return join_groups(packed, broadcast_if_small(decisions), DOCUMENT_KEY, how)
+    if fits_broadcast(decisions):
+        return join_groups(texts, F.broadcast(decisions), keys, how)
+    return join_filtered(texts, decisions, keys, how)
+
+
+def join_documents(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join stored ``decisions``, one per ``DOCUMENT_KEY``, to the documents, whose columns come as a struct ``row``."""
+    return join_texts(documents.select(F.struct("*").alias("row"), *document_key()), decisions, DOCUMENT_KEY, how)
 
 
 def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

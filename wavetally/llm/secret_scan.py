@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally import filesystem
-from wavetally.llm.frames import document_key, join_documents, join_salted
+from wavetally.llm.frames import document_key, join_documents, join_salted, join_texts
 from wavetally.llm.spans import rewrite_documents
 from wavetally.llm.texts import whole_text
-from wavetally.operators.combine import broadcast_if_small
 from wavetally.session import small_table
 from wavetally.sinks.warehouse import COMPLETE_MARKER, Warehouse, stored
 
@@ -112,7 +111,7 @@ def _scan(addressed: DataFrame, unseen: DataFrame, rules: Sequence[Rule]) -> Dat
     versions = F.lit([rule.version for rule in rules])
     findings = (_findings(F.col("text"), rule, F.array_contains("due", place)) for place, rule in enumerate(rules))
     scanned = F.transform("due", lambda place: versions[place])
-    due_texts = keyed.join(broadcast_if_small(unseen), "version_key")
+    due_texts = join_texts(keyed, unseen, ["version_key"])
     return due_texts.select("blob", scanned.alias("scanned"), F.concat(*findings).alias("findings"))
 
 
