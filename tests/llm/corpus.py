@@ -15,7 +15,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row text_key spans score fingerprint root keeper blob path findings items n_words copies rate target size "
-    "source_size count place stays key digest host _salt _salts _right_doc_id _right_source earlier_spans"
+    "source_size lot count place stays key digest host _salt _salts _right_doc_id _right_source earlier_spans"
 ).split() + ["a.b c"]
 
 

@@ -46,6 +46,13 @@ def test_copies_follow_the_rate_and_do_not_depend_on_partitions(spark, nothing_i
     assert Counter(row.doc_id for row in redrawn.collect()) != copies
 
 
+def test_sources_with_missing_or_clashing_ids_reach_their_targets(spark):
+    rows = [(None, f"text {at}", "no ids") for at in range(1500)] + [(7, f"text {at}", "one id") for at in range(1500)]
+    given = documents(spark, rows, SOURCED)
+    mix = mixing.mix_documents(given, jobs.source_rates(mixing.document_sizes(given)))
+    assert dict(mix.groupBy("source").count().collect()) == pytest.approx({"no ids": 1000, "one id": 2000}, rel=0.02)
+
+
 def test_odd_rows(spark):
     given = with_clashing_columns(documents(spark, [(*row, None) for row in odd_rows()], SOURCED))
     given = given.withColumn("copy_no", F.lit("old"))

@@ -147,7 +147,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many copies and words the mix takes of every document, beside its source's size and target."""
     sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
     taken = (F.col("row.size") * F.col("copies")).alias("taken")
-    drawn = mixing.draw_copies(sizes, source_rates(sizes))
+    drawn = mixing.draw_copies(sizes, source_rates(sizes), F.col("lot"))
     return drawn.select("row.doc_id", "row.size", "source_size", "target", taken, "source", "copies")
 
 

@@ -1,8 +1,8 @@
 """Mixing sources to target weights, by repeating or thinning their documents.
 
 Words are summed per source, and each source's target gives its repetition rate. A document is emitted as often as
-the whole part of that rate says, and once more if a hash of its id falls below the fraction. Only the table of
-sources is ever shuffled, so a source may be of any size.
+the whole part of that rate says, and once more if a hash of its id and text falls below the fraction. Only the table
+of sources is ever shuffled, so a source may be of any size.
 """
 
 from __future__ import annotations
@@ -28,9 +28,14 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("bigint")
 
 
+def lot() -> Column:
+    """What a document draws with: a hash of id and text, so that missing or clashing ids still draw apart."""
+    return F.xxhash64("doc_id", "text").alias("lot")
+
+
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """The ``doc_id``, ``source`` and ``size`` in words of every row, stored so that the texts are counted once."""
-    return stored(documents.select("doc_id", "source", word_count().alias("size")))
+    """Every row's ``doc_id``, ``source``, ``lot`` and ``size`` in words, stored so that the texts are counted once."""
+    return stored(documents.select("doc_id", "source", lot(), word_count().alias("size")))
 
 
 def source_sizes(sizes: DataFrame) -> DataFrame:
@@ -69,9 +74,9 @@ def repetition_rates(sources: DataFrame, budget_share: float = 1.0, max_rate: fl
     return sources.withColumns({"target": target, "rate": F.zeroifnull(F.try_divide(target, "source_size"))})
 
 
-def _copies(doc_id: str) -> Column:
-    """The whole part of ``rate``, plus one with the probability of its fraction, by a hash of ``seed`` and the id."""
-    uniform = F.shiftrightunsigned(F.xxhash64("seed", doc_id), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
+def _copies() -> Column:
+    """The whole part of ``rate``, plus one with the probability of its fraction, by a hash of ``seed`` and ``lot``."""
+    uniform = F.shiftrightunsigned(F.xxhash64("seed", "lot"), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
     return F.floor("rate") + (uniform < F.col("rate") % 1).cast("int")
 
 
@@ -80,26 +85,27 @@ def with_closest_seed(rates: DataFrame, sizes: DataFrame, seeds: Sequence[int] =
 
     A source of a few dozen documents can miss by half with a single ``seed``. A tie goes to the smallest.
     """
-    rated = look_up(sizes.select("doc_id", "source", "size"), rates, ["source"], "n_documents")
+    rated = look_up(sizes.select("lot", "source", "size"), rates, ["source"], "n_documents")
     tried = rated.withColumn("seed", F.explode(F.lit(list(seeds))))
-    outcomes = tried.groupBy(*rates.columns, "seed").agg(F.sum(F.col("size") * _copies("doc_id")).alias("taken"))
+    outcomes = tried.groupBy(*rates.columns, "seed").agg(F.sum(F.col("size") * _copies()).alias("taken"))
     closest = F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "seed"))
     return outcomes.groupBy(*rates.columns).agg(closest["seed"].alias("seed"))
 
 
-def draw_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
+def draw_copies(documents: DataFrame, rates: DataFrame, lots: Column) -> DataFrame:
     """Every document as the struct ``row``, with its source's ``rates`` and the number of its ``copies`` in the mix.
 
-    The draw depends only on ``doc_id`` and the source's ``rate`` and ``seed``, so reruns and retried tasks agree.
-    Rows with the same id, or with none, share their draw. A source that ``rates`` lacks gets no copies.
+    ``lots`` gives each row's :func:`lot`. The draw depends only on that and the source's ``rate`` and ``seed``, so
+    reruns and retried tasks agree. Rows that agree in id and text share their draw, and null counts as a value of
+    either. A source that ``rates`` lacks gets no copies.
     """
-    packed = documents.select(F.struct("*").alias("row"), "source")
+    packed = documents.select(F.struct("*").alias("row"), "source", lots.alias("lot"))
     rated = look_up(packed, rates, ["source"], "n_documents", "left")
-    return rated.withColumn("copies", F.zeroifnull(_copies("row.doc_id")).cast("int"))
+    return rated.withColumn("copies", F.zeroifnull(_copies()).cast("int"))
 
 
 def mix_documents(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """The mix: all columns of each document, once per copy, and ``copy_no`` from 0 in place of any such column."""
-    drawn = draw_copies(documents, rates).where("copies > 0")
+    drawn = draw_copies(documents, rates, lot()).where("copies > 0")
     copies = drawn.select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy_no"))
     return copies.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
