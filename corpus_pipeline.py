@@ -47,7 +47,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin the documents until each source has its share of the words; ``copy_no`` numbers the copies.
 
-    A null source is a source, a null text has no words, and rows with the same id or none share their draw.
+    A null source is a source, a null text has no words, and rows that agree in id and text share their draw.
     """
     return mix_documents(docs, source_rates(document_sizes(docs)))
 
