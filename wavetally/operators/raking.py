@@ -22,20 +22,27 @@ def _weighted(cells: DataFrame, group: str, factors: Mapping[str, DataFrame]) ->
     return cells.selectExpr("*", " * ".join(["1D", *(f"{name}_factor" for name in factors)]) + " AS weight")
 
 
+def _kept(factors: DataFrame, is_small: bool) -> DataFrame:
+    """``factors`` computed once and ready to be joined: in memory if they will be broadcast anyway, else as a table."""
+    if is_small:
+        return F.broadcast(factors.sparkSession.createDataFrame(factors.toArrow(), factors.schema))
+    return stored(factors).hint("merge")
+
+
 def rake(cells: DataFrame, group: str, attributes: Sequence[str], size: str, sweeps: int) -> DataFrame:
     """Add the ``weight`` of one row of each cell, fitted within each group.
 
     A cell is ``size`` rows that agree in all attributes, none of them null. It carries the wanted total
     of each of its values in ``<attribute>_target``. A sweep rescales to each attribute in turn.
     """
-    cells, factors, join_hints = stored(cells), {}, {}
+    cells, factors, is_small = stored(cells), {}, {}
     for name in list(attributes) * sweeps:
         factors.pop(name, None)
         needed = F.expr(f"max({name}_target) / sum(weight * {size}) AS {name}_factor")
-        renewed = stored(_weighted(cells, group, factors).groupBy(group, name).agg(needed))
+        renewed = _weighted(cells, group, factors).groupBy(group, name).agg(needed)
         # An attribute's table has the same size in every sweep, so it is measured once.
-        if name not in join_hints:
-            join_hints[name] = "broadcast" if fits_broadcast(renewed) else "merge"
-        factors[name] = renewed.hint(join_hints[name])
+        if name not in is_small:
+            is_small[name] = fits_broadcast(renewed)
+        factors[name] = _kept(renewed, is_small[name])
     scaffolding = (f"{name}_{part}" for name in attributes for part in ("target", "factor"))
     return _weighted(cells, group, factors).drop(*scaffolding)
