@@ -5,12 +5,15 @@ import random
 import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, table_rows
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from wavetally.llm import jobs
+from wavetally.llm.frames import join_texts
 from wavetally.llm.secret_scan import BASE_RULES, RULES, Rule, read_ledger, redact_secrets, scan_versions
+from wavetally.session import small_table
 from wavetally.sinks.warehouse import Warehouse
 
 PLAIN_RULES = {
@@ -107,3 +110,30 @@ def test_report(spark, typical_dir):
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
     assert_same_rows(jobs.secret_findings(spark, typical_dir), expected)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_mostly_new_texts_are_scanned_once_and_only_the_exceptions_joined(
+    spark, request, monkeypatch, warehouse, is_large
+):
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
+    listed = []
+
+    def counting_join(texts, decisions, *rest):
+        listed.append(decisions.count())
+        return join_texts(texts, decisions, *rest)
+
+    def scan(count):
+        # Credentials made up for the test. The last two paths hold copies of the first text.
+        texts = [f"token=secret{number}" for number in [*range(count), 0, 0]]
+        versions = small_table(spark, list(enumerate(texts)), "path int, text string")
+        found = scan_versions(versions, F.col("path"), ledger=warehouse).select("path", F.inline("findings"))
+        assert sorted(map(tuple, found.collect())) == [(at, "assign", 0, len(text)) for at, text in enumerate(texts)]
+
+    monkeypatch.setattr("wavetally.llm.secret_scan.join_texts", counting_join)
+    scan(5)
+    scan(30)
+    assert listed == [2, 2 + 5]
+    entries = read_ledger(Warehouse(spark, warehouse))
+    assert entries.count() == entries.select("blob").distinct().count() == 30

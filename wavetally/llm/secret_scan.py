@@ -95,23 +95,44 @@ def read_ledger(ledger: Warehouse) -> DataFrame:
     return ledger.spark.read.schema(LEDGER_SCHEMA).parquet(*(marker.rpartition("/")[0] for marker in markers))
 
 
+def _version_key() -> Column:
+    """Texts are fetched by this and not by their blob, so a much-copied blob is no hot key."""
+    return F.xxhash64("path", "blob")
+
+
 def _unseen(paths: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One ``version_key`` for each blob that has rules ``due``, given by their places in ``rules``."""
     seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("scanned")).alias("scanned"))
-    blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path", "blob")).alias("version_key"))
+    blobs = paths.groupBy("blob").agg(F.min(_version_key()).alias("version_key"))
     scanned = F.coalesce("scanned", F.array())
     due = F.array(*(F.when(~F.array_contains(scanned, rule.version), place) for place, rule in enumerate(rules)))
     pending = blobs.join(seen, "blob", "left").select("version_key", F.array_compact(due).alias("due"))
     return pending.where(F.size("due") > 0)
 
 
-def _scan(addressed: DataFrame, unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The new ledger entries. Texts are fetched by version, not by blob, so a much-copied blob is no hot key."""
-    keyed = addressed.select("blob", "text", F.xxhash64("path", "blob").alias("version_key"))
+def _due_texts(addressed: DataFrame, paths: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The ``blob``, ``text`` and rules ``due`` of the ``unseen`` versions, of which there must be some.
+
+    In a first scan, and after a rule has changed, most versions have the same rules due. Then only the exceptions
+    are listed for the join, so that the other texts are scanned where they lie.
+    """
+    texts = addressed.select("blob", "text", _version_key().alias("version_key"))
+    commonest, count = unseen.groupBy("due").count().orderBy(F.desc("count")).first()
+    if 2 * count <= paths.count():
+        return join_texts(texts, unseen, ["version_key"])
+    usual = F.lit(commonest)
+    versions = paths.select(_version_key().alias("version_key")).unionByName(unseen, allowMissingColumns=True)
+    due = F.sort_array(F.array_distinct(F.flatten(F.collect_set("due"))))
+    exceptions = stored(versions.groupBy("version_key").agg(due.alias("due")).where(F.col("due") != usual))
+    marked = join_texts(texts, exceptions, ["version_key"], "left")
+    return marked.withColumn("due", F.coalesce("due", usual)).where(F.size("due") > 0)
+
+
+def _scan(due_texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The new ledger entries."""
     versions = F.lit([rule.version for rule in rules])
     findings = (_findings(F.col("text"), rule, F.array_contains("due", place)) for place, rule in enumerate(rules))
     scanned = F.transform("due", lambda place: versions[place])
-    due_texts = join_texts(keyed, unseen, ["version_key"])
     return due_texts.select("blob", scanned.alias("scanned"), F.concat(*findings).alias("findings"))
 
 
@@ -144,7 +165,7 @@ def scan_versions(
     paths = stored(addressed.drop("text"))
     unseen = stored(_unseen(paths, read_ledger(book), rules))
     if not unseen.isEmpty():
-        book.replace(f"scan_{uuid.uuid4().hex}", _scan(addressed, unseen, rules))
+        book.replace(f"scan_{uuid.uuid4().hex}", _scan(_due_texts(addressed, paths, unseen), rules))
     found = join_salted(paths, _findings_by_blob(read_ledger(book), rules), "blob", "path", "left")
     return found.select("path", "blob", F.coalesce("findings", F.array()).alias("findings"))
 
