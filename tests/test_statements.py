@@ -19,6 +19,7 @@ def test_job_agrees_with_its_statement(spark, data_dir, job):
     [
         "analytics_salary_per_year",
         "archive_revisions",
+        "duplicate_answer_sets",
         "fact_quality_checks",
         "frequent_stacks",
         "respondent_cube",

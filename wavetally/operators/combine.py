@@ -92,12 +92,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: str, how: str = "inner", sparse: bool = False
+) -> DataFrame:
     """An inner or left join with a ``table`` of one row per key, whose ``row_count`` says how many rows have it.
 
     A small table is broadcast whole. Of a large one only the hot keys are, so their rows are never shuffled;
     ``rows`` is then read twice. Adaptive execution would miss such keys, as it goes by bytes and equal rows
     compress to almost nothing. The table must not leave out a key that has many rows.
+
+    Call it ``sparse`` if the rows are heavy and most have no partner; :func:`join_filtered` then leaves those in place.
     """
     table = checkpoint(table)
     if fits_broadcast(table):
@@ -105,7 +109,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: s
     total = table.agg(F.zeroifnull(F.sum(row_count))).first()[0]
     hot = F.broadcast(table.where(F.col(row_count) > total / MAX_HOT_KEYS))
     others = join_groups(rows, hot, keys, "left_anti")
-    return join_groups(rows, hot, keys).unionByName(join_groups(others, table.hint("merge"), keys, how))
+    joined = join_filtered(others, table, keys, how) if sparse else join_groups(others, table.hint("merge"), keys, how)
+    return join_groups(rows, hot, keys).unionByName(joined)
 
 
 def _split_by_bloom_filter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

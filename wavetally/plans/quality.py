@@ -134,7 +134,7 @@ def duplicate_answer_sets(spark: SparkSession, data_dir: str, min_answers: int =
         F.count("*").alias("forms"), (F.min("respondent") < F.max("respondent")).alias("is_shared")
     )
     return (
-        look_up(forms, recurring.where("forms > 1"), key, "forms")
+        look_up(forms, recurring.where("forms > 1"), key, "forms", sparse=True)
         .where("is_shared")
         .groupBy("year", "texts", "respondent")
         .count()
