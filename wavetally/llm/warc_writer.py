@@ -103,7 +103,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where("n_pages > 1")
     )
     is_revisit = F.col("original") != F.col("key")
-    return look_up(captures, shared, ["digest"], "n_pages", "left").withColumns(
+    return look_up(captures, shared, ["digest"], "n_pages", "left", sparse=True).withColumns(
         {
             "original": F.when(is_revisit, F.col("original")),
             "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
