@@ -176,6 +176,28 @@ def test_rare_languages_have_rules_and_are_recommended(spark, tmp_path):
     )
 
 
+def test_advice_is_the_plain_sum_of_all_rules(spark, tmp_path):
+    taught = [(own, f"{own} {number}") for own in ("Go", "C") for number in range(12)] * 3
+    taught += [("Go", "Shared"), ("C", "Shared")] * 2
+    # Equal scores go by popularity, also far down the list of the most wanted.
+    taught += [("Lua", "Less wanted"), ("Lua", "More wanted"), ("R", "More wanted")]
+    asked = {5: "Go;C", 10: "Lua", 15: "Go;C;R", 20: "Unheard-of;Shared;C 0"}
+    answers = {1 + 5 * number: pair for number, pair in enumerate(taught)}
+    answers |= {number: (used, None) for number, used in asked.items()}
+    forms = [form(respondent=n, **{LANGUAGES_USED: own, LANGUAGES_WANTED: new}) for n, (own, new) in answers.items()]
+
+    together, wishes, wanted = Counter(taught), Counter(own for own, _ in taught), Counter(new for _, new in taught)
+    expected = []
+    for number, (answer, _) in answers.items():
+        used = answer.split(";")
+        scores = {new: sum(10**6 * together[own, new] // (wishes[own] + 10) for own in used) for new in wanted}
+        ranking = sorted((-scores[new], -wanted[new], new) for new in wanted if new not in used)
+        expected += [(number, place, new) for place, (*_, new) in enumerate(ranking[:3], 1)]
+    assert {(5, 1, "Shared"), (10, 1, "More wanted")} <= set(expected)
+    advice = recommend_languages(spark, write_folder(tmp_path, forms))
+    assert_same_rows(advice.select("respondent", "place", "language_name"), expected)
+
+
 def test_recommendations(spark, data_dir, warehouse):
     forms = _forms(data_dir)
     used = {key: own for key, row in forms.items() if (own := clean_choices(row[LANGUAGES_USED]))}

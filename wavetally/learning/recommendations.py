@@ -1,9 +1,9 @@
 """Which languages to learn next, from what users of the same languages want to pick up.
 
-A rule says what share of the wishes of one language's users goes to another language. Every language that someone
-uses, however rare, nominates its strongest candidates, and a candidate's score is the sum of the rules that nominate
-it. Where those are too few, the most wanted languages fill up. Each distinct set of used languages is advised once,
-by a join with the rules.
+A rule says what share of the wishes of one language's users goes to another language. A candidate's score is the sum
+of its rules from every language that someone uses, however rare the language or weak the rule. Of equal scores the more
+wanted language wins, and where candidates are too few, the most wanted languages fill up. Each distinct set of used
+languages is advised once, by a join with the rules.
 """
 
 from __future__ import annotations
@@ -24,9 +24,6 @@ from wavetally.waves import FORM_KEY
 # Stands for a language that everyone uses. Its rules rank the most wanted languages.
 _EVERYONE = ""
 
-# A language nominates at least this many unused candidates for each one that is to be recommended.
-NOMINEES_PER_PLACE = 2
-
 # A language's wishes are weighed against this many unseen ones, so a rare language makes no strong rule.
 _DOUBT = 10
 
@@ -36,7 +33,7 @@ def _languages() -> Column:
 
 
 def _learn_rules(training: DataFrame) -> DataFrame:
-    """All rules as ``language``, ``candidate``, the forms that have both ``together``, and a ``score``.
+    """All rules as ``language``, ``candidate``, a ``score``, and as ``popularity`` the forms that want the candidate.
 
     Scores are whole millionths, so that their sum and the ranking don't depend on the order of adding.
     """
@@ -44,7 +41,9 @@ def _learn_rules(training: DataFrame) -> DataFrame:
     pairs = pairs.selectExpr("left AS language", "right AS candidate", "together")
     score = F.floor(1e6 * F.col("together") / (F.col("wishes") + _DOUBT))
     rules = with_group_totals(pairs, ["language"], F.sum("together").alias("wishes"))
-    return rules.select(*pairs.columns, F.when(F.col("language") != _EVERYONE, score).alias("score"))
+    is_general = F.col("language") == _EVERYONE
+    rules = with_group_totals(rules, ["candidate"], F.max(F.when(is_general, F.col("together"))).alias("popularity"))
+    return rules.select("language", "candidate", "popularity", F.when(~is_general, score).alias("score"))
 
 
 def _advise(sets: DataFrame, rules: DataFrame, count: int) -> DataFrame:
@@ -53,15 +52,14 @@ def _advise(sets: DataFrame, rules: DataFrame, count: int) -> DataFrame:
         sets.withColumn("languages", _languages())
         .withColumn("language", F.explode("languages"))
         .join(broadcast_if_small(rules), "language")
-        .where(f"place < size(languages) + {NOMINEES_PER_PLACE * count} AND NOT array_contains(languages, candidate)")
+        .where(f"(place IS NULL OR place < size(languages) + {count}) AND NOT array_contains(languages, candidate)")
     )
-    popularity = F.min(F.when(F.col("language") == _EVERYONE, F.col("place")))
     scored = nominations.groupBy(*sets.columns, "candidate").agg(
-        F.zeroifnull(F.sum("score")).alias("score"), popularity.alias("popularity")
+        F.zeroifnull(F.sum("score")).alias("score"), F.max("popularity").alias("popularity")
     )
     rankings = {
-        "advice": F.struct(-F.col("score"), F.isnull("popularity"), "popularity", "candidate"),
-        "baseline": F.when(F.isnotnull("popularity"), F.struct("popularity", "candidate")),
+        "advice": F.struct(-F.col("score"), -F.col("popularity"), "candidate"),
+        "baseline": F.struct(-F.col("popularity"), "candidate"),
     }
     in_order = {name: F.sort_array(F.collect_list(key))["candidate"] for name, key in rankings.items()}
     return scored.groupBy(*sets.columns).agg(*(F.slice(in_order[name], 1, count).alias(name) for name in rankings))
@@ -83,10 +81,13 @@ def recommend_languages(spark: SparkSession, data_dir: str, warehouse: str | Non
         lambda: _learn_rules(forms.where("NOT held_out")),
         lambda: checkpoint(forms.groupBy("used").agg(F.count("*").alias("forms"))),
     )
-    # No set reaches further down a language's rules than this.
-    reach = sets.agg(F.zeroifnull(F.max(F.size(_languages())))).first()[0] + NOMINEES_PER_PLACE * count
-    ranked = checkpoint(top_per_group(rules, ["language"], [F.desc("together"), "candidate"], reach))
-    # A set turns into dozens of nominations, so the sets are spread more widely than their size suggests.
+    # Only the list of the most wanted gets a ``place`` and an end. It adds nothing to a score, and a set's ``count``
+    # most wanted unused languages lie no further down than one place for each language that it uses.
+    reach = sets.agg(F.zeroifnull(F.max(F.size(_languages())))).first()[0] + count
+    is_general = F.col("language") == _EVERYONE
+    most_wanted = top_per_group(rules.where(is_general), ["language"], [F.desc("popularity"), "candidate"], reach)
+    ranked = checkpoint(rules.where(~is_general).unionByName(most_wanted, allowMissingColumns=True))
+    # A set turns into a row per rule of its languages, so the sets are spread more widely than their size suggests.
     advised = look_up(forms, _advise(sets.repartition(partitions, "used"), ranked, count), ["used"], "forms", "left")
 
     def hit_rate(advice: str) -> Column:
