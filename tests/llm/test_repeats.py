@@ -1,6 +1,7 @@
 """Content-defined chunks, and repeated passages against a search of all word windows."""
 
 import random
+import string
 from collections import defaultdict
 
 import numpy as np
@@ -12,13 +13,13 @@ from tests.helpers import assert_same_rows, configured, table_rows
 from tests.llm.corpus import documents, odd_rows, prose
 from wavetally.llm import jobs
 from wavetally.llm.chunking import GEAR_BYTES, GEAR_TABLE, MAX_CHUNK_BYTES, cut_chunks, gear_hashes
-from wavetally.llm.repeats import remove_repeated_passages
+from wavetally.llm.repeats import MIN_WORDS, remove_repeated_passages
 
 EDGE_BYTES = GEAR_BYTES + 2 * MAX_CHUNK_BYTES
 
 
-def pieces(texts):
-    chunks, cut = cut_chunks(texts), [[] for _ in texts]
+def pieces(texts, **options):
+    chunks, cut = cut_chunks(texts, **options), [[] for _ in texts]
     for owner, start, end in zip(chunks.owners, chunks.starts, chunks.ends, strict=True):
         cut[owner].append(texts[owner][start:end])
     return cut
@@ -48,6 +49,9 @@ def test_chunks_make_up_their_text_whatever_its_neighbours(texts):
     cut = pieces(texts)
     assert ["".join(chunks) for chunks in cut] == texts
     assert cut == [pieces([text])[0] for text in texts]
+    cut = pieces(texts, every_turn=True)
+    assert ["".join(chunks) for chunks in cut] == texts
+    assert cut == [pieces([text], every_turn=True)[0] for text in texts]
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
@@ -68,7 +72,8 @@ def test_planted_passages_are_found_and_stay_once(spark, batch_rows, nothing_is_
     passages = [prose(f"passage {at}", 51) for at in range(100)]
     passages.append("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(200)))
     hosts = {at: passages[at % len(passages)] for at in range(3 * len(passages))}
-    rows = [(at, f"{prose(f'before {at}', at + 1)} {text} {prose(f'after {at}')}") for at, text in hosts.items()]
+    # The number ends what the hosts share; their next words could be equal by chance.
+    rows = [(at, f"{prose(f'before {at}', at + 1)} {text} {at} {prose(f'after {at}')}") for at, text in hosts.items()]
     rows += [(1000 + at, f"{prose(at)}\nAll rights in this line are reserved by its many owners.") for at in range(50)]
     draw.shuffle(rows)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
@@ -83,6 +88,39 @@ def test_planted_passages_are_found_and_stay_once(spark, batch_rows, nothing_is_
         assert row.text == (text[: row.removed[0].start] + text[row.removed[0].end :] if row.removed else text)
 
 
+def short_words(draw, count, lengths):
+    """Words of random letters, made up for the test."""
+    return ["".join(draw.choices(string.ascii_letters, k=draw.choice(lengths))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("lengths", [[1], [2], [3], [1, 1, 1, 2, 12]])
+def test_passages_of_short_words_are_found_and_stay_once(spark, lengths):
+    draw, rows = random.Random(6), []
+    for _ in range(200):
+        passage = short_words(draw, 51, lengths)
+        for _ in range(2):
+            before, after = (short_words(draw, draw.randrange(40), lengths) for _ in range(2))
+            rows.append((len(rows), " ".join(before + passage + after)))
+    result = sorted(remove_repeated_passages(documents(spark, rows)).collect())
+    for (doc_id, text), row in zip(rows, result, strict=True):
+        assert (len(row.repeated), len(row.removed)) == (1, doc_id % 2)
+        if row.removed:
+            assert len(text.split()) - len(row.text.split()) >= MIN_WORDS
+        else:
+            assert row.text == text
+
+
+def test_passages_that_begin_inside_a_stutter_are_found(spark):
+    draw, rows = random.Random(7), []
+    for word in string.ascii_letters:
+        ending = short_words(draw, 21, [1])
+        for turns in (30, draw.randrange(31, 100)):
+            rows.append((len(rows), " ".join([word] * turns + ending)))
+    result = sorted(remove_repeated_passages(documents(spark, rows)).collect())
+    for (doc_id, text), row in zip(rows, result, strict=True):
+        assert row.text.endswith(" ".join(text.split()[-21:])) == (doc_id % 2 == 0)
+
+
 def test_copies_and_repeats_inside_a_document(spark):
     text, refrain = prose("copied"), prose("refrain", 100)
     rows = [(None, text), (5, text), (4, text), (4, text), (6, f"{refrain} {prose('verse')} {refrain}")]

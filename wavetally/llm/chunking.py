@@ -1,8 +1,9 @@
 """Content-defined chunks of texts, cut by a gear rolling hash.
 
-Of every ``MAX_CHUNK_BYTES`` consecutive positions, the one with the least gear hash is a cut. The rule looks only at
-the bytes nearby, so an insertion changes the chunks around it and no others. Unlike a mask on the hash it also bounds
-a chunk's length without forced cuts, which would depend on where the text began.
+Of every ``MAX_CHUNK_BYTES`` consecutive positions, and of every ``WINDOW_WORDS`` consecutive word starts, the one with
+the least gear hash is a cut. The rule looks only at the bytes nearby, so an insertion changes the chunks around it and
+no others. Unlike a mask on the hash it also bounds a chunk's length without forced cuts, which would depend on where
+the text began.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from wavetally.llm.texts import characters_before, offsets_of, scrambled
 # A power of two. Chunks are half as long on average.
 MAX_CHUNK_BYTES = 64
 
+# A power of two. It keeps the cuts a few words apart where words are very short.
+WINDOW_WORDS = 8
+
 # A 16-bit gear hash has shifted a byte out after this many more.
 GEAR_BYTES = 16
 
@@ -46,24 +50,30 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _window_winners(data: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
-    """The best cut of the window that begins at each position: before a word if possible, else a character."""
+def _candidates(data: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
+    """Every position behind its rank as a cut. The least is best: before a word if possible, else a character."""
     awkwardness = (~starts_word).view(np.uint8) + (data & 0xC0 == 0x80)
     ranks = awkwardness.astype(np.uint32) << GEAR_BYTES | gear_hashes(data)
-    best, width = ranks.astype(np.int64) << _POSITION_BITS | np.arange(len(data)), 1
-    while width < MAX_CHUNK_BYTES:
+    return ranks.astype(np.int64) << _POSITION_BITS | np.arange(len(data))
+
+
+def _window_winners(candidates: np.ndarray, size: int, text_starts: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
+    """The positions that are the best of ``size`` consecutive candidates of a text. Bounds count in candidates."""
+    best, width = candidates, 1
+    while width < size:
         best = np.minimum(best[:-width], best[width:])
         width *= 2
-    return best
+    last_windows = np.maximum(text_ends - size + 1, 0)
+    winners = np.concatenate([best[first:end] for first, end in zip(text_starts, last_windows, strict=True)])
+    return winners[np.diff(winners, prepend=-1) != 0] % (1 << _POSITION_BITS)
 
 
-def _cuts(winners: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """The positions of the windows' winners.
+def _every_few_turns(winners: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The positions of the winning candidates, thinned out where a text stutters.
 
     In a stretch that repeats with a short period, every turn wins with the same rank. Only every few of those
     are kept, which cuts the stretch into equal chunks of nearly the greatest length.
     """
-    winners = winners[np.diff(winners, prepend=-1) != 0]
     ranks, positions = np.divmod(winners, 1 << _POSITION_BITS)
     owners, places = np.searchsorted(text_starts, positions, "right"), np.arange(len(positions))
     is_next_turn = (np.diff(ranks, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
@@ -73,8 +83,12 @@ def _cuts(winners: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return positions[(turns % turns_per_chunk == 0) | is_last_turn]
 
 
-def cut_chunks(texts: Sequence[str]) -> Chunks:
-    """Cut whole texts into chunks. An empty text has none, and no text's chunks depend on the other texts."""
+def cut_chunks(texts: Sequence[str], every_turn: bool = False) -> Chunks:
+    """Cut whole texts into chunks. An empty text has none, and no text's chunks depend on the other texts.
+
+    A stutter gives few, long chunks, counted from where it begins. Cut at ``every_turn`` it gives more, but
+    then no cut depends on anything further away than a window.
+    """
     padding = b" " * GEAR_BYTES
     encoded = [padding + text.encode() for text in texts]
     joined, offsets = b"".join(encoded), offsets_of(map(len, encoded))
@@ -82,10 +96,12 @@ def cut_chunks(texts: Sequence[str]) -> Chunks:
     is_blank = data <= ord(" ")
     starts_word = ~is_blank & np.roll(is_blank, 1)
 
-    winners = _window_winners(data, starts_word)
-    last_windows = np.maximum(text_ends - MAX_CHUNK_BYTES + 1, 0)
-    winners = np.concatenate([winners[first:end] for first, end in zip(text_starts, last_windows, strict=True)])
-    starts = np.union1d(_cuts(winners, text_starts), text_starts[text_starts < text_ends])
+    candidates, words = _candidates(data, starts_word), np.flatnonzero(starts_word)
+    is_cut = np.zeros(len(data), bool)
+    is_cut[_window_winners(candidates, MAX_CHUNK_BYTES, text_starts, text_ends)] = True
+    is_cut[_window_winners(candidates[words], WINDOW_WORDS, *np.searchsorted(words, [text_starts, text_ends]))] = True
+    cuts = np.flatnonzero(is_cut) if every_turn else _every_few_turns(candidates[is_cut], text_starts)
+    starts = np.union1d(cuts, text_starts[text_starts < text_ends])
 
     owners = np.searchsorted(text_starts, starts, "right") - 1
     ends = np.minimum(np.append(starts, len(data))[1:], text_ends[owners])

@@ -2,8 +2,10 @@
 
 Chunks are a few words long, so that they follow a passage closely to its ends. One such chunk recurs by chance in any
 large corpus. A chunk therefore counts as a duplicate only together with its successors: their digests are chained
-until they cover ``MIN_WORDS`` words. A shared passage loses at most 144 bytes to the chunks that straddle its ends,
-so one of some fifty words is found wherever it was inserted.
+until they cover ``MIN_WORDS`` words. The chunks that straddle a shared passage's ends take at most 144 bytes and at
+most 23 words of it: 8 until the gear hash has forgotten what came before, 7 more to the first cut, and 8 from the last.
+So a passage of 48 words, however short they are, holds a whole chain and is found wherever it was inserted. The words
+at its ends that no shared chain covers stay in the text.
 """
 
 from __future__ import annotations
@@ -45,6 +47,16 @@ def _chains(chunks: Chunks, min_words: int) -> np.ndarray:
     return np.stack([chunks.owners[firsts], digests, starts, chunks.ends[ends - 1] - starts])
 
 
+def _join_copies(chains: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The chains and their states, with overlapping copies as one span, so that a stutter makes no row per turn."""
+    owners, digests, starts, lengths = chains
+    ends, is_copy = starts + lengths, states == _COPY
+    is_first = np.ones(len(states), bool)
+    is_first[1:] = ~(is_copy[1:] & is_copy[:-1] & (owners[1:] == owners[:-1]) & (starts[1:] <= ends[:-1]))
+    lengths = ends[np.roll(is_first, -1)] - starts[is_first]
+    return owners[is_first], digests[is_first], starts[is_first], lengths, states[is_first]
+
+
 def _batch_chains(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """The chains of each batch's distinct documents, with the copies inside the batch already marked."""
     for batch in batches:
@@ -54,12 +66,14 @@ def _batch_chains(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
         batch = batch.take(in_order["row_min"].to_numpy())
         parts = []
         for rows in slices(batch["text"]):
-            parts.append(_chains(cut_chunks(batch["text"][rows].to_pylist()), min_words))
+            parts.append(_chains(cut_chunks(batch["text"][rows].to_pylist(), every_turn=True), min_words))
             parts[-1][0] += rows.start
-        owners, digests, starts, lengths = np.hstack(parts)
+        found = np.hstack(parts)
+        digests = found[1]
         _, firsts, counts = np.unique(digests, return_index=True, return_counts=True)
         states = np.full(len(digests), _COPY, np.int8)
         states[firsts] = np.where(counts > 1, _FIRST_OF_SEVERAL, _ALONE)
+        owners, digests, starts, lengths, states = _join_copies(found, states)
         columns = {"digest": digests, "start": starts.astype(np.int32), "length": lengths.astype(np.int32)}
         chains = pa.table({**{name: batch[name].take(owners) for name in DOCUMENT_KEY}, **columns, "state": states})
         yield from chains.to_batches(max_chunksize=1 << 16)
