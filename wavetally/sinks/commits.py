@@ -7,10 +7,10 @@ touched, so a stop at any point leaves the previous state intact and the commit
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -21,13 +21,13 @@ from wavetally.sinks.warehouse import Warehouse
 
 COMMIT = "commit_no"
 
-# A keyed table merges this many commits into a run, this many of those runs into a longer one, and so on.
-MERGE_FACTOR = 4
+# A keyed table writes a snapshot after every so many commits.
+SNAPSHOT_EVERY = 4
 
-# Runs are sorted by a hash of the key with this many values, so that a lookup of few keys skips most of them.
+# Snapshots are sorted by a hash of the key with this many values, so that a lookup of few keys skips most of them.
 KEY_BUCKETS = 4096
 
-_RUN = "commits"
+_SNAPSHOT = "before_commit"
 
 
 class AppendTable:
@@ -68,39 +68,24 @@ class AppendTable:
         return self.tables.replace_partition(self.name, rows.select(*self.schema.names), COMMIT, number)
 
 
-def _cover(commits: range, is_usable: Callable[[range], bool]) -> Iterator[range]:
-    """``commits`` as consecutive pieces: the longest usable runs, and single commits where there is none."""
-    start = commits.start
-    while start < commits.stop:
-        lengths = (MERGE_FACTOR**level for level in range(commits.stop.bit_length(), 0, -1))
-        runs = (range(start, start + length) for length in lengths if start % length == 0)
-        piece = next((run for run in runs if run.stop <= commits.stop and is_usable(run)), range(start, start + 1))
-        yield piece
-        start = piece.stop
-
-
-def _label(run: range) -> str:
-    return f"{run[0]}_to_{run[-1]}"
-
-
 class KeyedTable:
     """One live row per key. A commit writes only the keys it changes, each beside the row it replaces.
 
-    Older commits are compacted into runs with one row per key, in the table ``<name>_runs``. A row is rewritten,
-    and a read opens a piece, only a logarithmic number of times. A run counts once it is complete and its sources
-    stay, so a stop during compaction loses nothing.
+    Every few commits, all live rows are written as a snapshot to the table ``<name>_snapshots``. A read opens the
+    newest snapshot and the commits after it. A snapshot counts once it is complete and its sources stay, so a stop
+    while it is written loses nothing.
     """
 
     def __init__(self, tables: Warehouse, name: str, schema: StructType, keys: Sequence[str]):
         self.keys = list(keys)
         self.columns = schema.names
-        self._tables, self._runs = tables, f"{name}_runs"
+        self._tables, self._snapshots = tables, f"{name}_snapshots"
         number = StructField(COMMIT, LongType())
         values = [StructField(field.name, field.dataType) for field in schema if field.name not in keys]
         self._stored_type = StructType([*values, number])
         self._changes = AppendTable(tables, name, StructType([*schema, StructField("stored", self._stored_type)]))
         self._commit_schema = StructType([*self._changes.schema, number])
-        self._run_schema = StructType([*schema, number]).add("_replaces", LongType()).add("_bucket", IntegerType())
+        self._snapshot_schema = StructType([*schema, number]).add("_bucket", IntegerType())
 
     def next_commit(self) -> int:
         """The number that the next change gets."""
@@ -109,50 +94,45 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.keys), F.lit(KEY_BUCKETS)).alias("_bucket")
 
-    def _has_run(self, run: range) -> bool:
-        return self._tables.has_partition(self._runs, _RUN, _label(run))
-
-    def _history(self, commits: range) -> DataFrame:
-        """The rows of these commits, or what is left of them in runs, each with the commit whose row it replaces."""
-        pieces = list(_cover(commits, self._has_run))
-        singles = [piece.start for piece in pieces if len(piece) == 1]
-        history = self._tables.read_partitions(self._changes.name, COMMIT, singles, self._commit_schema).select(
-            *self.columns, COMMIT, F.col(f"stored.{COMMIT}").alias("_replaces"), self._bucket()
-        )
-        if runs := [_label(piece) for piece in pieces if len(piece) > 1]:
-            history = history.union(self._tables.read_partitions(self._runs, _RUN, runs, self._run_schema))
-        return history
-
-    def _compact(self, commits: range) -> None:
-        """Write the runs that would cover these commits best and are still missing."""
-        for run in _cover(commits, lambda run: True):
-            if len(run) > 1 and not self._has_run(run):
-                by_key = self._history(run).repartitionByRange("_bucket")
-                key = ["_bucket", *self.keys]
-                # The surviving row takes over the duty to replace the key's row from before the run.
-                inherited = by_key.withColumn("_replaces", F.min("_replaces").over(Window.partitionBy(*key)))
-                self._tables.replace_partition(self._runs, latest_per_key(inherited, key, [COMMIT]), _RUN, _label(run))
+    def _newest_snapshot(self, end: int) -> int:
+        """How many of the commits before ``end`` a complete snapshot holds at most; 0 if there is none."""
+        due = reversed(range(SNAPSHOT_EVERY, end + 1, SNAPSHOT_EVERY))
+        return next((number for number in due if self._tables.has_partition(self._snapshots, _SNAPSHOT, number)), 0)
+
+    def _history(self, end: int) -> DataFrame:
+        """The table before commit ``end``, as the rows of the newest snapshot and of the commits after it."""
+        start = self._newest_snapshot(end)
+        later = self._tables.read_partitions(self._changes.name, COMMIT, range(start, end), self._commit_schema)
+        later = later.select(*self.columns, COMMIT, self._bucket())
+        if start == 0:
+            return later
+        return later.union(self._tables.read_partitions(self._snapshots, _SNAPSHOT, [start], self._snapshot_schema))
+
+    def _compact(self, end: int) -> None:
+        """Write the last snapshot that is due for the commits before ``end``, unless it is there."""
+        due = end - end % SNAPSHOT_EVERY
+        if self._newest_snapshot(end) < due:
+            by_bucket = self._history(due).repartitionByRange("_bucket")
+            live = latest_per_key(by_bucket, ["_bucket", *self.keys], [COMMIT])
+            self._tables.replace_partition(self._snapshots, live, _SNAPSHOT, due)
 
     def read(self) -> DataFrame:
-        """The rows that no later commit replaced. While replacements are few, reading needs no shuffle."""
+        """Each key's row from the last commit that changed it."""
         end = self.next_commit()
-        history = self._history(range(end))
-        if end > 1:
-            replaced = history.select(*self.keys, F.col("_replaces").alias(COMMIT)).dropna(subset=COMMIT)
-            history = history.join(broadcast_if_small(replaced), [*self.keys, COMMIT], "left_anti")
-        return history.select(*self.columns)
+        history = self._history(end)
+        return (latest_per_key(history, self.keys, [COMMIT]) if end > 1 else history).select(*self.columns)
 
     def with_stored(self, number: int, rows: DataFrame) -> DataFrame:
         """Add to ``rows``, one per key, what was ``stored`` for the key before commit ``number``, or null.
 
-        A small delivery reads only its keys' buckets of the runs, and shuffles nothing else of the table.
+        A small delivery reads only its keys' buckets of the snapshot, and shuffles nothing else of the table.
         """
         if number == 0:
             return rows.withColumn("stored", F.lit(None).cast(self._stored_type))
         rows = checkpoint(rows)
-        history, keys = self._history(range(number)), rows.select(*self.keys)
+        history, keys = self._history(number), rows.select(*self.keys)
         if fits_broadcast(keys):
-            keys = keys.to(StructType([self._run_schema[name] for name in self.keys]).toNullable())
+            keys = keys.to(StructType([self._snapshot_schema[name] for name in self.keys]).toNullable())
             buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
             touched = history.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
             history = touched.join(F.broadcast(keys), self.keys, "left_semi")
@@ -169,5 +149,5 @@ class KeyedTable:
         """Make ``changes``, which come from :meth:`with_stored` or :meth:`newer_rows`, the rows of their keys."""
         committed = self._changes.commit(number, changes)
         # This commit may still be repeated, so only those before it are final.
-        self._compact(range(number))
+        self._compact(number)
         return committed
