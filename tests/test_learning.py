@@ -11,11 +11,14 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel
 
 from tests import awkward
 from tests.brute_force import clean_choices
 from tests.helpers import (
     assert_same_rows,
+    configured,
     download,
     form,
     stated_rows,
@@ -148,6 +151,20 @@ def test_segments(spark, data_dir, warehouse):
     )
 
 
+def test_segments_are_fitted_on_stored_vectors_without_texts(spark, tmp_path, monkeypatch, capsys):
+    inputs, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda learner, rows: inputs.append(rows) or fit(learner, rows))
+    answers = ["Go;R", "R; Go;Go", "C", "Unset", None]
+    folder = write_folder(tmp_path, [form(respondent=n, **{LANGUAGES_USED: own}) for n, own in enumerate(answers)])
+    result = respondent_segments(spark, folder)
+    assert_same_rows(result.select("respondent", "item_count", "segment"), [(0, 2, 0), (1, 2, 0), (2, 1, 1)])
+    (vectors,) = inputs
+    assert sorted(vectors.columns) == ["features", "forms"]
+    assert sorted((row.forms, row.features.numNonzeros()) for row in vectors.collect()) == [(1, 1), (2, 2)]
+    vectors.explain()
+    assert "UDF" not in capsys.readouterr().out
+
+
 def test_merging_joins_the_closest_clusters_and_numbers_segments_by_size():
     centres = np.array([[0.0, 0.0], [9.0, 0.0], [0.0, 1.0], [5.0, 5.0], [9.0, 1.0], [0.0, 9.0]])
     segment_of = merge_clusters(centres, np.array([5, 20, 5, 0, 20, 15]), segments=3)
@@ -162,6 +179,25 @@ def test_no_two_answers_share_a_feature(spark):
     assert all(vector.values.tolist() == [1, 1] for vector in vectors)
 
 
+@pytest.mark.parametrize("batch", ["1", "3", "100"])
+def test_traits_and_vectors_do_not_depend_on_their_batch(spark, batch):
+    texts = [None, "", ";; ;", " Unset ;unset", "R; Go ;R", "\tGo;a=b", "Żuraw;z;\U0001f600;\uff21", "Go;R", None]
+    rows = [(country, *pair) for country in ("Peru", None) for pair in zip(texts, texts[-1:] + texts)]
+    answers = spark.createDataFrame(rows, "country string, used string, asked string").coalesce(1)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch}):
+        forms = answers.select("*", traits(["country"], ["used", "asked"]))
+        vocabulary = fit_vocabulary(answers.where("used LIKE '%Go%'").select(traits([], ["used", "asked"])))
+        plain = CountVectorizerModel.from_vocabulary(vocabulary.names.to_pylist(), "traits", "expected")
+        direct = vocabulary.features_of(["used", "asked"])
+        result = plain.transform(vocabulary.transform(forms)).withColumn("direct", direct).collect()
+    assert len(result) == len(rows)
+    for row in result:
+        pieces = {name: (row[name] or "").split(";") for name in ("used", "asked")}
+        ticked = [f"{name}={choice}" for name, own in pieces.items() for choice in clean_choices(own)]
+        assert row.traits == sorted([*ticked, "country=Peru" if row.country else "country"])
+        assert row.features == row.direct == row.expected
+
+
 def test_rare_languages_have_rules_and_are_recommended(spark, tmp_path):
     def wish(respondent, used, wanted):
         return form(respondent=respondent, **{LANGUAGES_USED: used, LANGUAGES_WANTED: wanted})

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from wavetally.functions.lists import choices
+from wavetally.functions.lists import SEPARATOR, UNSET
 from wavetally.operators.ordering import without_copies
+from wavetally.session import send_with_tasks
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.sources.tables import read_answers
 from wavetally.waves import FORM_KEY
 
+send_with_tasks(__name__)
+
 log = logging.getLogger(__name__)
 
 # Every fifth respondent is held out with all their forms, so a resubmission cannot leak into training.
@@ -43,25 +51,94 @@ def read_examples(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return without_copies(answers).withColumn("held_out", F.col("respondent") % HELD_OUT_EVERY == 0)
 
 
+def _ticked(name: str, answers: pa.Array) -> pa.ListArray:
+    """``name=option`` for each piece of the multi-select ``answers``, and null for a piece that is no choice."""
+    answers = answers.dictionary_encode()
+    pieces = pc.split_pattern(answers.dictionary, SEPARATOR)
+    coded = pieces.flatten().dictionary_encode()
+    options = pc.ascii_trim(coded.dictionary, " ")
+    named = pc.binary_replace_slice(options, 0, 0, f"{name}=")
+    named = pc.if_else(pc.is_in(options, pa.array(["", UNSET])), None, named)
+    ticked = pa.ListArray.from_arrays(pieces.offsets, pa.DictionaryArray.from_arrays(coded.indices, named))
+    return ticked.take(answers.indices)
+
+
+def _places(known: pa.Array, parts: Sequence[pa.ListArray]) -> pa.ListArray:
+    """Per row, the ascending, distinct places in ``known`` of the traits that it has in any of the ``parts``."""
+
+    def cells_of(part: pa.ListArray) -> np.ndarray:
+        """A number per known trait: its row in the high half, its place in the low half."""
+        coded = part.flatten().dictionary_encode()
+        places = pc.index_in(coded.dictionary, known).fill_null(-1).to_numpy()[coded.indices.to_numpy()]
+        return (pc.list_parent_indices(part).to_numpy() << 32 | places)[places >= 0]
+
+    cells = np.sort(np.concatenate([cells_of(part) for part in parts]), kind="stable")
+    cells = cells[np.diff(cells, prepend=-1) > 0]
+    offsets = np.searchsorted(cells, np.arange(len(parts[0]) + 1) << 32)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), cells.astype(np.int32))
+
+
+def _sorted_traits(parts: Sequence[pa.ListArray]) -> pa.ListArray:
+    names = pa.concat_arrays(part.flatten().dictionary_encode().dictionary for part in parts)
+    known = names.drop_null().unique().sort()
+    places = _places(known, parts)
+    return pa.ListArray.from_arrays(places.offsets, known.take(places.values))
+
+
+def _in_batches(
+    combine: Callable[[Sequence[pa.ListArray]], pa.Array], result: DataType | str, given: Column, lists: Sequence[str]
+) -> Column:
+    """What ``combine`` makes of the ``given`` traits and those ticked in ``lists``.
+
+    An option is cleaned, named and looked up once per batch of forms, and not once per form.
+    """
+
+    @F.arrow_udf(result)
+    def combined(held: pa.Array, *answers: pa.Array) -> pa.Array:
+        return combine([held, *map(_ticked, lists, answers)])
+
+    return combined(given.cast("array<string>"), *map(F.make_valid_utf8, lists))
+
+
 def traits(singles: Sequence[str], lists: Sequence[str]) -> Column:
     """A form's sorted ``traits``: ``question=answer`` for each answer and ticked option.
 
     A single-choice question without an answer is a trait too, its bare name.
     """
+    given = F.array(*(F.concat_ws("=", F.lit(name), F.make_valid_utf8(F.col(name).cast("string"))) for name in singles))
+    held = _in_batches(_sorted_traits, "array<string>", given, lists) if lists else F.sort_array(given)
+    return held.alias("traits")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``names`` of the traits that have a place in the vector ``features``, in order. Others are left out."""
+
+    names: pa.Array
+
+    def _vectors(self, parts: Sequence[pa.ListArray]) -> pa.StructArray:
+        places = _places(self.names, parts)
+        ones = pa.ListArray.from_arrays(places.offsets, np.ones(len(places.values)))
+        sparse, sizes = np.zeros(len(places), np.int8), np.full(len(places), len(self.names), np.int32)
+        return pa.StructArray.from_arrays([sparse, sizes, places, ones], VectorUDT.sqlType().names)
 
-    def ticked(name: str) -> Column:
-        return F.transform(choices(name), lambda choice: F.concat(F.lit(f"{name}="), choice))
+    def transform(self, forms: DataFrame) -> DataFrame:
+        """Add the ``features`` of each form's ``traits``."""
+        features = _in_batches(self._vectors, VectorUDT(), F.col("traits"), [])
+        return forms.select("*", features.alias("features", metadata={"ml_attr": {"num_attrs": len(self.names)}}))
 
-    given = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in singles))
-    return F.sort_array(F.concat(given, *map(ticked, lists))).alias("traits")
+    def features_of(self, lists: Sequence[str]) -> Column:
+        """The vector of the options ticked in ``lists``, without spelling out their traits first."""
+        return _in_batches(self._vectors, VectorUDT(), F.array(), lists)
 
 
-def fit_vocabulary(forms: DataFrame) -> CountVectorizerModel:
+def fit_vocabulary(forms: DataFrame) -> Vocabulary:
     """What turns ``traits`` into the vector ``features``, with a place of its own for every trait of ``forms``."""
-    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS + 1).fit(forms)
-    if len(vocabulary.vocabulary) > MAX_TRAITS:
+    found = forms.select(F.explode("traits").alias("trait")).groupBy("trait").count().take(MAX_TRAITS + 1)
+    if len(found) > MAX_TRAITS:
         raise ValueError(f"The forms have over {MAX_TRAITS} distinct answers; look for free text in choice questions.")
-    return vocabulary
+    found.sort(key=lambda row: (-row["count"], row.trait))
+    return Vocabulary(pa.array([row.trait for row in found], pa.string()))
 
 
 def report_quality(tables: Warehouse, name: str, figures: DataFrame) -> None:

@@ -7,19 +7,18 @@ closest clusters are merged afterwards, which takes only their centres and sizes
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.shares import share
-from wavetally.learning.features import UNLIMITED_PASSES, fit_vocabulary, read_examples, traits
-from wavetally.operators.choices import STACK_LISTS
+from wavetally.learning.features import UNLIMITED_PASSES, Vocabulary, fit_vocabulary, read_examples, traits
+from wavetally.operators.choices import STACK_LISTS, computed_once
 from wavetally.operators.ordering import top_per_group
-from wavetally.session import checkpoint
+from wavetally.session import checkpoint, small_table
 from wavetally.sinks.warehouse import Warehouse
 from wavetally.waves import FORM_KEY
 
@@ -28,6 +27,8 @@ CLUSTERS_PER_SEGMENT = 3
 # K-means stops when no centre moves further than this. Two different stacks are at least 1 apart.
 TOLERANCE = 0.05
 
+PROFILE_SCHEMA = "segment int, segment_size bigint, place int, list_name string, choice string, share double"
+
 
 def merge_clusters(centres: np.ndarray, sizes: np.ndarray, segments: int) -> np.ndarray:
     """The segment of each cluster, by Ward's rule: always merge the two whose union adds the least spread."""
@@ -48,16 +49,10 @@ def merge_clusters(centres: np.ndarray, sizes: np.ndarray, segments: int) -> np.
     return segment_of
 
 
-def _fit_segments(stacks: DataFrame, segments: int, seed: int) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds to rows with ``traits`` their ``segment``, numbered from the largest down, and its size.
-
-    It is fitted on the distinct ``stacks``, each weighted by its number of ``forms``.
-    """
-    if stacks.isEmpty():
-        return lambda rows: rows.selectExpr("*", "0 AS segment", "0L AS segment_size")
-    vocabulary = fit_vocabulary(stacks)
+def _fit_clusters(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """K-means with surplus centres on the distinct ``vectors``, each weighted by its number of ``forms``."""
     # Unlike the block solver, the row solver copes with fewer distinct forms than centres.
-    model = KMeans(
+    return KMeans(
         k=segments * CLUSTERS_PER_SEGMENT,
         seed=seed,
         solver="row",
@@ -65,24 +60,41 @@ def _fit_segments(stacks: DataFrame, segments: int, seed: int) -> Callable[[Data
         tol=TOLERANCE,
         weightCol="forms",
         predictionCol="cluster",
-    ).fit(vocabulary.transform(stacks))
+    ).fit(vectors)
+
+
+def _ones() -> Column:
+    """The places at which the sparse ``features`` have a 1."""
+    return F.unwrap_udt("features")["indices"]
+
+
+def _count_traits(clustered: DataFrame) -> DataFrame:
+    """Per cluster and place of a ``trait``, the ``responses`` that tick it and the ``forms`` whose first it is."""
+    ticks = clustered.select("cluster", "forms", F.posexplode(_ones()).alias("position", "trait"))
+    return ticks.groupBy("cluster", "trait").agg(
+        F.sum("forms").alias("responses"), F.sum(F.when(F.col("position") == 0, F.col("forms"))).alias("forms")
+    )
+
+
+def _segment_labels(model: KMeansModel, counts: DataFrame, segments: int) -> dict[str, Column]:
+    """A ``cluster``'s ``segment``, numbered from the largest down, and that segment's size."""
     centres = np.array(model.clusterCenters())
-    counted = dict(model.summary.predictions.groupBy("cluster").sum("forms").collect())
+    counted = dict(counts.groupBy("cluster").sum("forms").collect())
     sizes = np.array([counted.get(cluster, 0) for cluster in range(len(centres))])
     segment_of = merge_clusters(centres, sizes, segments)
     segment_sizes = [int(sizes[segment_of == segment].sum()) for segment in segment_of]
-    labels = {
+    return {
         "segment": F.get(F.lit(segment_of.tolist()), "cluster"),
         "segment_size": F.get(F.lit(segment_sizes), "cluster").cast("bigint"),
     }
-    return lambda rows: model.transform(vocabulary.transform(rows)).withColumns(labels)
 
 
-def _describe(stacks: DataFrame, top: int) -> DataFrame:
+def _describe(counts: DataFrame, vocabulary: Vocabulary, top: int) -> DataFrame:
     """Each segment's size and its ``top`` choices, with the share of its forms that tick them."""
-    counts = stacks.withColumn("trait", F.explode("traits")).groupBy("segment", "segment_size", "trait")
-    parts = F.split("trait", "=", 2)
-    named = counts.agg(F.sum("forms").alias("responses")).withColumns({"list_name": parts[0], "choice": parts[1]})
+    parts = [(trait, *name.split("=", 1)) for trait, name in enumerate(vocabulary.names.to_pylist())]
+    names = small_table(counts.sparkSession, parts, "trait int, list_name string, choice string")
+    totals = counts.groupBy("segment", "segment_size", "trait").agg(F.sum("responses").alias("responses"))
+    named = totals.join(names, "trait")
     return top_per_group(named, ["segment"], [F.desc("responses"), "list_name", "choice"], top).select(
         "segment", "segment_size", "place", "list_name", "choice", share("responses", "segment_size").alias("share")
     )
@@ -95,10 +107,22 @@ def respondent_segments(
 
     ``segment_profiles`` stores each segment's size and its ``top`` most common choices.
     """
-    tools = list(STACK_LISTS.values())
-    examples = read_examples(spark, data_dir, *tools).select(*FORM_KEY, traits([], tools))
-    forms = checkpoint(examples).where(F.size("traits") > 0)
-    stacks = checkpoint(forms.groupBy("traits").agg(F.count("*").alias("forms")))
-    with_segment = _fit_segments(stacks, segments, seed)
-    Warehouse(spark, warehouse).replace("segment_profiles", _describe(with_segment(stacks), top))
-    return with_segment(forms).select(*FORM_KEY, F.size("traits").alias("item_count"), "segment")
+    tables, tools = Warehouse(spark, warehouse), list(STACK_LISTS.values())
+    forms = checkpoint(read_examples(spark, data_dir, *tools).select(*FORM_KEY, *tools))
+    ticked = forms.select(computed_once(traits=traits([], tools))).where(F.size("traits") > 0)
+    stacks = checkpoint(ticked.groupBy("traits").agg(F.count("*").alias("forms")))
+    if stacks.isEmpty():
+        tables.replace("segment_profiles", small_table(spark, [], PROFILE_SCHEMA))
+        return forms.limit(0).selectExpr(*FORM_KEY, "0 AS item_count", "0 AS segment")
+
+    vocabulary = fit_vocabulary(stacks)
+    # K-means reads its input several times, so the vectors are built once and stored without their texts.
+    vectors = checkpoint(vocabulary.transform(stacks).drop("traits"))
+    model = _fit_clusters(vectors, segments, seed)
+    counts = checkpoint(_count_traits(model.transform(vectors)))
+    labels = _segment_labels(model, counts, segments)
+    tables.replace("segment_profiles", _describe(counts.withColumns(labels), vocabulary, top))
+
+    encoded = forms.select(*FORM_KEY, computed_once(features=vocabulary.features_of(tools)))
+    placed = model.transform(encoded.withColumn("item_count", F.size(_ones())).where("item_count > 0"))
+    return placed.withColumns(labels).select(*FORM_KEY, "item_count", "segment")
