@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import configured, download, write_folder
+from tests.helpers import assert_same_rows, configured, download, form, stated_rows, write_folder
 from wavetally.jobs import JOBS
+from wavetally.operators import quantiles
 from wavetally.operators.combine import fits_broadcast, look_up, with_group_totals
 
 SPLIT_SMALL_SKEW = {
@@ -51,6 +53,28 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, small_dir, p
     assert len(re.findall(r"row_number\(\), \d+, Partial", plan_of(JOBS[job](spark, small_dir)))) >= limits
 
 
+def test_the_cube_is_rolled_up_in_place_except_for_crowded_countries(spark, tmp_path, plan_of, monkeypatch):
+    # The forms are made up for the test. Every other one is from one country, and each names its own education.
+    forms = [
+        form(country=f"Small {n}" if n % 2 else "Large", education=f"School {n}", annual_salary_usd=500.0 * n)
+        for n in range(200)
+    ]
+    folder = write_folder(tmp_path, forms)
+    monkeypatch.setattr(quantiles, "_bands", Mock(wraps=quantiles._bands))
+    assert_same_rows(JOBS["respondent_cube"](spark, folder), stated_rows(folder, "respondent_cube"))
+    gathered, spread = (quantiles._bands(*call.args) for call in list(quantiles._bands.call_args_list))
+    after_the_copies, _, _ = plan_of(gathered).partition("Generate")
+    assert "Window" in after_the_copies and "Exchange" not in after_the_copies
+    assert {row.country for row in spread.collect()} == {"Large", None}
+
+
+def test_values_of_unwanted_bands_are_dropped_before_a_shuffle_join(spark, plan_of, nothing_is_small):
+    rows = spark.range(1_000).selectExpr("id % 7 AS name", "double(id) AS value")
+    medians = quantiles.order_statistics(rows, ["name"], "value", {"median": quantiles.LOWER_MEDIAN})
+    above_the_scan, _, _ = plan_of(medians).partition("Range")
+    assert re.findall("Exchange|LeftSemi", above_the_scan)[-1] == "LeftSemi"
+
+
 def test_the_size_check_counts_bytes_and_not_rows(spark, monkeypatch):
     monkeypatch.setattr("wavetally.operators.combine.BROADCAST_LIMIT_BYTES", 10_000)
     assert fits_broadcast(spark.range(100).selectExpr("id", "string(NULL) AS text"))

respondent_cube: roll up band counts instead of salaries

Symptom: respondent_cube wrote and read 188 MB of shuffle for 66 MB of input.
Evidence: A row per distinct salary was copied into eight slices; counting the copies per band shuffled 96 MB (3.2 million rows) and ranking the bands another 46 MB.
Fix: order_statistics takes the cube's columns, counts per band first, and rolls up and ranks within each country's partition, while crowded countries stay spread. Salaries come from a second scan and are shuffled only for the wanted bands, behind a Bloom filter if those are too many to broadcast.
Effect: at 1 GB of input CPU 506 -> 510 s, shuffle 1.00 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.22 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 109 MB; at 6 GB of input CPU 1332 -> 1129 s, shuffle 4.05 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.33 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 113 MB; with hot keys, at 1 GB of input CPU 364 -> 521 s, shuffle 0.99 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -13,12 +13,13 @@ ranking window sorts each group in one task. Here a group is never gathered:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavetally.operators.combine import broadcast_if_small, fits_broadcast, join_groups, union_all
+from wavetally.operators.combine import broadcast_if_small, fits_broadcast, join_filtered, join_groups, union_all
 from wavetally.session import checkpoint
 
 # A group's size -> the wanted position in ascending order, counted from 1.
@@ -31,6 +32,9 @@ _BANDS_PER_LOG_UNIT = 100
 MAX_BAND_VALUES = 100_000
 _PARTS_PER_SPLIT = 1024
 
+# The copies of band counts that a task makes on average, at most, when it rolls up a cube.
+_COPIES_PER_TASK = 100_000
+
 
 def _with_band(rows: DataFrame, value: str) -> DataFrame:
     return rows.withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
@@ -55,6 +59,37 @@ def _bands(rows: DataFrame, group: Sequence[str], count: Column, sums: Sequence[
     )
 
 
+def _with_subtotals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row once per subset of the ``columns``. Each column appends a bit to ``rolled_up``: 1 if it is left out."""
+    for name in columns:
+        rows = rows.withColumn("rolled_up", F.expr("explode(array(2 * rolled_up, 2 * rolled_up + 1))"))
+        rows = rows.withColumn(name, F.when(F.col("rolled_up") % 2 == 0, F.col(name)))
+    return rows
+
+
+def _cube_bands(
+    rows: DataFrame, group: Sequence[str], cube: Sequence[str], count: Column, sums: Sequence[str]
+) -> DataFrame:
+    """The :func:`_bands` of every slice of a ``cube``, made by copying band counts instead of values.
+
+    The counts are partitioned by the cube's first column, so the others are rolled up and the bands ranked without a
+    further shuffle. A key with more than a partition's share stays spread; there are fewer of those than partitions.
+    """
+    first, *others = cube
+    key, slices = [*group, first], [*group, "rolled_up", *cube]
+    counts = checkpoint(
+        _with_subtotals(rows, [first])
+        .groupBy(*slices, "_band")
+        .agg(count.alias("_rows"), *(F.sum(name).alias(name) for name in sums))
+    )
+    total, usual_partitions = counts.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual_partitions, math.ceil(total * 2 ** len(others) / _COPIES_PER_TASK))
+    crowded = F.broadcast(counts.groupBy(*key).count().where(F.col("count") > total / partitions))
+    gathered = join_groups(counts, crowded, key, "left_anti").repartition(partitions, *key)
+    spread = join_groups(counts, crowded, key, "left_semi")
+    return union_all(_bands(_with_subtotals(part, others), slices, F.sum("_rows"), sums) for part in (gathered, spread))
+
+
 def _in_small_bands(counts: DataFrame, group: Sequence[str], value: str, is_wanted: Column) -> DataFrame:
     """The ``counts`` of distinct values, with crowded bands replaced by those of their parts that are wanted."""
     band, finished = [*group, "_band"], []
@@ -110,27 +145,37 @@ def order_statistics(
     size: str = "size",
     weight: str | None = None,
     sums: Sequence[str] = (),
+    cube: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group: the number of its non-null values, and the value at each named position.
 
     A group without values has size 0 and null statistics. With ``weight``, a row stands for that
     many equal rows. The columns named in ``sums`` are added up per group on the way. ``rows`` is read twice.
+
+    With ``cube``, each group is sliced by every subset of these columns. One that is left out is null and has its bit
+    set in ``rolled_up``. The first has the highest bit, and it is cheapest if that is the one with the most values.
     """
     banded = _with_band(rows, value)
     count = F.sum(F.nvl2(value, weight, F.lit(0))) if weight else F.count(value)
+    if cube:
+        banded = banded.withColumn("rolled_up", F.lit(0))
+        bands = _cube_bands(banded, group, cube, count, sums)
+        banded, group = _with_subtotals(banded, cube), [*group, "rolled_up", *cube]
+    else:
+        bands = _bands(banded, group, count, sums)
     targets = {name: F.col("_targets")[place] for place, name in enumerate(positions)}
     holds_a_target = F.exists("_targets", lambda at: (F.col("_before") < at) & (at <= F.col("_through")))
     wanted = checkpoint(
-        _bands(banded, group, count, sums)
-        .withColumn("_targets", F.array(*(at(F.col("size")) for at in positions.values())))
+        bands.withColumn("_targets", F.array(*(at(F.col("size")) for at in positions.values())))
         .where(holds_a_target | (F.col("size") == 0))
     )
-    band = [*group, "_band"]
+    band, values = [*group, "_band"], banded.where(F.col(value).isNotNull())
     if fits_broadcast(wanted):
-        in_wanted_bands = join_groups(banded, F.broadcast(wanted), band)
+        in_wanted_bands = join_groups(values, F.broadcast(wanted), band)
         counts = in_wanted_bands.groupBy(*wanted.columns, value).agg(count.alias("count"))
     else:
-        counts = join_groups(banded.groupBy(*band, value).agg(count.alias("count")), wanted.hint("merge"), band)
+        counts = join_filtered(values.groupBy(*band, value).agg(count.alias("count")), wanted, band)
+    counts = counts.unionByName(wanted.where(F.col("size") == 0), allowMissingColumns=True)
     if not wanted.where(F.col("_through") - F.col("_before") > MAX_BAND_VALUES).isEmpty():
         counts = _in_small_bands(counts, group, value, holds_a_target)
     found = (F.min(F.when(F.col("at_or_below") >= at, F.col(value))).alias(name) for name, at in targets.items())

@@ -96,21 +96,13 @@ def respondent_cube(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Store ``respondent_cube``: counts and exact median salaries for every slice by country, experience and education.
 
     ``rolled_up`` has one bit per attribute that a slice leaves out, country being the highest. The rows
-    are counted per finest slice and salary first; only those counts are copied to the coarser slices.
+    are counted per salary band first; single salaries are shuffled only for the band that holds a slice's median.
     """
     facts = read_facts(spark, data_dir, "year", *SLICE_ATTRIBUTES, SALARY, "has_analytics_title")
-    finest = checkpoint(
-        facts.groupBy("year", *SLICE_ATTRIBUTES, SALARY).agg(
-            F.count("*").alias("responses"), F.count_if("has_analytics_title").alias("analytics_titles")
-        )
-    )
-    bits = {name: 1 << place for place, name in enumerate(reversed(SLICE_ATTRIBUTES))}
-    slices = finest.withColumn("rolled_up", F.explode(F.lit(list(range(1 << len(bits)))))).withColumns(
-        {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
-    )
-    group, counts = ["year", "rolled_up", *SLICE_ATTRIBUTES], ["responses", "analytics_titles"]
+    counts = {"responses": F.lit(1), "analytics_titles": F.when(F.col("has_analytics_title"), 1).otherwise(0)}
+    median = {"median_salary": LOWER_MEDIAN}
     cube = order_statistics(
-        slices, group, SALARY, {"median_salary": LOWER_MEDIAN}, size="salaries", weight="responses", sums=counts
+        facts.withColumns(counts), ["year"], SALARY, median, size="salaries", sums=list(counts), cube=SLICE_ATTRIBUTES
     )
     return Warehouse(spark, warehouse).replace("respondent_cube", cube)
 
