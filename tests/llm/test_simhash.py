@@ -1,6 +1,8 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+from itertools import combinations_with_replacement
+from unittest.mock import Mock
 
 import pytest
 import xxhash
@@ -49,6 +51,20 @@ def test_the_grid_loses_no_link(spark, distance, segment_bits):
     assert plain_groups(values, links) == plain_groups(values, near_pairs(values, distance))
 
 
+def test_only_fingerprints_with_a_partner_are_sent_to_cells_whichever_bits_differ(spark, monkeypatch):
+    draw = random.Random(5)
+    flips = [1 << a | 1 << b for a, b in combinations_with_replacement(range(64), 2)]
+    originals = [draw.getrandbits(64) for _ in flips]
+    pairs = {frozenset((signed(value), signed(value ^ flip))) for value, flip in zip(originals, flips)}
+    paired = [value for pair in pairs for value in pair]
+    loners = [signed(draw.getrandbits(64)) for _ in range(2_000)]
+    given = documents(spark, [(value,) for value in [*paired, *loners, *loners, None, None]], "fingerprint bigint")
+    grid = Mock(wraps=cells_around)
+    monkeypatch.setattr("wavetally.llm.simhash.cells_around", grid)
+    assert set(map(frozenset, link_fingerprints(given).collect())) == pairs
+    assert_same_rows(grid.call_args.args[0], [(value,) for value in paired])
+
+
 def test_a_dense_cloud_of_near_copies_spreads_over_small_cells(spark):
     centre = random.Random(4).getrandbits(64)
     cloud = {signed(centre ^ 1 << a ^ 1 << b ^ 1 << c) for a in range(64) for b in range(a) for c in range(b + 1)}

@@ -3,7 +3,8 @@
 A fingerprint is cut into segments, and their bit counts are its point in a grid. Flipping a bit moves the point by
 one step, so the Manhattan distance of two points is a lower bound of the Hamming distance of their fingerprints.
 Points within a distance d of each other both lie within d/2, rounded up, of some cell. The range join therefore sends
-each distinct fingerprint to the cells around its point, and compares the bits of those that meet.
+each distinct fingerprint to the cells around its point, and compares the bits of those that meet. Fingerprints that
+provably have no partner are left out beforehand, as the many cells would be wasted on them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavetally.llm.components import connected_components
@@ -54,6 +55,36 @@ def simhash(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) ->
     return text_function(vote, "fingerprint bigint")(text)["fingerprint"]
 
 
+def _mask(bits: Sequence[int]) -> int:
+    """The bigint in which just these bits are set. The highest one is its sign."""
+    return sum(-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in bits)
+
+
+def _without_loners(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """The distinct ``fingerprints`` without most of those that have no other within ``max_distance`` bits.
+
+    Two that are so near agree in at least one of ``max_distance + 1`` blocks of bits, and also in one of as many parts
+    of the remaining bits. So a fingerprint is shuffled once per block, and its parts are compared where it lands.
+    """
+    count = max_distance + 1
+    blocks = [range(first, _BITS, count) for first in range(count)]
+    rests = [[bit for bit in range(_BITS) if bit not in block] for block in blocks]
+    block_masks = F.lit([_mask(block) for block in blocks])
+    part_masks = F.lit([[_mask(rest[first::count]) for first in range(count)] for rest in rests])
+    block_bits, part_bits = F.expr("fingerprint & block_mask"), F.expr("fingerprint & part_mask")
+    # Adaptive execution would merge partitions by their size before the parts multiply their rows.
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        fingerprints.select("fingerprint", F.posexplode(block_masks).alias("block", "block_mask"))
+        .repartition(partitions, block_bits)
+        .withColumn("part_mask", F.explode(part_masks[F.col("block")]))
+        .select("fingerprint", F.count("*").over(Window.partitionBy(block_bits, part_bits)).alias("alike"))
+        .where("alike > 1")
+        .select("fingerprint")
+        .distinct()
+    )
+
+
 def cells_around(fingerprints: DataFrame, radius: int, segment_bits: int = SEGMENT_BITS) -> DataFrame:
     """Each ``fingerprint`` with every ``cell`` within a Manhattan ``radius`` of its point.
 
@@ -128,7 +159,7 @@ def link_fingerprints(
         return (_spanning_links(*rows, max_distance) for rows in _whole_cells(batches))
 
     distinct = fingerprints.select("fingerprint").dropna().distinct()
-    cells = cells_around(distinct, (max_distance + 1) // 2, segment_bits)
+    cells = cells_around(_without_loners(distinct, max_distance), (max_distance + 1) // 2, segment_bits)
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "left bigint, right bigint")
 
 
