@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, configured, table_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from wavetally.llm import jobs
 from wavetally.llm.components import connected_components
+from wavetally.llm.frames import join_salted
 from wavetally.llm.simhash import cells_around, drop_near_duplicates, link_fingerprints, near_duplicate_groups
 
 
@@ -98,6 +99,20 @@ def test_odd_rows_and_a_large_group(spark, nothing_is_small):
     assert_same_rows(kept.select("doc_id", "text"), [*survivors, (-5, None), (100, original + " more"), copies[0]])
 
 
+def test_documents_are_joined_once_and_a_null_id_yields_to_a_near_copy(spark, monkeypatch):
+    original = prose("original", 3000)
+    edits = (original + " more" * times for times in range(100))
+    value = plain_fingerprint(original)
+    edited = next(text for text in edits if (plain_fingerprint(text) ^ value).bit_count() in (1, 2))
+    groups = {7: [(None, original), (9, edited), (7, edited)], None: [(None, prose("alone"))], 3: [(9, None), (3, "")]}
+    rows = [(doc_id, text, first) for first, members in groups.items() for doc_id, text in members * 2]
+    joins = Mock(wraps=join_salted)
+    monkeypatch.setattr("wavetally.llm.simhash.join_salted", joins)
+    found = near_duplicate_groups(documents(spark, [row[:2] for row in rows]))
+    assert_same_rows(found, [(doc_id, signed(plain_fingerprint(text)), first) for doc_id, text, first in rows])
+    assert [call.args[0].count() for call in joins.call_args_list] == [2, len(rows)]
+
+
 def test_empty_table(no_documents):
     assert near_duplicate_groups(no_documents).isEmpty() and drop_near_duplicates(no_documents).isEmpty()
 

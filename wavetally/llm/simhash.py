@@ -167,10 +167,13 @@ def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -
     """Every document's key and ``fingerprint``, and as ``keeper`` the key of the first document of its group."""
     prints = stored(documents.select(*document_key(), simhash("text", shingle_words).alias("fingerprint")))
     roots = connected_components(link_fingerprints(prints, max_distance)).toDF("fingerprint", "root")
-    members = join_salted(prints, roots, "fingerprint", "doc_id", "left")
-    members = stored(members.withColumn("root", F.coalesce("root", "fingerprint")))
-    keepers = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)).alias("keeper"))
-    return join_salted(members, keepers, "root", "doc_id")
+    firsts = prints.groupBy("fingerprint").agg(F.min(F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)).alias("keeper"))
+    # Both sides have one row per fingerprint, so this join has no hot key and can reuse the aggregate's shuffle.
+    firsts = stored(firsts.join(roots, "fingerprint", "left"))
+    linked, unlinked = firsts.where("root IS NOT NULL"), firsts.where("root IS NULL")
+    keepers = linked.groupBy("root").agg(F.min("keeper").alias("keeper"))
+    merged = join_salted(linked.drop("keeper"), keepers, "root", "fingerprint")
+    return join_salted(prints, unlinked.unionByName(merged).drop("root"), "fingerprint", "doc_id")
 
 
 def near_duplicate_groups(
